@@ -1,9 +1,8 @@
 """Positions, running sums and previous values within a key, for keys of any size.
 
-A window function sorts a whole key in one task. Here the rows are first cut into slices at
-sampled points of the order (key first), so a hot key spans many slices. Each slice is scanned on
-its own, and what it inherits from the key's earlier slices comes from a small table: at most one
-row per cut.
+A window function sorts a whole key in one task. Here a sample first finds the hot keys, and cuts
+them into slices at sampled points of the order. Each slice is scanned on its own, and what it
+inherits from the key's earlier slices comes from a small table: at most one row per cut.
 
 Orders are ascending with nulls first and should end in a unique column, since tied rows cannot be
 cut apart. The input is read several times, so cache or materialize one that is costly to compute.
@@ -27,6 +26,7 @@ from sluiceway.session import core_count
 SLICE_ROWS = 50_000
 MAX_CUTS = 2**15
 _SLICES_PER_CORE = 8
+_MIN_CUTS_OF_HOT_KEY = 3
 
 
 class _Scan(NamedTuple):
@@ -111,46 +111,55 @@ def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
 
 
 def _scan_in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    scans: Mapping[str, _Scan],
-    slice_rows: int,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], scans: Mapping[str, _Scan], slice_rows: int
 ) -> DataFrame:
-    size = rows.count()
-    if size <= slice_rows:
+    slice_number = _slice_number(rows, keys, order, slice_rows)
+    if slice_number is None:
         whole_key = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.resume(F.lit(None), whole_key) for name, scan in scans.items()})
 
-    cuts = max(size // slice_rows, _SLICES_PER_CORE * core_count(rows.sparkSession))
-    fraction = min(1.0, min(cuts, MAX_CUTS // 2) / size)
-    sliced = _with_slice(rows, sort_key([*keys, *order]), fraction)
-    joined = join_by_key(sliced, F.broadcast(_inheritance(sliced, keys, scans)), [*keys, "_slice"], "left")
-    own_slice = Window.partitionBy(*keys, "_slice").orderBy(*map(as_column, order))
+    sliced = rows.withColumn("_slice", slice_number)
+    inherited = F.broadcast(_inheritance(sliced.where(F.col("_slice").isNotNull()), keys, scans))
+    own_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     results = {name: scan.resume(F.col(f"_before_{name}"), own_slice) for name, scan in scans.items()}
+    joined = join_by_key(sliced, inherited, [*keys, "_slice"], "left")
     return joined.withColumns(results).drop("_slice", *(f"_before_{name}" for name in scans))
 
 
-def _with_slice(rows: DataFrame, point: Column, fraction: float) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row's point, found by binary search.
+def _slice_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_rows: int
+) -> Column | None:
+    """For the rows of hot keys, the number of cuts at or before them; None if no key is hot.
 
     The cuts are frozen into the plan as a literal, so a recomputed task puts every row in the same
     slice again. They only affect the balance of the work, never the result.
     """
-    points = rows.withColumn("_point", point)
-    sample = points.select("_point").sample(fraction, seed=0).limit(MAX_CUTS)
-    frozen, count = sample.agg(pack(F.collect_list("_point")), F.count("_point")).first()
-    cuts = F.sort_array(unpack(F.lit(frozen), ArrayType(points.schema["_point"].dataType)))
-    strides = [1 << bit for bit in reversed(range(max(count.bit_length(), 1)))]
-
+    size = rows.count()
+    if size <= slice_rows:
+        return None
+    wanted = max(size // slice_rows, _SLICES_PER_CORE * core_count(rows.sparkSession))
+    fraction = min(wanted, MAX_CUTS // 2, size) / size
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    points = rows.select(key_hash.alias("key"), sort_key([key_hash, *order]).alias("point"))
+    sample = points.sample(fraction, seed=0).limit(MAX_CUTS).groupBy("key").agg(F.collect_list("point").alias("points"))
+    hot = sample.where(F.size("points") >= max(_MIN_CUTS_OF_HOT_KEY, slice_rows * fraction))
+    all_points = F.flatten(F.collect_list("points"))
+    hot_keys, frozen, count = hot.agg(F.collect_list("key"), pack(all_points), F.size(all_points)).first()
+    if not hot_keys:
+        return None
+    cuts = F.sort_array(unpack(F.lit(frozen), ArrayType(points.schema["point"].dataType)))
+    return F.when(key_hash.isin(hot_keys), _binary_search(cuts, count, sort_key([key_hash, *order])))
+
+
+def _binary_search(cuts: Column, count: int, point: Column) -> Column:
     def step(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= F.col("_point"), passed + stride).otherwise(passed)
+        return F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
 
-    return points.withColumn("_slice", F.aggregate(F.lit(strides), F.lit(0), step)).drop("_point")
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(count.bit_length()))]), F.lit(0), step)
 
 
 def _inheritance(sliced: DataFrame, keys: Sequence[str], scans: Mapping[str, _Scan]) -> DataFrame:
-    """What a key brings into each of its slices but the first. Only one key can cross a cut."""
+    """What a key brings into each of its slices but the first."""
     summaries = sliced.groupBy(*keys, "_slice").agg(
         *(scan.summarize.alias(f"_own_{name}") for name, scan in scans.items())
     )

@@ -107,7 +107,7 @@ def stream_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team totals in sliding hours when the actions are delivered one day of arrival at a time."""
     day_of_arrival = floor_div(F.unix_micros(ARRIVAL), micros(DAY))
     actions = actions_having(spark, data_dir, "team", "score", "event_time")
-    return backfill(actions, run_stream_watermark_windows, day_of_arrival)
+    return backfill(actions, run_stream_watermark_windows, day_of_arrival, settle_each_step=True)
 
 
 def run_stream_windowed_join(

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.session import core_count
+from sluiceway.session import core_count, default_settings
 from sluiceway.sources.paths import SharedPath
 from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import read_table
@@ -16,6 +16,7 @@ from sluiceway.streaming.clock import ARRIVAL
 from sluiceway.streaming.topics import END_OF_STREAM, heartbeat
 
 STEP_ROWS_SETTING = "spark.sluiceway.replay.rowsPerStep"
+_EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 _ROWS_PER_CORE = 2_000_000
 _MIN_STEPS, _MAX_STEPS = 2, 1_000
 _CLOSING_STEP = 2**63 - 1
@@ -35,10 +36,10 @@ def steps_of_whole_groups(rows: DataFrame, position: str, group: str) -> Column:
     return _step_number(F.col(position), [cut for cut in cuts if cut not in unsafe])
 
 
-def replay(rows: DataFrame, topic: str, step: Column | None = None) -> Iterator[None]:
+def replay(rows: DataFrame, topic: str, step: Column | None = None) -> Iterator[bool]:
     """Deliver a table to a new topic step by step, by default in order of arrival, and then end the stream.
 
-    Yields after each delivery, which is when the topic's reader should catch up.
+    Yields after each delivery, when the topic's reader should catch up, whether it was the last.
     """
     spark = rows.sparkSession
     root = SharedPath(spark, topic)
@@ -50,7 +51,7 @@ def replay(rows: DataFrame, topic: str, step: Column | None = None) -> Iterator[
         for delivery in [*([number] for number in steps[:-2]), steps[-2:]]:
             for number in delivery:
                 (staging / f"step={number}").move_to(root / f"step-{number}")
-            yield
+            yield _CLOSING_STEP in delivery
 
 
 def backfill(
@@ -58,17 +59,20 @@ def backfill(
     job: Callable[..., object],
     step: Column | None = None,
     read: Callable[[str], DataFrame] | None = None,
+    settle_each_step: bool = False,
 ) -> DataFrame:
     """Replay a table through ``job(spark, source=, output=, checkpoint=)`` and return what it wrote.
 
     The job is started anew for every step and resumes from its checkpoint. Its output is opened
-    with ``read``, by default as a table.
+    with ``read``, by default as a table. A step's watermark is acted on along with the next step's
+    rows, which saves a micro-batch, unless ``settle_each_step``.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "backfill")
     places = {name: f"{folder}/{name}" for name in ("source", "output", "checkpoint")}
-    for _ in replay(rows, places["source"], step):
-        job(spark, **places)
+    for is_last in replay(rows, places["source"], step):
+        with default_settings(spark, {_EMPTY_BATCHES_SETTING: str(is_last or settle_each_step)}):
+            job(spark, **places)
     return read(places["output"]) if read else read_table(spark, places["output"])
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.columns import ColumnOrName, pack, unpack
+from sluiceway.functions.columns import ColumnOrName, as_column, pack, unpack
 from sluiceway.functions.numbers import floor_div
 from sluiceway.operators.aggregates import gathered
 from sluiceway.operators.ordering import with_previous, with_running_sums
@@ -42,7 +42,7 @@ def running_sums(
     totals = rows.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in names))
 
     def finish(batch: DataFrame) -> DataFrame:
-        return _continue_sums(_part(batch, _ROW), _part(batch, _TOTAL), groups, tie_breaker, names).drop(DEADLINE)
+        return _counted_rows(_sums_back_from(_TOTAL, batch, groups, tie_breaker, {name: name for name in names}))
 
     return Staged(_alongside(rows, totals.withColumn(_ROLE, F.lit(_TOTAL))), "update").then(finish)
 
@@ -58,19 +58,18 @@ def running_rosters(
     groups, names = _groups(stream, keys), ["_visits", *sums]
     rows = stream.withColumns({"_visits": F.lit(1).cast("long"), **summands(stream, sums)})
     visits = rows.select(*groups, member, *names, F.lit(_TOTAL).alias(_ROLE))
-    newcomers = rows.select(*groups, member).dropDuplicates().select(
-        *groups, F.lit(1).cast("long").alias("_visits"), F.lit(_MEMBERS).alias(_ROLE)
-    )
-    totals = visits.unionByName(newcomers, allowMissingColumns=True).groupBy(*groups, member, _ROLE).agg(
-        *(F.sum(name).alias(name) for name in names)
-    )
+    newcomers = rows.select(*groups, member).dropDuplicates().select(*groups, F.lit(1).alias("_members"))
+    # The state only reports the sets that it gets input for, so every row adds 0 to the size of its own.
+    sizes = newcomers.unionByName(rows.select(*groups, F.lit(0).alias("_members"))).withColumn(_ROLE, F.lit(_MEMBERS))
+    changes = visits.unionByName(sizes, allowMissingColumns=True)
+    totals = changes.groupBy(*groups, member, _ROLE).agg(*(F.sum(name).alias(name) for name in [*names, "_members"]))
 
     def finish(batch: DataFrame) -> DataFrame:
-        summed = _continue_sums(_part(batch, _ROW), _part(batch, _TOTAL), [*groups, member], tie_breaker, names)
-        is_new = F.col("_visits") == 1
-        flagged = summed.withColumns({"is_new": is_new, "members": is_new.cast("long")}).drop("_visits")
-        sizes = _part(batch, _MEMBERS).withColumnRenamed("_visits", "members")
-        return _continue_sums(flagged, sizes, groups, tie_breaker, ["members"]).drop(DEADLINE)
+        summed = _sums_back_from(_TOTAL, batch, [*groups, member], tie_breaker, {name: name for name in names})
+        flagged = summed.withColumn("is_new", F.col("_visits") == 1)
+        growth = F.when(F.col(_ROLE) == _ROW, F.col("is_new").cast("long")).otherwise(F.col("_members"))
+        sized = _sums_back_from(_MEMBERS, flagged, groups, tie_breaker, {"members": growth})
+        return _counted_rows(sized).drop("_visits", "_members")
 
     return Staged(_alongside(rows, totals), "update").then(finish)
 
@@ -83,7 +82,7 @@ def previous_values(
 
     def finish(batch: DataFrame) -> DataFrame:
         linked = with_previous(batch, groups, [ARRIVAL, tie_breaker], values)
-        return _part(linked, _ROW).drop("_weight")
+        return linked.where(F.col(_ROLE) == _ROW).drop(_ROLE, "_weight")
 
     return Staged(_with_last_rows(stream, groups, tie_breaker, 1, shards)).then(finish)
 
@@ -121,25 +120,28 @@ def _alongside(rows: DataFrame, from_state: DataFrame) -> DataFrame:
     return tagged.unionByName(without_clock(from_state), allowMissingColumns=True)
 
 
-def _part(batch: DataFrame, role: int) -> DataFrame:
-    return batch.where(F.col(_ROLE) == role).drop(_ROLE)
-
-
-def _continue_sums(
-    rows: DataFrame, totals: DataFrame, keys: Sequence[str], tie_breaker: str, names: Sequence[str]
+def _sums_back_from(
+    total_role: int, batch: DataFrame, keys: Sequence[str], tie_breaker: str, sums: Mapping[str, ColumnOrName]
 ) -> DataFrame:
-    """Turn the columns ``names`` into running sums that end at ``totals``, the state after these rows.
+    """Running sums of the rows, given one row of ``total_role`` per key with its sums after all of them.
 
-    A key's opening balance, its total less these rows, goes in front of them as a row without an
-    arrival. Rows that the state refused as behind the watermark have none, and are dropped too.
+    Going back in time from that row, which has no arrival and so comes first, the sum just after a
+    row is the total less the later rows.
     """
-    debits = rows.select(*keys, F.lit(0).alias("_opened"), *((-F.col(name)).alias(name) for name in names))
-    credits = totals.select(*keys, F.lit(1).alias("_opened"), *names)
-    summed = ["_opened", *names]
-    openings = debits.unionByName(credits).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summed))
-    ledger = rows.unionByName(openings, allowMissingColumns=True)
-    running = with_running_sums(ledger, keys, [ARRIVAL, tie_breaker], {name: name for name in summed})
-    return running.where(F.col(ARRIVAL).isNotNull() & (F.col("_opened") > 0)).drop("_opened")
+    is_total, is_row = F.col(_ROLE) == total_role, F.col(_ROLE) == _ROW
+    backwards = [F.bitwise_not(F.unix_micros(ARRIVAL)), F.bitwise_not(tie_breaker)]
+    steps = {
+        f"_until_{name}": F.when(is_total, as_column(value)).when(is_row, -as_column(value))
+        for name, value in sums.items()
+    }
+    summed = with_running_sums(batch, keys, backwards, {**steps, "_counted": is_total.cast("long")})
+    after = {name: F.col(f"_until_{name}") + as_column(value) for name, value in sums.items()}
+    return summed.withColumns(after).drop(*steps)
+
+
+def _counted_rows(batch: DataFrame) -> DataFrame:
+    """The stream's own rows, without those that the state refused as behind the watermark."""
+    return batch.where((F.col(_ROLE) == _ROW) & (F.col("_counted") > 0)).drop(_ROLE, "_counted", DEADLINE)
 
 
 def _with_last_rows(stream: DataFrame, keys: Sequence[str], tie_breaker: str, count: int, shards: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
@@ -79,7 +80,7 @@ class StreamRun:
         if staged.steps:
             return self.to_tables(staged.stream, {table: staged.finish}, staged.mode)
         if staged.mode == "append" and not isinstance(open_table(self.spark, table), FolderTable):
-            return self._run(without_clock(staged.stream).writeStream, lambda writer: writer.toTable(table))
+            return self._run(without_clock(staged.stream).writeStream, table)
         target = self._folder_table(table)
         return self.for_each_batch(staged.stream, target.append_once, staged.mode, cache=False)
 
@@ -110,10 +111,9 @@ class StreamRun:
         Spark only commits state once a micro-batch has been read in full. Without ``cache``,
         ``handle`` must read it once and return true, or else not at all.
         """
-        writer_id = self._pinned("writer", uuid.uuid4().hex[:16])
+        writer_id, busy = self._pinned("writer", uuid.uuid4().hex[:16]), threading.Lock()
 
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            load = f"{writer_id}-{batch_id:010d}"
+        def process(batch: DataFrame, load: str) -> None:
             if cache:
                 with cached(batch):
                     batch.count()
@@ -121,20 +121,31 @@ class StreamRun:
             elif not handle(without_clock(batch), load):
                 batch.count()
 
-        return self.to_writer(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            if not busy.acquire(blocking=False):
+                raise InterruptedError("the query is stopping; this micro-batch is left to the next run")
+            try:
+                process(batch, f"{writer_id}-{batch_id:010d}")
+            finally:
+                busy.release()
+
+        return self._run(stream.writeStream.outputMode(mode).foreachBatch(on_batch), before_stop=busy.acquire)
 
     def to_writer(self, writer: DataStreamWriter) -> Report:
         """Run any configured writer."""
-        return self._run(writer, lambda configured: configured.start())
+        return self._run(writer)
 
-    def _run(self, writer: DataStreamWriter, start: Callable[[DataStreamWriter], StreamingQuery]) -> Report:
+    def _run(
+        self, writer: DataStreamWriter, table: str | None = None, before_stop: Callable[[], object] = lambda: None
+    ) -> Report:
+        writer = writer.option("checkpointLocation", self.checkpoint)
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval // MILLISECOND} milliseconds")
         one_store_per_core = {"spark.sql.shuffle.partitions": str(core_count(self.spark))}
         with default_settings(self.spark, _STATE_SETTINGS | one_store_per_core):
-            query = start(writer.option("checkpointLocation", self.checkpoint))
+            query = writer.toTable(table) if table else writer.start()
         tally = _Tally()
         try:
             while not query.awaitTermination(_POLL_SECONDS):
@@ -142,6 +153,7 @@ class StreamRun:
                 if self.until and self.until(report):
                     break
         finally:
+            before_stop()
             query.stop()
         return tally.update(query)
 
