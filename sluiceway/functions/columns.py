@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -44,6 +44,11 @@ def checked(value: Column, ok: Column, message: Column | str) -> Column:
     return F.when(ok, value).otherwise(F.raise_error(message))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with a costly value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def sort_key(columns: Sequence[ColumnOrName]) -> Column:
     """One comparable value that orders like the columns do: ascending, nulls first."""
     return F.struct(*(as_column(column).alias(f"_{place}") for place, column in enumerate(columns)))

@@ -7,13 +7,12 @@ into strings. Here members are first read as variants, which remember their JSON
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluiceway.functions.columns import ColumnOrName, all_of
+from sluiceway.functions.columns import ColumnOrName, all_of, let
 from sluiceway.functions.numbers import JSON_NUMBER, PLAIN_INTEGER, read_number
 
 _END = "end of line"
@@ -24,13 +23,6 @@ _STRICT = {
 }
 
 
-class Converted(NamedTuple):
-    """A converted value and whether the conversion was legal. ``ok`` is never null."""
-
-    value: Column
-    ok: Column
-
-
 def parse_object(line: ColumnOrName, members: Sequence[str]) -> Column:
     """A struct of the named members as variants, or null unless the line is exactly one JSON object.
 
@@ -46,7 +38,7 @@ def parse_object(line: ColumnOrName, members: Sequence[str]) -> Column:
         intact = result["error"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
         return F.when(intact, F.get(items, 0))
 
-    return F.transform(F.array(parsed), first_item)[0]
+    return let(parsed, first_item)
 
 
 def is_missing(value: Column) -> Column:
@@ -84,43 +76,36 @@ def json_items(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def convert(value: Column, data_type: T.DataType, quoted_numbers: bool = False) -> Converted:
-    """Read a variant as ``data_type``. A missing value is a legal null; another JSON type is not legal."""
-    if isinstance(data_type, T.ArrayType):
-        read = _convert_list(json_items(value), data_type, quoted_numbers)
-    elif isinstance(data_type, T.StructType):
-        read = convert_record(value.try_cast("map<string,variant>"), data_type, quoted_numbers)
-    else:
-        scalar = _convert_scalar(value, data_type, quoted_numbers)
-        read = Converted(scalar, scalar.isNotNull())
-    return Converted(read.value, is_missing(value) | read.ok)
+def has_required(members: Column, schema: T.StructType) -> Column:
+    """Whether every field that isn't nullable has a value."""
+    return all_of(~is_missing(members[field.name]) for field in schema if not field.nullable)
+
 
+def json_record(members: Column, schema: T.StructType, quoted_numbers: bool = False) -> Column:
+    """Read variants by name into a struct; null if any of them doesn't fit its field."""
 
-def convert_record(members: Column, schema: T.StructType, quoted_numbers: bool = False) -> Converted:
-    """Read variants by name into a struct. Fields that aren't nullable must be there."""
-    fields = {field.name: convert(members[field.name], field.dataType, quoted_numbers) for field in schema}
-    record = F.struct(*(field.value.alias(name) for name, field in fields.items()))
-    ok = members.isNotNull() & has_required(members, schema) & all_of(field.ok for field in fields.values())
-    return Converted(F.when(members.isNotNull(), record), ok)
+    def if_legal(record: Column) -> Column:
+        fits = (_fits(members[field.name], record[field.name], field.nullable) for field in schema)
+        return F.when(members.isNotNull() & all_of(fits), record)
 
+    values = (json_value(members[field.name], field.dataType, quoted_numbers).alias(field.name) for field in schema)
+    return let(F.struct(*values), if_legal)
 
-def has_required(members: Column, schema: T.StructType) -> Column:
-    """Whether every field that isn't nullable has a value."""
-    return all_of(~is_missing(members[field.name]) for field in schema if not field.nullable)
 
+def _json_list(items: Column, data_type: T.ArrayType, quoted_numbers: bool) -> Column:
+    def if_legal(values: Column) -> Column:
+        fits = F.zip_with(items, values, lambda item, value: _fits(item, value, data_type.containsNull))
+        return F.when(~F.array_contains(fits, False), values)
 
-def _convert_list(items: Column, data_type: T.ArrayType, quoted_numbers: bool) -> Converted:
-    def read(item: Column) -> Converted:
-        return convert(item, data_type.elementType, quoted_numbers)
+    return let(F.transform(items, lambda item: json_value(item, data_type.elementType, quoted_numbers)), if_legal)
 
-    def legal(item: Column) -> Column:
-        return read(item).ok & (F.lit(data_type.containsNull) | ~is_missing(item))
 
-    values = F.transform(items, lambda item: read(item).value)
-    return Converted(values, items.isNotNull() & F.forall(items, legal))
+def _fits(variant: Column, value: Column, nullable: bool) -> Column:
+    return value.isNotNull() | is_missing(variant) if nullable else value.isNotNull()
 
 
-def _convert_scalar(value: Column, data_type: T.DataType, quoted_numbers: bool) -> Column:
+def json_value(value: Column, data_type: T.DataType, quoted_numbers: bool = False) -> Column:
+    """Read a variant as ``data_type``; null if it is missing or anything in it has another JSON type."""
     match data_type:
         case T.StringType():
             return json_string(value)
@@ -134,4 +119,9 @@ def _convert_scalar(value: Column, data_type: T.DataType, quoted_numbers: bool)
             return F.try_to_binary(json_string(value), F.lit("base64"))
         case T.DateType() | T.TimestampType() | T.TimestampNTZType():
             return json_string(value).try_cast(data_type)
+        case T.ArrayType():
+            return let(json_items(value), lambda items: _json_list(items, data_type, quoted_numbers))
+        case T.StructType():
+            members = value.try_cast("map<string,variant>")
+            return let(members, lambda by_name: json_record(by_name, data_type, quoted_numbers))
     raise TypeError(f"cannot read {data_type.simpleString()} from JSON")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from sluiceway.functions.arrow_rows import values_of
 from sluiceway.functions.columns import ColumnOrName
 
 # The Spark type of each scalar type, by its name in either format.
@@ -74,7 +75,7 @@ def decode_payload(payload: ColumnOrName, record_type: RecordType) -> Column:
 
 
 def _map_values(values: pa.Array, function: Callable[[Any], Any], result: pa.DataType) -> pa.Array:
-    return pa.array([None if value is None else function(value) for value in values.to_pylist()], result)
+    return pa.array([None if value is None else function(value) for value in values_of(values)], result)
 
 
 class ProtoField(NamedTuple):

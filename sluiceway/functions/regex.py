@@ -78,10 +78,10 @@ def replace_all(text: ColumnOrName, pattern: str, replacement: str) -> Column:
 def replace_first(text: ColumnOrName, pattern: str, replacement: str) -> Column:
     """Replace only the leftmost match, keeping the numbers of the pattern's groups.
 
-    The match swallows the rest of the text and puts it back. The guard in front stops a pattern
+    The match swallows the rest of the text and puts it back. The look-ahead stops a pattern
     that can match nothing from matching once more at the very end.
     """
-    once = rf"(?!(?<=[\s\S])\G)(?:{pattern})(?<untouchedRest>[\s\S]*)"
+    once = rf"(?:{pattern})(?!(?<=[\s\S])\G)(?<untouchedRest>[\s\S]*)"
     return F.regexp_replace(text, once, replacement + "${untouchedRest}")
 
 

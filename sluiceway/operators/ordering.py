@@ -113,49 +113,49 @@ def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
 def _scan_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], scans: Mapping[str, _Scan], slice_rows: int
 ) -> DataFrame:
-    slice_number = _slice_number(rows, keys, order, slice_rows)
-    if slice_number is None:
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    points = rows.withColumn("_point", sort_key([key_hash, *order]))
+    hot_keys, cuts = _sample_cuts(points, slice_rows)
+    if not hot_keys:
         whole_key = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.resume(F.lit(None), whole_key) for name, scan in scans.items()})
 
-    sliced = rows.withColumn("_slice", slice_number)
-    inherited = F.broadcast(_inheritance(sliced.where(F.col("_slice").isNotNull()), keys, scans))
+    is_hot = key_hash.isin(hot_keys)
+    inherited = _inheritance(_with_slice(points.where(is_hot), cuts), keys, scans)
+    sliced = _with_slice(points.withColumn("_point", F.when(is_hot, F.col("_point"))), cuts)
     own_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     results = {name: scan.resume(F.col(f"_before_{name}"), own_slice) for name, scan in scans.items()}
-    joined = join_by_key(sliced, inherited, [*keys, "_slice"], "left")
+    joined = join_by_key(sliced, F.broadcast(inherited), [*keys, "_slice"], "left")
     return joined.withColumns(results).drop("_slice", *(f"_before_{name}" for name in scans))
 
 
-def _slice_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_rows: int
-) -> Column | None:
-    """For the rows of hot keys, the number of cuts at or before them; None if no key is hot.
-
-    The cuts are frozen into the plan as a literal, so a recomputed task puts every row in the same
-    slice again. They only affect the balance of the work, never the result.
-    """
-    size = rows.count()
+def _sample_cuts(points: DataFrame, slice_rows: int) -> tuple[list[int], list[str]]:
+    """The hashes of the hot keys, and at most ``MAX_CUTS`` sorted, packed points that cut them up."""
+    size = points.count()
     if size <= slice_rows:
-        return None
-    wanted = max(size // slice_rows, _SLICES_PER_CORE * core_count(rows.sparkSession))
+        return [], []
+    wanted = max(size // slice_rows, _SLICES_PER_CORE * core_count(points.sparkSession))
     fraction = min(wanted, MAX_CUTS // 2, size) / size
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    points = rows.select(key_hash.alias("key"), sort_key([key_hash, *order]).alias("point"))
-    sample = points.sample(fraction, seed=0).limit(MAX_CUTS).groupBy("key").agg(F.collect_list("point").alias("points"))
-    hot = sample.where(F.size("points") >= max(_MIN_CUTS_OF_HOT_KEY, slice_rows * fraction))
-    all_points = F.flatten(F.collect_list("points"))
-    hot_keys, frozen, count = hot.agg(F.collect_list("key"), pack(all_points), F.size(all_points)).first()
-    if not hot_keys:
-        return None
-    cuts = F.sort_array(unpack(F.lit(frozen), ArrayType(points.schema["point"].dataType)))
-    return F.when(key_hash.isin(hot_keys), _binary_search(cuts, count, sort_key([key_hash, *order])))
+    sample = points.select("_point").sample(fraction, seed=0).limit(MAX_CUTS)
+    per_key = sample.groupBy(F.col("_point._0").alias("key")).agg(F.collect_list("_point").alias("points"))
+    hot = per_key.where(F.size("points") >= max(_MIN_CUTS_OF_HOT_KEY, slice_rows * fraction))
+    cuts = F.transform(F.sort_array(F.flatten(F.collect_list("points"))), pack)
+    return tuple(hot.agg(F.collect_list("key"), cuts).first())
 
 
-def _binary_search(cuts: Column, count: int, point: Column) -> Column:
-    def step(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
+def _with_slice(points: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Replace ``_point`` by ``_slice``, the number of cuts at or before it, found by binary search.
 
-    return F.aggregate(F.lit([1 << bit for bit in reversed(range(count.bit_length()))]), F.lit(0), step)
+    The cuts are frozen into the plan as literals, so a recomputed task puts every row in the same
+    slice again. They only affect the balance of the work, never the result.
+    """
+    level_type = ArrayType(points.schema["_point"].dataType)
+    sliced = points.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = unpack(F.lit(f"[{','.join(cuts[(1 << bit) - 1 :: 2 << bit])}]"), level_type)
+        passed = F.col("_point") >= F.get(level, "_slice")
+        sliced = sliced.withColumn("_slice", F.col("_slice") * 2 + F.when(passed, 1).otherwise(0))
+    return sliced.drop("_point")
 
 
 def _inheritance(sliced: DataFrame, keys: Sequence[str], scans: Mapping[str, _Scan]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from sluiceway.functions.columns import all_of, exact_column
 from sluiceway.functions.interchange import interchange_text
-from sluiceway.functions.json_values import convert_record, has_required, parse_object
+from sluiceway.functions.json_values import has_required, json_record, parse_object
 from sluiceway.operators.rows import Screened, screen, with_computed
 
 
@@ -22,16 +22,16 @@ def parse_json(rows: DataFrame, line: str, schema: StructType, quoted_numbers: b
     as ``wrong_type`` if any value, however deep, doesn't fit its field.
     """
     members = F.col("_members")
-    record = convert_record(members, schema, quoted_numbers)
+    parsed = with_computed(rows, "_members", parse_object(line, schema.names))
+    typed = with_computed(parsed, "_record", json_record(members, schema, quoted_numbers))
     faults = {
         "malformed": members.isNull(),
         "missing_required": ~has_required(members, schema),
-        "wrong_type": ~record.ok,
+        "wrong_type": F.col("_record").isNull(),
     }
-    accepted, rejected = screen(with_computed(rows, "_members", parse_object(line, schema.names)), faults)
+    accepted, rejected = screen(typed, faults)
     others = [exact_column(name) for name in rows.columns if name != line]
-    typed = accepted.select(*others, record.value.alias("_record")).select(*others, "_record.*")
-    return Screened(typed, rejected.drop("_members"))
+    return Screened(accepted.select(*others, "_record.*"), rejected.drop("_members", "_record"))
 
 
 def as_json(fields: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, groupby
+from itertools import groupby
 from typing import Any
 
 import numpy as np
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sluiceway.functions.arrow_rows import batches_of, dicts_of, tuples_of
 from sluiceway.functions.columns import ColumnOrName, as_column, pack, present, unpack
 from sluiceway.operators.rows import reshuffle, with_computed
 
 type Schema = StructType | str
 
-_ROWS_PER_BATCH = 10_000
 _KEYS_PER_FLUSH = 100_000
 
 
@@ -33,18 +33,6 @@ def as_schema(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches as tuples."""
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def batches_of(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Tuples as Arrow batches of bounded length."""
-    for chunk in batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
-
-
 def scalar_function(function: Callable[..., Any], return_type: str) -> Callable[..., Column]:
     """Turn a Python function with one result into a function of columns."""
     return F.udf(function, return_type, useArrow=True)
@@ -68,8 +56,7 @@ def flat_map_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         resource = set_up()
         try:
-            inputs = (row for batch in batches for row in batch.to_pylist())
-            yield from batches_of((out for row in inputs for out in process(row, resource)), arrow_output)
+            yield from batches_of((out for row in dicts_of(batches) for out in process(row, resource)), arrow_output)
         finally:
             tear_down(resource)
 

@@ -19,7 +19,6 @@ from sluiceway.functions.columns import ColumnOrName, as_column
 from sluiceway.functions.numbers import floor_to
 from sluiceway.functions.times import (
     HOUR,
-    MICROSECOND,
     MILLISECOND,
     MINUTE,
     NO_TIME,
@@ -172,10 +171,10 @@ def aggregate_windows(
 ) -> DataFrame:
     """One row of measures per key and window that has rows.
 
-    For overlapping windows the rows are first reduced per tile, so that only partial results are
-    copied into each window.
+    For overlapping and calendar windows the rows are first reduced per tile, so that only partial
+    results are copied into each window and go through the calendar arithmetic.
     """
-    if isinstance(windows, PeriodicWindows) and windows.period < windows.size:
+    if isinstance(windows, CalendarWindows) or (isinstance(windows, PeriodicWindows) and windows.period < windows.size):
         return aggregate_window_shapes(rows, keys, time, {"": windows}, measures, "_shape").drop("_shape")
     return assign_windows(rows, time, windows).groupBy(*keys, *WINDOW).agg(*answers(measures))
 
@@ -189,23 +188,23 @@ def aggregate_window_shapes(
     label: str = "shape",
 ) -> DataFrame:
     """:func:`aggregate_windows` for several named kinds of window from one reading of the input."""
-    tiled = assign_windows(rows, time, _common_tiles(list(shapes.values())))
-    tiles = tiled.groupBy(*keys, F.col("window_start").alias("_tile")).agg(*partials(measures))
+    tile = _tile_of(as_column(time), list(shapes.values())).alias("_tile")
+    timed = rows.where(as_column(time).isNotNull())
+    tiles = timed.groupBy(*keys, tile).agg(F.min(time).alias("_time"), *partials(measures))
     choices = (
-        F.struct(F.lit(name).alias(label), windows.containing(F.col("_tile")).alias("_windows"))
+        F.struct(F.lit(name).alias(label), windows.containing(F.col("_time")).alias("_windows"))
         for name, windows in shapes.items()
     )
     assigned = tiles.select("*", F.inline(F.array(*choices))).select("*", F.inline("_windows"))
     return assigned.groupBy(label, *keys, *WINDOW).agg(*merged_answers(measures))
 
 
-def _common_tiles(shapes: Sequence[Windows]) -> Windows:
-    """The longest back-to-back windows that no bound of any shape cuts."""
+def _tile_of(time: Column, shapes: Sequence[Windows]) -> Column:
+    """Names the time's tile, where tiles are the longest equal spans that no bound of any shape cuts."""
     first = shapes[0]
     if all(isinstance(shape, PeriodicWindows) for shape in shapes):
         spans = [span for shape in shapes for span in (shape.size, shape.period, shape.offset - first.offset)]
-        tile = math.gcd(*map(micros, spans)) * MICROSECOND
-        return fixed_windows(tile, first.offset % tile)
+        return floor_to(F.unix_micros(time), math.gcd(*map(micros, spans)), micros(first.offset))
     if all(isinstance(shape, CalendarWindows) and shape.zone == first.zone for shape in shapes):
-        return calendar_days(zone=first.zone)
+        return wall_time(time, first.zone).cast("date")
     raise ValueError("shapes must be all periodic, or all calendar windows of one time zone")

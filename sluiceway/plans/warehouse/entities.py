@@ -10,14 +10,7 @@ from pyspark.sql import types as T
 
 from sluiceway.functions.columns import all_of, exact_column
 from sluiceway.functions.interchange import interchange_text, is_nested
-from sluiceway.functions.json_values import (
-    Converted,
-    json_boolean,
-    json_integer,
-    json_number,
-    json_string,
-    parse_object,
-)
+from sluiceway.functions.json_values import json_boolean, json_integer, json_number, json_string, parse_object
 from sluiceway.functions.numbers import SIGNED_INTEGER
 from sluiceway.operators.joins import join_by_key
 from sluiceway.operators.metrics import Report
@@ -31,25 +24,23 @@ PROFILE_KEY = "customer_identifier"
 PROFILE_VERSION = "updated_at"
 
 
-def typed_property(value: Column, data_type: T.DataType) -> Converted:
-    """A table value as a property: numbers narrow to 32 bits, booleans stay, all else becomes text."""
+def typed_property(value: Column, data_type: T.DataType) -> Column:
+    """A table value as a property: numbers narrow to 32 bits, booleans stay, all else becomes text.
+
+    An integer that doesn't fit gives null.
+    """
     match data_type:
         case T.IntegralType():
-            return Converted(value.try_cast("int"), value.isNull() | value.try_cast("int").isNotNull())
+            return value.try_cast("int")
         case T.DoubleType() | T.FloatType():
-            return Converted(value.cast("float"), F.lit(True))
+            return value.cast("float")
         case T.BooleanType():
-            return Converted(value, F.lit(True))
-    return text_property(value, data_type)
-
+            return value
+    return interchange_text(value, data_type)
 
-def text_property(value: Column, data_type: T.DataType) -> Converted:
-    """A table value of any type as a text property."""
-    return Converted(interchange_text(value, data_type), F.lit(True))
 
-
-def json_property(member: Column, data_type: T.DataType) -> Converted:
-    """A JSON member as the property that :func:`typed_property` makes of a column of this type.
+def json_property(member: Column, data_type: T.DataType) -> Column:
+    """A JSON member as the property that :func:`typed_property` makes of this type; null if it is none.
 
     Numbers and booleans may be quoted, and take JSON null as 0 or false. Of strings only ``true``,
     in any case, is true. Nested values are kept as JSON text.
@@ -57,15 +48,13 @@ def json_property(member: Column, data_type: T.DataType) -> Converted:
     is_null = F.is_variant_null(member)
     match data_type:
         case T.IntegralType():
-            value = F.when(is_null, 0).otherwise(json_integer(member, "int", SIGNED_INTEGER))
+            return F.when(is_null, 0).otherwise(json_integer(member, "int", SIGNED_INTEGER))
         case T.DoubleType() | T.FloatType():
-            value = F.when(is_null, F.lit(0).cast("float")).otherwise(json_number(member, "float", quoted=True))
+            return F.when(is_null, F.lit(0).cast("float")).otherwise(json_number(member, "float", quoted=True))
         case T.BooleanType():
             spelled = json_string(member).rlike(r"(?i)\Atrue\z")
-            value = F.when(is_null, False).otherwise(F.coalesce(json_boolean(member), spelled))
-        case _:
-            value = member.cast("string") if is_nested(data_type) else json_string(member)
-    return Converted(value, member.isNull() | value.isNotNull())
+            return F.when(is_null, False).otherwise(F.coalesce(json_boolean(member), spelled))
+    return member.cast("string") if is_nested(data_type) else json_string(member)
 
 
 def load_table(
@@ -75,14 +64,15 @@ def load_table(
 
     Of a key's rows the greatest ``version`` wins; without one, any does.
     """
-    convert = text_property if as_text else typed_property
+    convert = interchange_text if as_text else typed_property
     properties = {field.name: convert(exact_column(field.name), field.dataType) for field in rows.schema}
+    integers = [field.name for field in rows.schema if isinstance(field.dataType, T.IntegralType)]
     faults = {
         "incomplete_key": incomplete_key(exact_column(key)),
-        "unconvertible_value": ~all_of(converted.ok for converted in properties.values()),
+        "unconvertible_value": ~all_of(exact_column(name).isNull() | properties[name].isNotNull() for name in integers),
     }
     accepted, rejected = screen(rows, faults)
-    values = [converted.value.alias(name) for name, converted in properties.items()]
+    values = [value.alias(name) for name, value in properties.items()]
     store.upsert(accepted, exact_column(key), values, [exact_column(version)] if version else [])
     return rejected
 
@@ -123,18 +113,18 @@ def load_json(store: EntityStore, lines: DataFrame, schema: T.StructType, key: s
 
     Of a key's lines the greatest ``line_id`` wins.
     """
-    members = F.col("_members")
-    properties = {field.name: json_property(members[field.name], field.dataType) for field in schema}
+    members, properties = F.col("_members"), F.col("_properties")
+    parsed = with_computed(lines, "_members", parse_object("line", schema.names))
+    values = (json_property(members[field.name], field.dataType).alias(field.name) for field in schema)
     faults = {
         "malformed": members.isNull(),
         "unknown_field": F.size(F.array_except(F.json_object_keys("line"), F.lit(schema.names))) > 0,
-        "unconvertible_value": ~all_of(converted.ok for converted in properties.values()),
-        "incomplete_key": incomplete_key(properties[key].value),
+        "unconvertible_value": ~all_of(members[name].isNull() | properties[name].isNotNull() for name in schema.names),
+        "incomplete_key": incomplete_key(properties[key]),
     }
-    accepted, rejected = screen(with_computed(lines, "_members", parse_object("line", schema.names)), faults)
-    values = [converted.value.alias(name) for name, converted in properties.items()]
-    store.upsert(accepted, properties[key].value, values, ["line_id"])
-    return rejected.drop("_members")
+    accepted, rejected = screen(with_computed(parsed, "_properties", F.struct(*values)), faults)
+    store.upsert(accepted, properties[key], ["_properties.*"], ["line_id"])
+    return rejected.drop("_members", "_properties")
 
 
 def run_json_to_entities(

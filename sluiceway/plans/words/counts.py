@@ -120,7 +120,7 @@ def run_distinct_lines(spark: SparkSession, *, source: str, output: str, counts_
 def store_lines(store: EntityStore, text_lines: DataFrame, ancestor: str) -> None:
     """Store each ``line`` as an entity. Its key comes from its ``line_id``, so a rerun adds nothing."""
     key_name = F.md5(pack(F.struct("line_id")))
-    store.upsert(text_lines, key_name, [F.col("line").alias("content")], ancestor=F.lit(ancestor))
+    store.upsert(text_lines, key_name, [F.col("line").alias("content")], ancestor=F.lit(ancestor), unique_keys=True)
 
 
 def entity_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

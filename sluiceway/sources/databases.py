@@ -17,9 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.functions.arrow_rows import tuples_of
 from sluiceway.functions.columns import exact_column
 from sluiceway.operators.rows import reshuffle
-from sluiceway.operators.user_code import Schema, flat_map_rows, tuples_of
+from sluiceway.operators.user_code import Schema, flat_map_rows
 
 type Connect = Callable[[], Any]
 

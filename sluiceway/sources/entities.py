@@ -56,16 +56,18 @@ class EntityStore:
         properties: Sequence[ColumnOrName],
         order: Sequence[ColumnOrName] = (),
         ancestor: Column | None = None,
+        unique_keys: bool = False,
     ) -> None:
         """Insert each row as an entity, or replace the whole entity that has its key.
 
-        Of several rows with one key the last in ``order`` wins. An incomplete key fails the job.
+        Of several rows with one key the last in ``order`` wins; promising ``unique_keys`` saves that
+        shuffle. An incomplete key fails the job.
         """
         ranks = [sort_key(order).alias("_order")] if order else []
         changes = rows.select(*_key(key_name, ancestor), F.struct(*properties).alias("properties"), *ranks)
         self._require_same_types(changes)
-        winners = distinct_by(changes, KEY, ["_order"] if order else []).drop("_order")
-        self._record(winners)
+        winners = changes if unique_keys else distinct_by(changes, KEY, ["_order"] if order else [])
+        self._record(winners.drop("_order"))
 
     def delete(self, rows: DataFrame, key_name: ColumnOrName, ancestor: Column | None = None) -> None:
         """Delete the entities with the rows' keys. Absent and repeated keys do no harm."""

@@ -1,4 +1,4 @@
-"""Plugging a file format of one's own into Spark's Python data source API.
+"""Plugging in a file format of one's own.
 
 A format only turns Arrow batches into bytes and back. Splitting files among readers, discarding
 failed attempts and publishing the output all at once are the same for every format.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
+from sluiceway.functions.arrow_rows import dicts_of
 from sluiceway.operators.user_code import Schema, split_ranges
 from sluiceway.sources.paths import SharedPath, list_files, one_task_per_file, task_file_system
 
@@ -74,7 +75,7 @@ def read_files(
         splits = one_task_per_file(files).withColumns({"range_start": F.lit(0), "range_end": F.col("size")})
 
     def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in (row for batch in batches for row in batch.to_pylist()):
+        for split in dicts_of(batches):
             file_system, path = task_file_system(split["path"])
             with file_system.open_input_file(path) as file:
                 yield from file_format.decode(file, split["file_name"], split["range_start"], split["range_end"])
