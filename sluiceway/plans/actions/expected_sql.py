@@ -103,6 +103,13 @@ SCORE_BANDS = """
 SELECT delivery_id, score, if(score IS NULL, 4, least(greatest(score, 0) // 5, 3)) AS output_index FROM game_actions
 """
 
+SUSPICIOUS_ACTIONS = """
+SELECT 'penalty' AS queue, delivery_id FROM game_actions WHERE score < 0
+UNION ALL SELECT 'incomplete', delivery_id FROM game_actions WHERE user_name || team || score || event_time IS NULL
+UNION ALL SELECT 'overdue', delivery_id FROM game_actions WHERE arrival_time >= event_time + INTERVAL 1 HOUR
+UNION ALL SELECT 'from_the_future', delivery_id FROM game_actions WHERE arrival_time < event_time
+"""
+
 RESTAMPED_ACTIONS = f"""
 SELECT delivery_id,
     CASE WHEN event_time IS NULL THEN 'null_time' WHEN event_time < arrival_time - INTERVAL 10 MINUTE THEN 'too_early'
@@ -122,6 +129,18 @@ SELECT coalesce(author, p.user_name) AS user_name, coalesce(post_id, -1) AS post
 FROM chat_posts FULL JOIN player_profiles p ON author = p.user_name
 """
 
+PLAYERS_WITHOUT_PROFILE = """
+SELECT user_name, count(*) AS actions FROM game_actions ANTI JOIN player_profiles USING (user_name)
+WHERE user_name IS NOT NULL GROUP BY user_name
+"""
+
+NAME_QUARTILES = f"""
+SELECT team, quantile_index::INT AS quantile_index, names[quantile_index * (len(names) - 1) // 4 + 1] AS user_name
+FROM (
+    SELECT *, unnest(range(5)) AS quantile_index
+    FROM (SELECT team, list(user_name ORDER BY user_name) AS names FROM {_having("user_name")} GROUP BY team))
+"""
+
 CHILDREN_OF_ACTIVE_PLAYERS = """
 SELECT unnest(children) AS child, user_name, age FROM player_profiles
 WHERE is_active AND age BETWEEN 25 AND 59 AND lifetime_points BETWEEN 1 AND 1000000
@@ -182,6 +201,15 @@ SELECT if(grouping(team) = 1, 'all', 'team') AS scope, team,
 FROM game_actions GROUP BY ROLLUP (team)
 """
 
+DAILY_TEAM_ACTIVITY = f"""
+SELECT team, day AT TIME ZONE 'America/Los_Angeles' AS window_start,
+    (day + INTERVAL 1 DAY) AT TIME ZONE 'America/Los_Angeles' AS window_end, {_ACTIVITY}
+FROM (
+    SELECT *, (event_time AT TIME ZONE 'America/Los_Angeles')::DATE::TIMESTAMP AS day
+    FROM {_having("team", "event_time")})
+WHERE arrival_time < window_end + INTERVAL 2 HOUR GROUP BY team, day
+"""
+
 FINAL_SESSIONS = f"""
 WITH kept AS (SELECT * FROM {_NAMED} WHERE arrival_time < event_time + INTERVAL 65 MINUTE)
 SELECT * FROM {sessions("kept", 5, _ACTIVITY)}

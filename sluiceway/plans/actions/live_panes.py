@@ -57,7 +57,7 @@ def stream_composite_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early, on-time, late and final results of each user's sessions, while late actions merge them."""
-    policy = SessionPolicy(SESSION_GAP, lateness=HOUR, early=AfterDelay(5 * MINUTE), late=AfterDelay(10 * MINUTE))
+    policy = SessionPolicy(SESSION_GAP, HOUR, early=AfterDelay(5 * MINUTE), late=AfterDelay(10 * MINUTE), tick=MINUTE)
     actions = actions_having(spark, data_dir, "user_name", "event_time", also=["score"])
 
     def panes(stream: DataFrame, run: StreamRun) -> DataFrame:

@@ -13,10 +13,11 @@ from sluiceway.functions.times import DAY, HOUR, MICROSECOND, MINUTE, micros, se
 from sluiceway.operators.aggregates import answers, greatest, row_count
 from sluiceway.operators.metrics import Report
 from sluiceway.operators.sketches import distinct_estimate
-from sluiceway.operators.windows import fixed_windows
+from sluiceway.operators.windows import calendar_days, fixed_windows
 from sluiceway.plans.actions.feed import ACTION_SCHEMA, actions_having, streamed
 from sluiceway.plans.actions.windows import SESSION_BOUNDS, SESSION_GAP, activity
 from sluiceway.plans.chat.posts import POST_SCHEMA
+from sluiceway.plans.game.scores import GAME_ZONE
 from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import load, read_table
 from sluiceway.streaming.clock import ARRIVAL, open_windows
@@ -51,6 +52,16 @@ def stream_approx_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return streamed(actions, lambda stream, _: final_windows(open_hours(stream), [], measures)).drop("window_end")
 
 
+def stream_daily_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's activity per calendar day of the game's time zone, final two hours after midnight."""
+
+    def daily(stream: DataFrame, _: StreamRun) -> DataFrame:
+        days = open_windows(stream, "event_time", calendar_days(zone=GAME_ZONE), LATENESS)
+        return final_windows(days, ["team"], activity())
+
+    return streamed(actions_having(spark, data_dir, "team", "event_time", also=["score"]), daily)
+
+
 def stream_final_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions of play, held open for an hour so that late actions can extend and bridge them."""
     actions = actions_having(spark, data_dir, "user_name", "event_time", also=["score"])

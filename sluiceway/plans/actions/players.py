@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.operators.joins import full_outer_join, inner_join
+from sluiceway.operators.joins import drop_listed, full_outer_join, inner_join
 from sluiceway.operators.rows import flatten, reshuffle, union_all
+from sluiceway.operators.sketches import ordered_quantiles
 from sluiceway.sources.tables import load
 
 
@@ -24,6 +25,17 @@ def posts_and_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_outer_join(posts, profiles, ["user_name"], {"post_id": -1}, {"tier": "none"})
 
 
+def players_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that play but have no profile, with the number of their ``actions``."""
+    players = load(spark, data_dir, "game_actions").groupBy("user_name").agg(F.count(F.lit(1)).alias("actions"))
+    return drop_listed(players.dropna(), load(spark, data_dir, "player_profiles"), ["user_name"])
+
+
+def name_quartiles_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five user names that cut each team's actions into four even ranges."""
+    return ordered_quantiles(load(spark, data_dir, "game_actions"), ["team"], "user_name", 5)
+
+
 def children_of_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per child of the active players from 25 to 59 who have up to a million points."""
     age, points = F.col("age"), F.col("lifetime_points")

@@ -9,7 +9,7 @@ from sluiceway.functions.columns import present
 from sluiceway.functions.times import HOUR, MINUTE, shifted
 from sluiceway.operators import ordering, ranking
 from sluiceway.operators.aggregates import distinct_by
-from sluiceway.operators.rows import Outputs, partition, restamp
+from sluiceway.operators.rows import Outputs, partition, restamp, route
 from sluiceway.operators.windows import fixed_windows
 from sluiceway.sources.tables import load
 
@@ -70,6 +70,17 @@ def partition_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_bands(load(spark, data_dir, "game_actions").select("delivery_id", "score")).together
 
 
+def suspicious_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions in each queue of suspicious ones. An action may be in several queues, and most are in none."""
+    queues = {
+        "penalty": F.col("score") < 0,
+        "incomplete": ~present("user_name", "team", "score", "event_time"),
+        "overdue": F.col("arrival_time") >= shifted("event_time", HOUR),
+        "from_the_future": F.col("arrival_time") < F.col("event_time"),
+    }
+    return route(load(spark, data_dir, "game_actions"), queues, "queue").together.select("queue", "delivery_id")
+
+
 def restamp_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each action can take its event time in place of its arrival, and the hour it then falls in."""
     stamped = restamp(load(spark, data_dir, "game_actions"), "arrival_time", "event_time", 10 * MINUTE, strict=False)

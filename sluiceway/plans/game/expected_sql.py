@@ -30,6 +30,8 @@ _STREAMED = f"""(
     SELECT *, {window_start("event_time", 60)} AS window_start FROM {_events(_TIMED_MESSAGES)}
     WHERE event_time IS NOT NULL)"""
 
+SCORE_EVENTS = f"SELECT * FROM {_events('game_messages')}"
+
 USER_TOTALS = f"SELECT user_name, sum(score)::BIGINT AS total_score FROM {_events('game_messages')} GROUP BY ALL"
 
 HOURLY_TEAM_TOTALS = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.times import MINUTE, seconds
+from sluiceway.functions.times import MINUTE, SECOND, seconds
 from sluiceway.operators.metrics import Report
 from sluiceway.operators.windows import fixed_windows
 from sluiceway.plans.game.events import read_events
@@ -15,6 +15,8 @@ from sluiceway.streaming.replay import backfill
 from sluiceway.streaming.runs import StreamRun
 from sluiceway.streaming.triggers import AfterDelay, FiringPolicy
 
+_SCORE = {"score": "score"}
+
 
 def run_leaderboard_teams(
     spark: SparkSession,
@@ -30,7 +32,7 @@ def run_leaderboard_teams(
     run = StreamRun(spark, checkpoint, seconds(interval_seconds))
     policy = FiringPolicy(AfterDelay(5 * MINUTE), AfterDelay(10 * MINUTE), lateness=lateness_minutes * MINUTE)
     events, windows = read_events(spark, source), fixed_windows(window_minutes * MINUTE)
-    panes = aggregate_panes(events, ["team"], {"score": "score"}, {"teams": policy}, run.shards, "event_time", windows)
+    panes = aggregate_panes(events, ["team"], _SCORE, {"teams": policy}, run.shards, "event_time", windows, tick=SECOND)
     return run.to_table(_entries(panes, "team", "window_start", "timing"), output)
 
 
@@ -45,7 +47,7 @@ def run_leaderboard_users(
     """Append each user's all-time total to a table, ten minutes after the first new score."""
     run = StreamRun(spark, checkpoint, seconds(interval_seconds))
     policies = {"users": FiringPolicy(early=AfterDelay(10 * MINUTE))}
-    panes = aggregate_panes(read_events(spark, source), ["user_name"], {"score": "score"}, policies, run.shards)
+    panes = aggregate_panes(read_events(spark, source), ["user_name"], _SCORE, policies, run.shards, tick=SECOND)
     return run.to_table(_entries(panes, "user_name"), output)
 
 

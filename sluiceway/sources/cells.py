@@ -7,6 +7,8 @@ the ``group_id`` of the mutations that succeed or fail with it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,16 @@ def newest_versions(cells: DataFrame) -> DataFrame:
     )
 
 
+def as_entities(cells: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row per ``row_key``, with the newest value of each (family, qualifier) under its name."""
+
+    def newest(family: str, qualifier: str) -> Column:
+        in_column = (F.col("column_family") == family) & (F.col("qualifier") == qualifier)
+        return F.max_by("cell_value", F.when(in_column, F.col("cell_time")))
+
+    return cells.groupBy("row_key").agg(*(newest(*column).alias(name) for name, column in columns.items()))
+
+
 class CellTable:
     """The wide-column table at ``path``. One job writes at a time, in commit order.
 

@@ -6,6 +6,7 @@ import operator
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 from itertools import accumulate
 
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from sluiceway.functions.columns import ColumnOrName
-from sluiceway.functions.times import micros
+from sluiceway.functions.numbers import floor_to
+from sluiceway.functions.times import MICROSECOND, micros
 from sluiceway.operators.aggregates import total
 from sluiceway.operators.windows import WINDOW, Windows
 from sluiceway.streaming.clock import ARRIVAL, open_windows
@@ -37,6 +39,7 @@ def aggregate_panes(
     time: ColumnOrName | None = None,
     windows: Windows | None = None,
     tie_breaker: ColumnOrName | None = None,
+    tick: timedelta = MICROSECOND,
 ) -> DataFrame:
     """One row per firing of each named policy, per key and window; one window over all time by default.
 
@@ -49,6 +52,8 @@ def aggregate_panes(
     - ``total_rows`` and ``total_<sum>`` so far, for those that keep the latest.
 
     Policies that count rows take simultaneous arrivals in the order of the integer ``tie_breaker``.
+    For the others, every task first adds up a key's arrivals of the same ``tick`` of the clock, so a
+    hot key brings a row per tick, not per event, to the task that holds its state.
     """
     amounts = {"rows": F.lit(1).cast("long"), **summands(stream, sums)}
     if windows is None:
@@ -61,7 +66,7 @@ def aggregate_panes(
     arrivals = stream.select(
         *keys,
         end.alias("_end"),
-        F.unix_micros(ARRIVAL).alias("_at"),
+        floor_to(F.unix_micros(ARRIVAL), micros(tick)).alias("_at"),
         (F.lit(0) if tie_breaker is None else F.zeroifnull(tie_breaker)).alias("_tie"),
         *(amount.alias(f"_sum_{name}") for name, amount in amounts.items()),
     )
@@ -74,6 +79,7 @@ def aggregate_panes(
         f"{_PANE}, {amount_fields(arrivals, list(amounts))}",
         shards,
         reduce=_reduction(list(policies.values()), columns),
+        tick=tick,
     )
     return panes.withColumns({"fired_at": F.timestamp_micros("fired_at"), "is_first": F.col("pane_index") == 0})
 

@@ -22,7 +22,7 @@ from sluiceway.streaming.clock import without_clock
 
 type Step = Callable[[DataFrame], DataFrame]
 
-_SHARDS_PER_CORE = 4
+_SHARDS_PER_CORE = 12
 _POLL_SECONDS = 1
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

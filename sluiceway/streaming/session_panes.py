@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import ColumnOrName
 from sluiceway.functions.numbers import floor_to
-from sluiceway.functions.times import NO_TIME, micros, shifted
+from sluiceway.functions.times import NO_TIME, SECOND, micros, shifted
 from sluiceway.streaming.clock import ARRIVAL, admit_until
 from sluiceway.streaming.panes import EARLY, LATE, ON_TIME, amount_fields, summands
 from sluiceway.streaming.state import KEY, Rows, Turn, process_keyed
@@ -32,13 +32,15 @@ class SessionPolicy:
     """When a session reports: ``early`` after new rows, at its end, ``late`` after new rows, and when final.
 
     Rows are dropped from ``gap + lateness`` after their time, so that long after its end no row can
-    join a session any more.
+    join a session any more. The clock moves in steps of ``tick``, which lets every task reduce a hot
+    key to a few rows per tick before the shuffle.
     """
 
     gap: timedelta
     lateness: timedelta = NO_TIME
     early: AfterDelay | None = None
     late: AfterDelay | None = None
+    tick: timedelta = SECOND
 
 
 def aggregate_session_panes(
@@ -60,7 +62,7 @@ def aggregate_session_panes(
     instant = F.unix_micros(time)
     arrivals = admit_until(stream, shifted(time, policy.gap + policy.lateness)).select(
         *keys,
-        F.unix_micros(ARRIVAL).alias("_at"),
+        floor_to(F.unix_micros(ARRIVAL), micros(policy.tick)).alias("_at"),
         floor_to(instant, micros(policy.gap)).alias("_tile"),
         instant.alias("_first"),
         instant.alias("_last"),
@@ -73,7 +75,7 @@ def aggregate_session_panes(
         return merged.rename_columns({f"{column}_{step}": column for column, step in steps})
 
     advance, schema = partial(advance_sessions, policy, columns), f"{_PANE}, {amount_fields(arrivals, list(amounts))}"
-    panes = process_keyed(arrivals, keys, ["_at"], advance, schema, shards, reduce=merge_simultaneous)
+    panes = process_keyed(arrivals, keys, ["_at"], advance, schema, shards, reduce=merge_simultaneous, tick=policy.tick)
     return panes.withColumns({name: F.timestamp_micros(name) for name in ("window_start", "window_end", "fired_at")})
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from datetime import timedelta
 from enum import Enum
 from typing import Any, NamedTuple
 
@@ -21,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sluiceway.functions.columns import pack, unpack
+from sluiceway.functions.times import MICROSECOND, micros
 from sluiceway.operators.user_code import Schema, as_schema
 from sluiceway.streaming.clock import DEADLINE, with_deadline
 
@@ -54,13 +56,14 @@ def process_keyed(
     shards: int,
     clock: Clock = Clock.WATERMARK,
     reduce: Reduce | None = None,
+    tick: timedelta = MICROSECOND,
 ) -> DataFrame:
     """Give each key a turn when it has new rows or its timer is due. Returns the keys plus ``schema``.
 
     ``advance(state, rows, now)`` gets the key's state or None, its rows of this micro-batch as one
     array per column, sorted by ``order`` (None when only the timer is due), and the clock in epoch
-    microseconds. State is plain data: a value, list, set, dict or tuple of those. Integer columns
-    must not hold nulls.
+    microseconds, rounded down to a whole ``tick``. State is plain data: a value, list, set, dict or
+    tuple of those. Integer columns must not hold nulls.
 
     One task sees a key's rows of a micro-batch. To keep a hot key small, ``reduce`` may shrink every
     Arrow batch before the shuffle; the keys are packed into its column ``KEY``.
@@ -70,14 +73,15 @@ def process_keyed(
 
     def on_shard(_: tuple, frames: Iterator[pd.DataFrame], shard: GroupState) -> Iterator[pd.DataFrame]:
         millis = shard.getCurrentWatermarkMs() if clock is Clock.WATERMARK else shard.getCurrentProcessingTimeMs()
+        now = millis * 1000 // micros(tick) * micros(tick)
         states, timers = pickle.loads(shard.get[0]) if shard.exists else ({}, {})
-        turns: dict[str, Rows | None] = {key: None for key, due in timers.items() if due <= millis * 1000}
+        turns: dict[str, Rows | None] = {key: None for key, due in timers.items() if due <= now}
         if not shard.hasTimedOut:
             turns.update(_rows_by_key(pd.concat(frames), values, order))
         emitted = []
         for key, rows in turns.items():
             timers.pop(key, None)
-            turn = advance(states.pop(key, None), rows, millis * 1000)
+            turn = advance(states.pop(key, None), rows, now)
             emitted.extend((key, *row) for row in turn.output)
             if turn.state is not None:
                 states[key] = turn.state
