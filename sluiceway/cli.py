@@ -16,6 +16,8 @@ from enum import Enum
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
+from pyspark.sql import SparkSession
+
 from sluiceway import plans
 from sluiceway.session import build_session
 
@@ -50,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments, then run the job in the active or a new Spark session."""
     arguments = vars(build_parser().parse_args(argv))
     command, job = arguments.pop("command"), arguments.pop("job")
-    report = job(build_session(f"sluiceway {command}"), **arguments)
+    report = job(SparkSession.getActiveSession() or build_session(f"sluiceway {command}"), **arguments)
     print(json.dumps(report or {}, default=str))
 
 

@@ -16,7 +16,7 @@ from sluiceway.sources.scratch import materialize
 
 MIN_SAMPLE_SIZE = 16
 MIN_ERROR, MAX_ERROR = 0.01, 0.5
-_ACCURACY_PER_QUANTILE = 20
+_ACCURACY_PER_QUANTILE, _MIN_ACCURACY = 20, 2_000
 _SAMPLE_PER_SQUARED_QUANTILE = 20
 
 
@@ -50,11 +50,11 @@ def numeric_quantiles(rows: DataFrame, keys: Sequence[str], value: str, count: i
     """``count`` evenly spaced quantiles of a number per key: ``quantile_index`` from 0 and the value.
 
     The first and last are the exact minimum and maximum. The others are input values whose rank is
-    off by well under ``1 / count`` of the key's rows. Nulls are ignored.
+    off by well under ``1 / count`` of the key's rows, and not at all in small groups. Nulls are ignored.
     """
     _check_count(count)
     shares = [index / (count - 1) for index in range(count)]
-    estimates = F.sort_array(F.percentile_approx(value, shares, count * _ACCURACY_PER_QUANTILE))
+    estimates = F.sort_array(F.percentile_approx(value, shares, max(count * _ACCURACY_PER_QUANTILE, _MIN_ACCURACY)))
     quantiles = F.concat(F.array(F.min(value)), F.slice(estimates, 2, count - 2), F.array(F.max(value)))
     per_key = rows.groupBy(*keys).agg(quantiles.alias("_quantiles"))
     return per_key.select(*keys, F.posexplode("_quantiles").alias("quantile_index", value))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import checked
 from sluiceway.functions.payloads import AvroRecord, ProtoField, ProtoMessage, decode_payload, encode_payload
-from sluiceway.functions.times import SECOND
+from sluiceway.functions.times import SECOND, seconds
 from sluiceway.operators.metrics import Report
 from sluiceway.sources.databases import BATCH_ROWS, Connect, execute_for_rows, query_for_rows
 from sluiceway.sources.paths import task_file_system
@@ -111,11 +111,13 @@ def run_sequence_stream(
     start: int = 0,
     end: int | None = None,
     rows_per_second: int = 1_000,
+    max_seconds: float | None = None,
 ) -> Report:
-    """Append timestamped numbers to a table at a set rate, up to an end or for ever."""
+    """Append timestamped numbers to a table at a set rate, up to an end, for some time or for ever."""
     event_time = F.timestamp_seconds(F.col("number") + int(SEQUENCE_ORIGIN.timestamp()))
     numbers = sequence_as_stream(spark, start, end, rows_per_second).withColumn("event_time", event_time)
-    return StreamRun(spark, checkpoint, SECOND, lambda report: bool(report.get("past_end"))).to_table(numbers, output)
+    run = StreamRun(spark, checkpoint, SECOND, lambda report: bool(report.get("past_end")), seconds(max_seconds))
+    return run.to_table(numbers, output)
 
 
 def sequence_stream(spark: SparkSession, data_dir: str) -> DataFrame:

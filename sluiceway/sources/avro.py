@@ -27,7 +27,7 @@ def write_avro(
     options = {"compression": codec} | ({"avroSchema": json.dumps(writer_schema)} if writer_schema else {})
     with target.parent.staging() as staging:
         rows.write.format(_FORMAT).options(**options).save(str(staging))
-        (staging / _METADATA_FILE).write_text(json.dumps(dict(metadata or {})))
+        (staging / _METADATA_FILE).write(json.dumps(dict(metadata or {})))
         staging.move_to(target)
 
 

@@ -78,12 +78,12 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file, which appears only when it is complete."""
+    def write(self, content: str | bytes) -> None:
+        """Create a small file, which appears only when it is complete."""
         with self.parent.staging() as draft:
             stream = self._files.create(draft._path, False)
             try:
-                stream.write(bytearray(text.encode()))
+                stream.write(bytearray(content.encode() if isinstance(content, str) else content))
             finally:
                 stream.close()
             draft.move_to(self)

@@ -7,7 +7,6 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +18,12 @@ from sluiceway.functions.times import format_time
 from sluiceway.operators.user_code import flat_map_rows
 from sluiceway.operators.windows import WINDOW
 from sluiceway.session import shuffle_width
-from sluiceway.sources.compression import Compression, decompressed
+from sluiceway.sources.compression import Compression, compressed, decompressed
 from sluiceway.sources.paths import SharedPath, list_files, one_task_per_file, task_file_system
 
 _LINES = "path string, split long, place long, line string"
 _HEADER, _DATA, _FOOTER = range(3)
+_WINDOW_MARK = "w"
 _BOUND_IN_NAME = "yyyyMMdd'T'HHmmss"
 
 
@@ -133,19 +133,20 @@ def write_text(
     spark = lines.sparkSession
     target = SharedPath(spark, prefix)
     bounds = [format_time(bound, _BOUND_IN_NAME) for bound in WINDOW] if per_window else []
-    rows = lines.select(F.concat_ws("-", F.lit("w"), *bounds).alias("window"), "line")
-    framed = header is not None or footer is not None
-    count = sharding.count or (shuffle_width(spark) if framed else None)
+    rows = lines.select(F.concat_ws("-", F.lit(_WINDOW_MARK), *bounds).alias("window"), "line")
+    frame = {role: text for role, text in {_HEADER: header, _FOOTER: footer}.items() if text is not None}
+    count = sharding.count or (shuffle_width(spark) if frame else None)
     if count:
-        rows = _in_shards(rows, count, {_HEADER: header, _FOOTER: footer}, per_window)
+        rows = _in_shards(rows, count, frame, per_window)
     with target.parent.staging() as staging:
-        folders = ["window", "shard"] if count else ["window"]
-        rows.write.partitionBy(*folders).option("compression", compression.value).text(str(staging))
+        rows.write.partitionBy(rows.drop("line").columns).text(str(staging), compression.value)
+        folders = staging.names() if per_window else [f"window={_WINDOW_MARK}"]
         moves = []
-        for window, shards in _staged_shards(staging, count is not None).items():
-            for shard, file in shards.items():
-                name = window + sharding.name(shard, count or len(shards)) + compression.ending
-                moves.append((file, SharedPath(spark, f"{target}{name}")))
+        for folder in folders:
+            files = _staged_files(staging / folder, count, compression)
+            stem = f"{target}{folder.removeprefix(f'window={_WINDOW_MARK}')}"
+            for shard, file in enumerate(files):
+                moves.append((file, SharedPath(spark, stem + sharding.name(shard, len(files)) + compression.ending)))
         if taken := [str(final) for _, final in moves if final.exists()]:
             raise FileExistsError(taken[0])
         for file, final in moves:
@@ -153,33 +154,29 @@ def write_text(
     return [str(final) for _, final in moves]
 
 
-def _in_shards(rows: DataFrame, count: int, frame: dict[int, str | None], per_window: bool) -> DataFrame:
+def _in_shards(rows: DataFrame, count: int, frame: dict[int, str], per_window: bool) -> DataFrame:
     """Bring each shard's lines into one task, between its header and footer.
 
     The hash includes the partition, so many copies of one line don't all land in the same shard.
     """
     spark = rows.sparkSession
-    shard = F.pmod(F.hash("line", F.spark_partition_id()), F.lit(count))
-    sharded = rows.withColumns({"shard": shard, "role": F.lit(_DATA)})
-    windows = rows.select("window").distinct() if per_window else spark.range(1).select(F.lit("w").alias("window"))
+    sharded = rows.withColumns({"shard": F.pmod(F.hash("line", F.spark_partition_id()), count), "role": F.lit(_DATA)})
+    no_window = spark.range(1).select(F.lit(_WINDOW_MARK).alias("window"))
+    windows = rows.select("window").distinct() if per_window else no_window
     files = windows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
     for role, text in frame.items():
-        if text is not None:
-            sharded = sharded.unionByName(files.withColumns({"line": F.lit(text), "role": F.lit(role)}))
+        sharded = sharded.unionByName(files.withColumns({"line": F.lit(text), "role": F.lit(role)}))
     tasks = max(count, shuffle_width(spark)) if per_window else count
-    task = F.pmod(F.pmod(F.hash("window"), F.lit(tasks)) + F.col("shard"), F.lit(tasks))
+    task = F.pmod(F.pmod(F.hash("window"), tasks) + F.col("shard"), tasks)
     return sharded.repartitionById(tasks, task).sortWithinPartitions("window", "shard", "role").drop("role")
 
 
-def _staged_shards(staging: SharedPath, numbered: bool) -> dict[str, dict[int, SharedPath]]:
-    """The files that Spark wrote, by the window's part of the name and by shard number."""
-    staged = {}
-    for name in staging.names():
-        folder = staging / name
-        entries = [folder / entry for entry in folder.names()]
-        if numbered:
-            shards = {int(entry.name.removeprefix("shard=")): entry / entry.names()[0] for entry in entries}
-        else:
-            shards = dict(enumerate(entries))
-        staged[unquote(name).removeprefix("window=w")] = shards
-    return staged
+def _staged_files(folder: SharedPath, count: int | None, compression: Compression) -> list[SharedPath]:
+    """One window's files in shard order. Spark writes none for a shard without lines, so that is made here."""
+    if count is None:
+        return [folder / name for name in folder.names()]
+    shards = [folder / f"shard={shard}" for shard in range(count)]
+    for shard in shards:
+        if not shard.exists():
+            (shard / "empty").write(b"".join(compressed([], compression)))
+    return [shard / shard.names()[0] for shard in shards]

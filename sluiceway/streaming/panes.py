@@ -205,6 +205,8 @@ class _Panes:
 
         repeated, panes = (policy.late, history.late_panes) if history.ended else (policy.early, history.early_panes)
         regular = met_at(repeated, history.pending_since, history.totals[0] - history.reported[0], panes)
+        if history.ended:
+            regular = max(regular, Moment(self.end, self.taken))
         final = met_at(policy.until, history.first_arrival, history.totals[0], 0)
         return min(regular, final), final <= regular
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -23,16 +22,15 @@ def take_from_stream(
     """
     if max_rows is None and max_time is None:
         raise ValueError("give a row limit, a time limit or both")
-    spark, started = stream.sparkSession, time.monotonic()
+    spark = stream.sparkSession
 
     def enough(report: Report) -> bool:
-        full = max_rows is not None and report.get("rows_taken", 0) >= max_rows
-        return full or (max_time is not None and time.monotonic() - started >= max_time.total_seconds())
+        return max_rows is not None and report.get("rows_taken", 0) >= max_rows
 
     def shown(batch: DataFrame) -> DataFrame:
         batch.show(show_rows)
         return batch
 
     taken = (stream if max_rows is None else stream.limit(max_rows)).observe("preview", counter("rows_taken"))
-    run = StreamRun(spark, scratch_folder(spark, "preview"), None if max_time is None else NO_TIME, enough)
+    run = StreamRun(spark, scratch_folder(spark, "preview"), None if max_time is None else NO_TIME, enough, max_time)
     return run.to_table(Staged(taken).then(shown) if show_rows else taken, table)

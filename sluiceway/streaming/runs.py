@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
@@ -60,14 +61,15 @@ class StreamRun:
     """One run of a streaming query, which resumes from its ``checkpoint``.
 
     Without an ``interval`` it processes what has arrived and returns. With one it starts a
-    micro-batch that often, until ``until(report)`` is true or it is stopped. The report holds the
-    sums of all observed counters, the watermark, the rows dropped behind it and the size of the state.
+    micro-batch that often, until ``until(report)`` is true or ``max_time`` is over. The report holds
+    the sums of all observed counters, the watermark, the rows dropped behind it and the state's size.
     """
 
     spark: SparkSession
     checkpoint: str
     interval: timedelta | None = None
     until: Callable[[Report], bool] | None = None
+    max_time: timedelta | None = None
 
     @property
     def shards(self) -> int:
@@ -146,11 +148,11 @@ class StreamRun:
         one_store_per_core = {"spark.sql.shuffle.partitions": str(core_count(self.spark))}
         with default_settings(self.spark, _STATE_SETTINGS | one_store_per_core):
             query = writer.toTable(table) if table else writer.start()
-        tally = _Tally()
+        tally, started = _Tally(), time.monotonic()
         try:
             while not query.awaitTermination(_POLL_SECONDS):
-                report = tally.update(query)
-                if self.until and self.until(report):
+                report, elapsed = tally.update(query), timedelta(seconds=time.monotonic() - started)
+                if (self.until and self.until(report)) or (self.max_time is not None and elapsed >= self.max_time):
                     break
         finally:
             before_stop()
@@ -177,7 +179,7 @@ class StreamRun:
         """A setting that must not change for as long as the checkpoint is used."""
         file = SharedPath(self.spark, f"{self.checkpoint}/pinned/{name}")
         if not file.exists():
-            file.write_text(first_value)
+            file.write(first_value)
         return file.read_text()
 
 

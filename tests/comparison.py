@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -20,6 +22,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return _ordered(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after an action on ``rows``, as it was executed."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def query_tables(data_dir: str, sql: str) -> pa.Table:
     """Run SQL with a view for every ``<table>.parquet`` of a folder."""
     with duckdb.connect() as database:
@@ -38,11 +47,12 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(found) == len(wanted), f"surplus {found[len(wanted) :][:3]}, missing {wanted[len(found) :][:3]}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    """A DataFrame has the columns, types and rows of a query over the same tables."""
+def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> int:
+    """A DataFrame has the columns, types and rows of a query over the same tables. Returns their number."""
     expected = query_tables(data_dir, sql)
     assert actual.dtypes == [(f.name, f.dataType.simpleString()) for f in from_arrow_schema(expected.schema)]
     assert_rows(actual, rows_of(expected))
+    return expected.num_rows
 
 
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:

@@ -144,11 +144,12 @@ STREAM_REPORTS = {
 
 
 @pytest.mark.parametrize("report", BATCH_REPORTS)
-def test_batch_report(spark, data_dir, report):
-    assert_matches_sql(report(spark, data_dir), data_dir, BATCH_REPORTS[report])
+def test_batch_report(spark, data_dir, odd_dir, report):
+    compared = assert_matches_sql(report(spark, data_dir), data_dir, BATCH_REPORTS[report])
+    assert compared or data_dir != odd_dir
 
 
 @pytest.mark.parametrize("report", STREAM_REPORTS)
 def test_stream_report_across_restarts(spark, odd_dir, report):
     with default_settings(spark, {STEP_ROWS_SETTING: "240"}):
-        assert_matches_sql(report(spark, odd_dir), odd_dir, STREAM_REPORTS[report])
+        assert assert_matches_sql(report(spark, odd_dir), odd_dir, STREAM_REPORTS[report]) > 0
