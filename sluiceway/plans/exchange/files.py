@@ -16,7 +16,7 @@ from sluiceway.sources.compression import Compression
 from sluiceway.sources.formats import read_files, write_files
 from sluiceway.sources.hadoop import SEQUENCE_FILES, InputFormat, read_pairs
 from sluiceway.sources.paths import list_files
-from sluiceway.sources.scratch import scratch_folder
+from sluiceway.sources.scratch import materialize, scratch_folder
 from sluiceway.sources.tables import load, read_table, write_table
 from sluiceway.sources.text import Sharding, read_text, write_text
 from sluiceway.sources.tfrecord import read_tfrecords, write_tfrecords
@@ -84,7 +84,7 @@ def sharded_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = {"header": "event_id,country,actor", "footer": "end", "compression": Compression.GZIP}
     write_text(delimited_lines(events), f"{folder}/events", Sharding(8, suffix=".csv"), **frame)
 
-    lines = read_text(spark, folder).select("file_name", "line_id.place", "line")
+    lines = materialize(read_text(spark, folder).select("file_name", "line_id.place", "line"))
     ends = lines.groupBy("file_name").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     role = F.when(F.col("place") == F.col("first"), "header").when(F.col("place") == F.col("last"), "footer")
     return join_by_key(lines, ends, ["file_name"]).select("file_name", role.otherwise("data").alias("role"), "line")

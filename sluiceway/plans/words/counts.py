@@ -7,15 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.columns import ColumnOrName, pack
+from sluiceway.functions.columns import ColumnOrName
 from sluiceway.functions.regex import matches_whole
 from sluiceway.functions.text import ascii_words, letter_words, lines, printed_fields, trimmed
 from sluiceway.operators.aggregates import count_per_element
 from sluiceway.operators.assertions import assert_same_rows
 from sluiceway.operators.metrics import Metrics, Report, counter, distribution
+from sluiceway.operators.ordering import with_position
 from sluiceway.operators.rows import Outputs, cached, flatten, spread_if_narrow
 from sluiceway.sources.entities import EntityStore
-from sluiceway.sources.scratch import scratch_folder
+from sluiceway.sources.scratch import materialize, scratch_folder
 from sluiceway.sources.tables import load
 from sluiceway.sources.text import ONE_FILE, Sharding, read_text, write_text
 
@@ -117,17 +118,17 @@ def run_distinct_lines(spark: SparkSession, *, source: str, output: str, counts_
         write_text(counts.select(count_line("line")), counts_output)
 
 
-def store_lines(store: EntityStore, text_lines: DataFrame, ancestor: str) -> None:
-    """Store each ``line`` as an entity. Its key comes from its ``line_id``, so a rerun adds nothing."""
-    key_name = F.md5(pack(F.struct("line_id")))
-    store.upsert(text_lines, key_name, [F.col("line").alias("content")], ancestor=F.lit(ancestor), unique_keys=True)
+def store_lines(store: EntityStore, numbered: DataFrame, document: str, ancestor: str) -> None:
+    """Store each ``line`` as an entity, keyed by its document and ``position`` so that a rerun adds nothing."""
+    key_name, content = printed_fields(document, "position", delimiter="#"), F.col("line").alias("content")
+    store.upsert(numbered, key_name, [content], ancestor=F.lit(ancestor), unique_keys=True)
 
 
 def entity_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents' lines as entities, query them back by their ancestor and count their words."""
     store = EntityStore(spark, scratch_folder(spark, "entities"), "main", "line")
-    numbered = corpus(spark, data_dir, "doc_id").select("doc_id", F.posexplode(lines("text")).alias("place", "line"))
-    store_lines(store, numbered.withColumn("line_id", F.struct("doc_id", "place")), "root")
+    numbered = corpus(spark, data_dir, "doc_id").select("doc_id", F.posexplode(lines("text")).alias("position", "line"))
+    store_lines(store, numbered, "doc_id", "root")
     return count_words(store.query(ancestor="root"), "properties.content", ascii_words)
 
 
@@ -147,7 +148,8 @@ def run_entity_word_count(
         raise ValueError("give either a source of lines to store or the read-only flag")
     entities, metrics = EntityStore(spark, store, namespace, kind), Metrics()
     if not read_only:
-        store_lines(entities, read_text(spark, source), ancestor)
+        numbered = with_position(materialize(read_text(spark, source)), ["path"], ["line_id"])
+        store_lines(entities, numbered, "path", ancestor)
     contents = entities.query(ancestor=ancestor).select("properties.content")
     watched = metrics.watch(contents, counter("empty_lines", trimmed("content") == ""))
     words = flatten(watched, ascii_words("content"), "word")

@@ -36,7 +36,9 @@ def read_text(
 ) -> DataFrame:
     """The lines of all files that match a pattern: ``path``, ``file_name``, ``line_id`` and ``line``.
 
-    Lines end at LF, CR or CRLF. ``line_id`` sorts them by path and then as they stand in the file.
+    Lines end at LF, CR or CRLF. ``line_id`` sorts them by path and then as they stand in the file; its
+    values may differ from one reading to the next.
+
     Spark's own reader does the work, splitting large files, except for zip archives, a named
     compression and kept endings; those files are streamed by one task each.
     """
