@@ -65,7 +65,7 @@ def run_stream_table_insert(
         refused: lambda batch: conform(batch, declared).rejected,
     }
     stream = read_topic(spark, source, declared.toNullable(), clock=None)
-    return StreamRun(spark, checkpoint, seconds(interval_seconds)).to_tables(stream, outputs)
+    return StreamRun(spark, checkpoint, seconds(interval_seconds)).to_tables(stream, outputs, spill=False)
 
 
 def stream_table_insert(spark: SparkSession, data_dir: str) -> DataFrame:

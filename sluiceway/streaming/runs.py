@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sluiceway.functions.times import MILLISECOND
 from sluiceway.operators.metrics import Report
-from sluiceway.operators.rows import cached
 from sluiceway.session import core_count, default_settings
 from sluiceway.sources.paths import SharedPath
 from sluiceway.sources.tables import FolderTable, open_table
@@ -84,17 +83,18 @@ class StreamRun:
         if staged.mode == "append" and not isinstance(open_table(self.spark, table), FolderTable):
             return self._run(without_clock(staged.stream).writeStream, table)
         target = self._folder_table(table)
-        return self.for_each_batch(staged.stream, target.append_once, staged.mode, cache=False)
+        return self.for_each_batch(staged.stream, target.append_once, staged.mode, spill=False)
 
-    def to_tables(self, stream: DataFrame, outputs: Mapping[str, Step], mode: str = "append") -> Report:
+    def to_tables(
+        self, stream: DataFrame, outputs: Mapping[str, Step], mode: str = "append", spill: bool = True
+    ) -> Report:
         """Append to several folder tables, each what its function makes of a micro-batch."""
         targets = [(self._folder_table(table), derive) for table, derive in outputs.items()]
 
-        def append(batch: DataFrame, load: str) -> None:
-            for target, derive in targets:
-                target.append_once(derive(batch), load)
+        def append(batch: DataFrame, load: str) -> bool:
+            return any([target.append_once(derive(batch), load) for target, derive in targets])
 
-        return self.for_each_batch(stream, append, mode)
+        return self.for_each_batch(stream, append, mode, spill)
 
     def to_files(self, stream: DataFrame, folder: str, partition_by: Sequence[str]) -> Report:
         """Append Parquet files to a folder that has a subfolder per value of ``partition_by``."""
@@ -102,32 +102,30 @@ class StreamRun:
         return self.to_writer(writer.option("path", folder))
 
     def for_each_batch(
-        self,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, str], object],
-        mode: str = "append",
-        cache: bool = True,
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append", spill: bool = True
     ) -> Report:
         """Call ``handle(batch, load)``. A micro-batch has the same unique ``load`` name when it is retried.
 
-        Spark only commits state once a micro-batch has been read in full. Without ``cache``,
-        ``handle`` must read it once and return true, or else not at all.
+        The micro-batch is first spilled to a table beside the checkpoint. ``handle`` can then read it
+        any number of times without running the state operators again, and with adaptive execution,
+        which the stream's own session lacks. Without ``spill`` it must return whether it has read
+        the micro-batch in full, since only that makes Spark commit the state.
         """
         writer_id, busy = self._pinned("writer", uuid.uuid4().hex[:16]), threading.Lock()
 
         def process(batch: DataFrame, load: str) -> None:
-            if cache:
-                with cached(batch):
-                    batch.count()
-                    handle(self._in_own_session(without_clock(batch)), load)
-            elif not handle(without_clock(batch), load):
+            if spill:
+                with SharedPath(self.spark, self.checkpoint).staging() as staging:
+                    batch.write.parquet(f"{staging}/rows")
+                    handle(self.spark.read.schema(batch.schema).parquet(f"{staging}/rows"), load)
+            elif not handle(batch, load):
                 batch.count()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             if not busy.acquire(blocking=False):
                 raise InterruptedError("the query is stopping; this micro-batch is left to the next run")
             try:
-                process(batch, f"{writer_id}-{batch_id:010d}")
+                process(without_clock(batch), f"{writer_id}-{batch_id:010d}")
             finally:
                 busy.release()
 
@@ -159,16 +157,6 @@ class StreamRun:
             query.stop()
         return tally.update(query)
 
-    def _in_own_session(self, batch: DataFrame) -> DataFrame:
-        """A stateful query's session has adaptive execution off; batch steps need it for skew."""
-        view = f"batch_{uuid.uuid4().hex}"
-        batch.createGlobalTempView(view)
-        try:
-            return self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-        finally:
-            self.spark.range(0).createOrReplaceGlobalTempView(view)
-            self.spark.catalog.dropGlobalTempView(view)
-
     def _folder_table(self, table: str) -> FolderTable:
         target = open_table(self.spark, table)
         if not isinstance(target, FolderTable):
