@@ -6,12 +6,41 @@ timestamps as text in UTC.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluiceway.functions.times import wall_time
 
+# The Spark type of each scalar type that a declared field may have.
+_FIELD_TYPES = {
+    "STRING": T.StringType(),
+    "BYTES": T.BinaryType(),
+    "INTEGER": T.LongType(),
+    "FLOAT": T.DoubleType(),
+    "BOOLEAN": T.BooleanType(),
+    "TIMESTAMP": T.TimestampType(),
+    "DATE": T.DateType(),
+    "DATETIME": T.TimestampNTZType(),
+    "TIME": T.StringType(),
+}
+
+
+def declared_schema(fields: Sequence[Mapping[str, Any]]) -> T.StructType:
+    """The schema for fields given by ``name``, ``type``, optional ``mode`` and, for a RECORD, ``fields``.
+
+    The mode is NULLABLE, REQUIRED, or REPEATED for a list without nulls.
+    """
+    schema = T.StructType()
+    for field in fields:
+        kind, mode = field["type"].upper(), field.get("mode", "NULLABLE").upper()
+        one = declared_schema(field["fields"]) if kind == "RECORD" else _FIELD_TYPES[kind]
+        schema.add(field["name"], T.ArrayType(one, False) if mode == "REPEATED" else one, mode != "REQUIRED")
+    return schema
+
 
 def interchange_value(value: Column, data_type: T.DataType) -> Column:
     """Convert a value, and everything nested in it, to its interchange form."""

@@ -2,7 +2,7 @@
 
 Hot keys are left to adaptive execution, which splits an oversized partition of an inner join on
 either side, and of a left, semi or anti join on the left. It cannot split the other cases, so
-outer joins are put together from the ones it can.
+outer joins of two large sides are put together from the ones it can.
 """
 
 from __future__ import annotations
@@ -21,6 +21,12 @@ type Placeholders = Mapping[str, Any]
 LANE = "_lane"
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of a batch input's size is within the session's broadcast threshold."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return not rows.isStreaming and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that returns the key columns once."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -61,14 +67,20 @@ def left_outer_join(
 
     A partner's own nulls stay null.
     """
-    return inner_join(left, right, keys).unionByName(_unmatched(left, right, keys, missing_right))
+    filled = _placeholders(right, keys, missing_right)
+    if not fits_broadcast(right):
+        return inner_join(left, right, keys).unionByName(drop_listed(left, right, keys).withColumns(filled))
+    joined = join_by_key(left, F.broadcast(right.withColumn("_matched", F.lit(True))), keys, "left")
+    own = {name: F.when(F.col("_matched"), exact_column(name)).otherwise(value) for name, value in filled.items()}
+    return joined.withColumns(own).drop("_matched")
 
 
 def right_outer_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], missing_left: Placeholders
 ) -> DataFrame:
     """The mirror image of :func:`left_outer_join`."""
-    return inner_join(left, right, keys).unionByName(_unmatched(right, left, keys, missing_left))
+    columns = [*left.columns, *(name for name in right.columns if name not in keys)]
+    return left_outer_join(right, left, keys, missing_left).select(*map(exact_column, columns))
 
 
 def full_outer_join(
@@ -79,18 +91,17 @@ def full_outer_join(
     missing_right: Placeholders,
 ) -> DataFrame:
     """The pairs and the unmatched rows of both sides, with placeholders for the side that is missing."""
-    only_right = _unmatched(right, left, keys, missing_left)
+    only_right = drop_listed(right, left, keys).withColumns(_placeholders(left, keys, missing_left))
     return left_outer_join(left, right, keys, missing_right).unionByName(only_right)
 
 
-def _unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], missing: Placeholders) -> DataFrame:
-    types = {field.name: field.dataType for field in other.schema if field.name not in keys}
+def _placeholders(side: DataFrame, keys: Sequence[str], missing: Placeholders) -> dict[str, Column]:
+    types = {field.name: field.dataType for field in side.schema if field.name not in keys}
     if not missing or any(value is None for value in missing.values()):
         raise ValueError("an outer join needs a placeholder that isn't null")
     if unknown := sorted(set(missing) - set(types)):
         raise ValueError(f"placeholders for unknown columns: {unknown}")
-    filled = {name: F.lit(missing.get(name)).cast(data_type) for name, data_type in types.items()}
-    return drop_listed(rows, other, keys).withColumns(filled)
+    return {name: F.lit(missing.get(name)).cast(data_type) for name, data_type in types.items()}
 
 
 def cogroup(inputs: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:

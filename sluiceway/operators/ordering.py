@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from sluiceway.functions.columns import ColumnOrName, as_column, pack, sort_key, unpack
+from sluiceway.functions.columns import ColumnOrName, pack, sort_key, unpack
 from sluiceway.functions.numbers import floor_div
 from sluiceway.operators.aggregates import gathered
 from sluiceway.operators.joins import join_by_key

@@ -229,7 +229,7 @@ WINDOW in_order AS (PARTITION BY user_name, window_start ORDER BY event_time, de
 """
 
 TOTALS_BEFORE_WATERMARK = f"""
-WITH delivered AS (SELECT *, {window_start("arrival_time", 1440)} AS step FROM {_having("team", "score", "event_time")}),
+WITH delivered AS (SELECT *, {window_start("arrival_time", 1440)} AS step FROM {_SCORED} WHERE team IS NOT NULL),
 steps AS (
     SELECT step, max(max(event_time)) OVER (ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
         - INTERVAL 10 MINUTE AS watermark
@@ -252,7 +252,8 @@ FROM {_having("user_name", "team")} QUALIFY previous_team <> team
 """
 
 SCORE_MILESTONES = f"""
-SELECT delivery_id, team, (sum(score) OVER (PARTITION BY team ORDER BY arrival_time, delivery_id))::BIGINT AS total_score,
+SELECT delivery_id, team,
+    (sum(score) OVER (PARTITION BY team ORDER BY arrival_time, delivery_id))::BIGINT AS total_score,
     floor(total_score / 500)::BIGINT AS level
 FROM {_having("team", "score")} QUALIFY level > floor((total_score - score) / 500)
 """
@@ -289,8 +290,8 @@ WHERE actions = counted OR (actions < counted AND actions % 5 = 0)
 PANES_BY_COUNT_AND_AGE = f"""
 WITH RECURSIVE numbered AS (
     SELECT team, window_start, score, row_number() OVER (own ORDER BY arrival_time, delivery_id) AS place,
-        1 + count(*) OVER (own ORDER BY epoch_us(arrival_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 119999999 FOLLOWING)
-            AS after_old
+        1 + count(*) OVER (own ORDER BY epoch_us(arrival_time)
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 119999999 FOLLOWING) AS after_old
     FROM {_hourly(0, "team", "score")} WINDOW own AS (PARTITION BY team, window_start)),
 cuts AS (
     SELECT unnest(['any', 'all']) AS policy, team, window_start, place,

@@ -1,8 +1,9 @@
-"""The stream of actions: previewing it, storing it, and replaying the archive through an operator."""
+"""The stream of actions: previewing it, storing it, and keeping live views of it."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from sluiceway.streaming.replay import backfill
 from sluiceway.streaming.runs import Staged, StreamRun
 from sluiceway.streaming.topics import read_topic
 
+type LiveView = Callable[[DataFrame, StreamRun], DataFrame | Staged]
+
 ACTION_SCHEMA = (
     "delivery_id bigint, action_id bigint, user_name string, team string, score int, "
     "event_time timestamp, arrival_time timestamp"
@@ -32,20 +35,22 @@ STORED_ACTION_SCHEMA = (
 _PREVIEW_BATCH_BYTES = 128 << 20
 
 
-def actions_having(spark: SparkSession, data_dir: str, *required: str, also: Sequence[str] = ()) -> DataFrame:
-    """The archived actions without a null in ``required``: those columns, ``also``, the id and the arrival."""
-    complete = load(spark, data_dir, "game_actions").where(present(*required))
-    return complete.select("delivery_id", *required, *also, ARRIVAL)
+def having(actions: DataFrame, *required: str, also: Sequence[str] = ()) -> DataFrame:
+    """The actions without a null in ``required``: those columns, ``also``, the id and the arrival."""
+    return actions.where(present(*required)).select("delivery_id", *required, *also, ARRIVAL)
 
 
-def streamed(actions: DataFrame, operator: Callable[[DataFrame, StreamRun], DataFrame | Staged]) -> DataFrame:
-    """Everything that ``operator(stream, run)`` emits when the actions are replayed in order of arrival."""
+def keep_view(
+    view: LiveView, spark: SparkSession, source: str, output: str, checkpoint: str, interval: timedelta | None = None
+) -> Report:
+    """Append to a table what a live view makes of a topic of actions."""
+    run = StreamRun(spark, checkpoint, interval)
+    return run.to_table(view(read_topic(spark, source, ACTION_SCHEMA), run), output)
 
-    def job(spark: SparkSession, *, source: str, output: str, checkpoint: str) -> Report:
-        run = StreamRun(spark, checkpoint)
-        return run.to_table(operator(read_topic(spark, source, actions.schema), run), output)
 
-    return backfill(actions, job)
+def replayed(spark: SparkSession, data_dir: str, view: LiveView) -> DataFrame:
+    """Everything that a live view emits when the archived actions are replayed in order of arrival."""
+    return backfill(load(spark, data_dir, "game_actions"), partial(keep_view, view))
 
 
 def run_stream_table_insert(

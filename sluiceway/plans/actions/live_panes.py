@@ -9,58 +9,72 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.times import HOUR, MINUTE
 from sluiceway.operators.windows import fixed_windows
-from sluiceway.plans.actions.feed import actions_having, streamed
+from sluiceway.plans.actions.feed import having, replayed
 from sluiceway.plans.actions.windows import SESSION_BOUNDS, SESSION_GAP
+from sluiceway.streaming.folds import sum_of
 from sluiceway.streaming.panes import aggregate_panes
 from sluiceway.streaming.runs import StreamRun
 from sluiceway.streaming.session_panes import SessionPolicy, aggregate_session_panes
 from sluiceway.streaming.triggers import AfterCount, AfterDelay, AllOf, AnyOf, FiringPolicy
 
-_SCORE = {"score": "score"}
+_SCORE = {"score": sum_of("score")}
 
 
-def hourly_panes(spark: SparkSession, data_dir: str, key: str, policies: Mapping[str, FiringPolicy]) -> DataFrame:
-    """The panes of the hourly score per ``key`` when the archived actions are replayed."""
+def hourly_panes(actions: DataFrame, run: StreamRun, key: str, policies: Mapping[str, FiringPolicy]) -> DataFrame:
+    """The panes of the hourly score per ``key``."""
+    scored, hours = having(actions, key, "score", "event_time"), fixed_windows(HOUR)
+    return aggregate_panes(scored, [key], _SCORE, policies, run.shards, "event_time", hours, "delivery_id")
 
-    def panes(stream: DataFrame, run: StreamRun) -> DataFrame:
-        hours = fixed_windows(HOUR)
-        return aggregate_panes(stream, [key], _SCORE, policies, run.shards, "event_time", hours, "delivery_id")
 
-    return streamed(actions_having(spark, data_dir, key, "score", "event_time"), panes)
-
-
-def stream_early_late_panes(spark: SparkSession, data_dir: str, always_close: bool = True) -> DataFrame:
-    """The whole history of each team's hourly score: early, on-time, late and closing panes."""
+def score_history(actions: DataFrame, run: StreamRun, always_close: bool = True) -> DataFrame:
+    """Each team's hourly score in early, on-time and late panes, and a closing one even if it is empty."""
     policy = FiringPolicy(AfterDelay(5 * MINUTE), AfterDelay(10 * MINUTE), lateness=2 * HOUR, always_close=always_close)
     pane = ["pane_index", "non_speculative_index", "timing", "fired_at", "is_last"]
-    panes = hourly_panes(spark, data_dir, "team", {"history": policy})
+    panes = hourly_panes(actions, run, "team", {"history": policy})
     return panes.select("team", "window_start", *pane, "pane_score", "total_score")
 
 
-def stream_count_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+def every_fifth_action(actions: DataFrame, run: StreamRun) -> DataFrame:
     """Each user's hourly score after every fifth action, until the 23rd closes the hour."""
     policy = FiringPolicy(early=AfterCount(5), on_time=False, until=AfterCount(23))
-    panes = hourly_panes(spark, data_dir, "user_name", {"every_fifth": policy})
+    panes = hourly_panes(actions, run, "user_name", {"every_fifth": policy})
     return panes.select("user_name", "window_start", "pane_index", F.col("total_rows").alias("actions"), "total_score")
 
 
-def stream_composite_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_or_old_panes(actions: DataFrame, run: StreamRun) -> DataFrame:
     """Each team's hourly score in panes that wait for five actions or two minutes, and for both."""
     full, old = AfterCount(5), AfterDelay(2 * MINUTE)
     policies = {
         "any": FiringPolicy(early=AnyOf(full, old), on_time=False),
         "all": FiringPolicy(early=AllOf(full, old), on_time=False),
     }
-    panes = hourly_panes(spark, data_dir, "team", policies).withColumnRenamed("pane_rows", "actions")
+    panes = hourly_panes(actions, run, "team", policies).withColumnRenamed("pane_rows", "actions")
     return panes.select("policy", "team", "window_start", "pane_index", "actions", "pane_score")
 
 
-def stream_session_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_history(actions: DataFrame, run: StreamRun) -> DataFrame:
     """Early, on-time, late and final results of each user's sessions, while late actions merge them."""
     policy = SessionPolicy(SESSION_GAP, HOUR, early=AfterDelay(5 * MINUTE), late=AfterDelay(10 * MINUTE), tick=MINUTE)
-    actions = actions_having(spark, data_dir, "user_name", "event_time", also=["score"])
+    named = having(actions, "user_name", "event_time", also=["score"])
+    panes = aggregate_session_panes(named, ["user_name"], "event_time", _SCORE, policy, run.shards)
+    return panes.withColumnsRenamed(SESSION_BOUNDS)
+
+
+def stream_early_late_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history of every hourly team score in the archive."""
+    return replayed(spark, data_dir, score_history)
 
-    def panes(stream: DataFrame, run: StreamRun) -> DataFrame:
-        return aggregate_session_panes(stream, ["user_name"], "event_time", _SCORE, policy, run.shards)
 
-    return streamed(actions, panes).withColumnsRenamed(SESSION_BOUNDS)
+def stream_count_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running user totals that the archive fires by count."""
+    return replayed(spark, data_dir, every_fifth_action)
+
+
+def stream_composite_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team panes that the archive fires by count and age, under both policies."""
+    return replayed(spark, data_dir, full_or_old_panes)
+
+
+def stream_session_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history of every session of play in the archive."""
+    return replayed(spark, data_dir, session_history)

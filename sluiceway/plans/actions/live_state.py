@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.numbers import floor_div
 from sluiceway.functions.times import SECOND
 from sluiceway.operators.metrics import Report
-from sluiceway.plans.actions.feed import actions_having, streamed
+from sluiceway.plans.actions.feed import having, replayed
 from sluiceway.plans.actions.live_windows import open_hours
 from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import dataset_table, read_table
@@ -21,52 +21,56 @@ from sluiceway.streaming.wall_clock import flush_by_wall_clock
 POINTS_PER_LEVEL = 500
 
 
-def stream_team_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_changes(actions: DataFrame, run: StreamRun) -> Staged:
     """The actions with which a user shows up in another team than before."""
-
-    def changes(stream: DataFrame, run: StreamRun) -> Staged:
-        linked = previous_values(stream, ["user_name"], "delivery_id", {"previous_team": "team"}, run.shards)
-        return linked.then(lambda batch: batch.where(F.col("team") != F.col("previous_team")))
-
-    found = streamed(actions_having(spark, data_dir, "user_name", "team"), changes)
-    return found.select("delivery_id", "user_name", "previous_team", "team")
+    members, shown = having(actions, "user_name", "team"), ["delivery_id", "user_name", "previous_team", "team"]
+    linked = previous_values(members, ["user_name"], "delivery_id", {"previous_team": "team"}, run.shards)
+    return linked.then(lambda batch: batch.where(F.col("team") != F.col("previous_team")).select(*shown))
 
 
-def level_ups(actions: DataFrame) -> DataFrame:
-    """Of actions with their team's ``total_score``, those that raise its level."""
+def score_milestones(actions: DataFrame, _: StreamRun) -> Staged:
+    """The actions that lift a team's all-time score to a higher level."""
     level = floor_div(F.col("total_score"), POINTS_PER_LEVEL)
-    level_before = floor_div(F.col("total_score") - F.col("score"), POINTS_PER_LEVEL)
-    return actions.where(level > level_before).select("delivery_id", "team", "total_score", level.alias("level"))
+    rises = level > floor_div(F.col("total_score") - F.col("score"), POINTS_PER_LEVEL)
+    summed = running_sums(having(actions, "team", "score"), ["team"], "delivery_id", {"total_score": "score"})
+    shown = ["delivery_id", "team", "total_score", level.alias("level")]
+    return summed.then(lambda batch: batch.where(rises).select(*shown))
 
 
-def stream_score_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The actions that lift a team's all-time score to a higher level."""
+def team_rosters(actions: DataFrame, _: StreamRun) -> Staged:
+    """After every action, how many players its team has had that hour, and its player's total there."""
+    hourly = open_hours(having(actions, "team", "user_name", "score", "event_time")).drop("event_time")
+    shown = ["delivery_id", "team", "window_start", "user_name", "is_new", "members", "user_total"]
+    rosters = running_rosters(hourly, ["team"], "user_name", "delivery_id", {"user_total": "score"})
+    return rosters.then(lambda batch: batch.select(*shown))
 
-    def milestones(stream: DataFrame, _: StreamRun) -> Staged:
-        return running_sums(stream, ["team"], "delivery_id", {"total_score": "score"}).then(level_ups)
 
-    return streamed(actions_having(spark, data_dir, "team", "score"), milestones)
+def delivery_batches(actions: DataFrame, run: StreamRun) -> Staged:
+    """Each team's deliveries of an hour in batches of ten, with the rest when the hour expires."""
+    hourly = open_hours(having(actions, "team", "event_time")).drop("event_time")
+    index, members = F.col("batch_index").cast("int"), F.col("members").alias("delivery_ids")
+    in_tens = batches(hourly, ["team"], "delivery_id", "delivery_id", 10, run.shards)
+    return in_tens.then(lambda batch: batch.select("team", "window_start", index, "batch_size", members))
 
 
-def stream_team_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After every action, how many players its team has had that hour, and its player's total there."""
+def stream_team_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of team in the archive."""
+    return replayed(spark, data_dir, team_changes)
 
-    def rosters(stream: DataFrame, _: StreamRun) -> Staged:
-        return running_rosters(open_hours(stream), ["team"], "user_name", "delivery_id", {"user_total": "score"})
 
-    found = streamed(actions_having(spark, data_dir, "team", "user_name", "score", "event_time"), rosters)
-    return found.select("delivery_id", "team", "window_start", "user_name", "is_new", "members", "user_total")
+def stream_score_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rise of a team's level in the archive."""
+    return replayed(spark, data_dir, score_milestones)
 
 
-def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's deliveries of an hour in batches of ten, with the rest when the hour expires."""
+def stream_team_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of its team's hourly roster after every archived action."""
+    return replayed(spark, data_dir, team_rosters)
 
-    def in_tens(stream: DataFrame, run: StreamRun) -> Staged:
-        return batches(open_hours(stream).drop("event_time"), ["team"], "delivery_id", "delivery_id", 10, run.shards)
 
-    found = streamed(actions_having(spark, data_dir, "team", "event_time"), in_tens)
-    index, members = F.col("batch_index").cast("int"), F.col("members").alias("delivery_ids")
-    return found.select("team", "window_start", index, "batch_size", members)
+def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches into which the archived deliveries are buffered."""
+    return replayed(spark, data_dir, delivery_batches)
 
 
 def run_wall_clock_timers(

@@ -14,7 +14,7 @@ from sluiceway.operators.aggregates import answers, greatest, row_count
 from sluiceway.operators.metrics import Report
 from sluiceway.operators.sketches import distinct_estimate
 from sluiceway.operators.windows import calendar_days, fixed_windows
-from sluiceway.plans.actions.feed import ACTION_SCHEMA, actions_having, streamed
+from sluiceway.plans.actions.feed import ACTION_SCHEMA, having, replayed
 from sluiceway.plans.actions.windows import SESSION_BOUNDS, SESSION_GAP, activity
 from sluiceway.plans.chat.posts import POST_SCHEMA
 from sluiceway.plans.game.scores import GAME_ZONE
@@ -34,67 +34,77 @@ def open_hours(actions: DataFrame) -> DataFrame:
     return open_windows(actions, "event_time", fixed_windows(HOUR), LATENESS)
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_deliveries(actions: DataFrame, _: StreamRun) -> Staged:
     """The first delivery of each action within its hour; resent ones are dropped."""
-    actions = actions_having(spark, data_dir, "event_time", also=["action_id", "user_name", "team", "score"])
-
-    def first_deliveries(stream: DataFrame, _: StreamRun) -> Staged:
-        return first_per_key(open_hours(stream), ["window_start", "action_id"], [ARRIVAL, "delivery_id"])
+    shown = ["delivery_id", "user_name", "team", "score"]
+    return first_per_key(open_hours(actions), ["window_start", "action_id"], [ARRIVAL, "delivery_id"], shown)
 
-    firsts = streamed(actions, first_deliveries)
-    return firsts.select("window_start", "action_id", "delivery_id", "user_name", "team", "score")
 
-
-def stream_approx_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_users(actions: DataFrame, _: StreamRun) -> DataFrame:
     """The number of actions and an estimate, within about 5%, of the active users per hour."""
     measures = {"actions": row_count(), "distinct_users": distinct_estimate("user_name", error=0.05)}
-    actions = actions_having(spark, data_dir, "user_name", "event_time")
-    return streamed(actions, lambda stream, _: final_windows(open_hours(stream), [], measures)).drop("window_end")
+    return final_windows(open_hours(having(actions, "user_name", "event_time")), [], measures).drop("window_end")
 
 
-def stream_daily_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_team_scores(actions: DataFrame, _: StreamRun) -> DataFrame:
     """Each team's activity per calendar day of the game's time zone, final two hours after midnight."""
+    days = open_windows(actions.where(present("team")), "event_time", calendar_days(zone=GAME_ZONE), LATENESS)
+    return final_windows(days, ["team"], activity())
 
-    def daily(stream: DataFrame, _: StreamRun) -> DataFrame:
-        days = open_windows(stream, "event_time", calendar_days(zone=GAME_ZONE), LATENESS)
-        return final_windows(days, ["team"], activity())
-
-    return streamed(actions_having(spark, data_dir, "team", "event_time", also=["score"]), daily)
 
-
-def stream_final_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def play_sessions(actions: DataFrame, _: StreamRun) -> DataFrame:
     """Each user's sessions of play, held open for an hour so that late actions can extend and bridge them."""
-    actions = actions_having(spark, data_dir, "user_name", "event_time", also=["score"])
+    named = actions.where(present("user_name"))
+    sessions = final_sessions(named, ["user_name"], "event_time", SESSION_GAP, SESSION_GAP + HOUR, activity())
+    return sessions.withColumnsRenamed(SESSION_BOUNDS)
 
-    def sessions(stream: DataFrame, _: StreamRun) -> DataFrame:
-        return final_sessions(stream, ["user_name"], "event_time", SESSION_GAP, SESSION_GAP + HOUR, activity())
 
-    return streamed(actions, sessions).withColumnsRenamed(SESSION_BOUNDS)
-
-
-def stream_idle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_alerts(actions: DataFrame, _: StreamRun) -> DataFrame:
     """An alert whenever a user stays silent for 30 minutes, allowing actions to be up to ten minutes late.
 
     Such a silence is exactly what ends a session with that gap.
     """
+    named, last_seen = actions.where(present("user_name")), {"last_seen": greatest("event_time")}
+    silences = final_sessions(named, ["user_name"], "event_time", 30 * MINUTE, 10 * MINUTE + MICROSECOND, last_seen)
+    return silences.select("user_name", "last_seen", F.col("window_end").alias("alert_time"))
 
-    def silences(stream: DataFrame, _: StreamRun) -> DataFrame:
-        last_seen = {"last_seen": greatest("event_time")}
-        return final_sessions(stream, ["user_name"], "event_time", 30 * MINUTE, 10 * MINUTE + MICROSECOND, last_seen)
-
-    alerts = streamed(actions_having(spark, data_dir, "user_name", "event_time"), silences)
-    return alerts.select("user_name", "last_seen", F.col("window_end").alias("alert_time"))
 
-
-def stream_reorder_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
+def reordered_actions(actions: DataFrame, _: StreamRun) -> Staged:
     """Each user's actions of an hour, released in event-time order with a running score once it expires."""
-    actions = actions_having(spark, data_dir, "user_name", "event_time", also=["score"])
+    held = open_hours(having(actions, "user_name", "event_time", also=["score"])).drop(ARRIVAL)
     sums = {"release_position": F.lit(1), "running_score": "score"}
+    released = release_in_order(held, ["user_name"], ["event_time", "delivery_id"], sums)
+    return released.then(lambda batch: batch.select("delivery_id", "user_name", "window_start", *sums))
+
+
+def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived actions without the resent ones."""
+    return replayed(spark, data_dir, first_deliveries)
+
+
+def stream_approx_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated active users in each hour of the archive."""
+    return replayed(spark, data_dir, hourly_users)
+
+
+def stream_daily_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's activity on each local day of the archive."""
+    return replayed(spark, data_dir, daily_team_scores)
 
-    def in_order(stream: DataFrame, _: StreamRun) -> Staged:
-        return release_in_order(open_hours(stream).drop(ARRIVAL), ["user_name"], ["event_time", "delivery_id"], sums)
 
-    return streamed(actions, in_order).select("delivery_id", "user_name", "window_start", *sums)
+def stream_final_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's sessions of play, each as emitted when it became final."""
+    return replayed(spark, data_dir, play_sessions)
+
+
+def stream_idle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts for every silence of a user in the archive."""
+    return replayed(spark, data_dir, idle_alerts)
+
+
+def stream_reorder_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived actions with the positions at which they are released."""
+    return replayed(spark, data_dir, reordered_actions)
 
 
 def run_stream_watermark_windows(
@@ -117,7 +127,7 @@ def run_stream_watermark_windows(
 def stream_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team totals in sliding hours when the actions are delivered one day of arrival at a time."""
     day_of_arrival = floor_div(F.unix_micros(ARRIVAL), micros(DAY))
-    actions = actions_having(spark, data_dir, "team", "score", "event_time")
+    actions = having(load(spark, data_dir, "game_actions"), "team", "score", "event_time")
     return backfill(actions, run_stream_watermark_windows, day_of_arrival, settle_each_step=True)
 
 

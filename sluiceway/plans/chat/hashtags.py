@@ -77,6 +77,24 @@ def trending_changes(movements: DataFrame, earlier: DataFrame, first_tick: int,
     )
 
 
+def _remember(movements: DataFrame, folder: str, first: int, last: int, span: int) -> DataFrame:
+    """Store a micro-batch's movements, and return the stored ones from the ``span`` before its first tick.
+
+    A load is filed under its last tick, in one table per span, so only two short listings are needed
+    however long the job has run.
+    """
+
+    def history(tick: int) -> FolderTable:
+        return FolderTable(movements.sparkSession, f"{folder}/{tick // span}")
+
+    history(last).append_once(movements.where(F.col("entered") > 0), str(last))
+    earlier = movements.limit(0)
+    for table in (history(first - span), history(first)):
+        if recent := [name for name in table.loads() if first - span <= int(name) < first]:
+            earlier = earlier.unionByName(table.read(recent))
+    return earlier.where(F.col("tick") >= first - span)
+
+
 def run_stream_autocomplete(
     spark: SparkSession,
     *,
@@ -89,16 +107,11 @@ def run_stream_autocomplete(
     interval_seconds: float | None = None,
 ) -> Report:
     """Append to a table every change in the trending hashtags per prefix of a topic of posts."""
-    size = window_minutes * MINUTE
-    lists, history = FolderTable(spark, output), FolderTable(spark, f"{checkpoint}/movements")
+    size, lists = window_minutes * MINUTE, FolderTable(spark, output)
 
     def append_changes(movements: DataFrame, load_name: str) -> None:
         first, last = movements.agg(F.zeroifnull(F.min("tick")), F.zeroifnull(F.max("tick"))).first()
-        # Loads are named by their last tick, so only those that reach into the window are opened.
-        history.append_once(movements.where(F.col("entered") > 0), f"{last:020d}")
-        oldest = first - micros(size)
-        recent = history.read([name for name in history.loads() if oldest <= int(name) <= last])
-        earlier = recent.where(F.col("tick").between(oldest, first - 1))
+        earlier = _remember(movements, f"{checkpoint}/movements", first, last, micros(size))
         lists.append_once(trending_changes(movements, earlier, first, candidates), load_name)
 
     movements = tag_movements(read_topic(spark, source, POST_SCHEMA), size, slide_seconds * SECOND)

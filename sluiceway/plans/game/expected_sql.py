@@ -23,7 +23,8 @@ _TIMED_MESSAGES = r"""(
     FROM (
         SELECT DISTINCT *, regexp_extract(
             timestamp_ms,
-            '^(\d{4}-\d\d-\d\d)[Tt]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(\.\d+)?(?:[Zz]|([+-])([01]\d|2[0-3]):([0-5]\d))$',
+            '^(\d{4}-\d\d-\d\d)[Tt]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(\.\d+)?'
+                || '(?:[Zz]|([+-])([01]\d|2[0-3]):([0-5]\d))$',
             ['day', 'clock', 'fraction', 'sign', 'hh', 'mm']) AS p
         FROM game_messages))"""
 _STREAMED = f"""(

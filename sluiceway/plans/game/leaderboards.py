@@ -10,12 +10,13 @@ from sluiceway.operators.metrics import Report
 from sluiceway.operators.windows import fixed_windows
 from sluiceway.plans.game.events import read_events
 from sluiceway.sources.tables import load
+from sluiceway.streaming.folds import sum_of
 from sluiceway.streaming.panes import aggregate_panes
 from sluiceway.streaming.replay import backfill
 from sluiceway.streaming.runs import StreamRun
 from sluiceway.streaming.triggers import AfterDelay, FiringPolicy
 
-_SCORE = {"score": "score"}
+_SCORE = {"score": sum_of("score")}
 
 
 def run_leaderboard_teams(

@@ -43,7 +43,7 @@ def sessions(rows: str, gap_minutes: int, measures: str) -> str:
         FROM (
             SELECT *, sum(opens) OVER (PARTITION BY user_name ORDER BY event_time) AS session_number
             FROM (
-                SELECT *, coalesce(event_time >= lag(event_time) OVER by_time + INTERVAL {gap_minutes} MINUTE, true)::INT
+                SELECT *, coalesce(event_time >= lag(event_time) OVER by_time + to_minutes({gap_minutes}), true)::INT
                     AS opens
                 FROM {rows} WINDOW by_time AS (PARTITION BY user_name ORDER BY event_time)))
         GROUP BY user_name, session_number)"""

@@ -14,6 +14,7 @@ from sluiceway.operators.windows import fixed_windows
 from sluiceway.plans.traffic import readings as layout
 from sluiceway.sources.tables import load
 from sluiceway.streaming.clock import ARRIVAL
+from sluiceway.streaming.folds import sum_of
 from sluiceway.streaming.panes import aggregate_panes
 from sluiceway.streaming.replay import backfill
 from sluiceway.streaming.runs import StreamRun
@@ -50,7 +51,7 @@ def run_total_flow(
     lines = read_topic(spark, source, f"line string, {ARRIVAL} timestamp")
     flows = layout.parse_readings(lines, readers, ["flow"], layout.FULL_LINE_FIELDS).where(F.col("flow") > 0)
     run, windows = StreamRun(spark, checkpoint, seconds(interval_seconds)), fixed_windows(window_minutes * MINUTE)
-    panes = aggregate_panes(flows, ["freeway"], {"flow": "flow"}, chosen, run.shards, "time", windows)
+    panes = aggregate_panes(flows, ["freeway"], {"flow": sum_of("flow")}, chosen, run.shards, "time", windows)
 
     def reported(amount: str) -> Column:
         delta, so_far = F.col(f"pane_{amount}"), F.col(f"total_{amount}")

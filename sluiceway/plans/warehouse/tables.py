@@ -7,8 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import StructType
 
+from sluiceway.functions.interchange import declared_schema
 from sluiceway.functions.times import format_time
 from sluiceway.operators.metrics import Report
 from sluiceway.operators.records import interchange_lines, parse_json
@@ -29,9 +30,17 @@ from sluiceway.sources.tables import (
 )
 from sluiceway.sources.text import Sharding, read_text, write_text
 
-PERSON_FIELDS = (
-    "full_name string not null, tier string, age bigint, phone_number struct<area_code: bigint, local_number: bigint>"
-)
+PERSON_FIELDS = [
+    {"name": "full_name", "type": "STRING", "mode": "REQUIRED"},
+    {"name": "tier", "type": "STRING"},
+    {"name": "age", "type": "INTEGER"},
+    {
+        "name": "phone_number",
+        "type": "RECORD",
+        "fields": [{"name": "area_code", "type": "INTEGER"}, {"name": "local_number", "type": "INTEGER"}],
+    },
+    {"name": "children", "type": "STRING", "mode": "REPEATED"},
+]
 ACCOUNT_SCHEMA = "customer_identifier string not null, age bigint, lifetime_points bigint, is_active boolean"
 EVENTS_PER_COUNTRY = """
     SELECT CAST(:min_mentions AS INT) AS min_mentions, actiongeo_countrycode, count(*) AS event_count
@@ -55,8 +64,7 @@ def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_people(lines: DataFrame) -> Screened:
     """Read JSON lines as people with a required name, a nested phone number and a list of children."""
-    schema = StructType.fromDDL(PERSON_FIELDS).add("children", ArrayType(StringType(), containsNull=False))
-    accepted, rejected = parse_json(lines, "line", schema, quoted_numbers=True)
+    accepted, rejected = parse_json(lines, "line", declared_schema(PERSON_FIELDS), quoted_numbers=True)
     return Screened(accepted.withColumn("children", F.coalesce("children", F.array())), rejected)
 
 

@@ -55,9 +55,9 @@ def run_monthly_max_temperature(spark: SparkSession, *, source: str, output: str
 
 def cold_days(summaries: DataFrame, month: int) -> DataFrame:
     """The readable days of one month that are colder than the mean of the readable days of all months."""
-    days = read_days(summaries).dropna()
-    overall = combine_globally(days, {"mean": repeatable_mean("mean_temp")}).scalar()
-    return days.where((F.col("month") == month) & (F.col("mean_temp") < overall))
+    days = read_days(summaries)
+    overall = combine_globally(days.dropna(), {"mean": repeatable_mean("mean_temp")}).scalar()
+    return days.where((F.col("month") == month) & (F.col("mean_temp") < overall)).dropna()
 
 
 def below_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:

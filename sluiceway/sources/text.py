@@ -5,13 +5,14 @@ from __future__ import annotations
 import io
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.times import format_time
@@ -23,6 +24,7 @@ from sluiceway.sources.paths import SharedPath, list_files, one_task_per_file, t
 
 _LINES = "path string, split long, place long, line string"
 _HEADER, _DATA, _FOOTER = range(3)
+_CONCURRENT_RENAMES = 16
 _WINDOW_MARK = "w"
 _BOUND_IN_NAME = "yyyyMMdd'T'HHmmss"
 
@@ -151,8 +153,8 @@ def write_text(
                 moves.append((file, SharedPath(spark, stem + sharding.name(shard, len(files)) + compression.ending)))
         if taken := [str(final) for _, final in moves if final.exists()]:
             raise FileExistsError(taken[0])
-        for file, final in moves:
-            file.move_to(final)
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            list(pool.map(lambda move: move[0].move_to(move[1]), moves))
     return [str(final) for _, final in moves]
 
 

@@ -1,30 +1,26 @@
-"""Windowed totals that report several times: early, on time and late."""
+"""Windowed aggregates that report several times: early, on time and late."""
 
 from __future__ import annotations
 
-import operator
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from sluiceway.functions.columns import ColumnOrName
 from sluiceway.functions.numbers import floor_to
 from sluiceway.functions.times import MICROSECOND, micros
-from sluiceway.operators.aggregates import total
 from sluiceway.operators.windows import WINDOW, Windows
-from sluiceway.streaming.clock import ARRIVAL, open_windows
-from sluiceway.streaming.state import KEY, Reduce, Rows, Turn, process_keyed, rank_within_keys
+from sluiceway.streaming.clock import ARRIVAL, DEADLINE, open_windows
+from sluiceway.streaming.folds import Amounts, Fold
+from sluiceway.streaming.state import Reduce, Rows, Turn, aggregate_batch, process_keyed, rank_within_keys
 from sluiceway.streaming.triggers import NEVER, AfterCount, Condition, FiringPolicy, Moment, Pending
-from sluiceway.streaming.windows import final_windows
 
 EARLY, ON_TIME, LATE = "EARLY", "ON_TIME", "LATE"
 _PANE = "policy string, pane_index int, non_speculative_index int, timing string, fired_at long, is_last boolean"
@@ -33,7 +29,7 @@ _PANE = "policy string, pane_index int, non_speculative_index int, timing string
 def aggregate_panes(
     stream: DataFrame,
     keys: Sequence[str],
-    sums: Mapping[str, ColumnOrName],
+    folds: Mapping[str, Fold],
     policies: Mapping[str, FiringPolicy],
     shards: int,
     time: ColumnOrName | None = None,
@@ -48,107 +44,82 @@ def aggregate_panes(
     - ``policy``, ``pane_index`` from 0, ``is_first``, ``is_last`` and the clock's ``fired_at``;
     - ``timing``: EARLY before the window's end, ON_TIME for the first pane that covers all rows
       that came in time, else LATE; ``non_speculative_index`` counts those that aren't early;
-    - ``pane_rows`` and ``pane_<sum>`` since the previous firing, for consumers that add panes up;
-    - ``total_rows`` and ``total_<sum>`` so far, for those that keep the latest.
+    - ``pane_rows`` and ``pane_<fold>`` since the previous firing, for consumers that add panes up;
+    - ``total_rows`` and ``total_<fold>`` so far, for those that keep the latest.
 
     Policies that count rows take simultaneous arrivals in the order of the integer ``tie_breaker``.
-    For the others, every task first adds up a key's arrivals of the same ``tick`` of the clock, so a
+    For the others, every task first merges a key's arrivals of the same ``tick`` of the clock, so a
     hot key brings a row per tick, not per event, to the task that holds its state.
     """
-    amounts = {"rows": F.lit(1).cast("long"), **summands(stream, sums)}
-    if windows is None:
-        end = F.lit(NEVER)
-    else:
+    amounts, inputs = Amounts.of(stream, folds)
+    end = F.lit(NEVER)
+    if windows is not None:
         stream = open_windows(stream, time, windows, max(policy.lateness for policy in policies.values()))
-        if len(policies) == 1 and not any(p.conditions or p.lateness for p in policies.values()):
-            return _only_panes(stream, keys, amounts, *policies)
         keys, end = [*keys, *WINDOW], F.unix_micros("window_end")
+        if not any(policy.conditions or policy.lateness for policy in policies.values()):
+            return _only_panes(stream.select(*keys, DEADLINE, *inputs), keys, amounts, list(policies))
     arrivals = stream.select(
         *keys,
         end.alias("_end"),
         floor_to(F.unix_micros(ARRIVAL), micros(tick)).alias("_at"),
         (F.lit(0) if tie_breaker is None else F.zeroifnull(tie_breaker)).alias("_tie"),
-        *(amount.alias(f"_sum_{name}") for name, amount in amounts.items()),
+        *inputs,
     )
-    columns = [f"_sum_{name}" for name in amounts]
-    panes = process_keyed(
-        arrivals,
-        keys,
-        ["_at", "_tie"],
-        partial(advance_window, dict(policies), columns),
-        f"{_PANE}, {amount_fields(arrivals, list(amounts))}",
-        shards,
-        reduce=_reduction(list(policies.values()), columns),
-        tick=tick,
-    )
-    return panes.withColumns({"fired_at": F.timestamp_micros("fired_at"), "is_first": F.col("pane_index") == 0})
-
-
-def summands(stream: DataFrame, sums: Mapping[str, ColumnOrName]) -> dict[str, Column]:
-    """The values to sum, widened to 64 bits and with 0 for null."""
-    widened = {}
-    for name, value in sums.items():
-        integral = isinstance(stream.select(value).schema[0].dataType, IntegralType)
-        widened[name] = F.zeroifnull(value).cast("long" if integral else "double")
-    return widened
+    advance, schema = partial(advance_window, dict(policies), amounts), f"{_PANE}, {amounts.fields}"
+    reduce = _reduction(list(policies.values()), amounts)
+    panes = process_keyed(arrivals, keys, ["_at", "_tie"], advance, schema, shards, reduce=reduce, tick=tick)
+    details = {"fired_at": F.timestamp_micros("fired_at"), "is_first": F.col("pane_index") == 0}
+    return amounts.with_nulls(panes).withColumns(details)
 
 
-def amount_fields(arrivals: DataFrame, names: Sequence[str]) -> str:
-    """The DDL of ``pane_<name>`` and then ``total_<name>`` for the columns ``_sum_<name>``."""
-    types = dict(arrivals.dtypes)
-    return ", ".join(f"{scope}_{name} {types[f'_sum_{name}']}" for scope in ("pane", "total") for name in names)
-
-
-def _only_panes(windowed: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], policy: str) -> DataFrame:
+def _only_panes(rows: DataFrame, keys: Sequence[str], amounts: Amounts, policies: list[str]) -> DataFrame:
     """A window that fires only at its end is a plain aggregate and needs no Python."""
-    totals = final_windows(windowed, keys, {f"total_{name}": total(value) for name, value in amounts.items()})
-    fixed = {
-        "policy": policy,
-        "pane_index": 0,
-        "non_speculative_index": 0,
-        "timing": ON_TIME,
-        "is_first": True,
-        "is_last": True,
+    aggregates = {
+        f"{scope}_{name}": F.call_function(kind, column)
+        for scope in ("pane", "total")
+        for name, kind, column in zip(amounts.names, amounts.kinds, amounts.columns)
     }
-    pane = {name: F.lit(value) for name, value in fixed.items()} | {"fired_at": F.col("window_end")}
-    return totals.withColumns(pane | {f"pane_{name}": F.col(f"total_{name}") for name in amounts})
+    panes = rows.groupBy(*keys, DEADLINE).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return amounts.with_nulls(panes).select(
+        *keys,
+        F.explode(F.lit(policies)).alias("policy"),
+        *(F.lit(0).alias(index) for index in ("pane_index", "non_speculative_index")),
+        F.lit(ON_TIME).alias("timing"),
+        F.col("window_end").alias("fired_at"),
+        F.lit(True).alias("is_last"),
+        *aggregates,
+        F.lit(True).alias("is_first"),
+    )
 
 
-def _reduction(policies: Sequence[FiringPolicy], columns: Sequence[str]) -> Reduce | None:
+def _reduction(policies: Sequence[FiringPolicy], amounts: Amounts) -> Reduce | None:
     """How a task can shrink its rows before the shuffle without changing any pane."""
 
-    def merge_simultaneous(batch: pa.RecordBatch) -> pa.Table:
-        instants = pa.table(batch).group_by([KEY, "_end", "_at"], use_threads=False)
-        merged = instants.aggregate([("_tie", "min"), *((column, "sum") for column in columns)])
-        return merged.rename_columns({"_tie_min": "_tie"} | {f"{column}_sum": column for column in columns})
-
     def first_rows(batch: pa.RecordBatch) -> pa.Table:
         ordered, ranks, _ = rank_within_keys(batch, ["_at", "_tie"])
         return ordered.filter(ranks < max(policy.until.rows for policy in policies))
 
     if not any(condition.counts_rows for policy in policies for condition in policy.conditions):
-        return merge_simultaneous
+        return partial(aggregate_batch, aggregates={"_tie": "min", **dict(zip(amounts.columns, amounts.kinds))})
     return first_rows if all(isinstance(policy.until, AfterCount) for policy in policies) else None
 
 
 def advance_window(
-    policies: Mapping[str, FiringPolicy], columns: Sequence[str], state: tuple | None, rows: Rows | None, now: int
+    policies: Mapping[str, FiringPolicy], amounts: Amounts, state: tuple | None, rows: Rows | None, now: int
 ) -> Turn:
     """One turn of one key and window, for ``process_keyed``. Rows behind the clock count as arriving now."""
-    nothing = [0] * len(columns)
-    end, clock, saved = state or (int(rows["_end"][0]), now, {})
-    now, times, running = max(now, clock), [], [[0]] * len(columns)
+    end, clock, saved = state or (int(rows["_end"][0]), now, dict.fromkeys(policies, (amounts.nothing,) * 2))
+    now, times, values = max(now, clock), [], []
     if rows:
-        times = np.maximum(rows["_at"], now).tolist()
-        now, running = times[-1], [list(accumulate(rows[name].tolist(), initial=0)) for name in columns]
+        times, values = np.maximum(rows["_at"], now).tolist(), [rows[name].tolist() for name in amounts.columns]
+        now = times[-1]
     output, timers = [], []
     for name, policy in policies.items():
-        history = _History(*saved.get(name, (nothing, nothing)))
-        panes = _Panes(policy, end, history, times, running)
+        panes = _Panes(policy, amounts, end, _History(*saved[name]), times, values)
         output.extend((name, *pane) for pane in panes.up_to(now))
-        saved[name] = tuple(vars(history).values())
-        timers.append(panes.wake_at)
-    timers = [timer for timer in timers if timer > now]
+        saved[name] = tuple(vars(panes.history).values())
+        if panes.wake_at > now:
+            timers.append(panes.wake_at)
     if not timers:
         return Turn(None, output)
     return Turn((end, now, saved), output, min(timers) if min(timers) < NEVER else None)
@@ -156,10 +127,10 @@ def advance_window(
 
 @dataclass
 class _History:
-    """What a window remembers under one policy. ``totals`` and ``reported`` start with the row count."""
+    """What a window remembers under one policy."""
 
     totals: list
-    reported: list
+    pending: list
     first_arrival: int | None = None
     pending_since: int | None = None
     early_panes: int = 0
@@ -169,19 +140,25 @@ class _History:
     closed: bool = False
 
 
+@dataclass
 class _Panes:
-    """Cuts a window's new arrivals into panes. The cost is per pane: sums come from running totals."""
+    """Cuts a window's new arrivals into panes. It steps from firing to firing, not from row to row."""
 
-    def __init__(self, policy: FiringPolicy, end: int, history: _History, times: list, running: list) -> None:
-        self.policy, self.end, self.history, self.times, self.running = policy, end, history, times, running
-        self.expiry = self.wake_at = end + micros(policy.lateness)
-        self.taken = 0
+    policy: FiringPolicy
+    amounts: Amounts
+    end: int
+    history: _History
+    times: list[int]
+    values: list[list]
+    taken: int = 0
+
+    def __post_init__(self) -> None:
+        self.expiry = self.wake_at = self.end + micros(self.policy.lateness)
 
     def up_to(self, now: int) -> Iterator[tuple]:
         """The panes that fire until ``now``. Afterwards ``wake_at`` tells when the next one may."""
-        history = self.history
-        while not history.closed:
-            bound = self.expiry if history.ended else self.end
+        while not self.history.closed:
+            bound = self.expiry if self.history.ended else self.end
             stop = bisect_left(self.times, bound, self.taken)
             due, is_last = self._next_firing(stop)
             if due.time < bound and due.time <= now:
@@ -203,17 +180,20 @@ class _Panes:
             since = self.times[self.taken] if since is None else since
             return condition.met_at(Pending(since, held_rows, panes, self.times, self.taken, stop))
 
-        repeated, panes = (policy.late, history.late_panes) if history.ended else (policy.early, history.early_panes)
-        regular = met_at(repeated, history.pending_since, history.totals[0] - history.reported[0], panes)
+        pending = history.pending_since, history.pending[0]
         if history.ended:
-            regular = max(regular, Moment(self.end, self.taken))
+            regular = max(met_at(policy.late, *pending, history.late_panes), Moment(self.end, self.taken))
+        else:
+            regular = met_at(policy.early, *pending, history.early_panes)
         final = met_at(policy.until, history.first_arrival, history.totals[0], 0)
         return min(regular, final), final <= regular
 
     def _take(self, cut: int) -> None:
         history, start = self.history, self.taken
         if cut > start:
-            history.totals = [so_far + run[cut] - run[start] for so_far, run in zip(history.totals, self.running)]
+            added = self.amounts.fold([column[start:cut] for column in self.values])
+            history.totals = self.amounts.merge(history.totals, added)
+            history.pending = self.amounts.merge(history.pending, added)
             if history.pending_since is None:
                 history.pending_since = self.times[start]
             if history.first_arrival is None:
@@ -241,6 +221,6 @@ class _Panes:
         else:
             timing = LATE
             history.late_panes += 1
-        deltas = list(map(operator.sub, history.totals, history.reported))
-        history.reported, history.pending_since, history.closed = history.totals, None, is_last
-        return index, settled, timing, time, is_last, *deltas, *history.totals
+        pane = index, settled, timing, time, is_last, *history.pending, *history.totals
+        history.pending, history.pending_since, history.closed = self.amounts.nothing, None, is_last
+        return pane

@@ -69,11 +69,12 @@ def backfill(
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "backfill")
-    places = {name: f"{folder}/{name}" for name in ("source", "output", "checkpoint")}
-    for is_last in replay(rows, places["source"], step):
-        with default_settings(spark, {_EMPTY_BATCHES_SETTING: str(is_last or settle_each_step)}):
-            job(spark, **places)
-    return read(places["output"]) if read else read_table(spark, places["output"])
+    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
+    with SharedPath(spark, folder).staging() as copy:
+        for is_last in replay(rows, f"{copy}/topic", step):
+            with default_settings(spark, {_EMPTY_BATCHES_SETTING: str(is_last or settle_each_step)}):
+                job(spark, source=f"{copy}/topic", output=output, checkpoint=checkpoint)
+    return read(output) if read else read_table(spark, output)
 
 
 def _even_cuts(rows: DataFrame, position: Column) -> list[int]:

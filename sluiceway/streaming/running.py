@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import ColumnOrName, as_column, pack, unpack
@@ -24,9 +24,10 @@ from sluiceway.operators.aggregates import gathered
 from sluiceway.operators.ordering import with_previous, with_running_sums
 from sluiceway.operators.windows import WINDOW
 from sluiceway.streaming.clock import ARRIVAL, DEADLINE, deadline_keys, without_clock
-from sluiceway.streaming.panes import summands
+from sluiceway.streaming.folds import wide_type
 from sluiceway.streaming.runs import Staged
 from sluiceway.streaming.state import Rows, Turn, process_keyed, rank_within_keys
+from sluiceway.streaming.topics import drop_copies
 from sluiceway.streaming.triggers import NEVER
 
 _ROLE = "_role"
@@ -38,7 +39,7 @@ def running_sums(
 ) -> Staged:
     """Every row, with its key's ``sums`` just after it."""
     groups, names = _groups(stream, keys), list(sums)
-    rows = stream.withColumns(summands(stream, sums))
+    rows = stream.withColumns(_summands(stream, sums))
     totals = rows.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in names))
 
     def finish(batch: DataFrame) -> DataFrame:
@@ -56,9 +57,9 @@ def running_rosters(
     state entry of its own, so a set may be of any size.
     """
     groups, names = _groups(stream, keys), ["_visits", *sums]
-    rows = stream.withColumns({"_visits": F.lit(1).cast("long"), **summands(stream, sums)})
+    rows = stream.withColumns({"_visits": F.lit(1).cast("long"), **_summands(stream, sums)})
     visits = rows.select(*groups, member, *names, F.lit(_TOTAL).alias(_ROLE))
-    newcomers = rows.select(*groups, member).dropDuplicates().select(*groups, F.lit(1).alias("_members"))
+    newcomers = drop_copies(rows.select(*groups, member)).select(*groups, F.lit(1).alias("_members"))
     # The state only reports the sets that it gets input for, so every row adds 0 to the size of its own.
     sizes = newcomers.unionByName(rows.select(*groups, F.lit(0).alias("_members"))).withColumn(_ROLE, F.lit(_MEMBERS))
     changes = visits.unionByName(sizes, allowMissingColumns=True)
@@ -114,6 +115,10 @@ def _groups(stream: DataFrame, keys: Sequence[str]) -> list[str]:
     return [*keys, *(bound for bound in WINDOW if bound in stream.columns), *deadline_keys(stream)]
 
 
+def _summands(stream: DataFrame, sums: Mapping[str, ColumnOrName]) -> dict[str, Column]:
+    return {name: F.zeroifnull(value).cast(wide_type(stream, value)) for name, value in sums.items()}
+
+
 def _alongside(rows: DataFrame, from_state: DataFrame) -> DataFrame:
     """One stream of the rows and of what the state says about their keys, told apart by their role."""
     tagged = without_clock(rows).withColumn(_ROLE, F.lit(_ROW))

@@ -180,7 +180,9 @@ class _Tally:
         self._last_batch = -1
 
     def update(self, query: StreamingQuery) -> Report:
-        for progress in query.recentProgress:
+        latest = query.lastProgress
+        missed_some = latest is None or latest.batchId > self._last_batch + 1
+        for progress in query.recentProgress if missed_some else [latest]:
             if progress.batchId > self._last_batch and "addBatch" in progress.durationMs:
                 self._last_batch, states = progress.batchId, progress.stateOperators
                 self._counts["input_rows"] += progress.numInputRows

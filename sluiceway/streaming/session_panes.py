@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial, reduce
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,9 @@ from sluiceway.functions.columns import ColumnOrName
 from sluiceway.functions.numbers import floor_to
 from sluiceway.functions.times import NO_TIME, SECOND, micros, shifted
 from sluiceway.streaming.clock import ARRIVAL, admit_until
-from sluiceway.streaming.panes import EARLY, LATE, ON_TIME, amount_fields, summands
-from sluiceway.streaming.state import KEY, Rows, Turn, process_keyed
+from sluiceway.streaming.folds import Amounts, Fold
+from sluiceway.streaming.panes import EARLY, LATE, ON_TIME
+from sluiceway.streaming.state import Rows, Turn, aggregate_batch, process_keyed
 from sluiceway.streaming.triggers import NEVER, AfterDelay
 
 _PANE = (
@@ -47,7 +46,7 @@ def aggregate_session_panes(
     stream: DataFrame,
     keys: Sequence[str],
     time: ColumnOrName,
-    sums: Mapping[str, ColumnOrName],
+    folds: Mapping[str, Fold],
     policy: SessionPolicy,
     shards: int,
 ) -> DataFrame:
@@ -57,8 +56,7 @@ def aggregate_session_panes(
     pane indexes. ``supersedes`` is the number of earlier panes whose totals this one replaces: those
     of the key that lie within its bounds. The panes marked ``is_last`` are the final sessions.
     """
-    amounts = {"rows": F.lit(1).cast("long"), **summands(stream, sums)}
-    columns = [f"_sum_{name}" for name in amounts]
+    amounts, inputs = Amounts.of(stream, folds)
     instant = F.unix_micros(time)
     arrivals = admit_until(stream, shifted(time, policy.gap + policy.lateness)).select(
         *keys,
@@ -66,24 +64,21 @@ def aggregate_session_panes(
         floor_to(instant, micros(policy.gap)).alias("_tile"),
         instant.alias("_first"),
         instant.alias("_last"),
-        *(amount.alias(column) for column, amount in zip(columns, amounts.values())),
+        *inputs,
     )
-
-    def merge_simultaneous(batch: pa.RecordBatch) -> pa.Table:
-        steps = [("_first", "min"), ("_last", "max"), *((column, "sum") for column in columns)]
-        merged = pa.table(batch).group_by([KEY, "_at", "_tile"], use_threads=False).aggregate(steps)
-        return merged.rename_columns({f"{column}_{step}": column for column, step in steps})
-
-    advance, schema = partial(advance_sessions, policy, columns), f"{_PANE}, {amount_fields(arrivals, list(amounts))}"
-    panes = process_keyed(arrivals, keys, ["_at"], advance, schema, shards, reduce=merge_simultaneous, tick=policy.tick)
-    return panes.withColumns({name: F.timestamp_micros(name) for name in ("window_start", "window_end", "fired_at")})
+    advance, schema = partial(advance_sessions, policy, amounts), f"{_PANE}, {amounts.fields}"
+    per_tile = {"_first": "min", "_last": "max", **dict(zip(amounts.columns, amounts.kinds))}
+    merge_tiles = partial(aggregate_batch, aggregates=per_tile)
+    panes = process_keyed(arrivals, keys, ["_at"], advance, schema, shards, reduce=merge_tiles, tick=policy.tick)
+    times = {name: F.timestamp_micros(name) for name in ("window_start", "window_end", "fired_at")}
+    return amounts.with_nulls(panes).withColumns(times)
 
 
 class _Session(NamedTuple):
     start: int
     end: int
-    totals: tuple
-    unreported: tuple
+    totals: list
+    unreported: list
     pending_since: int
     ended: bool
     panes: int = 0
@@ -91,36 +86,34 @@ class _Session(NamedTuple):
     due: int = NEVER
 
 
-def advance_sessions(
-    policy: SessionPolicy, columns: Sequence[str], state: tuple | None, rows: Rows | None, now: int
-) -> Turn:
+def advance_sessions(policy: SessionPolicy, amounts: Amounts, state: tuple | None, rows: Rows | None, now: int) -> Turn:
     """One turn of one key, for ``process_keyed``. Rows behind the clock count as arriving now."""
     clock, saved = state or (now, [])
     sessions, output = [_Session(*fields) for fields in saved], []
     gap, horizon = micros(policy.gap), micros(policy.gap + policy.lateness)
-    arrivals = zip(*(rows[name].tolist() for name in ["_at", "_first", "_last", *columns])) if rows else ()
-    for arrival, first, last, *amounts in arrivals:
+    arrivals = zip(*(rows[name].tolist() for name in ["_at", "_first", "_last", *amounts.columns])) if rows else ()
+    for arrival, first, last, *values in arrivals:
         if clock < max(arrival, now):
             clock = max(arrival, now)
-            output.extend(_fire_due(policy, sessions, clock))
+            output.extend(_fire_due(policy, amounts, sessions, clock))
         if clock < first + horizon:
-            row = _Session(first, last + gap, tuple(amounts), tuple(amounts), clock, last + gap <= clock)
+            row = _Session(first, last + gap, values, values, clock, last + gap <= clock)
             touched = [other for other in sessions if other.start < row.end and row.start < other.end]
             sessions = [other for other in sessions if other.start >= row.end or row.start >= other.end]
-            sessions.append(_scheduled(policy, reduce(_merged, touched, row), clock + 1))
+            sessions.append(_scheduled(policy, reduce(partial(_merged, amounts), touched, row), clock + 1))
     clock = max(clock, now)
-    output.extend(_fire_due(policy, sessions, clock))
+    output.extend(_fire_due(policy, amounts, sessions, clock))
     if not sessions:
         return Turn(None, output)
     return Turn((clock, [tuple(session) for session in sessions]), output, min(s.due for s in sessions))
 
 
-def _merged(one: _Session, other: _Session) -> _Session:
+def _merged(amounts: Amounts, one: _Session, other: _Session) -> _Session:
     return _Session(
         start=min(one.start, other.start),
         end=max(one.end, other.end),
-        totals=tuple(map(operator.add, one.totals, other.totals)),
-        unreported=tuple(map(operator.add, one.unreported, other.unreported)),
+        totals=amounts.merge(one.totals, other.totals),
+        unreported=amounts.merge(one.unreported, other.unreported),
         pending_since=min(one.pending_since, other.pending_since),
         ended=one.ended and other.ended,
         panes=max(one.panes, other.panes),
@@ -135,7 +128,7 @@ def _scheduled(policy: SessionPolicy, session: _Session, earliest: int) -> _Sess
     return session._replace(due=min(bound, max(wait.due(session.pending_since), earliest) if wait else NEVER))
 
 
-def _fire_due(policy: SessionPolicy, sessions: list[_Session], clock: int) -> Iterator[tuple]:
+def _fire_due(policy: SessionPolicy, amounts: Amounts, sessions: list[_Session], clock: int) -> Iterator[tuple]:
     """Fire, and update in place, the sessions that are due; final ones are removed."""
     for session in [session for session in sessions if session.due <= clock]:
         sessions.remove(session)
@@ -146,7 +139,7 @@ def _fire_due(policy: SessionPolicy, sessions: list[_Session], clock: int) -> It
             pane = session.start, session.end, session.panes, timing, session.due, is_last, session.supersedes
             yield *pane, *session.unreported, *session.totals
             fired = session._replace(
-                unreported=(0,) * len(session.totals),
+                unreported=amounts.nothing,
                 pending_since=NEVER,
                 ended=timing != EARLY,
                 panes=session.panes + 1,

@@ -107,6 +107,13 @@ def process_keyed(
     return results.withColumn(KEY, unpack(KEY, key_type)).select(f"{KEY}.*", *output.names[1:])
 
 
+def aggregate_batch(batch: pa.RecordBatch, aggregates: Mapping[str, str]) -> pa.Table:
+    """For a ``reduce``: the sum, min or max of the named columns among rows that are equal in all others."""
+    groups = pa.table(batch).group_by([name for name in batch.schema.names if name not in aggregates], False)
+    merged = groups.aggregate(list(aggregates.items()))
+    return merged.rename_columns({f"{name}_{kind}": name for name, kind in aggregates.items()})
+
+
 def rank_within_keys(batch: pa.RecordBatch, order: Sequence[str]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """For a ``reduce``: the batch sorted, each row's rank within its key from 0, and its key's row count."""
     codes = batch[KEY].dictionary_encode().indices.to_numpy()

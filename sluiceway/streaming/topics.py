@@ -7,9 +7,11 @@ hold heartbeats, which only move the clock so that windows close while nothing e
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
@@ -65,13 +67,29 @@ def read_topic(
     return stream.where(~is_heartbeat).drop(_HEARTBEAT)
 
 
+def drop_copies(stream: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``dropDuplicates``, after every task has dropped the copies that it sees side by side.
+
+    On a stream Spark doesn't do that itself, and would send all copies of a row to one task.
+    """
+    keys = list(keys or stream.columns)
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_place", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates(keys)
+
+
 def each_message_once(messages: DataFrame, message_id: str) -> DataFrame:
     """Drop redelivered messages, however late they come.
 
     A redelivery keeps its message's arrival time. So either its id is still in the state, or it is
     behind the watermark and dropped for that, and the state only spans the stream's disorder.
     """
-    return messages.dropDuplicates([message_id, ARRIVAL])
+    return drop_copies(messages, [message_id, ARRIVAL])
 
 
 def with_event_time(messages: DataFrame, attribute: ColumnOrName | None) -> DataFrame:

@@ -13,7 +13,7 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session in an awkward time zone, on which no result may depend."""
+    """A local session that retries a failed task once, in an awkward time zone on which no result may depend."""
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
@@ -27,7 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         ),
     }
-    session = build_session("sluiceway tests", "local[*]", settings)
+    session = build_session("sluiceway tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -23,7 +23,11 @@ AVRO = AvroRecord(
         {"name": "inner", "type": ["null", {"type": "record", "name": "inner", "fields": [
             {"name": "number", "type": "long"}, {"name": "data", "type": "bytes"}]}]}]}""")
 )
-RECORDS = [(False, None, [], None), (True, 0.0, ["", "é" * 100], (-(2**63), b"")), (True, -1.5, ["a"], (2**63 - 1, b"\0"))]
+RECORDS = [
+    (False, None, [], None),
+    (True, 0.0, ["", "é" * 100], (-(2**63), b"")),
+    (True, -1.5, ["a"], (2**63 - 1, b"\0")),
+]
 
 
 @pytest.mark.parametrize("record_type", [PROTO, AVRO], ids=["protobuf", "avro"])

@@ -27,7 +27,8 @@ def test_lines_and_prefixes(spark):
 
 
 def test_string_hash_wraps_over_utf16_units(spark):
-    check(spark, text.string_hash, {"": 0, "ab": 3105, "\U0001f600": 1772899, "polygenelubricants": -(2**31), None: None})
+    hashes = {"": 0, "ab": 3105, "\U0001f600": 1772899, "polygenelubricants": -(2**31), None: None}
+    check(spark, text.string_hash, hashes)
 
 
 def test_printing_shows_nulls(spark):
@@ -38,7 +39,8 @@ def test_printing_shows_nulls(spark):
 def test_numbers_are_read_strictly(spark):
     cases = {"+7": 7, "-2147483648": -(2**31), "2147483648": None, " 7": None, "7\n": None, "4.0": None, "": None}
     check(spark, lambda value: numbers.read_number(value, numbers.SIGNED_INTEGER, "int"), cases)
-    check(spark, lambda value: numbers.floor_div(value, 10), {-1: -1, -10: -1, 9: 0, 2**62 + 9: (2**62 + 9) // 10}, "long")
+    quotients = {number: number // 10 for number in (-1, -10, 9, 2**62 + 9)}
+    check(spark, lambda value: numbers.floor_div(value, 10), quotients, "long")
 
 
 def test_message_times(spark):
@@ -56,8 +58,9 @@ def test_message_times(spark):
 def test_times_are_read_and_printed_in_the_named_zone(spark):
     # 02:30 on this day doesn't exist in the session's own zone.
     instant, pattern = datetime(2024, 3, 10, 2, 30, tzinfo=UTC), "MM/dd/yyyy, HH:mm"
-    check(spark, lambda value: times.parse_time(value, pattern), {"03/10/2024, 02:30": instant, "3/10/2024, 02:30": None})
-    check(spark, lambda value: times.format_time(value, pattern), {instant: "03/10/2024, 02:30", None: None}, "timestamp")
+    shown = "03/10/2024, 02:30"
+    check(spark, lambda value: times.parse_time(value, pattern), {shown: instant, "3/10/2024, 02:30": None})
+    check(spark, lambda value: times.format_time(value, pattern), {instant: shown, None: None}, "timestamp")
     check(spark, lambda value: times.format_time(value, "HH:mm", "Asia/Kolkata"), {instant: "08:00"}, "timestamp")
 
 

@@ -129,7 +129,8 @@ def traffic_lines(random: Random) -> pa.Table:
     for line_id in range(500):
         taken, arrival = _times(random)
         time = mostly([f"{taken:%m/%d/%Y %H:%M:%S}"], ["", "02/30/2024 07:00:00", "3/10/2024 07:00:00", "timestamp"])
-        place = [random.choice(["1", "1", "2", "3", ""]), random.choice(["9", "9", "5", ""]), "N", mostly(["ML"], ["OR"])]
+        station, freeway = random.choice(["1", "1", "2", "3", ""]), random.choice(["9", "9", "5", ""])
+        place = [station, freeway, "N", mostly(["ML"], ["OR"])]
         totals = ["5", "100", mostly(["3", "40", "999999999"], ["0", "-1", "", "+2", "1234567890"]), "0.1"]
         fields = [time, *place, *totals, mostly(["50", "50.0", "61.5", "-2"], ["", "1e3", ".5", "NaN"])]
         for _ in range(8):
@@ -190,7 +191,7 @@ def news_events(random: Random) -> pa.Table:
     links = ["http://a.test", "https://a.test:80/x/?q=1", "http://a.test?", "http://a.test/\n", " http://a.test"]
     choices = [
         ["20230101", "", None],
-        [None, "", " ", " Upper Lopeia ", "<b>&amp;\"'</b>", "Lopeia Lopeia", "a\r\nb", "bell\x07", "x%_y", "\U0001f600"],
+        [None, "", " ", " Upper Lopeia ", "<b>&amp;\"'</b>", "Lopeia Lopeia", "a\r\nb", "bell\x07", "x%_y", "😀"],
         [None, "", "AA", "aa", "BB", "CC", "DD", "ZZ"],
         [None, "HTTP://a.test", "]]></event>", *links],
         [None, 0, 1, 2, 5, 5, 20, 60, 2**40],
@@ -233,7 +234,8 @@ def player_profiles(random: Random) -> pa.Table:
 
 
 def profile_lines(random: Random) -> pa.Table:
-    odd_integers = ["null", '"+7"', '"007"', "31.5", "3.0", '"x"', '" 1"', "2147483648", '"9223372036854775808"', "true"]
+    odd_integers = ["null", '"+7"', '"007"', "31.5", "3.0", '"x"', '" 1"', str(2**31), f'"{2**63}"', "true"]
+    phones = ['{"area_code":121,"local_number":"5"}', '{"area_code":null}', "{}", ""]
     members = {
         "customer_identifier": ([f'"C{number}"' for number in range(15, 90)], ['""', "null", "5", ""]),
         "user_name": (['"ann"', '"\\u00fc"'], ["null", "1"]),
@@ -244,7 +246,7 @@ def profile_lines(random: Random) -> pa.Table:
         "balance": (["34.77", '"-0.02"', "5", "1e3", '"2E-2"', ""], ["null", '"NaN"', '"+1"', '"1."', "true"]),
         "is_active": (["true", "true", "false", ""], ["null", '"TRUE"', '"yes"', '"false"', "0"]),
         "joined_on": (['"2019-04-10"', '"soon"'], ["20190410"]),
-        "phone_number": (['{"area_code":121,"local_number":"5"}', '{"area_code":null}', "{}", ""], ["null", '"5"', "[]"]),
+        "phone_number": (phones, ["null", '"5"', "[]"]),
         "children": (['["b","a"]', "[]", ""], ["null", '"none"', '["a",null]', "[1]", '{"area_code":"x"}']),
         "Notes": ([""], ['"unknown"']),
     }

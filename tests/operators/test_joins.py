@@ -7,6 +7,7 @@ from sluiceway.functions.times import HOUR
 from sluiceway.operators import joins, side_inputs
 from sluiceway.operators.windows import fixed_windows
 from sluiceway.session import default_settings
+from sluiceway.sources.scratch import materialize
 from tests.comparison import assert_rows, plan_of
 
 PAIRS = [("both", 4, "bar"), ("both", 6, "bar"), ("both", 4, None), ("both", 6, None), (None, None, "nil")]
@@ -19,7 +20,8 @@ def left(spark):
 
 @pytest.fixture
 def right(spark):
-    return spark.createDataFrame([("both", "bar"), ("both", None), ("right", "r"), (None, "nil")], "key string, text string")
+    rows = [("both", "bar"), ("both", None), ("right", "r"), (None, "nil")]
+    return spark.createDataFrame(rows, "key string, text string")
 
 
 @pytest.mark.parametrize("fanout", [1, 5])
@@ -27,7 +29,11 @@ def test_inner_join_matches_null_keys(left, right, fanout):
     assert_rows(joins.inner_join(left, right, ["key"], fanout), PAIRS)
 
 
-def test_outer_joins_fill_in_only_missing_sides(left, right):
+@pytest.mark.parametrize("known_to_be_small", [False, True])
+def test_outer_joins_fill_in_only_missing_sides(left, right, known_to_be_small):
+    if known_to_be_small:
+        left, right = materialize(left), materialize(right)
+    assert joins.fits_broadcast(right) == known_to_be_small
     no_text, no_number = {"text": ""}, {"number": -1}
     assert_rows(joins.left_outer_join(left, right, ["key"], no_text), [*PAIRS, ("left", 1, "")])
     assert_rows(joins.right_outer_join(left, right, ["key"], no_number), [*PAIRS, ("right", -1, "r")])

@@ -48,12 +48,13 @@ def test_one_key_is_spread_over_tasks(spark):
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = with_position(spark.range(40_000), [], [-F.col("id")], slice_rows=500)
         wrong = F.count_if(F.col("position") != 40_000 - F.col("id"))
-        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("id").alias("rows"), wrong.alias("wrong")).collect()
+        per_task = numbered.groupBy(F.spark_partition_id())
+        tasks = per_task.agg(F.count("id").alias("rows"), wrong.alias("wrong")).collect()
     assert max(task.rows for task in tasks) < 12_000 and not any(task.wrong for task in tasks)
 
 
 def test_batches_keep_nulls_and_only_the_last_is_short(spark):
-    rows = spark.createDataFrame([("a", 3, None), ("a", 1, "x"), ("a", 2, None), (None, 1, "y")], "k string, n int, v string")
+    rows = spark.createDataFrame([("a", 3, None), ("a", 1, "x"), ("a", 2, None), (None, 1, "y")], ["k", "n", "v"])
     expected = [("a", 0, 2, ["x", None]), ("a", 1, 1, [None]), (None, 0, 1, ["y"])]
     assert_rows(group_into_batches(rows, ["k"], ["n"], "v", 2), expected)
     with pytest.raises(ValueError):

@@ -50,7 +50,8 @@ def test_union_matches_names_and_refuses_other_types(spark):
 
 
 def test_reshuffle_spreads_identical_rows(spark):
-    sizes = reshuffle(spark.range(0, 400, numPartitions=1).select(F.lit("same")), 4).groupBy(F.spark_partition_id()).count()
+    copies = spark.range(0, 400, numPartitions=1).select(F.lit("same"))
+    sizes = reshuffle(copies, 4).groupBy(F.spark_partition_id()).count()
     assert_rows(sizes.select("count"), [(100,)] * 4)
 
 
@@ -77,8 +78,9 @@ def test_conform_orders_widens_and_checks_nested_fields(spark):
 
 
 def test_interchange_form_of_nested_values(spark):
-    row = ([(2**63 - 1, datetime(2024, 3, 10, 2, 30, 10, tzinfo=UTC))], {"k": b"\0"}, Decimal("1.50"), float("nan"), None)
-    schema = "`a.b` array<struct<n: long, at: timestamp>>, map map<string, binary>, price decimal(5, 2), x double, no int"
+    instant = datetime(2024, 3, 10, 2, 30, 10, tzinfo=UTC)
+    row = ([(2**63 - 1, instant)], {"k": b"\0"}, Decimal("1.50"), float("nan"), None)
+    schema = "`a.b` array<struct<n:long, at:timestamp>>, map map<string,binary>, price decimal(5,2), x double, no int"
     (line,) = interchange_lines(spark.createDataFrame([row], schema)).first()
     first = {"n": "9223372036854775807", "at": "2024-03-10 02:30:10 UTC"}
     assert json.loads(line) == {"a.b": [first], "map": {"k": "AA=="}, "price": "1.50", "x": "NaN"}
@@ -97,7 +99,8 @@ def test_differences_count_copies_and_can_be_limited_to_a_pane(spark):
 
 def test_metrics_of_an_empty_input(spark):
     metrics = Metrics()
-    watched = metrics.watch(spark.range(5).where("id > 9"), counter("rows"), *distribution("id", "id"), gauge("last", "id", ["id"]))
+    nothing = spark.range(5).where("id > 9")
+    watched = metrics.watch(nothing, counter("rows"), *distribution("id", "id"), gauge("last", "id", ["id"]))
     watched.write.format("noop").mode("append").save()
     nothing = dict.fromkeys(["id_min", "id_max", "id_mean", "last"])
     assert metrics.report() == {"rows": 0, "id_count": 0, "id_sum": 0, **nothing}

@@ -30,7 +30,8 @@ def test_set_up_and_tear_down_happen_once_per_run_of_rows(spark, tmp_path, faili
     else:
         with pytest.raises(PythonException, match="bad row"):
             copies.collect()
-    assert [log.read_text() for log in tmp_path.iterdir()] == ["row row row done"]
+    attempts = 1 if failing_row is None else 2
+    assert [log.read_text() for log in tmp_path.iterdir()] == ["row row row done"] * attempts
 
 
 def test_groups_stream_in_order_across_arrow_batches(spark):

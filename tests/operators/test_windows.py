@@ -77,7 +77,8 @@ def test_sessions_split_at_exactly_the_gap(spark, times, sessions):
 
 def test_merged_windows_match_a_sweep_and_merge_no_further(spark):
     random = Random(3)
-    intervals = sorted((start, start + random.choice([1, 1, 2, 3, 9])) for start in random.choices(range(-300, 300), k=200))
+    starts = random.choices(range(-300, 300), k=200)
+    intervals = sorted((start, start + random.choice([1, 1, 2, 3, 9])) for start in starts)
     spans = []
     for start, end in intervals:
         if spans and start < spans[-1][1]:

@@ -9,6 +9,7 @@ import pytest
 
 from sluiceway import cli
 from sluiceway.operators.assertions import ContentsError
+from sluiceway.plans.actions import expected_sql as actions_sql
 from sluiceway.plans.traffic import expected_sql as traffic_sql
 from sluiceway.plans.warehouse import expected_sql as warehouse_sql
 from sluiceway.plans.weather import expected_sql as weather_sql
@@ -218,7 +219,8 @@ def test_table_jobs(work):
     work.run("assert-contents --expected %player_profiles --actual @copy")
     tables = json.dumps({"copy": f"{work.folder}/copy"})
     query = "SELECT * FROM {copy} WHERE tier = :tier"
-    work.run('query-to-table --output @copy --write truncate --parameters {"tier":"pro"}', "--tables", tables, "--sql", query)
+    command = 'query-to-table --output @copy --write truncate --parameters {"tier":"pro"}'
+    work.run(command, "--tables", tables, "--sql", query)
     work.run("assert-contents --expected %player_profiles --actual @copy --within tier='pro'")
     with pytest.raises(ContentsError):
         work.run("assert-contents --expected %player_profiles --actual @copy")
@@ -230,7 +232,8 @@ def test_every_json_line_is_either_loaded_or_handed_back(work):
     work.export("lines", "SELECT line FROM profile_lines")
     for command in ("nested-table-load --rejects @bad", "failed-inserts --refused @bad"):
         rejected = work.run(f"{command} --source @lines --output @{command[:6]}")["rejected_rows"]
-        assert rejected == work.table("bad").count() == work.count("FROM profile_lines") - work.table(command[:6]).count()
+        assert rejected == work.table("bad").count()
+        assert rejected + work.table(command[:6]).count() == work.count("FROM profile_lines")
 
 
 def test_entity_jobs_can_be_repeated(work):
@@ -257,18 +260,25 @@ def test_cell_jobs(work):
     assert_matches_sql(scanned, work.odd_dir, warehouse_sql.NEWEST_STATS_IN_RANGE)
 
 
-@pytest.mark.parametrize(
-    ("export", "load_back"),
-    [
-        ('avro-export --metadata {"owner":"test"}', "avro-import"),
-        ("xml-export --root all --record one", "xml-import --root all --record one --schema fipscc_string,humanname_string"),
-    ],
-)
-def test_exported_files_load_back(work, export, load_back):
-    work.run(f"{export} --source %country_codes --output @files")
-    command, *options = load_back.split()
-    work.run(f"{command} --source @files --output @back", *(option.replace("_", " ") for option in options))
-    work.run("assert-contents --expected %country_codes --actual @back")
+def test_avro_and_xml_exports_load_back(work):
+    work.run('avro-export --source %country_codes --output @avro --metadata {"owner":"test"}')
+    work.run("avro-import --source @avro --output @from_avro")
+    work.run("xml-export --source @from_avro --output @xml --root all --record one")
+    schema = "fipscc string, humanname string"
+    work.run("xml-import --source @xml --output @from_xml --root all --record one --schema", schema)
+    work.run("assert-contents --expected %country_codes --actual @from_xml")
+
+
+def test_byte_oriented_imports(work):
+    work.write("pairs", "a\tb")
+    work.run("chunked-file-store --source @pairs --output @chunks --chunk-bytes 3")
+    work.run("tfrecord-export --source @chunks --column data --output @records --shards 2 --compression gzip")
+    work.run("tfrecord-import --source @records --output @back")
+    assert_rows(work.table("back").select("record"), [(b"a\tb",), (b"\n",)])
+    options = "--key-type string --value-type string --key upper(key) --input-format"
+    text_pairs = "org.apache.hadoop.mapreduce.lib.input.KeyValueTextInputFormat"
+    work.run(f"keyed-file-import --source @pairs --output @keyed {options} {text_pairs}")
+    assert_rows(work.table("keyed"), [("A", "b")])
 
 
 def test_text_export_and_ingest(work):
@@ -281,13 +291,14 @@ def test_text_export_and_ingest(work):
 
 def test_database_jobs(work, spark):
     connection = json.dumps({"database": f"{work.folder}/codes.db", "timeout": 60})
-    with closing(sqlite3.connect(**json.loads(connection))) as database:
-        database.execute("CREATE TABLE codes (code TEXT, name TEXT)")
+    with closing(sqlite3.connect(**json.loads(connection))) as setup:
+        setup.execute("CREATE TABLE codes (code TEXT, name TEXT)")
     statement = "INSERT INTO codes VALUES (?, upper(?))"
-    work.run("database-export --source %country_codes --module sqlite3 --connection", connection, "--statement", statement)
+    database = "--module", "sqlite3", "--connection", connection
+    work.run("database-export --source %country_codes", *database, "--statement", statement)
     spark.createDataFrame([("AA",), ("' OR ''='",)], "code string").write.parquet(f"{work.folder}/wanted")
     query = "--query", "SELECT name FROM codes WHERE code = ?", "--schema", "name string"
-    work.run("database-import --parameters @wanted --output @found --module sqlite3 --connection", connection, *query)
+    work.run("database-import --parameters @wanted --output @found", *database, *query)
     assert_rows(work.table("found"), [("LOPEIA",)])
 
 
@@ -310,7 +321,8 @@ def test_word_extract_resumes_with_new_files_only(work):
 def test_flow_policies_share_one_table(work):
     work.topic("lines", "traffic_lines")
     work.run("total-flow --source @lines --output @panes --checkpoint @first --policies on_time")
-    work.run("total-flow --source @lines --output @panes --checkpoint @rest --policies late_panes speculative sequential")
+    others = "late_panes speculative sequential"
+    work.run(f"total-flow --source @lines --output @panes --checkpoint @rest --policies {others}")
     work.run("total-flow --source @lines --output @together --checkpoint @all")
     work.run("assert-contents --expected @panes --actual @together")
     sequential = work.table("panes").where("policy = 'sequential'").drop("policy", "is_first", "is_last")
@@ -323,6 +335,15 @@ def test_stream_jobs_report_their_metrics(work):
     assert report["rejected_messages"] > 0 and report["spammers"] > 0 and report["state_rows"] == 0
 
 
+def test_a_live_view_by_name(work):
+    work.topic("actions", "game_actions")
+    command = "live-view --source @actions --output @alerts --checkpoint @checkpoint --view"
+    with pytest.raises(ValueError, match="unknown view"):
+        work.run(command, "nonsense")
+    assert work.run(command, "idle-alerts")["state_rows"] == 0
+    assert_matches_sql(work.table("alerts"), work.odd_dir, actions_sql.IDLE_ALERTS)
+
+
 def test_stream_insert_sets_refused_rows_aside(work):
     work.run("stream-table-insert --source %game_actions --output @good --refused @bad --checkpoint @checkpoint")
     assert work.table("bad").count() == work.count("FROM game_actions WHERE user_name || score || event_time IS NULL")

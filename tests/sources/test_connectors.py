@@ -32,7 +32,8 @@ def test_options_reach_the_named_source(spark):
             return iter(self.options.items())
 
     spark.dataSource.register(Echo)
-    options = dict(connectors.mongodb("mongodb://db.test", "shop", "orders", {"paid": True}).read(spark, "x int").collect())
+    orders = connectors.mongodb("mongodb://db.test", "shop", "orders", {"paid": True})
+    options = dict(orders.read(spark, "unused int").collect())
     assert (options["collection"], options["aggregation.pipeline"]) == ("orders", '[{"$match": {"paid": true}}]')
 
 
@@ -42,9 +43,11 @@ def test_option_spellings():
     assert connectors.cassandra("db.test", "game", "players").options["keyspace"] == "game"
     mapping = connectors.hbase("players", {"wins": ("stats", "w")}).options["hbase.columns.mapping"]
     assert mapping == "row_key STRING :key, wins BINARY stats:w"
-    position = connectors.kinesis("scores", "region", "https://stream.test", second(0)).options["kinesis.startingPosition"]
+    stream = connectors.kinesis("scores", "region", "https://stream.test", second(0))
+    position = stream.options["kinesis.startingPosition"]
     assert position == "AT_TIMESTAMP 1970-01-01T00:00:00+00:00"
-    assert connectors.elasticsearch("es.test", "posts", {"match_all": {}}).options["es.query"] == '{"query": {"match_all": {}}}'
+    index = connectors.elasticsearch("es.test", "posts", {"match_all": {}})
+    assert index.options["es.query"] == '{"query": {"match_all": {}}}'
     assert seek_options("t", second(2))["startingTimestamp"] == "2000"
     assert seek_options("t", {1: 5}) == {"assign": '{"t": [1]}', "startingOffsets": '{"t": {"1": 5}}'}
 

@@ -43,7 +43,8 @@ def test_a_retried_task_applies_its_rows_exactly_once(spark, connect):
 
 def test_jdbc_reads_in_slices_and_pushes_filters_down(spark):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    databases.write_jdbc(spark.createDataFrame([(1, ""), (2, None), (3, " x ")], "ID int, NAME string"), url, "names", 2)
+    rows = spark.createDataFrame([(1, ""), (2, None), (3, " x ")], "ID int, NAME string")
+    databases.write_jdbc(rows, url, "names", connections=2)
     names = databases.read_jdbc(spark, url, "SELECT * FROM names", ["ID < 3", "ID >= 3"])
     assert names.rdd.getNumPartitions() == 2
     assert_rows(names.where("ID > 1"), [(2, None), (3, " x ")])

@@ -67,7 +67,8 @@ def test_any_input_format_can_be_named(spark, tmp_path):
 @pytest.mark.parametrize("chunk_bytes", [1, 2, 5])
 def test_chunks_may_cut_characters_and_line_endings(spark, tmp_path, chunk_bytes):
     texts = ["", "\n", "\r\n\r\r\n\n", "a\r\nbc\rdé\U0001f600\n\nlast", "a long line without an ending\r", None]
-    store_files(spark.createDataFrame(enumerate(texts), "id long, text string"), "id", "text", str(tmp_path), chunk_bytes)
+    files = spark.createDataFrame(enumerate(texts), "id long, text string")
+    store_files(files, "id", "text", str(tmp_path), chunk_bytes)
     expected = [
         (file, number, line.rstrip("\r\n"))
         for file, text in enumerate(texts)

@@ -23,7 +23,8 @@ def test_entities_are_replaced_whole_through_compactions(spark, store, monkeypat
     store.upsert(spark.range(2), "id", [F.lit(7).alias("number")])
     store.delete(spark.range(1, 3), "id")
     store.upsert(spark.range(2, 3), "id", [F.lit(None).cast("string").alias("text")])
-    assert_rows(store.query().select("key_name", "properties.*"), [("0", None, 7), ("2", None, None), ("3", "old", None)])
+    expected = [("0", None, 7), ("2", None, None), ("3", "old", None)]
+    assert_rows(store.query().select("key_name", "properties.*"), expected)
 
 
 def test_queries_stay_within_their_ancestor_kind_and_namespace(spark, tmp_path, store):

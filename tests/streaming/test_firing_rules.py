@@ -1,5 +1,6 @@
 """The firing logic alone, against a model that moves the clock one step at a time."""
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -8,11 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sluiceway.functions.times import MICROSECOND, NO_TIME, micros
+from sluiceway.streaming.folds import Amounts
 from sluiceway.streaming.panes import advance_window
 from sluiceway.streaming.session_panes import SessionPolicy, advance_sessions
 from sluiceway.streaming.triggers import AfterCount, AfterDelay, AllOf, AnyOf, FiringPolicy, InOrder
 
 END, FOREVER = 20, 1_000
+ROW_COUNT = Amounts(["rows"], ["sum"], ["long"])
 
 
 def spans(low, high):
@@ -20,12 +23,13 @@ def spans(low, high):
 
 
 def combined(parts):
-    return st.builds(lambda kind, members: kind(*members), st.sampled_from([AnyOf, AllOf, InOrder]), st.tuples(parts, parts))
+    return st.one_of(st.builds(kind, parts, parts) for kind in (AnyOf, AllOf, InOrder))
 
 
 DELAYS = st.builds(AfterDelay, spans(1, 8), spans(1, 3))
 CONDITIONS = st.none() | st.recursive(st.builds(AfterCount, st.integers(1, 4)) | DELAYS, combined, max_leaves=4)
 POLICIES = st.builds(FiringPolicy, CONDITIONS, CONDITIONS, st.booleans(), spans(0, 15), CONDITIONS, st.booleans())
+SESSION_POLICIES = st.builds(SessionPolicy, spans(1, 6), spans(0, 20), st.none() | DELAYS, st.none() | DELAYS)
 TIMES = st.lists(st.integers(1, 40), max_size=25).map(sorted)
 CUTS = st.lists(st.integers(0, 25), max_size=4)
 
@@ -88,8 +92,8 @@ def driven(advance, columns, cuts):
 @settings(max_examples=1_500, deadline=None, database=None, derandomize=True)
 @given(POLICIES, TIMES, CUTS)
 def test_panes_match_the_model_however_rows_are_batched(policy, times, cuts):
-    columns = {"_at": times, "_end": [END] * len(times), "rows": [1] * len(times)}
-    panes = driven(lambda *turn: advance_window({"policy": policy}, ["rows"], *turn), columns, cuts)
+    columns = {"_at": times, "_end": [END] * len(times), "_amount_rows": [1] * len(times)}
+    panes = driven(partial(advance_window, {"policy": policy}, ROW_COUNT), columns, cuts)
     assert [pane[3:] for pane in panes] == modelled(policy, times)
     assert [pane[1] for pane in panes] == list(range(len(panes)))
     settled = [pane[2] for pane in panes if pane[3] != "EARLY"]
@@ -97,11 +101,11 @@ def test_panes_match_the_model_however_rows_are_batched(policy, times, cuts):
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.builds(SessionPolicy, spans(1, 6), spans(0, 20), st.none() | DELAYS, st.none() | DELAYS), TIMES, CUTS, st.data())
+@given(SESSION_POLICIES, TIMES, CUTS, st.data())
 def test_session_panes_add_up_however_rows_are_batched(policy, arrivals, cuts, data):
     events = [arrival - data.draw(st.integers(-3, 25)) for arrival in arrivals]
-    columns = {"_at": arrivals, "_first": events, "_last": events, "rows": [1] * len(events)}
-    whole, batched = (driven(lambda *turn: advance_sessions(policy, ["rows"], *turn), columns, c) for c in ([], cuts))
+    columns = {"_at": arrivals, "_first": events, "_last": events, "_amount_rows": [1] * len(events)}
+    whole, batched = (driven(partial(advance_sessions, policy, ROW_COUNT), columns, at) for at in ([], cuts))
     assert sorted(whole) == sorted(batched)
 
     gap, sessions = micros(policy.gap), []

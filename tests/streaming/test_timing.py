@@ -1,9 +1,12 @@
 """When results come out and when state is forgotten. What they are is compared with SQL elsewhere."""
 
+import pytest
+
 from sluiceway.functions.times import HOUR, MINUTE
 from sluiceway.operators.aggregates import total
 from sluiceway.operators.windows import fixed_windows
 from sluiceway.streaming.clock import open_windows
+from sluiceway.streaming.folds import max_of, min_of, sum_of
 from sluiceway.streaming.panes import aggregate_panes
 from sluiceway.streaming.running import batches, running_rosters
 from sluiceway.streaming.session_panes import SessionPolicy, aggregate_session_panes
@@ -12,7 +15,7 @@ from sluiceway.streaming.topics import each_message_once
 from sluiceway.streaming.triggers import AfterDelay, FiringPolicy
 from sluiceway.streaming.windows import final_sessions, final_windows, first_per_key, join_windows, release_in_order
 
-SCORE = {"score": "score"}
+SCORE = {"score": sum_of("score"), "best": max_of("score"), "worst": min_of("score")}
 
 
 def hours(stream):
@@ -39,7 +42,7 @@ def test_a_late_row_bridges_sessions_and_silence_ends_them(script):
 
 
 def test_the_first_row_of_a_key_passes_at_once(script):
-    stream = script(lambda rows, _: first_per_key(hours(rows), ["key"], ["arrival_time", "id"]), "id")
+    stream = script(lambda rows, _: first_per_key(hours(rows), ["key"], ["arrival_time", "id"], ["id"]), "id")
     assert stream.send((1, "a", 0, 1, 3), (3, "a", 0, 1, 2), (2, "a", 0, 1, 2)) == [(2,)]
     assert stream.send((4, "a", 0, 1, 4), (5, "a", 0, 61, 71)) == [(5,)]
     assert stream.report["state_rows"] == 1
@@ -53,7 +56,7 @@ def test_a_redelivery_is_dropped_also_after_its_id_is_forgotten(script):
 
 
 def test_buffered_rows_are_held_until_expiry(script):
-    stream = script(lambda rows, _: release_in_order(hours(rows), ["key"], ["event_time"], {"sum": "score"}), "id", "sum")
+    stream = script(lambda rows, _: release_in_order(hours(rows), [], ["event_time"], {"sum": "score"}), "id", "sum")
     assert stream.send((1, "a", 1, 9, 9), (2, "a", 2, 3, 65)) == []
     assert stream.wait_until(71) == [(1, 3), (2, 2)]
     assert stream.report["state_rows"] == 0
@@ -62,7 +65,8 @@ def test_buffered_rows_are_held_until_expiry(script):
 def test_a_pair_comes_out_when_its_second_row_arrives(script):
     def pairs(rows, _):
         def side(key):
-            return hours(rows.where(rows.key == key)).withColumnRenamed("id", key).drop("key", "event_time", "arrival_time")
+            own = hours(rows.where(rows.key == key))
+            return own.withColumnRenamed("id", key).drop("key", "event_time", "arrival_time")
 
         return join_windows(side("a"), side("b"), ["score"], fanout=2)
 
@@ -101,6 +105,22 @@ def test_panes_fire_as_the_clock_passes_them(script):
     assert stream.report["state_rows"] == 0
 
 
+@pytest.mark.parametrize(
+    ("policy", "expected"),
+    [
+        (FiringPolicy(), [("ON_TIME", 4, 9, -2)]),
+        (FiringPolicy(AfterDelay(5 * MINUTE)), [("EARLY", 1, 3, -2), ("EARLY", 3, 9, -2), ("ON_TIME", 0, None, -2)]),
+    ],
+    ids=["once", "early"],
+)
+def test_panes_report_extremes_without_nulls(script, policy, expected):
+    def panes(rows, run):
+        return aggregate_panes(rows, ["key"], SCORE, {"policy": policy}, run.shards, "event_time", fixed_windows(HOUR))
+
+    scores = [(1, "a", 9, 0, 0), (2, "a", None, 0, 0), (3, "a", -2, 0, 1), (4, "a", 3, 0, 30), (5, "a", 99, 0, 61)]
+    assert script(panes, "timing", "pane_rows", "pane_best", "total_worst").send(*scores) == expected
+
+
 def test_a_late_row_merges_sessions_that_have_fired(script):
     policy = SessionPolicy(5 * MINUTE, HOUR, late=AfterDelay(MINUTE))
 
