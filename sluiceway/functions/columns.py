@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-type ColumnOrName = Column | str
+ColumnOrName = Column | str
 
 _LOSSLESS_JSON = {
     "timeZone": "UTC",

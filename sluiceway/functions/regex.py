@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import ColumnOrName, as_column
 
-type Group = int | str
+Group = int | str
 
 # Quoted spans, escapes, class brackets and the openings of named and numbered groups.
 _SYNTAX = re.compile(r"\\Q.*?(?:\\E|\Z)|\\.|\[\^?\]?|\]|\(\?<(?P<name>[A-Za-z]\w*)>|\((?!\?)", re.DOTALL)

@@ -31,7 +31,7 @@ class Measure:
         return replace(self, finish=lambda partial: F.coalesce(self.finish(partial), F.lit(identity)))
 
 
-type Measures = Mapping[str, Measure]
+Measures = Mapping[str, Measure]
 
 
 def row_count(condition: Column | None = None) -> Measure:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import ColumnOrName, all_of, checked, exact_column
 
-type Placeholders = Mapping[str, Any]
+Placeholders = Mapping[str, Any]
 
 LANE = "_lane"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.columns import ColumnOrName, as_column, sort_key
 from sluiceway.operators.aggregates import answers, greatest, least, mean, total, value_count
 
-type Report = dict[str, Any]
+Report = dict[str, Any]
 
 
 def counter(name: str, condition: Column | None = None) -> Column:

@@ -23,7 +23,7 @@ from sluiceway.functions.arrow_rows import batches_of, dicts_of, tuples_of
 from sluiceway.functions.columns import ColumnOrName, as_column, pack, present, unpack
 from sluiceway.operators.rows import reshuffle, with_computed
 
-type Schema = StructType | str
+Schema = StructType | str
 
 _KEYS_PER_FLUSH = 100_000
 

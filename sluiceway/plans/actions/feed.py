@@ -22,7 +22,7 @@ from sluiceway.streaming.replay import backfill
 from sluiceway.streaming.runs import Staged, StreamRun
 from sluiceway.streaming.topics import read_topic
 
-type LiveView = Callable[[DataFrame, StreamRun], DataFrame | Staged]
+LiveView = Callable[[DataFrame, StreamRun], DataFrame | Staged]
 
 ACTION_SCHEMA = (
     "delivery_id bigint, action_id bigint, user_name string, team string, score int, "

@@ -19,6 +19,7 @@ from sluiceway.streaming.triggers import AfterDelay
 from sluiceway.streaming.wall_clock import flush_by_wall_clock
 
 POINTS_PER_LEVEL = 500
+_BUFFERED_BYTES_PER_SHARD = 2 << 20
 
 
 def team_changes(actions: DataFrame, run: StreamRun) -> Staged:
@@ -87,7 +88,8 @@ def run_wall_clock_timers(
     """Buffer each team's actions and append them to a table when a real-time timer fires."""
     drained = (lambda report: report.get("state_rows") == 0) if stop_when_drained else None
     run = StreamRun(spark, checkpoint, align_seconds * SECOND, drained)
-    actions = read_topic(spark, source, "team string, delivery_id bigint, score int", clock=None)
+    schema, batch_bytes = "team string, delivery_id bigint, score int", _BUFFERED_BYTES_PER_SHARD * run.shards
+    actions = read_topic(spark, source, schema, clock=None, batch_bytes=batch_bytes)
     wait = AfterDelay(delay_seconds * SECOND, align_seconds * SECOND)
     return run.to_table(flush_by_wall_clock(actions, ["team"], wait, run.shards, lanes), output)
 

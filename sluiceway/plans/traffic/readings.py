@@ -16,7 +16,7 @@ LANES = range(1, 9)
 FULL_LINE_FIELDS = 48
 TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
 
-type Reader = Callable[[Column], Column]
+Reader = Callable[[Column], Column]
 
 
 def lane_fields(lane: int) -> tuple[int, int, int]:

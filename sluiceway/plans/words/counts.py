@@ -20,7 +20,7 @@ from sluiceway.sources.scratch import materialize, scratch_folder
 from sluiceway.sources.tables import load
 from sluiceway.sources.text import ONE_FILE, Sharding, read_text, write_text
 
-type Tokenizer = Callable[[ColumnOrName], Column]
+Tokenizer = Callable[[ColumnOrName], Column]
 
 SHORT_WORD_LENGTH = 3
 

@@ -15,7 +15,7 @@ from sluiceway.sources.connectors import Connector
 
 RECORD_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
-type Position = datetime | Mapping[int, int] | None
+Position = datetime | Mapping[int, int] | None
 
 
 def read_log(spark: SparkSession, log: Connector, topic: str, start: Position = None) -> DataFrame:

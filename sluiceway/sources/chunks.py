@@ -18,7 +18,7 @@ from sluiceway.sources.compression import as_stream
 from sluiceway.sources.scratch import materialize
 from sluiceway.sources.tables import Write, read_table, write_table
 
-type Parser = Callable[[DataFrame], DataFrame]
+Parser = Callable[[DataFrame], DataFrame]
 
 CHUNK_BYTES = 255 << 10
 _CHUNK = ["file_id", "chunk_index"]

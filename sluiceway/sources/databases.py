@@ -22,7 +22,7 @@ from sluiceway.functions.columns import exact_column
 from sluiceway.operators.rows import reshuffle
 from sluiceway.operators.user_code import Schema, flat_map_rows
 
-type Connect = Callable[[], Any]
+Connect = Callable[[], Any]
 
 BATCH_ROWS = 1_000
 LEDGER_TABLE = "sluiceway_loads"

@@ -20,7 +20,7 @@ from sluiceway.sources.paths import SharedPath
 from sluiceway.sources.tables import FolderTable, open_table
 from sluiceway.streaming.clock import without_clock
 
-type Step = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 _SHARDS_PER_CORE = 12
 _POLL_SECONDS = 1

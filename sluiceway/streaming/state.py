@@ -28,8 +28,8 @@ from sluiceway.streaming.clock import DEADLINE, with_deadline
 
 KEY = "_key"
 
-type Rows = Mapping[str, np.ndarray]
-type Reduce = Callable[[pa.RecordBatch], pa.Table]
+Rows = Mapping[str, np.ndarray]
+Reduce = Callable[[pa.RecordBatch], pa.Table]
 
 
 class Clock(Enum):
