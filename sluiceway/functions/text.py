@@ -1,4 +1,4 @@
-"""Cutting text into lines, words and prefixes, and printing values as text."""
+"""Cutting text into lines and words, and printing values as text."""
 
 from __future__ import annotations
 
@@ -40,11 +40,6 @@ def lines(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?!\z)([^\r\n]*)(?:{LINE_ENDING}|\z)"), 1)
 
 
-def prefixes(word: ColumnOrName) -> Column:
-    """The first 1, 2, ... code points of a non-empty word, up to all of it."""
-    return F.transform(F.sequence(F.lit(1), F.length(word)), lambda size: F.left(word, size))
-
-
 def trimmed(text: ColumnOrName) -> Column:
     """The text without outer spaces and control characters (everything up to U+0020)."""
     return F.btrim(text, F.lit(_SPACE_AND_CONTROLS))

@@ -15,10 +15,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.columns import ColumnOrName, as_column, checked
+from sluiceway.functions.columns import ColumnOrName, as_column, checked, present
 from sluiceway.functions.times import NO_TIME, micros
 from sluiceway.session import core_count, shuffle_width
 
+MAX_TASKS = 100_000
+
 
 class Screened(NamedTuple):
     """The rows that passed a check, and the others with a ``reason`` column."""
@@ -56,7 +58,7 @@ def parse_delimited(
     pieces = with_computed(rows, "_pieces", F.split(line, delimiter))
     record = F.struct(*(read(F.col("_pieces")).alias(name) for name, read in fields.items()))
     read_rows = with_computed(pieces, "_record", record)
-    complete = reduce(lambda ok, name: ok & F.col("_record")[name].isNotNull(), required, F.lit(True))
+    complete = present(*(F.col("_record")[name] for name in required))
     added = {name: F.col("_record")[name] for name in fields} | {"parsed": complete}
     return read_rows.withColumns(added).drop("_pieces", "_record")
 
@@ -141,6 +143,11 @@ def reshuffle(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     return rows.repartition(partitions or shuffle_width(rows.sparkSession))
 
 
+def one_task_per_row(work: DataFrame, max_tasks: int = MAX_TASKS) -> DataFrame:
+    """Deal out a short list of large work items, such as files or key ranges, to tasks of their own."""
+    return work.repartition(min(max(work.count(), 1), max_tasks))
+
+
 def spread_if_narrow(rows: DataFrame) -> DataFrame:
     """Spread an input of a few small files over all cores before heavy work on each row.
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from sluiceway.functions.arrow_rows import batches_of, dicts_of, tuples_of
 from sluiceway.functions.columns import ColumnOrName, as_column, pack, present, unpack
-from sluiceway.operators.rows import reshuffle, with_computed
+from sluiceway.operators.rows import one_task_per_row, reshuffle, with_computed
 
 Schema = StructType | str
 
@@ -101,7 +101,7 @@ def split_ranges(rows: DataFrame, length: ColumnOrName, size: int) -> DataFrame:
     end = as_column(length).cast("long")
     starts = F.when(end > 0, F.sequence(F.lit(0), end - 1, F.lit(size)))
     ranges = rows.withColumn("range_start", F.explode(starts))
-    return reshuffle(ranges.withColumn("range_end", F.least(F.col("range_start") + size, end)))
+    return one_task_per_row(ranges.withColumn("range_end", F.least(F.col("range_start") + size, end)))
 
 
 def map_text_ranges(

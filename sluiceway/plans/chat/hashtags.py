@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import floor_to
-from sluiceway.functions.text import hashtags, prefixes
+from sluiceway.functions.text import hashtags
 from sluiceway.functions.times import MINUTE, SECOND, micros, seconds
 from sluiceway.operators.leaders import leader_changes
 from sluiceway.operators.metrics import Report
 from sluiceway.operators.rows import flatten
 from sluiceway.plans.chat.posts import POST_SCHEMA
-from sluiceway.plans.words.autocomplete import candidate_lists, printed_candidates, suggest
+from sluiceway.plans.words.autocomplete import candidate_lists, printed_candidates, suggest, under_prefixes
 from sluiceway.sources.entities import EntityStore
 from sluiceway.sources.tables import FolderTable, Write, load, read_table, write_table
 from sluiceway.sources.text import read_text
@@ -70,8 +70,7 @@ def trending_changes(movements: DataFrame, earlier: DataFrame, first_tick: int,
     changes = movements.select("word", "tick", (F.col("entered") - F.col("left")).alias("change"))
     so_far = F.sum("change").over(Window.partitionBy("word").orderBy("tick"))
     counts = opening.unionByName(changes).where(F.col("change") != 0).withColumn("occurrences", so_far)
-    per_prefix = flatten(counts, prefixes("word"), "prefix", ["tick", "word", "occurrences"])
-    lists = leader_changes(per_prefix, "prefix", "tick", "word", "occurrences", candidates)
+    lists = leader_changes(under_prefixes(counts), "prefix", "tick", "word", "occurrences", candidates)
     return lists.where(F.col("tick") >= first_tick).select(
         "prefix", F.timestamp_micros("tick").alias("window_end"), printed_candidates("leaders").alias("tags")
     )

@@ -6,23 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import ColumnOrName
-from sluiceway.functions.text import ascii_words, prefixes, printed_fields
+from sluiceway.functions.text import ascii_words, printed_fields
 from sluiceway.operators.aggregates import gathered
 from sluiceway.operators.ranking import top
-from sluiceway.operators.rows import flatten
 from sluiceway.plans.words.counts import Tokenizer, corpus, count_words
 from sluiceway.sources.text import read_text, write_text
 
 
+def under_prefixes(words: DataFrame) -> DataFrame:
+    """One row per row and ``prefix`` of its non-empty ``word``: the first 1, 2, ... code points, up to all."""
+    sized = words.withColumn("prefix", F.explode(F.sequence(F.lit(1), F.length("word"))))
+    return sized.withColumn("prefix", F.left("word", "prefix"))
+
+
 def suggest(rows: DataFrame, text: str, tokenize: Tokenizer, candidates: int) -> DataFrame:
     """``prefix``, ``rank`` from 1, ``word`` and ``occurrences``. Ties go to the greater word.
 
     Words are counted before they are copied to their prefixes, and every task keeps only its best
     few per prefix, so the short prefixes that most words share stay cheap.
     """
-    counts = count_words(rows, text, tokenize)
-    under_prefixes = flatten(counts, prefixes("word"), "prefix", ["word", "occurrences"])
-    best = top(under_prefixes, ["prefix"], ["occurrences", "word"], candidates, place="rank")
+    counts = under_prefixes(count_words(rows, text, tokenize))
+    best = top(counts, ["prefix"], ["occurrences", "word"], candidates, place="rank")
     return best.select("prefix", "rank", "word", "occurrences")
 
 

@@ -34,8 +34,11 @@ def build_session(
 
 
 def core_count(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks the cluster runs at once. One that grows on demand is taken at its shuffle width."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
 
 
 def shuffle_width(spark: SparkSession) -> int:

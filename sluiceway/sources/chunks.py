@@ -35,11 +35,8 @@ def store_files(
     count = F.ceil(F.length("_content") / chunk_bytes).cast("int")
     starts = F.when(count > 0, F.sequence(F.lit(1), F.length("_content"), F.lit(chunk_bytes)))
     pieces = F.transform(starts, lambda start: F.substring("_content", start, chunk_bytes))
-    chunks = whole.select(
-        as_column(file_id).alias("file_id"),
-        count.alias("chunk_count"),
-        pieces.alias("_pieces"),
-    ).select("file_id", "chunk_count", F.posexplode("_pieces").alias("chunk_index", "data"))
+    cut = whole.select(as_column(file_id).alias("file_id"), count.alias("chunk_count"), pieces.alias("pieces"))
+    chunks = cut.select("file_id", "chunk_count", F.posexplode("pieces").alias("chunk_index", "data"))
     write_table(chunks, table, Write.APPEND)
 
 
@@ -69,17 +66,15 @@ def parse_lines(chunks: DataFrame) -> DataFrame:
     texts = chunks.withColumn("text", F.decode("data", _ONE_CHARACTER_PER_BYTE)).drop("data")
     placed = texts.join(_line_offsets(texts), _CHUNK)
     own_text = F.when(F.col("finishes_crlf"), F.substr("text", F.lit(2))).otherwise(F.col("text"))
-    cut = with_computed(placed, "pieces", F.split(own_text, LINE_ENDING))
-    fragments = cut.select(*_CHUNK, "chunk_count", "first_line", F.size("pieces").alias("count"), "pieces").select(
-        *_CHUNK, "chunk_count", "first_line", "count", F.posexplode("pieces").alias("place", "text")
-    ).withColumn("line_number", F.col("first_line") + F.col("place"))
+    cut = with_computed(placed, "pieces", F.split(own_text, LINE_ENDING)).withColumn("endings", F.size("pieces") - 1)
+    pieces = cut.select(*_CHUNK, "chunk_count", "first_line", "endings", F.posexplode("pieces").alias("place", "text"))
+    fragments = pieces.withColumn("line_number", F.col("first_line") + F.col("place"))
 
     line_key = ["file_id", "line_number", "chunk_count"]
-    ended = F.col("place") < F.col("count") - 1
+    ended = F.col("place") < F.col("endings")
     inner = (F.col("place") > 0) & ended
-    stitched = fragments.where(~inner & (ended | (F.col("text") != ""))).groupBy(*line_key).agg(
-        F.array_join(gathered("text", ["chunk_index"]), "").alias("text")
-    )
+    at_edges = fragments.where(~inner & (ended | (F.col("text") != "")))
+    stitched = at_edges.groupBy(*line_key).agg(F.array_join(gathered("text", ["chunk_index"]), "").alias("text"))
     lines = fragments.where(inner).select(*line_key, "text").unionByName(stitched)
     line = F.encode("text", _ONE_CHARACTER_PER_BYTE).cast("string").alias("line")
     return lines.select("file_id", "line_number", line, "chunk_count")

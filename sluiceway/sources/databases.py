@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.arrow_rows import tuples_of
 from sluiceway.functions.columns import exact_column
-from sluiceway.operators.rows import reshuffle
+from sluiceway.operators.rows import one_task_per_row
 from sluiceway.operators.user_code import Schema, flat_map_rows
 
 Connect = Callable[[], Any]
@@ -96,7 +96,9 @@ def execute_once(connect: Connect, mark: str, statement: str, batches: Iterator[
     return count
 
 
-def query_for_rows(parameters: DataFrame, connect: Connect, query: str, schema: Schema) -> DataFrame:
+def query_for_rows(
+    parameters: DataFrame, connect: Connect, query: str, schema: Schema, connections: int = 8
+) -> DataFrame:
     """Run a query once per row of ``parameters``, in parallel, and return all result rows.
 
     To read a large table, let the parameters be disjoint key ranges.
@@ -108,4 +110,5 @@ def query_for_rows(parameters: DataFrame, connect: Connect, query: str, schema:
         while batch := cursor.fetchmany(BATCH_ROWS):
             yield from batch
 
-    return flat_map_rows(reshuffle(parameters), fetch, schema, connect, lambda connection: connection.close())
+    work = one_task_per_row(parameters, connections)
+    return flat_map_rows(work, fetch, schema, connect, lambda connection: connection.close())

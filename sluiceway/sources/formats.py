@@ -19,8 +19,9 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 from pyspark.sql.types import StructType
 
 from sluiceway.functions.arrow_rows import dicts_of
+from sluiceway.operators.rows import one_task_per_row
 from sluiceway.operators.user_code import Schema, split_ranges
-from sluiceway.sources.paths import SharedPath, list_files, one_task_per_file, task_file_system
+from sluiceway.sources.paths import SharedPath, list_files, task_file_system
 
 SPLIT_BYTES = 128 << 20
 
@@ -72,7 +73,7 @@ def read_files(
     if file_format.splittable:
         splits = split_ranges(files, "size", split_bytes)
     else:
-        splits = one_task_per_file(files).withColumns({"range_start": F.lit(0), "range_end": F.col("size")})
+        splits = one_task_per_row(files).withColumns({"range_start": F.lit(0), "range_end": F.col("size")})
 
     def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in dicts_of(batches):

@@ -15,8 +15,6 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MAX_FILE_TASKS = 100_000
-
 
 class SharedPath:
     """A file or folder that every machine of the cluster can reach. ``str`` gives its qualified name."""
@@ -117,8 +115,3 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(pattern)
     file_name = F.substring_index("path", "/", -1).alias("file_name")
     return files.select("path", file_name, F.col("length").alias("size"))
-
-
-def one_task_per_file(files: DataFrame) -> DataFrame:
-    """Deal out a list of files that cannot be split, so that they are read side by side."""
-    return files.repartition(min(max(files.count(), 1), _MAX_FILE_TASKS))

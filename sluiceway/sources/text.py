@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.times import format_time
+from sluiceway.operators.rows import one_task_per_row
 from sluiceway.operators.user_code import flat_map_rows
 from sluiceway.operators.windows import WINDOW
 from sluiceway.session import shuffle_width
 from sluiceway.sources.compression import Compression, compressed, decompressed
-from sluiceway.sources.paths import SharedPath, list_files, one_task_per_file, task_file_system
+from sluiceway.sources.paths import SharedPath, list_files, task_file_system
 
 _LINES = "path string, split long, place long, line string"
 _HEADER, _DATA, _FOOTER = range(3)
@@ -89,7 +90,7 @@ def _read_in_tasks(files: DataFrame, compression: Compression, skip: int, keep_e
             for place, line in islice(enumerate(text), skip, None):
                 yield row["path"], 0, place, line if keep_endings else line.rstrip("\r\n")
 
-    return flat_map_rows(one_task_per_file(files.select("path")), read_file, _LINES)
+    return flat_map_rows(one_task_per_row(files.select("path")), read_file, _LINES)
 
 
 @dataclass(frozen=True)

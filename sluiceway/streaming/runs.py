@@ -12,6 +12,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from sluiceway.functions.times import MILLISECOND
 from sluiceway.operators.metrics import Report
@@ -92,7 +93,8 @@ class StreamRun:
         targets = [(self._folder_table(table), derive) for table, derive in outputs.items()]
 
         def append(batch: DataFrame, load: str) -> bool:
-            return any([target.append_once(derive(batch), load) for target, derive in targets])
+            written = [target.append_once(derive(batch), load) for target, derive in targets]
+            return any(written)
 
         return self.for_each_batch(stream, append, mode, spill)
 
@@ -177,18 +179,23 @@ class _Tally:
     def __init__(self) -> None:
         self._counts: Counter[str] = Counter(input_rows=0, late_rows_dropped=0)
         self._latest: Report = {}
-        self._last_batch = -1
+        self._last_batch, self._last_seen = -1, ""
 
     def update(self, query: StreamingQuery) -> Report:
         latest = query.lastProgress
-        missed_some = latest is None or latest.batchId > self._last_batch + 1
-        for progress in query.recentProgress if missed_some else [latest]:
-            if progress.batchId > self._last_batch and "addBatch" in progress.durationMs:
-                self._last_batch, states = progress.batchId, progress.stateOperators
-                self._counts["input_rows"] += progress.numInputRows
-                self._counts["late_rows_dropped"] += sum(state.numRowsDroppedByWatermark for state in states)
-                for observed in progress.observedMetrics.values():
-                    self._counts.update({k: v for k, v in observed.asDict().items() if not k.startswith("_")})
-                state_rows = sum(state.numRowsTotal for state in states)
-                self._latest = {"watermark": progress.eventTime.get("watermark"), "state_rows": state_rows}
+        if latest is not None and latest.timestamp != self._last_seen:
+            self._last_seen = latest.timestamp
+            is_next = latest.batchId == self._last_batch + 1 and "addBatch" in latest.durationMs
+            for progress in [latest] if is_next else query.recentProgress:
+                if progress.batchId > self._last_batch and "addBatch" in progress.durationMs:
+                    self._add(progress)
         return {**self._counts, **self._latest}
+
+    def _add(self, progress: StreamingQueryProgress) -> None:
+        self._last_batch, states = progress.batchId, progress.stateOperators
+        self._counts["input_rows"] += progress.numInputRows
+        self._counts["late_rows_dropped"] += sum(state.numRowsDroppedByWatermark for state in states)
+        for observed in progress.observedMetrics.values():
+            self._counts.update({name: n for name, n in observed.asDict().items() if not name.startswith("_")})
+        state_rows = sum(state.numRowsTotal for state in states)
+        self._latest = {"watermark": progress.eventTime.get("watermark"), "state_rows": state_rows}

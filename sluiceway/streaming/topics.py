@@ -24,6 +24,8 @@ from sluiceway.sources.paths import SharedPath
 from sluiceway.sources.tables import FolderTable
 from sluiceway.streaming.clock import ARRIVAL, with_clock
 
+DISORDER_SETTING = "spark.sluiceway.topic.disorderMillis"
+BATCH_BYTES_SETTING = "spark.sluiceway.topic.bytesPerBatch"
 END_OF_STREAM = datetime(9999, 12, 31, tzinfo=UTC)
 _HEARTBEAT = "_heartbeat"
 
@@ -43,7 +45,7 @@ def read_topic(
     topic: str,
     schema: Schema,
     clock: str | None = ARRIVAL,
-    disorder: timedelta = MILLISECOND,
+    disorder: timedelta | None = None,
     where: Column | None = None,
     batch_bytes: int | None = None,
 ) -> DataFrame:
@@ -51,7 +53,11 @@ def read_topic(
 
     The column ``clock`` of the rows that pass ``where`` drives the watermark, as in ``with_clock``.
     ``batch_bytes`` caps a micro-batch; it may cut a publication, so ``disorder`` must then cover one.
+    Both default to session settings, so a deployment can set them for any job.
     """
+    if disorder is None:
+        disorder = int(spark.conf.get(DISORDER_SETTING, "1")) * MILLISECOND
+    batch_bytes = batch_bytes or int(spark.conf.get(BATCH_BYTES_SETTING, "0"))
     path = SharedPath(spark, topic)
     reader = spark.readStream.schema(StructType(list(as_schema(schema))).add(_HEARTBEAT, TimestampType()))
     if batch_bytes:

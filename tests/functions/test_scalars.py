@@ -21,9 +21,8 @@ def test_tokenizers(spark):
     check(spark, text.hashtags, {sample: ["Café_2", "x#y"], "# #": []})
 
 
-def test_lines_and_prefixes(spark):
+def test_lines(spark):
     check(spark, text.lines, {"": [], "\n": [""], "a\r\nb\rc\n\nd e": ["a", "b", "c", "", "d e"]})
-    check(spark, text.prefixes, {"\U0001f600b": ["\U0001f600", "\U0001f600b"]})
 
 
 def test_string_hash_wraps_over_utf16_units(spark):

@@ -5,13 +5,14 @@ import pytest
 from sluiceway.functions.times import HOUR, MINUTE
 from sluiceway.operators.aggregates import total
 from sluiceway.operators.windows import fixed_windows
+from sluiceway.session import default_settings
 from sluiceway.streaming.clock import open_windows
 from sluiceway.streaming.folds import max_of, min_of, sum_of
 from sluiceway.streaming.panes import aggregate_panes
 from sluiceway.streaming.running import batches, running_rosters
 from sluiceway.streaming.session_panes import SessionPolicy, aggregate_session_panes
 from sluiceway.streaming.state import Turn, process_keyed
-from sluiceway.streaming.topics import each_message_once
+from sluiceway.streaming.topics import DISORDER_SETTING, each_message_once
 from sluiceway.streaming.triggers import AfterDelay, FiringPolicy
 from sluiceway.streaming.windows import final_sessions, final_windows, first_per_key, join_windows, release_in_order
 
@@ -55,6 +56,16 @@ def test_a_redelivery_is_dropped_also_after_its_id_is_forgotten(script):
     assert (stream.report["late_rows_dropped"], stream.report["watermark"]) == (1, "2024-03-09T08:19:59.999Z")
 
 
+def test_a_lagging_source_is_waited_for_within_its_disorder(spark, script):
+    def totals(rows, _):
+        return final_windows(hours(each_message_once(rows, "id")), [], {"score": total("score")})
+
+    stream = script(totals, "score")
+    with default_settings(spark, {DISORDER_SETTING: "600000"}):
+        assert stream.send((1, "a", 1, 5, 5), (2, "a", 8, 75, 75)) == []
+        assert stream.send((3, "a", 2, 6, 69), (4, "a", 8, 81, 81)) == [(3,)]
+
+
 def test_buffered_rows_are_held_until_expiry(script):
     stream = script(lambda rows, _: release_in_order(hours(rows), [], ["event_time"], {"sum": "score"}), "id", "sum")
     assert stream.send((1, "a", 1, 9, 9), (2, "a", 2, 3, 65)) == []
