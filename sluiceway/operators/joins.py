@@ -15,18 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import ColumnOrName, all_of, checked, exact_column
+from sluiceway.operators.sizes import fits_broadcast
 
 Placeholders = Mapping[str, Any]
 
 LANE = "_lane"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's estimate of a batch input's size is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return not rows.isStreaming and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that returns the key columns once."""
     renamed = {key: f"_right_{key}" for key in keys}

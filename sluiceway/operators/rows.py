@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import ColumnOrName, as_column, checked, present
 from sluiceway.functions.times import NO_TIME, micros
+from sluiceway.operators.sizes import estimated_bytes
 from sluiceway.session import core_count, shuffle_width
 
 MAX_TASKS = 100_000
+_WORTH_SPREADING_BYTES, _SPLIT_BYTES = 256 << 10, 16 << 20
 
 
 class Screened(NamedTuple):
@@ -151,9 +153,9 @@ def one_task_per_row(work: DataFrame, max_tasks: int = MAX_TASKS) -> DataFrame:
 def spread_if_narrow(rows: DataFrame) -> DataFrame:
     """Spread an input of a few small files over all cores before heavy work on each row.
 
-    Larger inputs already have a split per core and are left alone, so this shuffle never grows
-    beyond one wave of tasks.
+    Tiny inputs aren't worth it. Large ones already have a split per core, so this shuffle never
+    grows beyond a few megabytes per core.
     """
     cores = core_count(rows.sparkSession)
-    narrow = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+    narrow = _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _SPLIT_BYTES and len(rows.inputFiles()) < cores
     return rows.repartition(cores) if narrow else rows

@@ -15,7 +15,7 @@ from sluiceway.operators.patterns import extract_groups
 from sluiceway.operators.user_code import flat_map_rows, scalar_function
 from sluiceway.operators.windows import WINDOW, assign_windows, fixed_windows
 from sluiceway.plans.words.counts import count_line, count_words
-from sluiceway.sources.tables import load, read_table
+from sluiceway.sources.tables import load, load_spread, read_table
 from sluiceway.sources.text import Sharding, write_text
 
 POST_SCHEMA = "post_id bigint, author string, body string, event_time timestamp, arrival_time timestamp"
@@ -67,7 +67,7 @@ def cut_into_pieces(post: dict[str, Any], _: None) -> Iterator[tuple]:
 
 def user_function_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts cut into short pieces with an Adler-32 checksum each, both by plain Python functions."""
-    posts = load(spark, data_dir, "chat_posts").select("post_id", "body", "event_time")
+    posts = load_spread(spark, data_dir, "chat_posts", "post_id", "body", "event_time")
     schema = "post_id bigint, piece_index int, piece string, event_time timestamp"
     checksum = scalar_function(lambda piece: zlib.adler32(piece.encode()), "bigint")
     pieces = flat_map_rows(posts, cut_into_pieces, schema).withColumn("checksum", checksum("piece"))

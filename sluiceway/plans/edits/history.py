@@ -15,7 +15,7 @@ from sluiceway.operators.records import as_json, parse_json
 from sluiceway.operators.rows import Screened, with_computed
 from sluiceway.operators.sessions import aggregate_sessions
 from sluiceway.operators.windows import Windows, assign_windows, calendar_months, fixed_windows, last_instant
-from sluiceway.sources.tables import load, quarantine
+from sluiceway.sources.tables import load_spread, quarantine
 from sluiceway.sources.text import ONE_FILE, read_text, write_text
 
 EDIT_SCHEMA = "revision_id bigint, is_minor boolean, title string, contributor_username string, comment string"
@@ -32,7 +32,7 @@ def reprint_edits(lines: DataFrame) -> Screened:
 
 def json_parse_and_print(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edit history as typed records, each also printed as JSON."""
-    return reprint_edits(load(spark, data_dir, "edit_lines")).accepted
+    return reprint_edits(load_spread(spark, data_dir, "edit_lines")).accepted
 
 
 def run_json_parse_and_print(spark: SparkSession, *, source: str, output: str, rejects: str) -> Report:
@@ -72,13 +72,13 @@ def longest_per_30_days(sessions: DataFrame) -> DataFrame:
 
 def top_edit_session_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest run of edits by one user in each calendar month."""
-    longest = longest_per_month(edit_sessions(load(spark, data_dir, "edit_lines")))
+    longest = longest_per_month(edit_sessions(load_spread(spark, data_dir, "edit_lines")))
     return longest.select(F.col("window_start").alias("month_start"), *_SESSION)
 
 
 def top_edit_sessions_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten longest runs of edits in each period of 30 days."""
-    return longest_per_30_days(edit_sessions(load(spark, data_dir, "edit_lines")))
+    return longest_per_30_days(edit_sessions(load_spread(spark, data_dir, "edit_lines")))
 
 
 def run_top_edit_session_per_month(

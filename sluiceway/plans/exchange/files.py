@@ -9,7 +9,6 @@ from sluiceway.functions.text import printed_fields
 from sluiceway.operators.joins import join_by_key
 from sluiceway.operators.metrics import Report
 from sluiceway.plans.exchange.arrow_blocks import ArrowBlockFormat
-from sluiceway.plans.words.counts import corpus
 from sluiceway.sources.avro import read_avro, write_avro
 from sluiceway.sources.chunks import CHUNK_BYTES, parse_lines, read_stored_files, store_files
 from sluiceway.sources.compression import Compression
@@ -17,7 +16,7 @@ from sluiceway.sources.formats import read_files, write_files
 from sluiceway.sources.hadoop import SEQUENCE_FILES, InputFormat, read_pairs
 from sluiceway.sources.paths import list_files
 from sluiceway.sources.scratch import materialize, scratch_folder
-from sluiceway.sources.tables import load, read_table, write_table
+from sluiceway.sources.tables import load, load_spread, read_table, write_table
 from sluiceway.sources.text import Sharding, read_text, write_text
 from sluiceway.sources.tfrecord import read_tfrecords, write_tfrecords
 from sluiceway.sources.xml import read_xml, write_xml
@@ -179,7 +178,7 @@ def run_chunked_file_store(spark: SparkSession, *, source: str, output: str, chu
 def chunked_file_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the documents, after storing each as a file in chunks of 1,024 bytes."""
     table = scratch_folder(spark, "chunks")
-    store_files(corpus(spark, data_dir, "doc_id"), "doc_id", "text", table, 1_024)
+    store_files(load_spread(spark, data_dir, "documents", "doc_id", "text"), "doc_id", "text", table, 1_024)
     lines = read_stored_files(spark, table, parse_lines)
     return lines.select(F.col("file_id").alias("doc_id"), F.col("line_number").cast("int"), "line", "chunk_count")
 

@@ -19,7 +19,7 @@ from sluiceway.sources.databases import BATCH_ROWS, Connect, execute_for_rows, q
 from sluiceway.sources.paths import task_file_system
 from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.sequences import sequence_as_stream
-from sluiceway.sources.tables import load, read_table, write_table
+from sluiceway.sources.tables import load, load_spread, read_table, write_table
 from sluiceway.streaming.runs import StreamRun
 
 ACTION_MESSAGE = ProtoMessage(
@@ -44,7 +44,7 @@ _LOCK_WAIT_SECONDS = 3_600
 def typed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every action as a Protocol Buffers and an Avro payload, with the values that both decode to."""
     record = F.struct("action_id", "user_name", "score")
-    payloads = load(spark, data_dir, "game_actions").select(
+    payloads = load_spread(spark, data_dir, "game_actions").select(
         "delivery_id",
         encode_payload(record, ACTION_MESSAGE).alias("proto_payload"),
         encode_payload(record, ACTION_RECORD).alias("avro_payload"),

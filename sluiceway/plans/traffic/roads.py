@@ -17,7 +17,7 @@ from sluiceway.operators.windows import aggregate_windows, assign_windows, last_
 from sluiceway.plans.traffic import readings as layout
 from sluiceway.plans.traffic.readings import field, parse_readings
 from sluiceway.sources.scratch import materialize
-from sluiceway.sources.tables import load, write_table
+from sluiceway.sources.tables import load, load_spread, write_table
 from sluiceway.sources.text import read_text
 
 MAIN_LINE = "ML"
@@ -61,7 +61,7 @@ def busiest_lanes(lines: DataFrame, size: timedelta, period: timedelta) -> DataF
 
 def max_lane_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's busiest lane in the hour before every fifth minute."""
-    return busiest_lanes(load(spark, data_dir, "traffic_lines"), 60 * MINUTE, 5 * MINUTE)
+    return busiest_lanes(load_spread(spark, data_dir, "traffic_lines"), 60 * MINUTE, 5 * MINUTE)
 
 
 def run_max_lane_flow(
@@ -106,7 +106,7 @@ def route_speeds(lines: DataFrame, routes: DataFrame, size: timedelta, period: t
 def route_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's mean speed in the three minutes before every minute, flagged where traffic is slowing."""
     routes = station_routes(load(spark, data_dir, "feed_lines").where(F.col("feed") == "routes"))
-    return route_speeds(load(spark, data_dir, "traffic_lines"), routes, 3 * MINUTE, MINUTE)
+    return route_speeds(load_spread(spark, data_dir, "traffic_lines"), routes, 3 * MINUTE, MINUTE)
 
 
 def run_route_slowdown(

@@ -17,7 +17,7 @@ from sluiceway.operators.metrics import Report
 from sluiceway.operators.rows import Screened, screen, with_computed
 from sluiceway.sources.entities import EntityStore, incomplete_key
 from sluiceway.sources.scratch import scratch_folder
-from sluiceway.sources.tables import load, quarantine, read_table
+from sluiceway.sources.tables import load, load_spread, quarantine, read_table
 from sluiceway.sources.text import read_text
 
 PROFILE_KEY = "customer_identifier"
@@ -146,7 +146,7 @@ def run_json_to_entities(
 def json_to_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store of the exported profile lines, typed like the profiles table."""
     store, schema = _new_profile_store(spark), load(spark, data_dir, "player_profiles").schema
-    load_json(store, load(spark, data_dir, "profile_lines"), schema, PROFILE_KEY)
+    load_json(store, load_spread(spark, data_dir, "profile_lines"), schema, PROFILE_KEY)
     return _flat(store)
 
 
@@ -190,7 +190,7 @@ def run_entity_upsert(
 def entity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of profiles after merging the exported changes, and what happened to each entity."""
     properties = ["user_name", "full_name", "tier"]
-    changes = read_changes(load(spark, data_dir, "profile_lines"), PROFILE_KEY, properties).accepted
+    changes = read_changes(load_spread(spark, data_dir, "profile_lines"), PROFILE_KEY, properties).accepted
     return merge_changes(_current_profiles(spark, data_dir, properties), changes, properties)
 
 
@@ -211,7 +211,7 @@ def entity_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of profiles without the inactive ones and those that an exported line deactivates."""
     store = _current_profiles(spark, data_dir, ["user_name", "is_active", "updated_at"])
     store.delete_where(~F.col("properties.is_active"))
-    lines = load(spark, data_dir, "profile_lines")
+    lines = load_spread(spark, data_dir, "profile_lines")
     parsed = with_computed(lines, "members", parse_object("line", [PROFILE_KEY, "is_active"]))
     key_name = json_string(F.col("members")[PROFILE_KEY])
     store.delete(parsed.where(~json_boolean(F.col("members.is_active")) & ~incomplete_key(key_name)), key_name)

@@ -21,7 +21,7 @@ from sluiceway.sources.tables import (
     TableNotEmptyError,
     Write,
     dataset_table,
-    load,
+    load_spread,
     quarantine,
     read_query,
     read_table,
@@ -78,7 +78,7 @@ def run_nested_table_load(spark: SparkSession, *, source: str, output: str, reje
 def nested_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of people loaded from the exported profile lines."""
     table = scratch_folder(spark, "people")
-    write_table(parse_people(load(spark, data_dir, "profile_lines")).accepted, table, Write.TRUNCATE)
+    write_table(parse_people(load_spread(spark, data_dir, "profile_lines")).accepted, table, Write.TRUNCATE)
     return read_table(spark, table)
 
 
@@ -99,7 +99,8 @@ def run_failed_inserts(
 
 def failed_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported profile lines that the accounts table refuses, each with the reason."""
-    return insert_records(load(spark, data_dir, "profile_lines"), ACCOUNT_SCHEMA, scratch_folder(spark, "accounts"))
+    lines = load_spread(spark, data_dir, "profile_lines")
+    return insert_records(lines, ACCOUNT_SCHEMA, scratch_folder(spark, "accounts"))
 
 
 def run_query_to_table(

@@ -14,10 +14,10 @@ from sluiceway.operators.aggregates import count_per_element
 from sluiceway.operators.assertions import assert_same_rows
 from sluiceway.operators.metrics import Metrics, Report, counter, distribution
 from sluiceway.operators.ordering import with_position
-from sluiceway.operators.rows import Outputs, cached, flatten, spread_if_narrow
+from sluiceway.operators.rows import Outputs, cached, flatten
 from sluiceway.sources.entities import EntityStore
 from sluiceway.sources.scratch import materialize, scratch_folder
-from sluiceway.sources.tables import load
+from sluiceway.sources.tables import load_spread
 from sluiceway.sources.text import ONE_FILE, Sharding, read_text, write_text
 
 Tokenizer = Callable[[ColumnOrName], Column]
@@ -27,7 +27,7 @@ SHORT_WORD_LENGTH = 3
 
 def corpus(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The documents' ``text`` and other named columns, spread out for tokenizing."""
-    return spread_if_narrow(load(spark, data_dir, "documents").select("text", *columns))
+    return load_spread(spark, data_dir, "documents", "text", *columns)
 
 
 def count_words(rows: DataFrame, text: str, tokenize: Tokenizer = letter_words, per: Sequence[str] = ()) -> DataFrame:

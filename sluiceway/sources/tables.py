@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import checked, exact_column
 from sluiceway.operators.metrics import Metrics, Report, counter
+from sluiceway.operators.rows import spread_if_narrow
 from sluiceway.sources.paths import SharedPath
 from sluiceway.sources.scratch import scratch_folder
 
@@ -161,6 +162,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_table(data_dir, name))
 
 
+def load_spread(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """Like :func:`load`, for a job that works hard on each row: the named columns or all, on every core."""
+    return spread_if_narrow(load(spark, data_dir, name).select(*columns or "*"))
+
+
 def read_query(
     spark: SparkSession,
     sql: str,

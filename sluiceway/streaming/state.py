@@ -95,7 +95,10 @@ def process_keyed(
             _set_timeout(shard, clock, min(timers.values()), millis)
         yield pd.DataFrame(emitted, columns=output.names, dtype=object)
 
-    packed = stream.select(pack(F.struct(*keys)).alias(KEY), *values)
+    # Instants are packed as numbers, which is several times cheaper than printing and parsing them.
+    instants = [name for name, kind in stream.select(*keys).dtypes if kind == "timestamp"]
+    plain = stream.withColumns({name: F.unix_micros(name) for name in instants})
+    packed = plain.select(pack(F.struct(*keys)).alias(KEY), *values)
     if reduce:
         packed = packed.mapInArrow(lambda batches: _reduced(batches, reduce), packed.schema)
     # With a null deadline Spark drops no row as late; what is late is for ``advance`` to decide.
@@ -103,8 +106,8 @@ def process_keyed(
         "_shard", F.pmod(F.xxhash64(KEY), F.lit(shards))
     )
     results = sharded.groupBy("_shard").applyInPandasWithState(on_shard, output, "keys binary", "append", clock.value)
-    key_type = stream.select(*keys).schema
-    return results.withColumn(KEY, unpack(KEY, key_type)).select(f"{KEY}.*", *output.names[1:])
+    unpacked = results.withColumn(KEY, unpack(KEY, plain.select(*keys).schema)).select(f"{KEY}.*", *output.names[1:])
+    return unpacked.withColumns({name: F.timestamp_micros(name) for name in instants})
 
 
 def aggregate_batch(batch: pa.RecordBatch, aggregates: Mapping[str, str]) -> pa.Table:

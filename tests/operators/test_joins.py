@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.times import HOUR
 from sluiceway.operators import joins, side_inputs
+from sluiceway.operators.sizes import fits_broadcast
 from sluiceway.operators.windows import fixed_windows
 from sluiceway.session import default_settings
 from sluiceway.sources.scratch import materialize
@@ -33,7 +34,7 @@ def test_inner_join_matches_null_keys(left, right, fanout):
 def test_outer_joins_fill_in_only_missing_sides(left, right, known_to_be_small):
     if known_to_be_small:
         left, right = materialize(left), materialize(right)
-    assert joins.fits_broadcast(right) == known_to_be_small
+    assert fits_broadcast(right) == known_to_be_small
     no_text, no_number = {"text": ""}, {"number": -1}
     assert_rows(joins.left_outer_join(left, right, ["key"], no_text), [*PAIRS, ("left", 1, "")])
     assert_rows(joins.right_outer_join(left, right, ["key"], no_number), [*PAIRS, ("right", -1, "r")])
