@@ -51,7 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments, then run the job in the active or a new Spark session."""
     arguments = vars(build_parser().parse_args(argv))
-    command, job = arguments.pop("command"), arguments.pop("job")
+    command = arguments.pop("command")
+    job = arguments.pop("job")
     report = job(SparkSession.getActiveSession() or build_session(f"sluiceway {command}"), **arguments)
     print(json.dumps(report or {}, default=str))
 

@@ -17,7 +17,8 @@ def values_of(column: pa.Array) -> list:
     """Like ``to_pylist``, but for the common types by way of numpy, which is many times faster."""
     kind = column.type
     if column.null_count:
-        values, filled = [None] * len(column), np.flatnonzero(column.is_valid()).tolist()
+        values = [None] * len(column)
+        filled = np.flatnonzero(column.is_valid()).tolist()
         for index, value in zip(filled, values_of(column.drop_null())):
             values[index] = value
         return values

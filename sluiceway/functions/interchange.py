@@ -36,7 +36,8 @@ def declared_schema(fields: Sequence[Mapping[str, Any]]) -> T.StructType:
     """
     schema = T.StructType()
     for field in fields:
-        kind, mode = field["type"].upper(), field.get("mode", "NULLABLE").upper()
+        kind = field["type"].upper()
+        mode = field.get("mode", "NULLABLE").upper()
         one = declared_schema(field["fields"]) if kind == "RECORD" else _FIELD_TYPES[kind]
         schema.add(field["name"], T.ArrayType(one, False) if mode == "REPEATED" else one, mode != "REQUIRED")
     return schema

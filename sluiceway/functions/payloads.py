@@ -181,7 +181,8 @@ def _avro_type(schema: Any) -> tuple[T.DataType, Codec]:
 
 
 def _write_long(number: int) -> bytes:
-    rest, encoded = (number << 1) ^ (number >> 63), bytearray()
+    rest = (number << 1) ^ (number >> 63)
+    encoded = bytearray()
     while rest > 0x7F:
         encoded.append(rest & 0x7F | 0x80)
         rest >>= 7
@@ -210,7 +211,8 @@ def _read_bytes(data: io.BytesIO) -> bytes:
 
 
 def _nullable(inner: Codec, null_branch: int) -> Codec:
-    absent, there = _write_long(null_branch), _write_long(1 - null_branch)
+    absent = _write_long(null_branch)
+    there = _write_long(1 - null_branch)
     return Codec(
         lambda value: absent if value is None else there + inner.encode(value),
         lambda data: None if data.read(1) == absent else inner.decode(data),

@@ -81,7 +81,8 @@ def _rfc_3339_millis(text: Column) -> Column:
         return F.substring(text, position, 2).try_cast("long")
 
     days = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
-    sign, distance = F.substring(text, -6, 1), two_digits(-5) * 60 + two_digits(-2)
+    sign = F.substring(text, -6, 1)
+    distance = two_digits(-5) * 60 + two_digits(-2)
     offset = F.when(sign == "+", distance).when(sign == "-", -distance).otherwise(0)
     minutes = (days * 24 + two_digits(12)) * 60 + two_digits(15) - offset
     fraction = F.rpad(F.regexp_extract(text, r"\.([0-9]{1,3})", 1), 3, "0").try_cast("long")

@@ -38,7 +38,8 @@ def merge_windows(rows: DataFrame, keys: Sequence[str], measures: Measures) -> D
     window's tile is the largest power of two that its length reaches, so windows that start in the
     same tile overlap.
     """
-    start, end = F.unix_micros("window_start"), F.unix_micros("window_end")
+    start = F.unix_micros("window_start")
+    end = F.unix_micros("window_end")
     length = checked(end - start, end > start, "a window must end after it starts")
     scaled = rows.withColumn("_scale", F.length(F.bin(length)) - 1)
     tile = F.call_function("shiftright", start, F.col("_scale")).alias("_tile")

@@ -78,7 +78,8 @@ def ordered_quantiles(rows: DataFrame, keys: Sequence[str], value: str, count: i
         index = F.call_function("div", as_column(rank) * (count - 1) + span - 1, span)
         return F.when(as_column(rank) == F.col("_size"), count).otherwise(index).cast("int")
 
-    first, beyond = first_index_from(F.col("_end") - F.col("_copies")), first_index_from("_end")
+    first = first_index_from(F.col("_end") - F.col("_copies"))
+    beyond = first_index_from("_end")
     indexes = F.when(first < beyond, F.sequence(first, beyond - 1))
     return sized.select(*keys, F.explode(indexes).alias("quantile_index"), value)
 

@@ -209,6 +209,7 @@ def _add_batch(held: dict[str, list], batch: pa.RecordBatch, combiners: Sequence
 
 
 def _flush(held: dict[str, list]) -> pa.RecordBatch:
-    keys, frozen = list(held), [pickle.dumps(accumulators) for accumulators in held.values()]
+    keys = list(held)
+    frozen = [pickle.dumps(accumulators) for accumulators in held.values()]
     held.clear()
     return pa.record_batch({"_key": pa.array(keys, pa.string()), "_accumulators": pa.array(frozen, pa.binary())})

@@ -103,15 +103,18 @@ class CalendarWindows:
 
     def containing(self, time: Column) -> Column:
         """The one window that holds an instant. An anchor day that a month lacks means its last day."""
-        day, anchor = wall_time(time, self.zone).cast("date"), F.lit(self.anchor)
+        day = wall_time(time, self.zone).cast("date")
+        anchor = F.lit(self.anchor)
         if self.in_months:
             advance = F.add_months
             months = (F.year(day) - self.anchor.year) * 12 + F.month(day) - self.anchor.month
             elapsed = months - (day < F.add_months(anchor, months)).cast("int")
         else:
-            advance, elapsed = F.date_add, F.datediff(day, anchor)
+            advance = F.date_add
+            elapsed = F.datediff(day, anchor)
         skipped = floor_to(elapsed, self.length)
-        start, end = advance(anchor, skipped), advance(anchor, skipped + self.length)
+        start = advance(anchor, skipped)
+        end = advance(anchor, skipped + self.length)
         return F.array(interval(start_of_day(start, self.zone), start_of_day(end, self.zone)))
 
 

@@ -162,10 +162,10 @@ TOTALS_IN_OFFSET_WINDOWS = " UNION ALL ".join(
 
 SESSIONS = f"SELECT * FROM {sessions(_NAMED, 5, _ACTIVITY)}"
 
-BOOSTED_SPANS = f"""
-WITH boosts AS (
+_SPANS_OF_KEPT = f"""
+boosts AS (
     SELECT *, event_time + to_minutes(least(greatest(score, 1), 20)) AS over_at
-    FROM {_having("team", "score", "event_time")}),
+    FROM kept WHERE team IS NOT NULL),
 flagged AS (
     SELECT *, coalesce(event_time >= max(over_at) OVER earlier, true)::INT AS opens FROM boosts
     WINDOW earlier AS (PARTITION BY team ORDER BY event_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
@@ -173,6 +173,12 @@ SELECT team, min(event_time) AS window_start, max(over_at) AS window_end, {_ACTI
 FROM (SELECT *, sum(opens) OVER (PARTITION BY team ORDER BY event_time) AS span FROM flagged) GROUP BY team, span
 """
 
+BOOSTED_SPANS = f"WITH kept AS {_SCORED}, {_SPANS_OF_KEPT}"
+
+FINAL_BOOSTED_SPANS = f"""
+WITH kept AS (SELECT * FROM {_SCORED} WHERE arrival_time < event_time + INTERVAL 1 HOUR), {_SPANS_OF_KEPT}
+"""
+
 TEAM_AND_GAME_SCORES = f"""
 WITH teams AS (
     SELECT team, window_start, sum(score)::BIGINT AS team_score FROM {_periodic(_SCORED, 10, 10)} GROUP BY ALL),
@@ -307,6 +313,26 @@ FROM (SELECT * EXCLUDE (place), unnest(range(place, next_place)) AS place FROM p
 JOIN numbered USING (team, window_start, place) GROUP BY ALL
 """
 
+SLOWING_PANES = f"""
+WITH RECURSIVE arrivals AS {_hourly(0, "team", "score")},
+early AS (
+    SELECT team, window_start, 0 AS turn, min(arrival_time) + INTERVAL 1 MINUTE AS due FROM arrivals GROUP BY ALL
+    UNION ALL
+    SELECT team, window_start, turn + 1, if(turn = 0, waited,
+        time_bucket(INTERVAL 15 MINUTE, waited - INTERVAL 1 MICROSECOND) + INTERVAL 15 MINUTE)
+    FROM (
+        SELECT team, window_start, turn, min(arrival_time) + INTERVAL 5 MINUTE AS waited
+        FROM early JOIN arrivals USING (team, window_start) WHERE arrival_time >= due GROUP BY ALL)),
+firings AS (
+    SELECT team, window_start, due AS fired_at FROM early WHERE due < window_start + INTERVAL 1 HOUR
+    UNION SELECT team, window_start, window_start + INTERVAL 1 HOUR FROM arrivals)
+SELECT team, window_start,
+    (row_number() OVER (PARTITION BY team, window_start ORDER BY fired_at) - 1)::INT AS pane_index,
+    fired_at, sum(score)::BIGINT AS total_score
+FROM firings JOIN arrivals USING (team, window_start) WHERE arrival_time < fired_at
+GROUP BY team, window_start, fired_at
+"""
+
 EARLY_AND_LATE_PANES = f"""
 WITH arrivals AS (SELECT *, team AS k FROM {_hourly(120, "team", "score")}),
 in_time AS (SELECT * FROM arrivals WHERE arrival_time < window_start + INTERVAL 1 HOUR),

@@ -15,20 +15,25 @@ from sluiceway.streaming.folds import sum_of
 from sluiceway.streaming.panes import aggregate_panes
 from sluiceway.streaming.runs import StreamRun
 from sluiceway.streaming.session_panes import SessionPolicy, aggregate_session_panes
-from sluiceway.streaming.triggers import AfterCount, AfterDelay, AllOf, AnyOf, FiringPolicy
+from sluiceway.streaming.triggers import AfterCount, AfterDelay, AllOf, AnyOf, FiringPolicy, InOrder
 
 _SCORE = {"score": sum_of("score")}
 
 
 def hourly_panes(actions: DataFrame, run: StreamRun, key: str, policies: Mapping[str, FiringPolicy]) -> DataFrame:
     """The panes of the hourly score per ``key``."""
-    scored, hours = having(actions, key, "score", "event_time"), fixed_windows(HOUR)
-    return aggregate_panes(scored, [key], _SCORE, policies, run.shards, "event_time", hours, "delivery_id")
+    scored = having(actions, key, "score", "event_time")
+    hours = fixed_windows(HOUR)
+    return aggregate_panes(
+        scored, [key], _SCORE, policies, run.shards, time="event_time", windows=hours, tie_breaker="delivery_id"
+    )
 
 
 def score_history(actions: DataFrame, run: StreamRun, always_close: bool = True) -> DataFrame:
     """Each team's hourly score in early, on-time and late panes, and a closing one even if it is empty."""
-    policy = FiringPolicy(AfterDelay(5 * MINUTE), AfterDelay(10 * MINUTE), lateness=2 * HOUR, always_close=always_close)
+    policy = FiringPolicy(
+        early=AfterDelay(5 * MINUTE), late=AfterDelay(10 * MINUTE), lateness=2 * HOUR, always_close=always_close
+    )
     pane = ["pane_index", "non_speculative_index", "timing", "fired_at", "is_last"]
     panes = hourly_panes(actions, run, "team", {"history": policy})
     return panes.select("team", "window_start", *pane, "pane_score", "total_score")
@@ -43,7 +48,8 @@ def every_fifth_action(actions: DataFrame, run: StreamRun) -> DataFrame:
 
 def full_or_old_panes(actions: DataFrame, run: StreamRun) -> DataFrame:
     """Each team's hourly score in panes that wait for five actions or two minutes, and for both."""
-    full, old = AfterCount(5), AfterDelay(2 * MINUTE)
+    full = AfterCount(5)
+    old = AfterDelay(2 * MINUTE)
     policies = {
         "any": FiringPolicy(early=AnyOf(full, old), on_time=False),
         "all": FiringPolicy(early=AllOf(full, old), on_time=False),
@@ -52,6 +58,13 @@ def full_or_old_panes(actions: DataFrame, run: StreamRun) -> DataFrame:
     return panes.select("policy", "team", "window_start", "pane_index", "actions", "pane_score")
 
 
+def slowing_panes(actions: DataFrame, run: StreamRun) -> DataFrame:
+    """Each team's hourly score a minute after it starts, then after five, then on the quarter hours."""
+    slowing = InOrder(AfterDelay(MINUTE), AfterDelay(5 * MINUTE), AfterDelay(5 * MINUTE, aligned_to=15 * MINUTE))
+    panes = hourly_panes(actions, run, "team", {"slowing": FiringPolicy(early=slowing)})
+    return panes.select("team", "window_start", "pane_index", "fired_at", "total_score")
+
+
 def session_history(actions: DataFrame, run: StreamRun) -> DataFrame:
     """Early, on-time, late and final results of each user's sessions, while late actions merge them."""
     policy = SessionPolicy(SESSION_GAP, HOUR, early=AfterDelay(5 * MINUTE), late=AfterDelay(10 * MINUTE), tick=MINUTE)
@@ -75,6 +88,11 @@ def stream_composite_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed(spark, data_dir, full_or_old_panes)
 
 
+def stream_sequenced_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team totals that the archive fires at ever longer intervals."""
+    return replayed(spark, data_dir, slowing_panes)
+
+
 def stream_session_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of every session of play in the archive."""
     return replayed(spark, data_dir, session_history)

@@ -24,7 +24,8 @@ _BUFFERED_BYTES_PER_SHARD = 2 << 20
 
 def team_changes(actions: DataFrame, run: StreamRun) -> Staged:
     """The actions with which a user shows up in another team than before."""
-    members, shown = having(actions, "user_name", "team"), ["delivery_id", "user_name", "previous_team", "team"]
+    members = having(actions, "user_name", "team")
+    shown = ["delivery_id", "user_name", "previous_team", "team"]
     linked = previous_values(members, ["user_name"], "delivery_id", {"previous_team": "team"}, run.shards)
     return linked.then(lambda batch: batch.where(F.col("team") != F.col("previous_team")).select(*shown))
 
@@ -49,7 +50,8 @@ def team_rosters(actions: DataFrame, _: StreamRun) -> Staged:
 def delivery_batches(actions: DataFrame, run: StreamRun) -> Staged:
     """Each team's deliveries of an hour in batches of ten, with the rest when the hour expires."""
     hourly = open_hours(having(actions, "team", "event_time")).drop("event_time")
-    index, members = F.col("batch_index").cast("int"), F.col("members").alias("delivery_ids")
+    index = F.col("batch_index").cast("int")
+    members = F.col("members").alias("delivery_ids")
     in_tens = batches(hourly, ["team"], "delivery_id", "delivery_id", 10, run.shards)
     return in_tens.then(lambda batch: batch.select("team", "window_start", index, "batch_size", members))
 
@@ -88,7 +90,8 @@ def run_wall_clock_timers(
     """Buffer each team's actions and append them to a table when a real-time timer fires."""
     drained = (lambda report: report.get("state_rows") == 0) if stop_when_drained else None
     run = StreamRun(spark, checkpoint, align_seconds * SECOND, drained)
-    schema, batch_bytes = "team string, delivery_id bigint, score int", _BUFFERED_BYTES_PER_SHARD * run.shards
+    schema = "team string, delivery_id bigint, score int"
+    batch_bytes = _BUFFERED_BYTES_PER_SHARD * run.shards
     actions = read_topic(spark, source, schema, clock=None, batch_bytes=batch_bytes)
     wait = AfterDelay(delay_seconds * SECOND, align_seconds * SECOND)
     return run.to_table(flush_by_wall_clock(actions, ["team"], wait, run.shards, lanes), output)
@@ -96,7 +99,9 @@ def run_wall_clock_timers(
 
 def wall_clock_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every action with the real times at which it was buffered, due and flushed."""
-    folder, source = scratch_folder(spark, "timers"), dataset_table(data_dir, "game_actions")
-    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
+    folder = scratch_folder(spark, "timers")
+    source = dataset_table(data_dir, "game_actions")
+    output = f"{folder}/output"
+    checkpoint = f"{folder}/checkpoint"
     run_wall_clock_timers(spark, source=source, output=output, checkpoint=checkpoint, stop_when_drained=True)
     return read_table(spark, output)

@@ -14,11 +14,13 @@ VIEWS: dict[str, LiveView] = {
     "hourly-users": live_windows.hourly_users,
     "daily-team-scores": live_windows.daily_team_scores,
     "play-sessions": live_windows.play_sessions,
+    "boosted-spans": live_windows.boosted_spans,
     "idle-alerts": live_windows.idle_alerts,
     "reordered-actions": live_windows.reordered_actions,
     "score-history": live_panes.score_history,
     "every-fifth-action": live_panes.every_fifth_action,
     "full-or-old-panes": live_panes.full_or_old_panes,
+    "slowing-panes": live_panes.slowing_panes,
     "session-history": live_panes.session_history,
     "team-changes": live_state.team_changes,
     "score-milestones": live_state.score_milestones,

@@ -13,9 +13,9 @@ from sluiceway.functions.times import DAY, HOUR, MICROSECOND, MINUTE, micros, se
 from sluiceway.operators.aggregates import answers, greatest, row_count
 from sluiceway.operators.metrics import Report
 from sluiceway.operators.sketches import distinct_estimate
-from sluiceway.operators.windows import calendar_days, fixed_windows
+from sluiceway.operators.windows import CustomWindows, assign_windows, calendar_days, fixed_windows
 from sluiceway.plans.actions.feed import ACTION_SCHEMA, having, replayed
-from sluiceway.plans.actions.windows import SESSION_BOUNDS, SESSION_GAP, activity
+from sluiceway.plans.actions.windows import SESSION_BOUNDS, SESSION_GAP, activity, boost_period
 from sluiceway.plans.chat.posts import POST_SCHEMA
 from sluiceway.plans.game.scores import GAME_ZONE
 from sluiceway.sources.scratch import scratch_folder
@@ -24,7 +24,14 @@ from sluiceway.streaming.clock import ARRIVAL, open_windows
 from sluiceway.streaming.replay import backfill, replay
 from sluiceway.streaming.runs import Staged, StreamRun
 from sluiceway.streaming.topics import read_topic
-from sluiceway.streaming.windows import final_sessions, final_windows, first_per_key, join_windows, release_in_order
+from sluiceway.streaming.windows import (
+    final_merged_windows,
+    final_sessions,
+    final_windows,
+    first_per_key,
+    join_windows,
+    release_in_order,
+)
 
 LATENESS = 120 * MINUTE
 
@@ -59,12 +66,19 @@ def play_sessions(actions: DataFrame, _: StreamRun) -> DataFrame:
     return sessions.withColumnsRenamed(SESSION_BOUNDS)
 
 
+def boosted_spans(actions: DataFrame, _: StreamRun) -> DataFrame:
+    """The unbroken spans in which each team is boosted, counting actions that are under an hour late."""
+    boosts = assign_windows(actions.where(present("team", "score")), "event_time", CustomWindows(boost_period))
+    return final_merged_windows(boosts, ["team"], HOUR, activity())
+
+
 def idle_alerts(actions: DataFrame, _: StreamRun) -> DataFrame:
     """An alert whenever a user stays silent for 30 minutes, allowing actions to be up to ten minutes late.
 
     Such a silence is exactly what ends a session with that gap.
     """
-    named, last_seen = actions.where(present("user_name")), {"last_seen": greatest("event_time")}
+    named = actions.where(present("user_name"))
+    last_seen = {"last_seen": greatest("event_time")}
     silences = final_sessions(named, ["user_name"], "event_time", 30 * MINUTE, 10 * MINUTE + MICROSECOND, last_seen)
     return silences.select("user_name", "last_seen", F.col("window_end").alias("alert_time"))
 
@@ -97,6 +111,11 @@ def stream_final_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed(spark, data_dir, play_sessions)
 
 
+def stream_merged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's boosted spans, each as emitted when it became final."""
+    return replayed(spark, data_dir, boosted_spans)
+
+
 def stream_idle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for every silence of a user in the archive."""
     return replayed(spark, data_dir, idle_alerts)
@@ -146,7 +165,8 @@ def run_stream_windowed_join(
     """Append every pair of an action and a post by the same player in the same window of event time."""
 
     def windowed(stream: DataFrame) -> DataFrame:
-        named, windows = stream.where(present("user_name")), fixed_windows(window_minutes * MINUTE)
+        named = stream.where(present("user_name"))
+        windows = fixed_windows(window_minutes * MINUTE)
         return open_windows(named, "event_time", windows, lateness_minutes * MINUTE).drop("event_time", ARRIVAL)
 
     played = windowed(read_topic(spark, actions, ACTION_SCHEMA).drop("action_id", "team"))
@@ -160,7 +180,8 @@ def stream_windowed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """What players posted while they played: pairs of an action and a post in the same ten minutes."""
     folder = scratch_folder(spark, "join")
     places = {name: f"{folder}/{name}" for name in ("actions", "posts", "output", "checkpoint")}
-    actions, posts = load(spark, data_dir, "game_actions"), load(spark, data_dir, "chat_posts").drop("body")
+    actions = load(spark, data_dir, "game_actions")
+    posts = load(spark, data_dir, "chat_posts").drop("body")
     for _ in zip_longest(replay(actions, places["actions"]), replay(posts, places["posts"])):
         run_stream_windowed_join(spark, **places)
     return read_table(spark, places["output"])

@@ -38,7 +38,8 @@ def name_quartiles_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def children_of_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per child of the active players from 25 to 59 who have up to a million points."""
-    age, points = F.col("age"), F.col("lifetime_points")
+    age = F.col("age")
+    points = F.col("lifetime_points")
     wanted = F.col("is_active") & (age >= 25) & (age < 60) & (points > 0) & (points <= 1_000_000)
     return flatten(load(spark, data_dir, "player_profiles").where(wanted), "children", "child", ["user_name", "age"])
 

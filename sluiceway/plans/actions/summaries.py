@@ -102,7 +102,8 @@ def group_scores_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of the counters, the distribution and the gauge seen while all actions pass through a job."""
-    actions, metrics = load(spark, data_dir, "game_actions"), Metrics()
+    actions = load(spark, data_dir, "game_actions")
+    metrics = Metrics()
     watched = [
         counter("rows_seen"),
         counter("rows_without_team", F.col("team").isNull()),
@@ -115,7 +116,8 @@ def job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assert_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of delivery: the actions that did not arrive exactly once within two hours."""
-    actions, content = load(spark, data_dir, "game_actions"), ["action_id", "user_name", "team", "score"]
+    actions = load(spark, data_dir, "game_actions")
+    content = ["action_id", "user_name", "team", "score"]
     timely = actions.where(F.col("arrival_time") < shifted("event_time", 120 * MINUTE))
     return differences(actions.select(*content).distinct(), timely.select(*content))
 

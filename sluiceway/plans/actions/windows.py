@@ -66,7 +66,8 @@ def custom_windows_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_side_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's score per ten minutes, beside the whole game's score in the hour that leads up to it."""
     scored = load(spark, data_dir, "game_actions").where(present("score"))
-    ten_minutes, hours = fixed_windows(10 * MINUTE), sliding_windows(HOUR, 15 * MINUTE)
+    ten_minutes = fixed_windows(10 * MINUTE)
+    hours = sliding_windows(HOUR, 15 * MINUTE)
     teams = aggregate_windows(scored, ["team"], "event_time", ten_minutes, {"team_score": total("score")})
     game = aggregate_windows(scored, [], "event_time", hours, {"side_score": total("score")})
     return with_windowed_side(teams, game, hours).drop("window_end")

@@ -106,7 +106,8 @@ def run_stream_autocomplete(
     interval_seconds: float | None = None,
 ) -> Report:
     """Append to a table every change in the trending hashtags per prefix of a topic of posts."""
-    size, lists = window_minutes * MINUTE, FolderTable(spark, output)
+    size = window_minutes * MINUTE
+    lists = FolderTable(spark, output)
 
     def append_changes(movements: DataFrame, load_name: str) -> None:
         first, last = movements.agg(F.zeroifnull(F.min("tick")), F.zeroifnull(F.max("tick"))).first()

@@ -72,7 +72,8 @@ def run_text_export(
     compression: Compression = Compression.NONE,
 ) -> Report:
     """Export a table as a fixed number of text shards with templated names, a header and a footer."""
-    lines, sharding = delimited_lines(read_table(spark, source)), Sharding(shards, template, suffix)
+    lines = delimited_lines(read_table(spark, source))
+    sharding = Sharding(shards, template, suffix)
     return {"files": len(write_text(lines, output, sharding, header, footer, compression))}
 
 

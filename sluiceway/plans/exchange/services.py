@@ -122,7 +122,9 @@ def run_sequence_stream(
 
 def sequence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A streamed sequence with one number for each score message."""
-    count, folder = load(spark, data_dir, "game_messages").count(), scratch_folder(spark, "sequence")
-    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
+    count = load(spark, data_dir, "game_messages").count()
+    folder = scratch_folder(spark, "sequence")
+    output = f"{folder}/output"
+    checkpoint = f"{folder}/checkpoint"
     run_sequence_stream(spark, output=output, checkpoint=checkpoint, end=count, rows_per_second=count // 2 + 1)
     return read_table(spark, output)

@@ -19,11 +19,13 @@ def league_table(lines: DataFrame) -> DataFrame:
 
     def side(name: str) -> Column:
         items = json_items(F.col("match")[name])
-        team, goals = json_string(F.get(items, 0)), json_integer(F.get(items, 1), "int")
+        team = json_string(F.get(items, 0))
+        goals = json_integer(F.get(items, 1), "int")
         return F.when(F.size(items) == 2, F.struct(team.alias("team"), goals.alias("goals"))).alias(name)
 
     def award(own: str, other: str) -> Column:
-        scored, conceded = F.col(own)["goals"], F.col(other)["goals"]
+        scored = F.col(own)["goals"]
+        conceded = F.col(other)["goals"]
         points = F.when(scored > conceded, WIN_POINTS).when(scored == conceded, DRAW_POINTS).otherwise(0)
         return F.struct(F.col(own)["team"].alias("team"), points.alias("points"))
 

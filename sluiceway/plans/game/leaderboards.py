@@ -31,9 +31,13 @@ def run_leaderboard_teams(
 ) -> Report:
     """Append each team's running total per window to a table: early, on time and after late scores."""
     run = StreamRun(spark, checkpoint, seconds(interval_seconds))
-    policy = FiringPolicy(AfterDelay(5 * MINUTE), AfterDelay(10 * MINUTE), lateness=lateness_minutes * MINUTE)
-    events, windows = read_events(spark, source), fixed_windows(window_minutes * MINUTE)
-    panes = aggregate_panes(events, ["team"], _SCORE, {"teams": policy}, run.shards, "event_time", windows, tick=SECOND)
+    lateness = lateness_minutes * MINUTE
+    policies = {"teams": FiringPolicy(early=AfterDelay(5 * MINUTE), late=AfterDelay(10 * MINUTE), lateness=lateness)}
+    events = read_events(spark, source)
+    windows = fixed_windows(window_minutes * MINUTE)
+    panes = aggregate_panes(
+        events, ["team"], _SCORE, policies, run.shards, time="event_time", windows=windows, tick=SECOND
+    )
     return run.to_table(_entries(panes, "team", "window_start", "timing"), output)
 
 

@@ -18,7 +18,8 @@ from sluiceway.sources.tables import load
 from sluiceway.sources.text import Sharding, read_text, write_text
 
 GAME_ZONE = "America/Los_Angeles"
-FIRST_MINUTE, LAST_MINUTE = "1970-01-01-00-00", "2100-01-01-00-00"
+FIRST_MINUTE = "1970-01-01-00-00"
+LAST_MINUTE = "2100-01-01-00-00"
 _SHARDS_PER_WINDOW = 3
 
 

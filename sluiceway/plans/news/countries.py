@@ -64,7 +64,8 @@ def side_list_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_as_list_and_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the countries as lookup values: the list of codes and the map from code to name."""
     countries = load(spark, data_dir, "country_codes")
-    codes, names = as_list(countries, "fipscc"), as_map(countries, "fipscc", "humanname")
+    codes = as_list(countries, "fipscc")
+    names = as_map(countries, "fipscc", "humanname")
     entries = F.map_entries(names).cast("array<struct<fipscc: string, humanname: string>>")
     lookups = spark.range(1).select(codes.alias("codes"), entries.alias("entries"))
     return lookups.withColumn("entry_count", F.size("entries"))

@@ -3,7 +3,8 @@
 
 def window_start(time: str, minutes: float, offset_minutes: int = 0) -> str:
     """The start of the epoch-aligned window of that many minutes that holds a time."""
-    size, since_offset = int(minutes * 60_000_000), f"(epoch_us({time}) - {offset_minutes * 60_000_000})"
+    size = int(minutes * 60_000_000)
+    since_offset = f"(epoch_us({time}) - {offset_minutes * 60_000_000})"
     return f"({time} - to_microseconds(({since_offset} % {size} + {size}) % {size}))"
 
 

@@ -24,8 +24,8 @@ from sluiceway.streaming.triggers import EACH_ARRIVAL, AfterDelay, FiringPolicy
 POLICIES = {
     "on_time": FiringPolicy(),
     "late_panes": FiringPolicy(late=EACH_ARRIVAL, lateness=DAY),
-    "speculative": FiringPolicy(AfterDelay(MINUTE), AfterDelay(MINUTE), on_time=False, lateness=DAY),
-    "sequential": FiringPolicy(AfterDelay(MINUTE), AfterDelay(5 * MINUTE), lateness=DAY),
+    "speculative": FiringPolicy(early=AfterDelay(MINUTE), late=AfterDelay(MINUTE), on_time=False, lateness=DAY),
+    "sequential": FiringPolicy(early=AfterDelay(MINUTE), late=AfterDelay(5 * MINUTE), lateness=DAY),
 }
 _REPORTING_DELTAS = ["late_panes"]
 
@@ -50,11 +50,14 @@ def run_total_flow(
     }
     lines = read_topic(spark, source, f"line string, {ARRIVAL} timestamp")
     flows = layout.parse_readings(lines, readers, ["flow"], layout.FULL_LINE_FIELDS).where(F.col("flow") > 0)
-    run, windows = StreamRun(spark, checkpoint, seconds(interval_seconds)), fixed_windows(window_minutes * MINUTE)
-    panes = aggregate_panes(flows, ["freeway"], {"flow": sum_of("flow")}, chosen, run.shards, "time", windows)
+    run = StreamRun(spark, checkpoint, seconds(interval_seconds))
+    windows = fixed_windows(window_minutes * MINUTE)
+    folds = {"flow": sum_of("flow")}
+    panes = aggregate_panes(flows, ["freeway"], folds, chosen, run.shards, time="time", windows=windows)
 
     def reported(amount: str) -> Column:
-        delta, so_far = F.col(f"pane_{amount}"), F.col(f"total_{amount}")
+        delta = F.col(f"pane_{amount}")
+        so_far = F.col(f"total_{amount}")
         return F.when(F.col("policy").isin(_REPORTING_DELTAS), delta).otherwise(so_far)
 
     pane = ["policy", "freeway", "window_start", "pane_index", "fired_at", "timing", "is_first", "is_last"]

@@ -63,7 +63,8 @@ def run_stream_apply_mutations(
     interval_seconds: float | None = None,
 ) -> Report:
     """Keep a wide-column table up to date from a topic on which groups of mutations are published whole."""
-    cells, quarantined = CellTable(spark, output), FolderTable(spark, rejects)
+    cells = CellTable(spark, output)
+    quarantined = FolderTable(spark, rejects)
 
     def apply(mutations: DataFrame, load_name: str) -> None:
         quarantined.append_once(cells.apply(mutations, load_name), load_name)

@@ -113,7 +113,8 @@ def load_json(store: EntityStore, lines: DataFrame, schema: T.StructType, key: s
 
     Of a key's lines the greatest ``line_id`` wins.
     """
-    members, properties = F.col("_members"), F.col("_properties")
+    members = F.col("_members")
+    properties = F.col("_properties")
     parsed = with_computed(lines, "_members", parse_object("line", schema.names))
     values = (json_property(members[field.name], field.dataType).alias(field.name) for field in schema)
     faults = {
@@ -139,13 +140,15 @@ def run_json_to_entities(
     rejects: str,
 ) -> Report:
     """Load JSON line files into an entity store, typed by the schema of another table."""
-    entities, lines = EntityStore(spark, store, namespace, kind), read_text(spark, source)
+    entities = EntityStore(spark, store, namespace, kind)
+    lines = read_text(spark, source)
     return quarantine(load_json(entities, lines, read_table(spark, schema_table).schema, key), rejects)
 
 
 def json_to_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store of the exported profile lines, typed like the profiles table."""
-    store, schema = _new_profile_store(spark), load(spark, data_dir, "player_profiles").schema
+    store = _new_profile_store(spark)
+    schema = load(spark, data_dir, "player_profiles").schema
     load_json(store, load_spread(spark, data_dir, "profile_lines"), schema, PROFILE_KEY)
     return _flat(store)
 
@@ -223,7 +226,8 @@ def _new_profile_store(spark: SparkSession) -> EntityStore:
 
 
 def _current_profiles(spark: SparkSession, data_dir: str, properties: Sequence[str]) -> EntityStore:
-    store, profiles = _new_profile_store(spark), load(spark, data_dir, "player_profiles")
+    store = _new_profile_store(spark)
+    profiles = load(spark, data_dir, "player_profiles")
     store.upsert(profiles.where(~incomplete_key(PROFILE_KEY)), PROFILE_KEY, properties, [PROFILE_VERSION])
     return store
 

@@ -119,7 +119,8 @@ def run_query_to_table(
 
 def query_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of event counts per country after being created, truncated, appended to and then protected."""
-    output, tables = scratch_folder(spark, "counts"), {"events": dataset_table(data_dir, "news_events")}
+    output = scratch_folder(spark, "counts")
+    tables = {"events": dataset_table(data_dir, "news_events")}
 
     def write_counts(min_mentions: int, write: Write) -> None:
         write_table(read_query(spark, EVENTS_PER_COUNTRY, {"min_mentions": min_mentions}, tables), output, write)
@@ -169,7 +170,8 @@ def run_dynamic_destinations(spark: SparkSession, *, source: str, table_prefix:
 
 def dynamic_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-tier tables of profiles as read back, each row with the name of its table."""
-    source, prefix = dataset_table(data_dir, "player_profiles"), f"{scratch_folder(spark, 'tiers')}/"
+    source = dataset_table(data_dir, "player_profiles")
+    prefix = f"{scratch_folder(spark, 'tiers')}/"
     names = run_dynamic_destinations(spark, source=source, table_prefix=prefix)["tables"]
     tables = [read_table(spark, prefix + name).withColumn("destination", F.lit(name)) for name in names]
     no_rows = read_table(spark, source).select(tier_table_name().alias("destination"), *tier_table_columns("")).limit(0)

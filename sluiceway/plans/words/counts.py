@@ -62,7 +62,8 @@ def run_filtered_word_count(
     spark: SparkSession, *, source: str, pattern: str, output: str, expected: str | None = None
 ) -> Report:
     """Count the words that match a pattern, and fail if they differ from expected ``word: count`` files."""
-    metrics, wanted = Metrics(), matches_whole("word", pattern)
+    metrics = Metrics()
+    wanted = matches_whole("word", pattern)
     counts = count_words(read_text(spark, source), "line")
     if expected:
         assert_same_rows(read_text(spark, expected).select("line"), counts.where(wanted).select(count_line()))
@@ -120,7 +121,8 @@ def run_distinct_lines(spark: SparkSession, *, source: str, output: str, counts_
 
 def store_lines(store: EntityStore, numbered: DataFrame, document: str, ancestor: str) -> None:
     """Store each ``line`` as an entity, keyed by its document and ``position`` so that a rerun adds nothing."""
-    key_name, content = printed_fields(document, "position", delimiter="#"), F.col("line").alias("content")
+    key_name = printed_fields(document, "position", delimiter="#")
+    content = F.col("line").alias("content")
     store.upsert(numbered, key_name, [content], ancestor=F.lit(ancestor), unique_keys=True)
 
 
@@ -146,7 +148,8 @@ def run_entity_word_count(
     """Store text lines as entities, unless read-only, and count the words of an ancestor's entities."""
     if read_only == (source is not None):
         raise ValueError("give either a source of lines to store or the read-only flag")
-    entities, metrics = EntityStore(spark, store, namespace, kind), Metrics()
+    entities = EntityStore(spark, store, namespace, kind)
+    metrics = Metrics()
     if not read_only:
         numbered = with_position(materialize(read_text(spark, source)), ["path"], ["line_id"])
         store_lines(entities, numbered, "path", ancestor)

@@ -35,7 +35,8 @@ def score_terms(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def _term_frequencies(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Sort each document's words; the length of a run of equal ones is that word's count."""
-    words, ends = F.col("words"), F.col("ends")
+    words = F.col("words")
+    ends = F.col("ends")
     ordered = with_computed(documents, "words", F.sort_array(index_terms(text))).where(F.size(words) > 0)
     places = F.sequence(F.lit(1), F.size(words))
     run_ends = F.filter(places, lambda end: ~F.get(words, end).eqNullSafe(F.get(words, end - 1)))
@@ -79,7 +80,8 @@ def run_sources_per_long_word(
     spark: SparkSession, *, source: str, output: str, min_length: int = LONG_WORD_LENGTH
 ) -> Report:
     """Replace a table with the sources of every long word in a table of documents."""
-    metrics, short = Metrics(), counter("short_word_pairs", F.length("word") < min_length)
+    metrics = Metrics()
+    short = counter("short_word_pairs", F.length("word") < min_length)
     pairs = metrics.watch(word_source_pairs(read_table(spark, source)), short)
     write_table(list_sources(pairs, min_length), output, Write.TRUNCATE)
     return metrics.report()

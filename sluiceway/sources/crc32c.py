@@ -21,7 +21,8 @@ def crc32c(values: pa.BinaryArray) -> np.ndarray:
     values = values.cast(pa.large_binary())
     _, offset_buffer, data_buffer = values.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[values.offset : values.offset + len(values) + 1]
-    data, table = np.frombuffer(data_buffer or b"", np.uint8), _byte_table()
+    data = np.frombuffer(data_buffer or b"", np.uint8)
+    table = _byte_table()
 
     # Blocks are counted from a string's end, so only its first one can be short, or empty.
     counts = np.diff(offsets) // _BLOCK + 1

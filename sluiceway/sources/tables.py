@@ -90,7 +90,8 @@ class FolderTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._root = spark, SharedPath(spark, path)
+        self._spark = spark
+        self._root = SharedPath(spark, path)
 
     def exists(self) -> bool:
         """Whether the table has been created."""

@@ -53,7 +53,8 @@ def read_text(
         if any(file.endswith(Compression.ZIP.ending) for file in files.inputFiles()):
             archives = files.where(F.col("path").endswith(Compression.ZIP.ending))
             lines = lines.unionByName(_read_in_tasks(archives, Compression.ZIP, header_lines, False))
-    file_name, line_id = F.substring_index("path", "/", -1), F.struct("path", "split", "place")
+    file_name = F.substring_index("path", "/", -1)
+    line_id = F.struct("path", "split", "place")
     return lines.select("path", file_name.alias("file_name"), line_id.alias("line_id"), "line")
 
 
@@ -69,7 +70,8 @@ def _read_natively(spark: SparkSession, pattern: str, header_lines: int) -> Data
     def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_skip: dict[str, int] = {}
         for batch in batches:
-            keep, start = np.ones(batch.num_rows, bool), 0
+            keep = np.ones(batch.num_rows, bool)
+            start = 0
             runs = pc.run_end_encode(pc.if_else(pc.equal(batch["split"], 0), batch["path"], None))
             for opened_file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
                 if opened_file is not None:

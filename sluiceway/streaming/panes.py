@@ -32,6 +32,7 @@ def aggregate_panes(
     folds: Mapping[str, Fold],
     policies: Mapping[str, FiringPolicy],
     shards: int,
+    *,
     time: ColumnOrName | None = None,
     windows: Windows | None = None,
     tie_breaker: ColumnOrName | None = None,
@@ -55,7 +56,8 @@ def aggregate_panes(
     end = F.lit(NEVER)
     if windows is not None:
         stream = open_windows(stream, time, windows, max(policy.lateness for policy in policies.values()))
-        keys, end = [*keys, *WINDOW], F.unix_micros("window_end")
+        keys = [*keys, *WINDOW]
+        end = F.unix_micros("window_end")
         if not any(policy.conditions or policy.lateness for policy in policies.values()):
             return _only_panes(stream.select(*keys, DEADLINE, *inputs), keys, amounts, list(policies))
     arrivals = stream.select(
@@ -65,7 +67,8 @@ def aggregate_panes(
         (F.lit(0) if tie_breaker is None else F.zeroifnull(tie_breaker)).alias("_tie"),
         *inputs,
     )
-    advance, schema = partial(advance_window, dict(policies), amounts), f"{_PANE}, {amounts.fields}"
+    advance = partial(advance_window, dict(policies), amounts)
+    schema = f"{_PANE}, {amounts.fields}"
     reduce = _reduction(list(policies.values()), amounts)
     panes = process_keyed(arrivals, keys, ["_at", "_tie"], advance, schema, shards, reduce=reduce, tick=tick)
     details = {"fired_at": F.timestamp_micros("fired_at"), "is_first": F.col("pane_index") == 0}
@@ -109,9 +112,12 @@ def advance_window(
 ) -> Turn:
     """One turn of one key and window, for ``process_keyed``. Rows behind the clock count as arriving now."""
     end, clock, saved = state or (int(rows["_end"][0]), now, dict.fromkeys(policies, (amounts.nothing,) * 2))
-    now, times, values = max(now, clock), [], []
+    now = max(now, clock)
+    times = []
+    values = []
     if rows:
-        times, values = np.maximum(rows["_at"], now).tolist(), [rows[name].tolist() for name in amounts.columns]
+        times = np.maximum(rows["_at"], now).tolist()
+        values = [rows[name].tolist() for name in amounts.columns]
         now = times[-1]
     output, timers = [], []
     for name, policy in policies.items():
@@ -172,7 +178,8 @@ class _Panes:
             yield from self._cross(bound)
 
     def _next_firing(self, stop: int) -> tuple[Moment, bool]:
-        policy, history = self.policy, self.history
+        policy = self.policy
+        history = self.history
 
         def met_at(condition: Condition | None, since: int | None, held_rows: int, panes: int) -> Moment:
             if condition is None or (since is None and self.taken == stop):
@@ -189,7 +196,8 @@ class _Panes:
         return min(regular, final), final <= regular
 
     def _take(self, cut: int) -> None:
-        history, start = self.history, self.taken
+        history = self.history
+        start = self.taken
         if cut > start:
             added = self.amounts.fold([column[start:cut] for column in self.values])
             history.totals = self.amounts.merge(history.totals, added)
@@ -202,7 +210,9 @@ class _Panes:
 
     def _cross(self, bound: int) -> Iterator[tuple]:
         """Pass the window's end or its expiry, or both at once."""
-        policy, history, expires = self.policy, self.history, bound == self.expiry
+        policy = self.policy
+        history = self.history
+        expires = bound == self.expiry
         on_time = policy.on_time and not history.ended
         closing = expires and (policy.always_close or history.pending_since is not None)
         if history.totals[0] and (on_time or closing):
@@ -222,5 +232,7 @@ class _Panes:
             timing = LATE
             history.late_panes += 1
         pane = index, settled, timing, time, is_last, *history.pending, *history.totals
-        history.pending, history.pending_since, history.closed = self.amounts.nothing, None, is_last
+        history.pending = self.amounts.nothing
+        history.pending_since = None
+        history.closed = is_last
         return pane

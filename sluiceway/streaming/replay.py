@@ -69,7 +69,8 @@ def backfill(
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "backfill")
-    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
+    output = f"{folder}/output"
+    checkpoint = f"{folder}/checkpoint"
     with SharedPath(spark, folder).staging() as copy:
         for is_last in replay(rows, f"{copy}/topic", step):
             with default_settings(spark, {_EMPTY_BATCHES_SETTING: str(is_last or settle_each_step)}):

@@ -38,7 +38,8 @@ def running_sums(
     stream: DataFrame, keys: Sequence[str], tie_breaker: str, sums: Mapping[str, ColumnOrName]
 ) -> Staged:
     """Every row, with its key's ``sums`` just after it."""
-    groups, names = _groups(stream, keys), list(sums)
+    groups = _groups(stream, keys)
+    names = list(sums)
     rows = stream.withColumns(_summands(stream, sums))
     totals = rows.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in names))
 
@@ -56,7 +57,8 @@ def running_rosters(
     Adds ``is_new`` for a member's first row and ``members``, the size of the set. Each member is a
     state entry of its own, so a set may be of any size.
     """
-    groups, names = _groups(stream, keys), ["_visits", *sums]
+    groups = _groups(stream, keys)
+    names = ["_visits", *sums]
     rows = stream.withColumns({"_visits": F.lit(1).cast("long"), **_summands(stream, sums)})
     visits = rows.select(*groups, member, *names, F.lit(_TOTAL).alias(_ROLE))
     newcomers = drop_copies(rows.select(*groups, member)).select(*groups, F.lit(1).alias("_members"))
@@ -133,7 +135,8 @@ def _sums_back_from(
     Going back in time from that row, which has no arrival and so comes first, the sum just after a
     row is the total less the later rows.
     """
-    is_total, is_row = F.col(_ROLE) == total_role, F.col(_ROLE) == _ROW
+    is_total = F.col(_ROLE) == total_role
+    is_row = F.col(_ROLE) == _ROW
     backwards = [F.bitwise_not(F.unix_micros(ARRIVAL)), F.bitwise_not(tie_breaker)]
     steps = {
         f"_until_{name}": F.when(is_total, as_column(value)).when(is_row, -as_column(value))

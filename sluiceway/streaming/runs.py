@@ -113,7 +113,8 @@ class StreamRun:
         which the stream's own session lacks. Without ``spill`` it must return whether it has read
         the micro-batch in full, since only that makes Spark commit the state.
         """
-        writer_id, busy = self._pinned("writer", uuid.uuid4().hex[:16]), threading.Lock()
+        writer_id = self._pinned("writer", uuid.uuid4().hex[:16])
+        busy = threading.Lock()
 
         def process(batch: DataFrame, load: str) -> None:
             if spill:
@@ -148,10 +149,12 @@ class StreamRun:
         one_store_per_core = {"spark.sql.shuffle.partitions": str(core_count(self.spark))}
         with default_settings(self.spark, _STATE_SETTINGS | one_store_per_core):
             query = writer.toTable(table) if table else writer.start()
-        tally, started = _Tally(), time.monotonic()
+        tally = _Tally()
+        started = time.monotonic()
         try:
             while not query.awaitTermination(_POLL_SECONDS):
-                report, elapsed = tally.update(query), timedelta(seconds=time.monotonic() - started)
+                report = tally.update(query)
+                elapsed = timedelta(seconds=time.monotonic() - started)
                 if (self.until and self.until(report)) or (self.max_time is not None and elapsed >= self.max_time):
                     break
         finally:
@@ -192,7 +195,8 @@ class _Tally:
         return {**self._counts, **self._latest}
 
     def _add(self, progress: StreamingQueryProgress) -> None:
-        self._last_batch, states = progress.batchId, progress.stateOperators
+        self._last_batch = progress.batchId
+        states = progress.stateOperators
         self._counts["input_rows"] += progress.numInputRows
         self._counts["late_rows_dropped"] += sum(state.numRowsDroppedByWatermark for state in states)
         for observed in progress.observedMetrics.values():

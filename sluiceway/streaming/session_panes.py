@@ -66,7 +66,8 @@ def aggregate_session_panes(
         instant.alias("_last"),
         *inputs,
     )
-    advance, schema = partial(advance_sessions, policy, amounts), f"{_PANE}, {amounts.fields}"
+    advance = partial(advance_sessions, policy, amounts)
+    schema = f"{_PANE}, {amounts.fields}"
     per_tile = {"_first": "min", "_last": "max", **dict(zip(amounts.columns, amounts.kinds))}
     merge_tiles = partial(aggregate_batch, aggregates=per_tile)
     panes = process_keyed(arrivals, keys, ["_at"], advance, schema, shards, reduce=merge_tiles, tick=policy.tick)
@@ -89,8 +90,10 @@ class _Session(NamedTuple):
 def advance_sessions(policy: SessionPolicy, amounts: Amounts, state: tuple | None, rows: Rows | None, now: int) -> Turn:
     """One turn of one key, for ``process_keyed``. Rows behind the clock count as arriving now."""
     clock, saved = state or (now, [])
-    sessions, output = [_Session(*fields) for fields in saved], []
-    gap, horizon = micros(policy.gap), micros(policy.gap + policy.lateness)
+    sessions = [_Session(*fields) for fields in saved]
+    output = []
+    gap = micros(policy.gap)
+    horizon = micros(policy.gap + policy.lateness)
     arrivals = zip(*(rows[name].tolist() for name in ["_at", "_first", "_last", *amounts.columns])) if rows else ()
     for arrival, first, last, *values in arrivals:
         if clock < max(arrival, now):

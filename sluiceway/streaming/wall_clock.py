@@ -36,7 +36,8 @@ def _advance(wait: AfterDelay, state: tuple | None, rows: Rows | None, now: int)
     due, buffer, flushed = *(state or (wait.due(now), [])), []
     if due <= now:
         flushed = [(row, since, due, now) for row, since in buffer]
-        due, buffer = wait.due(now), []
+        due = wait.due(now)
+        buffer = []
     if rows:
         buffer.extend((row, now) for row in rows["_row"])
     return Turn((due, buffer) if buffer else None, flushed, due)

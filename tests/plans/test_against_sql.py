@@ -122,6 +122,7 @@ STREAM_REPORTS = {
     live_windows.stream_dedup: actions_sql.FIRST_DELIVERIES,
     live_windows.stream_daily_team_scores: actions_sql.DAILY_TEAM_ACTIVITY,
     live_windows.stream_final_sessions: actions_sql.FINAL_SESSIONS,
+    live_windows.stream_merged_windows: actions_sql.FINAL_BOOSTED_SPANS,
     live_windows.stream_idle_alerts: actions_sql.IDLE_ALERTS,
     live_windows.stream_reorder_buffer: actions_sql.RELEASED_ACTIONS,
     live_windows.stream_watermark_windows: actions_sql.TOTALS_BEFORE_WATERMARK,
@@ -129,6 +130,7 @@ STREAM_REPORTS = {
     live_panes.stream_early_late_panes: actions_sql.EARLY_AND_LATE_PANES,
     live_panes.stream_count_trigger: actions_sql.PANES_EVERY_FIFTH_ACTION,
     live_panes.stream_composite_trigger: actions_sql.PANES_BY_COUNT_AND_AGE,
+    live_panes.stream_sequenced_trigger: actions_sql.SLOWING_PANES,
     live_state.stream_team_changes: actions_sql.TEAM_CHANGES,
     live_state.stream_score_milestones: actions_sql.SCORE_MILESTONES,
     live_state.stream_team_rosters: actions_sql.TEAM_ROSTERS,

@@ -106,7 +106,8 @@ def test_panes_fire_as_the_clock_passes_them(script):
     policies = {"live": FiringPolicy(AfterDelay(5 * MINUTE), AfterDelay(10 * MINUTE), lateness=HOUR)}
 
     def panes(rows, run):
-        return aggregate_panes(rows, ["key"], SCORE, policies, run.shards, "event_time", fixed_windows(20 * MINUTE))
+        windows = fixed_windows(20 * MINUTE)
+        return aggregate_panes(rows, ["key"], SCORE, policies, run.shards, time="event_time", windows=windows)
 
     stream = script(panes, "key", "timing", "pane_score", "total_score")
     assert stream.send((1, "blue", 3, 0, 0), (2, "blue", 2, 1, 4), (3, "red", 5, 1, 6)) == [("blue", "EARLY", 5, 5)]
@@ -126,7 +127,8 @@ def test_panes_fire_as_the_clock_passes_them(script):
 )
 def test_panes_report_extremes_without_nulls(script, policy, expected):
     def panes(rows, run):
-        return aggregate_panes(rows, ["key"], SCORE, {"policy": policy}, run.shards, "event_time", fixed_windows(HOUR))
+        windows = fixed_windows(HOUR)
+        return aggregate_panes(rows, ["key"], SCORE, {"only": policy}, run.shards, time="event_time", windows=windows)
 
     scores = [(1, "a", 9, 0, 0), (2, "a", None, 0, 0), (3, "a", -2, 0, 1), (4, "a", 3, 0, 30), (5, "a", 99, 0, 61)]
     assert script(panes, "timing", "pane_rows", "pane_best", "total_worst").send(*scores) == expected
