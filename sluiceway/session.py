@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,14 +24,14 @@ _DEFAULTS = {
 def build_session(
     app_name: str = "sluiceway", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``.
+    """Return a session with ``settings``, and the recommended SQL settings wherever the cluster has none.
 
     The library also works in any other session: no result depends on the session's time zone.
     """
-    conf = SparkConf().setAppName(app_name).setAll(list({**_DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_missing(spark, _SQL_DEFAULTS)
+    return spark
 
 
 def core_count(spark: SparkSession) -> int:
@@ -49,11 +50,16 @@ def shuffle_width(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session's owner has not set."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    added = _set_missing(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in added:
             spark.conf.unset(key)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing

@@ -16,6 +16,8 @@ from sluiceway.operators.user_code import Schema, flat_map_rows
 from sluiceway.sources.compression import Compression, decompressed
 from sluiceway.sources.paths import list_files, task_file_system
 
+# A file has one reader, so files are kept small enough to be read side by side.
+_RECORDS_PER_FILE = 1_000_000
 _FORBIDDEN_IN_XML_1_0 = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 
 
@@ -28,7 +30,7 @@ def write_xml(rows: DataFrame, folder: str, root: str, record: str, charset: str
     writable, left_out = screen(rows, {"forbidden_character": ~legal})
     declaration = f'version="1.0" encoding="{charset}"'
     options = {"rootTag": root, "rowTag": record, "encoding": charset, "declaration": declaration, "indent": ""}
-    writable.write.format("xml").options(**options).save(folder)
+    writable.write.format("xml").options(**options, maxRecordsPerFile=_RECORDS_PER_FILE).save(folder)
     return left_out
 
 

@@ -69,7 +69,7 @@ def running_rosters(
 
     def finish(batch: DataFrame) -> DataFrame:
         summed = _sums_back_from(_TOTAL, batch, [*groups, member], tie_breaker, {name: name for name in names})
-        flagged = summed.withColumn("is_new", F.col("_visits") == 1)
+        flagged = summed.where(F.col(_ROLE) != _TOTAL).withColumn("is_new", F.col("_visits") == 1)
         growth = F.when(F.col(_ROLE) == _ROW, F.col("is_new").cast("long")).otherwise(F.col("_members"))
         sized = _sums_back_from(_MEMBERS, flagged, groups, tie_breaker, {"members": growth})
         return _counted_rows(sized).drop("_visits", "_members")

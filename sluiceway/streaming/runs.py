@@ -62,7 +62,8 @@ class StreamRun:
 
     Without an ``interval`` it processes what has arrived and returns. With one it starts a
     micro-batch that often, until ``until(report)`` is true or ``max_time`` is over. The report holds
-    the sums of all observed counters, the watermark, the rows dropped behind it and the state's size.
+    the sums of all observed counters, the watermark, the state's size and the rows that state
+    operators dropped behind the watermark. An aggregate counts those once per key and window.
     """
 
     spark: SparkSession

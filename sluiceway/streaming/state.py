@@ -11,6 +11,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import timedelta
 from enum import Enum
+from itertools import batched
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ from sluiceway.operators.user_code import Schema, as_schema
 from sluiceway.streaming.clock import DEADLINE, with_deadline
 
 KEY = "_key"
+_BATCHES_PER_REDUCE = 32
 
 Rows = Mapping[str, np.ndarray]
 Reduce = Callable[[pa.RecordBatch], pa.Table]
@@ -127,7 +129,7 @@ def rank_within_keys(batch: pa.RecordBatch, order: Sequence[str]) -> tuple[pa.Ta
 
 
 def _reduced(batches: Iterator[pa.RecordBatch], reduce: Reduce) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in map(pa.concat_batches, batched(batches, _BATCHES_PER_REDUCE)):
         yield from reduce(batch).select(batch.schema.names).cast(batch.schema).to_batches()
 
 
