@@ -40,6 +40,11 @@ def lines(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?!\z)([^\r\n]*)(?:{LINE_ENDING}|\z)"), 1)
 
 
+def pieces_of(text: ColumnOrName, size: int) -> Column:
+    """Consecutive pieces of ``size`` code points, the last maybe shorter, from one pass over the text."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}+"), 0)
+
+
 def trimmed(text: ColumnOrName) -> Column:
     """The text without outer spaces and control characters (everything up to U+0020)."""
     return F.btrim(text, F.lit(_SPACE_AND_CONTROLS))

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from sluiceway.functions.arrow_rows import batches_of, dicts_of, tuples_of
 from sluiceway.functions.columns import ColumnOrName, as_column, pack, present, unpack
+from sluiceway.functions.text import pieces_of
 from sluiceway.operators.rows import one_task_per_row, reshuffle, with_computed
 
 Schema = StructType | str
@@ -128,7 +129,7 @@ def map_text_ranges(
         bounds = start.alias("range_start"), (start + F.length(piece)).alias("range_end")
         return F.struct(*bounds, piece.alias("_piece"), before.alias("_before"))
 
-    cut = with_computed(rows, "_pieces", F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}+"), 0))
+    cut = with_computed(rows, "_pieces", pieces_of(text, size))
     ranges = reshuffle(cut.select("*", F.inline(F.transform(pieces, describe))).drop(text, "_pieces"))
     return ranges.withColumn(name, work(F.col("_piece"), F.col("_before"))).drop("_piece", "_before")
 

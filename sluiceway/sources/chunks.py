@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import ColumnOrName, as_column
-from sluiceway.functions.text import LINE_ENDING
+from sluiceway.functions.text import LINE_ENDING, pieces_of
 from sluiceway.operators.aggregates import gathered
 from sluiceway.operators.ordering import with_previous, with_running_sums
 from sluiceway.operators.rows import with_computed
@@ -31,12 +31,12 @@ def store_files(
     """Append binary contents to a chunk table. Only a file's last chunk may be short; an empty file has none."""
     if chunk_bytes < 1:
         raise ValueError(f"chunk size must be positive, got {chunk_bytes}")
-    whole = with_computed(files, "_content", as_column(content).cast("binary"))
-    count = F.ceil(F.length("_content") / chunk_bytes).cast("int")
-    starts = F.when(count > 0, F.sequence(F.lit(1), F.length("_content"), F.lit(chunk_bytes)))
-    pieces = F.transform(starts, lambda start: F.substring("_content", start, chunk_bytes))
-    cut = whole.select(as_column(file_id).alias("file_id"), count.alias("chunk_count"), pieces.alias("pieces"))
-    chunks = cut.select("file_id", "chunk_count", F.posexplode("pieces").alias("chunk_index", "data"))
+    # Cut as text, because every substring of a binary value would copy all of it first.
+    as_text = F.decode(as_column(content).cast("binary"), _ONE_CHARACTER_PER_BYTE)
+    cut = with_computed(files, "_pieces", pieces_of(as_text, chunk_bytes))
+    counted = cut.select(as_column(file_id).alias("file_id"), F.size("_pieces").alias("chunk_count"), "_pieces")
+    numbered = counted.select("file_id", "chunk_count", F.posexplode("_pieces").alias("chunk_index", "data"))
+    chunks = numbered.withColumn("data", F.encode("data", _ONE_CHARACTER_PER_BYTE))
     write_table(chunks, table, Write.APPEND)
 
 

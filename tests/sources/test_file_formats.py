@@ -1,4 +1,5 @@
 import re
+from zlib import crc32
 
 import pytest
 from pyspark.errors import PySparkException
@@ -77,3 +78,17 @@ def test_chunks_may_cut_characters_and_line_endings(spark, tmp_path, chunk_bytes
     assert_rows(read_stored_files(spark, str(tmp_path), parse_lines).drop("chunk_count"), expected)
     whole = stream_parser(lambda file: [(file.read().decode(),)], "text string")
     assert_rows(read_stored_files(spark, str(tmp_path), whole), [pair for pair in enumerate(texts) if pair[1]])
+
+
+def test_a_large_binary_file_is_chunked_in_linear_time(spark, tmp_path):
+    content = bytes(range(256)) * 20_000
+    store_files(spark.createDataFrame([(1, content)], "id long, data binary"), "id", "data", str(tmp_path), 64)
+    digests = read_stored_files(spark, str(tmp_path), stream_parser(lambda file: [(crc32(file.read()),)], "crc long"))
+    assert_rows(digests, [(1, crc32(content))])
+
+
+def test_the_lines_of_one_large_file_are_numbered_in_slices(spark, tmp_path):
+    text = "".join(f"{number}\r\n" for number in range(1, 50_001))
+    store_files(spark.createDataFrame([(1, text)], "id long, text string"), "id", "text", str(tmp_path), 5)
+    lines = read_stored_files(spark, str(tmp_path), parse_lines).select("line_number", "line")
+    assert_rows(lines, [(number, str(number)) for number in range(1, 50_001)])
