@@ -1,6 +1,6 @@
 """The loosely typed form in which warehouses exchange rows as JSON.
 
-Integers travel as decimal strings so that no reader rounds them, bytes as base64, and dates and
+Integers travel as decimal strings so that no reader loses digits, bytes as base64, and dates and
 timestamps as text in UTC.
 """
 

@@ -61,7 +61,7 @@ class Pattern:
     def extract(self, text: ColumnOrName, group: Group = 0) -> Column:
         """The text of a group; null without a match or if the group takes no part in it.
 
-        Spark gives empty text both for an empty group and an absent one. A back reference tells
+        Spark gives empty text both for an empty group and an absent one. A backreference tells
         them apart, since it can only succeed if its group took part.
         """
         number = self.group_number(group)

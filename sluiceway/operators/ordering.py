@@ -125,6 +125,7 @@ def _scan_in_slices(
     sliced = _with_slice(points.withColumn("_point", F.when(is_hot, F.col("_point"))), cuts)
     own_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     results = {name: scan.resume(F.col(f"_before_{name}"), own_slice) for name, scan in scans.items()}
+    # At most one key crosses a cut, so this side has no more than MAX_CUTS rows.
     joined = join_by_key(sliced, F.broadcast(inherited), [*keys, "_slice"], "left")
     return joined.withColumns(results).drop("_slice", *(f"_before_{name}" for name in scans))
 

@@ -17,6 +17,7 @@ from sluiceway.plans.edits import expected_sql as edits_sql
 from sluiceway.plans.edits import history
 from sluiceway.plans.exchange import expected_sql as exchange_sql
 from sluiceway.plans.exchange import files, services
+from sluiceway.plans.game.statistics import find_spammers
 from sluiceway.plans.news import events
 from sluiceway.plans.warehouse import cells, entities, tables
 from sluiceway.plans.warehouse import expected_sql as warehouse_sql
@@ -119,6 +120,13 @@ def test_preview_takes_the_limit_or_all_there_is(spark, odd_dir):
         assert len({row[1:] for row in taken} & inputs) == size
 
 
+def test_a_score_exactly_at_the_spam_threshold_is_not_spam(spark):
+    windows = {"at": [5, 1, 1, 1], "above": [6, 1, 1, 1], "negative": [-1, -1]}
+    rows = [(str(user), window, score) for window, scores in windows.items() for user, score in enumerate(scores)]
+    scores = spark.createDataFrame(rows, "user_name string, window_start string, score long")
+    assert_rows(find_spammers(scores), [("0", "above"), ("0", "negative"), ("1", "negative")])
+
+
 def test_extracted_words_use_the_full_upper_case_mapping(spark, odd_dir):
     expected = [
         ("".join(run).upper(),)
