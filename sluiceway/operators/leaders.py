@@ -34,7 +34,9 @@ def leader_changes(
         before: dict = {}
         for moment, leaders in _sweep(rows, size):
             after = {leader: amount for amount, leader in leaders}
-            yield from ((moment, one, after.get(one, 0)) for one in before | after if before.get(one) != after.get(one))
+            for leader in before | after:
+                if before.get(leader) != after.get(leader):
+                    yield moment, leader, after.get(leader, 0)
             before = after
 
     if changes.count() > lane_rows:

@@ -33,7 +33,8 @@ def flush_by_wall_clock(
 
 
 def _advance(wait: AfterDelay, state: tuple | None, rows: Rows | None, now: int) -> Turn:
-    due, buffer, flushed = *(state or (wait.due(now), [])), []
+    due, buffer = state or (wait.due(now), [])
+    flushed = []
     if due <= now:
         flushed = [(row, since, due, now) for row, since in buffer]
         due = wait.due(now)
