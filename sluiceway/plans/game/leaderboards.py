@@ -47,12 +47,22 @@ def leaderboard_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_leaderboard_users(
-    spark: SparkSession, *, source: str, output: str, checkpoint: str, interval_seconds: float | None = None
+    spark: SparkSession,
+    *,
+    source: str,
+    output: str,
+    checkpoint: str,
+    tick_seconds: float = 10,
+    interval_seconds: float | None = None,
 ) -> Report:
-    """Append each user's all-time total to a table, ten minutes after the first new score."""
+    """Append each user's all-time total to a table, ten minutes after the first new score.
+
+    Scores are timed to the tick in which they arrive, so even a robot brings only a few rows per minute.
+    """
     run = StreamRun(spark, checkpoint, seconds(interval_seconds))
     policies = {"users": FiringPolicy(early=AfterDelay(10 * MINUTE))}
-    panes = aggregate_panes(read_events(spark, source), ["user_name"], _SCORE, policies, run.shards, tick=SECOND)
+    tick = tick_seconds * SECOND
+    panes = aggregate_panes(read_events(spark, source), ["user_name"], _SCORE, policies, run.shards, tick=tick)
     return run.to_table(_entries(panes, "user_name"), output)
 
 

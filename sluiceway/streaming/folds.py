@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +15,8 @@ from pyspark.sql.types import IntegralType
 
 from sluiceway.functions.columns import ColumnOrName, as_column
 
-_FUNCTIONS = {"sum": sum, "min": min, "max": max}
+_OF_MANY = {"sum": sum, "min": min, "max": max}
+_OF_TWO = {"sum": operator.add, "min": min, "max": max}
 _IDENTITIES = {
     "long": {"sum": 0, "min": 2**63 - 1, "max": -(2**63)},
     "double": {"sum": 0.0, "min": math.inf, "max": -math.inf},
@@ -46,7 +50,8 @@ def wide_type(rows: DataFrame, value: ColumnOrName) -> str:
     return "long" if isinstance(rows.select(value).schema[0].dataType, IntegralType) else "double"
 
 
-class Amounts(NamedTuple):
+@dataclass(frozen=True)
+class Amounts:
     """The layout of a list of aggregates, of which the first is the row count. It holds no columns."""
 
     names: Sequence[str]
@@ -61,12 +66,12 @@ class Amounts(NamedTuple):
         inputs = zip(values, amounts.types, amounts.nothing, amounts.columns)
         return amounts, [F.coalesce(as_column(v).cast(kind), F.lit(zero)).alias(name) for v, kind, zero, name in inputs]
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The names of the input columns."""
         return [f"_amount_{name}" for name in self.names]
 
-    @property
+    @cached_property
     def nothing(self) -> list:
         """The aggregates of no rows."""
         return [_IDENTITIES[data_type][kind] for kind, data_type in zip(self.kinds, self.types)]
@@ -78,12 +83,12 @@ class Amounts(NamedTuple):
         return ", ".join(f"{scope}_{field}" for scope in ("pane", "total") for field in typed)
 
     def fold(self, values: Sequence[Sequence]) -> list:
-        """Aggregate one non-empty sequence of values, or of partial results, per amount."""
-        return [_FUNCTIONS[kind](part) for kind, part in zip(self.kinds, values)]
+        """Aggregate one non-empty sequence of values per amount."""
+        return [_OF_MANY[kind](part) for kind, part in zip(self.kinds, values)]
 
-    def merge(self, *parts: Sequence) -> list:
-        """Combine lists of aggregates."""
-        return self.fold(list(zip(*parts)))
+    def merge(self, one: Sequence, other: Sequence) -> list:
+        """Combine two lists of aggregates."""
+        return [_OF_TWO[kind](left, right) for kind, left, right in zip(self.kinds, one, other)]
 
     def with_nulls(self, panes: DataFrame) -> DataFrame:
         """Turn the minima and maxima of no values into nulls."""

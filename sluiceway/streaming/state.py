@@ -29,6 +29,7 @@ from sluiceway.streaming.clock import DEADLINE, with_deadline
 
 KEY = "_key"
 _BATCHES_PER_REDUCE = 32
+_ROWS_PER_BUNDLE = 256
 
 Rows = Mapping[str, np.ndarray]
 Reduce = Callable[[pa.RecordBatch], pa.Table]
@@ -67,8 +68,9 @@ def process_keyed(
     microseconds, rounded down to a whole ``tick``. State is plain data: a value, list, set, dict or
     tuple of those. Integer columns must not hold nulls.
 
-    One task sees a key's rows of a micro-batch. To keep a hot key small, ``reduce`` may shrink every
-    Arrow batch before the shuffle; the keys are packed into its column ``KEY``.
+    Every task bundles a key's rows into arrays before the shuffle, but one task does get a key's whole
+    share of a micro-batch. To keep a hot key small, ``reduce`` may first shrink each Arrow batch; the
+    keys are packed into its column ``KEY``.
     """
     values = [name for name in stream.columns if name not in keys and name != DEADLINE]
     output = StructType([StructField(KEY, StringType()), *as_schema(schema)])
@@ -101,10 +103,10 @@ def process_keyed(
     instants = [name for name, kind in stream.select(*keys).dtypes if kind == "timestamp"]
     plain = stream.withColumns({name: F.unix_micros(name) for name in instants})
     packed = plain.select(pack(F.struct(*keys)).alias(KEY), *values)
-    if reduce:
-        packed = packed.mapInArrow(lambda batches: _reduced(batches, reduce), packed.schema)
+    bundle_schema = packed.select(KEY, *(F.array(name).alias(name) for name in values)).schema.toNullable()
+    bundles = packed.mapInArrow(lambda batches: _bundled(batches, reduce), bundle_schema)
     # With a null deadline Spark drops no row as late; what is late is for ``advance`` to decide.
-    sharded = with_deadline(packed, F.lit(None).cast("timestamp")).withColumn(
+    sharded = with_deadline(bundles, F.lit(None).cast("timestamp")).withColumn(
         "_shard", F.pmod(F.xxhash64(KEY), F.lit(shards))
     )
     results = sharded.groupBy("_shard").applyInPandasWithState(on_shard, output, "keys binary", "append", clock.value)
@@ -128,15 +130,24 @@ def rank_within_keys(batch: pa.RecordBatch, order: Sequence[str]) -> tuple[pa.Ta
     return pa.table(batch.take(arrangement)), ranks, np.repeat(sizes, sizes)
 
 
-def _reduced(batches: Iterator[pa.RecordBatch], reduce: Reduce) -> Iterator[pa.RecordBatch]:
+def _bundled(batches: Iterator[pa.RecordBatch], reduce: Reduce | None) -> Iterator[pa.RecordBatch]:
+    """Rows that each hold a key and, as one list per column, a bounded number of its rows."""
     for batch in map(pa.concat_batches, batched(batches, _BATCHES_PER_REDUCE)):
-        yield from reduce(batch).select(batch.schema.names).cast(batch.schema).to_batches()
-
-
-def _rows_by_key(frame: pd.DataFrame, values: Sequence[str], order: Sequence[str]) -> Iterator[tuple[str, Rows]]:
-    codes, keys = pd.factorize(frame[KEY])
-    arrangement = np.lexsort([*(frame[name].to_numpy() for name in reversed(order)), codes])
-    columns = {name: frame[name].to_numpy()[arrangement] for name in values}
+        if reduce:
+            batch = pa.concat_batches(reduce(batch).select(batch.schema.names).cast(batch.schema).to_batches())
+        ordered, ranks, _ = rank_within_keys(batch, [])
+        starts = np.flatnonzero(ranks % _ROWS_PER_BUNDLE == 0)
+        keys, *values = (column.combine_chunks() for column in ordered.columns)
+        lists = (pa.ListArray.from_arrays(np.append(starts, len(ranks)), column) for column in values)
+        yield pa.record_batch([keys.take(starts), *lists], batch.schema.names)
+
+
+def _rows_by_key(bundles: pd.DataFrame, values: Sequence[str], order: Sequence[str]) -> Iterator[tuple[str, Rows]]:
+    bundle_codes, keys = pd.factorize(bundles[KEY])
+    codes = np.repeat(bundle_codes, bundles[values[0]].map(len))
+    unsorted = {name: np.concatenate(bundles[name].to_numpy()) for name in values}
+    arrangement = np.lexsort([*(unsorted[name] for name in reversed(order)), codes])
+    columns = {name: column[arrangement] for name, column in unsorted.items()}
     ends = np.cumsum(np.bincount(codes)).tolist()
     for key, start, end in zip(keys, [0, *ends], ends):
         yield key, {name: column[start:end] for name, column in columns.items()}
