@@ -33,19 +33,23 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def slices(texts: pa.Array) -> list[slice]:
+    """Runs of whole rows with about 256 KB of text each, for which the working arrays stay small."""
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = [0, *(np.flatnonzero(np.diff(starts // _SLICE_BYTES)) + 1), len(texts)]
+    return [slice(start, end) for start, end in pairwise(cuts)]
+
+
 def text_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """An Arrow UDF whose first argument is a text.
+    """An Arrow UDF whose first argument is a text, and which is called for each of its :func:`slices`.
 
-    ``function`` gets whole rows, about 256 KB of text at a time, so its working arrays stay small.
+    It is declared nondeterministic only so that Spark doesn't run it a second time for a filter on its result.
     """
 
-    def in_slices(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-        cuts = [0, *(np.flatnonzero(np.diff(starts // _SLICE_BYTES)) + 1), len(texts)]
-        slices = ([column[start:end] for column in (texts, *others)] for start, end in pairwise(cuts))
-        return pa.concat_arrays([function(*columns) for columns in slices])
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in slices(columns[0])])
 
-    return F.arrow_udf(in_slices, return_type)
+    return F.arrow_udf(in_slices, return_type).asNondeterministic()
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
