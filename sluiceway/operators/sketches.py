@@ -17,7 +17,6 @@ from sluiceway.sources.scratch import materialize
 MIN_SAMPLE_SIZE = 16
 MIN_ERROR, MAX_ERROR = 0.01, 0.5
 _ACCURACY_PER_QUANTILE, _MIN_ACCURACY = 20, 2_000
-_SAMPLE_PER_SQUARED_QUANTILE = 20
 
 
 def sample_size_for(error: float) -> int:
@@ -84,22 +83,6 @@ def ordered_quantiles(rows: DataFrame, keys: Sequence[str], value: str, count: i
     return sized.select(*keys, F.explode(indexes).alias("quantile_index"), value)
 
 
-def split_points(rows: DataFrame, value: str, count: int, seed: int = 0) -> DataFrame:
-    """Approximate overall quantiles of any sortable value, such as the bounds of even key ranges.
-
-    The ends are exact. The inner points are the quantiles of a uniform sample whose size depends
-    on ``count`` alone: by the Dvoretzky-Kiefer-Wolfowitz inequality, a rank is off by more than
-    ``1 / count`` with a chance below 1e-17.
-    """
-    _check_count(count)
-    values = rows.select(value).where(F.col(value).isNotNull())
-    fraction = _SAMPLE_PER_SQUARED_QUANTILE * count**2 / max(values.count(), 1)
-    if fraction < 1:
-        ends = values.agg(F.explode(F.array(F.min(value), F.max(value))).alias(value))
-        values = values.sample(fraction, seed=seed).unionByName(ends)
-    return ordered_quantiles(values, [], value, count)
-
-
 def _check_count(count: int) -> None:
     if count < 2:
         raise ValueError(f"need at least two quantiles, got {count}")

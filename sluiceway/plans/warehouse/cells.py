@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.times import seconds
 from sluiceway.operators.metrics import Report
-from sluiceway.operators.sketches import split_points
+from sluiceway.operators.sketches import ordered_quantiles
 from sluiceway.sources.cells import CellTable, newest_versions
 from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import FolderTable, Write, load, quarantine, read_table, write_table
@@ -24,6 +24,11 @@ MUTATION_SCHEMA = (
 )
 
 
+def run_compact_cells(spark: SparkSession, *, table: str) -> None:
+    """Fold the applied mutations of a wide-column table into its cells, which makes later scans cheaper."""
+    CellTable(spark, table).compact()
+
+
 def run_apply_mutations(spark: SparkSession, *, source: str, output: str, rejects: str) -> Report:
     """Apply a table of mutations to a wide-column table, and quarantine the groups that are invalid."""
     return quarantine(CellTable(spark, output).apply(read_table(spark, source), uuid.uuid4().hex), rejects)
@@ -83,7 +88,7 @@ def stream_apply_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 101 row keys that cut the log into 100 ranges of about equal load."""
-    return split_points(load(spark, data_dir, "cell_mutations"), "row_key", 101)
+    return ordered_quantiles(load(spark, data_dir, "cell_mutations"), [], "row_key", 101)
 
 
 def _table_from_log(spark: SparkSession, data_dir: str) -> CellTable:

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluiceway.operators import aggregates as A
-from sluiceway.operators.sketches import distinct_estimate, numeric_quantiles, ordered_quantiles, split_points
+from sluiceway.operators.sketches import distinct_estimate, numeric_quantiles, ordered_quantiles
+from sluiceway.plans.warehouse.cells import approx_key_quantiles
 from tests.comparison import assert_rows, rows_of
 
 ROWS = [("a", 1, 2**31 - 1), ("a", 2, 2**31 - 1), ("a", 3, None), (None, 1, -4), ("none", 1, None)]
@@ -84,8 +85,7 @@ def test_quantiles_of_small_groups(spark, quantiles):
     assert_rows(quantiles(values.limit(0), [], "value", 3), [])
 
 
-def test_split_points_from_a_sample_have_exact_ends(spark):
-    keys = spark.range(100_000).select(F.format_string("key%06d", "id").alias("key"))
-    points = dict(rows_of(split_points(keys, "key", 11)))
-    assert (points[0], points[10]) == ("key000000", "key099999")
-    assert all(abs(int(points[at][3:]) - 10_000 * at) < 100_000 / 11 for at in range(11))
+def test_key_quantiles_of_a_large_table_take_all_rows(spark, tmp_path):
+    keys = spark.range(300_001).select(F.format_string("key%06d", "id").alias("row_key"))
+    keys.write.parquet(f"{tmp_path}/cell_mutations.parquet")
+    assert dict(rows_of(approx_key_quantiles(spark, str(tmp_path)))) == {at: f"key{3000 * at:06d}" for at in range(101)}
