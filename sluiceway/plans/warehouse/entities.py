@@ -234,3 +234,8 @@ def _current_profiles(spark: SparkSession, data_dir: str, properties: Sequence[s
 
 def _flat(store: EntityStore) -> DataFrame:
     return store.query().select("namespace", "kind", "key_name", "properties.*")
+
+
+def run_compact_entities(spark: SparkSession, *, store: str, namespace: str, kind: str) -> None:
+    """Fold the pending writes to one kind of entities into the store, which makes later queries cheaper."""
+    EntityStore(spark, store, namespace, kind).compact()

@@ -20,7 +20,6 @@ from sluiceway.sources.tables import FolderTable
 
 COLUMN = ["row_key", "column_family", "qualifier"]
 CELL = [*COLUMN, "cell_time"]
-MAX_PENDING_LOADS = 16
 
 # The columns that each kind of mutation needs. For a delete they are also what it removes.
 _SET_CELL = "set_cell"
@@ -76,7 +75,7 @@ class CellTable:
     """The wide-column table at ``path``. One job writes at a time, in commit order.
 
     Applying mutations appends them as one atomic load, which costs in proportion to the change.
-    Every few loads they are folded into the surviving cells, laid out by key range.
+    Only :meth:`compact` rewrites the table: into the surviving cells, laid out by key range.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -86,14 +85,14 @@ class CellTable:
         """Apply the valid groups, unless ``load`` was applied already, and return the rejected ones."""
         accepted, rejected = screen_groups(mutations)
         changes = accepted.select("mutation_id", "mutation", *CELL, "cell_value")
-        pending = self._table.loads()
-        if pending and len(pending) < MAX_PENDING_LOADS:
-            self._table.append_once(changes.sortWithinPartitions("row_key"), load)
-        elif load not in pending:
-            cells = surviving_writes(self._table.read().unionByName(changes) if pending else changes)
-            self._table.replace(cells.repartitionByRange(*CELL).sortWithinPartitions(*CELL), load)
+        self._table.append_once(changes.sortWithinPartitions("row_key") if self._table.exists() else _folded(changes), load)
         return rejected
 
+    def compact(self) -> None:
+        """Fold all loads into one. It takes the last one's name, so a stream that retries that load skips it."""
+        if len(loads := self._table.loads()) > 1:
+            self._table.replace(_folded(self._table.read()), loads[-1])
+
     def scan(self, start: str | None = None, stop: str | None = None, where: Column | None = None) -> DataFrame:
         """The cells with a row key in ``[start, stop)``, in UTF-8 byte order, that pass a filter."""
         stored = self._table.read()
@@ -103,3 +102,7 @@ class CellTable:
             stored = stored.where(F.col("row_key") < stop)
         cells = stored if len(self._table.loads()) == 1 else surviving_writes(stored)
         return cells.select(*CELL, "cell_value").where(F.lit(True) if where is None else where)
+
+
+def _folded(mutations: DataFrame) -> DataFrame:
+    return surviving_writes(mutations).repartitionByRange(*CELL).sortWithinPartitions(*CELL)

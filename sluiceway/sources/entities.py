@@ -2,7 +2,7 @@
 
 An entity has a key (namespace, kind, optional ancestor and name) and a struct of ``properties``.
 Each kind of a namespace is one table. A write only appends its changes, so it costs in proportion
-to them and not to the store; reading applies them, and every few writes they are folded in.
+to them and not to the store; reading applies them, until a compaction folds them in.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from sluiceway.operators.joins import drop_listed
 from sluiceway.sources.tables import FolderTable
 
 KEY = ["ancestor", "key_name"]
-MAX_PENDING_WRITES = 8
 
 
 def incomplete_key(name: ColumnOrName) -> Column:
@@ -83,10 +82,7 @@ class EntityStore:
         self._table.replace(self._current(), _load_name(0))
 
     def _record(self, changes: DataFrame) -> None:
-        pending = len(self._table.loads())
-        self._table.append_once(changes, _load_name(pending))
-        if pending >= MAX_PENDING_WRITES:
-            self.compact()
+        self._table.append_once(changes, _load_name(len(self._table.loads())))
 
     def _current(self) -> DataFrame:
         """The first load, less the keys that later ones touch, plus each such key's last write.
@@ -116,7 +112,7 @@ def _key(key_name: ColumnOrName, ancestor: Column | None) -> list[Column]:
 
 
 def _load_name(number: int) -> str:
-    return f"write-{number:04d}"
+    return f"write-{number:09d}"
 
 
 def _unite(parts: Sequence[DataFrame]) -> DataFrame:

@@ -16,12 +16,12 @@ def store(spark, tmp_path):
     return entities.EntityStore(spark, str(tmp_path), "name/space", "kind")
 
 
-def test_entities_are_replaced_whole_through_compactions(spark, store, monkeypatch):
-    monkeypatch.setattr(entities, "MAX_PENDING_WRITES", 2)
+def test_entities_are_replaced_whole_through_compactions(spark, store):
     store.delete(spark.range(1), "id")
     store.upsert(spark.range(4), "id", [F.lit("old").alias("text")])
     store.upsert(spark.range(2), "id", [F.lit(7).alias("number")])
     store.delete(spark.range(1, 3), "id")
+    store.compact()
     store.upsert(spark.range(2, 3), "id", [F.lit(None).cast("string").alias("text")])
     expected = [("0", None, 7), ("2", None, None), ("3", "old", None)]
     assert_rows(store.query().select("key_name", "properties.*"), expected)
@@ -45,9 +45,8 @@ def test_bad_writes_change_nothing(spark, store):
     assert_rows(store.query(), [("name/space", "kind", None, "0", (0,))])
 
 
-@pytest.mark.parametrize("max_pending", [2, 16])
-def test_later_loads_of_mutations_act_on_stored_cells_once(spark, tmp_path, monkeypatch, max_pending):
-    monkeypatch.setattr(cells, "MAX_PENDING_LOADS", max_pending)
+@pytest.mark.parametrize("compacts", [True, False])
+def test_later_loads_of_mutations_act_on_stored_cells_once(spark, tmp_path, compacts):
     table = cells.CellTable(spark, str(tmp_path))
     loads = {
         "first": [(1, 1, "a", "set_cell", "f", "q", NOON, b"1"), (2, 1, "b", "set_cell", "f", "q", NOON, b"2")],
@@ -56,6 +55,17 @@ def test_later_loads_of_mutations_act_on_stored_cells_once(spark, tmp_path, monk
     }
     for name in ("first", "second", "second", "third", "third"):
         table.apply(spark.createDataFrame(loads[name], MUTATION_SCHEMA), name)
+        if compacts:
+            table.compact()
     assert_rows(table.scan(), [("a", "f", "", NOON, b""), ("b", "f", "q", NOON, b"3")])
     assert_rows(table.scan("a", "b").select("row_key"), [("a",)])
     assert "GreaterThanOrEqual(row_key,a)" in plan_of(table.scan("a", "b"))
+
+
+def test_small_writes_leave_the_stored_files_alone(spark, tmp_path, store):
+    store.upsert(spark.range(100), "id", [F.lit(-1).alias("write")])
+    stored = set(store.query().inputFiles())
+    for write in range(20):
+        store.upsert(spark.range(0, 1, numPartitions=1), "id", [F.lit(write).alias("write")], unique_keys=True)
+    assert stored < set(store.query().inputFiles()) and len(list(tmp_path.rglob("generation-*"))) == 1
+    assert_rows(store.query().groupBy("properties.write").count(), [(-1, 99), (19, 1)])
