@@ -6,16 +6,18 @@ into strings. Here members are first read as variants, which remember their JSON
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluiceway.functions.columns import ColumnOrName, all_of, let
 from sluiceway.functions.numbers import JSON_NUMBER, PLAIN_INTEGER, read_number
+from sluiceway.session import set_missing
 
-_END = "end of line"
+_END = f"end of line {secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,8 +29,10 @@ def parse_object(line: ColumnOrName, members: Sequence[str]) -> Column:
     """A struct of the named members as variants, or null unless the line is exactly one JSON object.
 
     The line is parsed as the first item of a list whose second item is a marker. The marker only
-    comes out in second place if nothing but white space follows the object.
+    comes out in second place if nothing but white space follows the object. It is random, so no line
+    can bring its own. Of repeated keys the last counts, unless the session is set to refuse them.
     """
+    set_missing(SparkSession.active(), {"spark.sql.variant.allowDuplicateKeys": "true"})
     item = T.StructType([T.StructField(name, T.VariantType()) for name in [*members, _END]])
     schema = T.StructType().add("items", T.ArrayType(item)).add("error", T.StringType())
     parsed = F.from_json(F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_END}":1}}]}}')), schema, _STRICT)

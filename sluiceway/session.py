@@ -30,7 +30,7 @@ def build_session(
     """
     builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_missing(spark, _SQL_DEFAULTS)
+    set_missing(spark, _SQL_DEFAULTS)
     return spark
 
 
@@ -50,7 +50,7 @@ def shuffle_width(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session's owner has not set."""
-    added = _set_missing(spark, settings)
+    added = set_missing(spark, settings)
     try:
         yield
     finally:
@@ -58,7 +58,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those ``settings`` that the session's owner has not set, and return their names."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])
