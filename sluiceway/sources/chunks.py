@@ -1,4 +1,4 @@
-"""Files stored in a table as numbered chunks: ``file_id``, ``chunk_index``, ``chunk_count``, ``data``."""
+"""Files stored in a table as numbered chunks: ``file_id``, ``version``, ``chunk_index``, ``chunk_count``, ``data``."""
 
 from __future__ import annotations
 
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from sluiceway.functions.columns import ColumnOrName, as_column
 from sluiceway.functions.text import LINE_ENDING, pieces_of
 from sluiceway.operators.aggregates import gathered
+from sluiceway.operators.joins import join_by_key
 from sluiceway.operators.ordering import with_previous, with_running_sums
 from sluiceway.operators.rows import with_computed
 from sluiceway.operators.user_code import Schema, scan_groups
 from sluiceway.sources.compression import as_stream
 from sluiceway.sources.scratch import materialize
-from sluiceway.sources.tables import Write, read_table, write_table
+from sluiceway.sources.tables import Write, open_table, read_table, write_table
 
 Parser = Callable[[DataFrame], DataFrame]
 
@@ -28,21 +29,30 @@ _ONE_CHARACTER_PER_BYTE = "ISO-8859-1"
 def store_files(
     files: DataFrame, file_id: ColumnOrName, content: ColumnOrName, table: str, chunk_bytes: int = CHUNK_BYTES
 ) -> None:
-    """Append binary contents to a chunk table. Only a file's last chunk may be short; an empty file has none."""
+    """Append binary contents to a chunk table, each as a new version of its file.
+
+    Only a file's last chunk may be short. An empty file has a single row without a chunk.
+    """
     if chunk_bytes < 1:
         raise ValueError(f"chunk size must be positive, got {chunk_bytes}")
     # Cut as text, because every substring of a binary value would copy all of it first.
     as_text = F.decode(as_column(content).cast("binary"), _ONE_CHARACTER_PER_BYTE)
     cut = with_computed(files, "_pieces", pieces_of(as_text, chunk_bytes))
-    counted = cut.select(as_column(file_id).alias("file_id"), F.size("_pieces").alias("chunk_count"), "_pieces")
-    numbered = counted.select("file_id", "chunk_count", F.posexplode("_pieces").alias("chunk_index", "data"))
-    chunks = numbered.withColumn("data", F.encode("data", _ONE_CHARACTER_PER_BYTE))
-    write_table(chunks, table, Write.APPEND)
+    stored = open_table(files.sparkSession, table)
+    earlier_writes = stored.read().agg(F.max("version.write")).first()[0] if stored.exists() else None
+    version = F.struct(F.lit((earlier_writes or 0) + 1).alias("write"), F.monotonically_increasing_id().alias("row"))
+    file = {"file_id": as_column(file_id), "version": version, "chunk_count": F.size("_pieces")}
+    numbered = cut.withColumns(file).select(*file, F.posexplode_outer("_pieces").alias("chunk_index", "data"))
+    write_table(numbered.withColumn("data", F.encode("data", _ONE_CHARACTER_PER_BYTE)), table, Write.APPEND)
 
 
 def read_stored_files(spark: SparkSession, table: str, parser: Parser) -> DataFrame:
-    """Read the stored files through a parser: :func:`parse_lines`, or one from :func:`stream_parser`."""
-    return parser(read_table(spark, table))
+    """Read each file's last version through a parser: :func:`parse_lines`, or one from :func:`stream_parser`."""
+    chunks = read_table(spark, table)
+    versions = chunks.where(F.zeroifnull("chunk_index") == 0).groupBy("file_id")
+    replaced = materialize(versions.agg(F.max("version").alias("last"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    current = join_by_key(chunks, replaced, ["file_id"], "left").where(F.col("version") == F.coalesce("last", "version"))
+    return parser(current.dropna(subset="chunk_index").drop("version", "last"))
 
 
 def stream_parser(parse: Callable[[BinaryIO], Iterable[Sequence]], schema: Schema) -> Parser:

@@ -92,3 +92,10 @@ def test_the_lines_of_one_large_file_are_numbered_in_slices(spark, tmp_path):
     store_files(spark.createDataFrame([(1, text)], "id long, text string"), "id", "text", str(tmp_path), 5)
     lines = read_stored_files(spark, str(tmp_path), parse_lines).select("line_number", "line")
     assert_rows(lines, [(number, str(number)) for number in range(1, 50_001)])
+
+
+def test_a_file_that_is_stored_again_is_read_in_its_last_version(spark, tmp_path):
+    for files in ([(1, "ab\ncd\nef"), (2, "kept"), (3, "emptied")], [(1, "ab\ncd"), (1, "ab\ncd"), (3, "")]):
+        store_files(spark.createDataFrame(files, "id long, text string"), "id", "text", str(tmp_path), 2)
+    lines = read_stored_files(spark, str(tmp_path), parse_lines)
+    assert_rows(lines.select("file_id", "line"), [(1, "ab"), (1, "cd"), (2, "kept")])
