@@ -12,6 +12,7 @@ from sluiceway.operators.rows import flatten, with_computed
 from sluiceway.operators.side_inputs import with_random_member
 from sluiceway.operators.user_code import map_text_ranges
 from sluiceway.plans.words.counts import corpus
+from sluiceway.sources.scratch import materialize
 from sluiceway.sources.sequences import sequence
 from sluiceway.sources.tables import Write, load, read_table, write_table
 from sluiceway.sources.text import Sharding, write_text
@@ -22,13 +23,14 @@ LONG_WORD_LENGTH = 9
 def score_terms(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The unsmoothed ``tf_idf`` of each ``word`` in each document. Empty texts aren't documents.
 
-    A document's words are counted inside its own row, so the only large shuffle is the join with
-    the vocabulary, and none is needed while the vocabulary is small enough to broadcast.
+    The texts are read and tokenized once, into a table with a row per document. Its words are counted
+    inside that row, so the only large shuffle is the join with the vocabulary, and none is needed while
+    the vocabulary is small enough to broadcast.
     """
-    present = documents.where(F.col(text) != "")
-    frequencies = _term_frequencies(present, doc_id, text)
-    holders = flatten(present, F.array_distinct(index_terms(text)), "word").groupBy("word").count()
-    rarity = F.log(present.groupBy().count().scalar() / F.col("count"))
+    indexed = materialize(_term_frequencies(documents.where(F.col(text) != ""), doc_id, text))
+    frequencies = indexed.select(doc_id, F.inline("terms"))
+    holders = indexed.select(F.explode("terms.word").alias("word")).groupBy("word").count()
+    rarity = F.log(indexed.groupBy().count().scalar() / F.col("count"))
     scored = join_by_key(frequencies, holders.select("word", rarity.alias("rarity")), ["word"])
     return scored.select(doc_id, "word", (F.col("frequency") * F.col("rarity")).alias("tf_idf"))
 
@@ -37,15 +39,15 @@ def _term_frequencies(documents: DataFrame, doc_id: str, text: str) -> DataFrame
     """Sort each document's words; the length of a run of equal ones is that word's count."""
     words = F.col("words")
     ends = F.col("ends")
-    ordered = with_computed(documents, "words", F.sort_array(index_terms(text))).where(F.size(words) > 0)
-    places = F.sequence(F.lit(1), F.size(words))
+    ordered = with_computed(documents, "words", F.sort_array(index_terms(text)))
+    places = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words)))
     run_ends = F.filter(places, lambda end: ~F.get(words, end).eqNullSafe(F.get(words, end - 1)))
 
     def describe(end: Column, run: Column) -> Column:
         copies = end - F.zeroifnull(F.get(ends, run - 1))
         return F.struct(F.get(words, end - 1).alias("word"), (copies / F.size(words)).alias("frequency"))
 
-    return with_computed(ordered, "ends", run_ends).select(doc_id, F.inline(F.transform(ends, describe)))
+    return with_computed(ordered, "ends", run_ends).select(doc_id, F.transform(ends, describe).alias("terms"))
 
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
