@@ -75,12 +75,14 @@ def lookup_all(rows: DataFrame, side: DataFrame, keys: Sequence[str], value: str
     return joined.withColumn(name, F.coalesce(name, F.array()))
 
 
-def match_list(rows: DataFrame, side: DataFrame, value: str, test: Callable[[Column], Column]) -> DataFrame:
+def match_list(
+    rows: DataFrame, side: DataFrame, value: str, test: Callable[[Column], Column], max_bytes: int = MAX_SIDE_BYTES
+) -> DataFrame:
     """One row per row and member of a small side list for which ``test(member)`` holds.
 
     An arbitrary test has to try every member. :func:`match_substrings` has no such cost or limit.
     """
-    return rows.withColumn("_side", as_list(side, value)).select(
+    return rows.withColumn("_side", as_list(side, value, max_bytes)).select(
         *map(exact_column, rows.columns), F.explode(F.filter("_side", test)).alias(value)
     )
 

@@ -208,6 +208,7 @@ def write_destinations(
     table_of: Callable[[str], str],
     columns_of: Callable[[str], Sequence[str]],
     write: Write = Write.APPEND,
+    max_destinations: int = MAX_DESTINATIONS,
 ) -> list[str]:
     """Route every row to the table of its ``destination``, each with columns of its own.
 
@@ -220,9 +221,9 @@ def write_destinations(
     with SharedPath(spark, scratch_folder(spark, "destinations")).staging() as staging:
         routed.hint("rebalance", "route").write.partitionBy("route").parquet(f"{staging}/rows")
         staged = spark.read.schema(routed.schema).parquet(f"{staging}/rows")
-        routes = dict(staged.select("_destination", "route").distinct().take(MAX_DESTINATIONS + 1))
-        if len(routes) > MAX_DESTINATIONS:
-            raise ValueError(f"rows name more than {MAX_DESTINATIONS} tables; partition one table instead")
+        routes = dict(staged.select("_destination", "route").distinct().take(max_destinations + 1))
+        if len(routes) > max_destinations:
+            raise ValueError(f"rows name more than {max_destinations} tables; partition one table instead")
 
         def fill(name: str) -> None:
             own_rows = staged.where(F.col("route") == routes[name])
