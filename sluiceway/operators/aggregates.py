@@ -136,14 +136,14 @@ def merged_answers(measures: Measures) -> list[Column]:
     return [measure.finish(measure.merge(F.col(name))).alias(name) for name, measure in measures.items()]
 
 
-def combine_per_key(rows: DataFrame, keys: Sequence[str], measures: Measures, fanout: int = 1) -> DataFrame:
+def combine_per_key(rows: DataFrame, keys: Sequence[str], measures: Measures, fanout: int | Column = 1) -> DataFrame:
     """One row per key with its measures.
 
     Every task reduces a key to one partial result before the shuffle, which is enough for a hot
     key unless partial results are large, as sketches are. ``fanout`` then merges them in that many
-    separate groups first.
+    separate groups first; as a column, it may differ from key to key.
     """
-    if fanout <= 1:
+    if isinstance(fanout, int) and fanout <= 1:
         return rows.groupBy(*keys).agg(*answers(measures))
     lanes = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(fanout)))
     per_lane = lanes.groupBy(*keys, "_lane").agg(*partials(measures))

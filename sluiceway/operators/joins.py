@@ -115,6 +115,31 @@ def cogroup(inputs: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     return together.groupBy(*keys).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in inputs))
 
 
+def cogroup_single(
+    inputs: Mapping[str, DataFrame], keys: Sequence[str], defaults: Mapping[str, Placeholders], strict: bool = True
+) -> DataFrame:
+    """Like :func:`cogroup` with :func:`only_member` on every side, but without lists, so a key may be of any size.
+
+    Each input gives its only row, or else its ``defaults``, as a struct under its name, and ``<name>_status``:
+    one, none or several. Several rows, or none without defaults, fail a ``strict`` job and otherwise give null.
+    """
+    parts, aggregates = [], []
+    for name, rows in inputs.items():
+        values = (exact_column(column) for column in rows.columns if column not in keys)
+        parts.append(rows.select(*keys, F.struct(*values).alias(name)))
+        found = F.count(name)
+        member = F.when(found == 1, F.first(name, ignorenulls=True))
+        if name in defaults:
+            filled = _placeholders(rows, keys, defaults[name])
+            member = member.when(found == 0, F.struct(*(value.alias(column) for column, value in filled.items())))
+        if strict:
+            member = member.otherwise(F.raise_error(F.format_string("expected one value, found %d", found)))
+        status = F.when(found == 0, "none").when(found == 1, "one").otherwise("several")
+        aggregates += [member.alias(name), status.alias(f"{name}_status")]
+    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return together.groupBy(*keys).agg(*aggregates)
+
+
 def only_member(members: ColumnOrName, default: Column | None = None) -> Column:
     """The one member of a co-grouped list. Several, or none without a ``default``, fail the job."""
     message = F.format_string("expected one value, found %d", F.size(members))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.operators.joins import drop_listed, full_outer_join, inner_join
+from sluiceway.operators.aggregates import combine_per_key
+from sluiceway.operators.joins import cogroup_single, drop_listed, full_outer_join, inner_join
 from sluiceway.operators.rows import flatten, reshuffle, union_all
 from sluiceway.operators.sketches import ordered_quantiles
+from sluiceway.plans.actions.windows import activity
 from sluiceway.sources.tables import load
 
 
@@ -25,6 +27,18 @@ def posts_and_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_outer_join(posts, profiles, ["user_name"], {"post_id": -1}, {"tier": "none"})
 
 
+def totals_with_only_profile(spark: SparkSession, data_dir: str, robot_fanout: int = 16) -> DataFrame:
+    """Each name's totals and the tier of its only profile: guest without a profile, and null with several."""
+    fanout = F.when(F.col("user_name").startswith("autoplay-"), robot_fanout).otherwise(1)
+    sides = {
+        "totals": combine_per_key(load(spark, data_dir, "game_actions"), ["user_name"], activity(), fanout),
+        "profile": load(spark, data_dir, "player_profiles").select("user_name", "tier"),
+    }
+    defaults = {"totals": {"actions": 0, "total_score": 0}, "profile": {"tier": "guest"}}
+    players = cogroup_single(sides, ["user_name"], defaults, strict=False)
+    return players.select("user_name", "totals.*", "profile_status", "profile.tier")
+
+
 def players_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that play but have no profile, with the number of their ``actions``."""
     players = load(spark, data_dir, "game_actions").groupBy("user_name").agg(F.count(F.lit(1)).alias("actions"))
