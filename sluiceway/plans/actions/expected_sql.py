@@ -353,3 +353,39 @@ SELECT k AS team, window_start, (row_number() OVER panes - 1)::INT AS pane_index
     total_score - lag(total_score, 1, 0) OVER panes AS pane_score, total_score
 FROM totals WINDOW panes AS (PARTITION BY k, window_start ORDER BY fired_at)
 """
+
+TOTALS_WITH_ONLY_PROFILE = """
+SELECT coalesce(t.user_name, p.user_name) AS user_name, coalesce(actions, 0) AS actions,
+    coalesce(points, 0)::BIGINT AS total_score,
+    CASE WHEN versions = 1 THEN 'one' WHEN versions > 1 THEN 'several' ELSE 'none' END AS profile_status,
+    CASE WHEN versions = 1 THEN only_tier WHEN versions IS NULL THEN 'guest' END AS tier
+FROM (SELECT user_name, count(*) AS actions, sum(score) AS points FROM game_actions GROUP BY ALL) t
+FULL JOIN (SELECT user_name, count(*) AS versions, max(tier) AS only_tier FROM player_profiles GROUP BY ALL) p
+    ON t.user_name IS NOT DISTINCT FROM p.user_name
+"""
+
+POSTS_WITH_WINDOW_SCORES = f"""
+WITH side AS (
+    SELECT {window_start("event_time", 5)} AS window_start, sum(score) AS points FROM game_actions
+    WHERE arrival_time < window_start + INTERVAL 5 MINUTE GROUP BY ALL)
+SELECT post_id, author, window_start, coalesce(points, 0)::BIGINT AS window_score
+FROM (SELECT *, {window_start("event_time", 5)} AS window_start FROM chat_posts) LEFT JOIN side USING (window_start)
+WHERE arrival_time < window_start + INTERVAL 65 MINUTE
+"""
+
+TEAM_HIGHLIGHTS = f"""
+WITH counted AS (SELECT *, team AS k, window_start + INTERVAL 1 HOUR AS ends FROM {_hourly(120, "team", "score")}),
+firings AS (
+    SELECT k, window_start, 'EARLY' AS timing, due AS fired_at FROM {delayed_firings("counted", 5)}
+    WHERE due < window_start + INTERVAL 1 HOUR
+    UNION SELECT k, window_start, if(arrival_time < ends, 'ON_TIME', 'LATE'), greatest(arrival_time, ends) FROM counted),
+covered AS (
+    SELECT *, count(*) OVER (PARTITION BY k, window_start, timing, fired_at, score) AS uses
+    FROM firings JOIN counted USING (k, window_start)
+    WHERE arrival_time < fired_at OR (arrival_time = fired_at AND timing = 'LATE'))
+SELECT team, window_start,
+    (row_number() OVER (PARTITION BY team, window_start ORDER BY fired_at, timing DESC) - 1)::INT AS pane_index,
+    timing, fired_at, list(delivery_id ORDER BY score DESC, delivery_id DESC)[:10] AS top_deliveries,
+    first(score ORDER BY uses DESC, score) AS commonest_score, count(DISTINCT user_name) AS players
+FROM covered GROUP BY team, window_start, timing, fired_at
+"""

@@ -22,7 +22,7 @@ from sluiceway.streaming.replay import backfill
 from sluiceway.streaming.runs import Staged, StreamRun
 from sluiceway.streaming.topics import read_topic
 
-LiveView = Callable[[DataFrame, StreamRun], DataFrame | Staged]
+LiveView = Callable[[DataFrame], DataFrame | Staged]
 
 ACTION_SCHEMA = (
     "delivery_id bigint, action_id bigint, user_name string, team string, score int, "
@@ -44,8 +44,7 @@ def keep_view(
     view: LiveView, spark: SparkSession, source: str, output: str, checkpoint: str, interval: timedelta | None = None
 ) -> Report:
     """Append to a table what a live view makes of a topic of actions."""
-    run = StreamRun(spark, checkpoint, interval)
-    return run.to_table(view(read_topic(spark, source, ACTION_SCHEMA), run), output)
+    return StreamRun(spark, checkpoint, interval).to_table(view(read_topic(spark, source, ACTION_SCHEMA)), output)
 
 
 def replayed(spark: SparkSession, data_dir: str, view: LiveView) -> DataFrame:

@@ -2,51 +2,62 @@
 
 from __future__ import annotations
 
+import operator
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.times import HOUR, MINUTE
+from sluiceway.functions.times import HOUR, MICROSECOND, MINUTE, shifted
+from sluiceway.operators.combiners import distinct_hashes, top_values
+from sluiceway.operators.user_code import Combiner
 from sluiceway.operators.windows import fixed_windows
 from sluiceway.plans.actions.feed import having, replayed
 from sluiceway.plans.actions.windows import SESSION_BOUNDS, SESSION_GAP
 from sluiceway.streaming.folds import sum_of
-from sluiceway.streaming.panes import aggregate_panes
-from sluiceway.streaming.runs import StreamRun
+from sluiceway.streaming.panes import LATE, aggregate_panes
 from sluiceway.streaming.session_panes import SessionPolicy, aggregate_session_panes
-from sluiceway.streaming.triggers import AfterCount, AfterDelay, AllOf, AnyOf, FiringPolicy, InOrder
+from sluiceway.streaming.triggers import EACH_ARRIVAL, AfterCount, AfterDelay, AllOf, AnyOf, FiringPolicy, InOrder
 
 _SCORE = {"score": sum_of("score")}
+_COMMONEST_SCORE = Combiner(
+    inputs=["score"],
+    result_type="int",
+    create=Counter,
+    add=lambda counts, scores: counts + Counter(scores.tolist()),
+    merge=operator.iadd,
+    extract=lambda counts: min(counts, key=lambda score: (-counts[score], score), default=None),
+)
 
 
-def hourly_panes(actions: DataFrame, run: StreamRun, key: str, policies: Mapping[str, FiringPolicy]) -> DataFrame:
+def hourly_panes(actions: DataFrame, key: str, policies: Mapping[str, FiringPolicy]) -> DataFrame:
     """The panes of the hourly score per ``key``."""
     scored = having(actions, key, "score", "event_time")
     hours = fixed_windows(HOUR)
     return aggregate_panes(
-        scored, [key], _SCORE, policies, run.shards, time="event_time", windows=hours, tie_breaker="delivery_id"
+        scored, [key], _SCORE, policies, time="event_time", windows=hours, tie_breaker="delivery_id"
     )
 
 
-def score_history(actions: DataFrame, run: StreamRun, always_close: bool = True) -> DataFrame:
+def score_history(actions: DataFrame, always_close: bool = True) -> DataFrame:
     """Each team's hourly score in early, on-time and late panes, and a closing one even if it is empty."""
     policy = FiringPolicy(
         early=AfterDelay(5 * MINUTE), late=AfterDelay(10 * MINUTE), lateness=2 * HOUR, always_close=always_close
     )
     pane = ["pane_index", "non_speculative_index", "timing", "fired_at", "is_last"]
-    panes = hourly_panes(actions, run, "team", {"history": policy})
+    panes = hourly_panes(actions, "team", {"history": policy})
     return panes.select("team", "window_start", *pane, "pane_score", "total_score")
 
 
-def every_fifth_action(actions: DataFrame, run: StreamRun) -> DataFrame:
+def every_fifth_action(actions: DataFrame) -> DataFrame:
     """Each user's hourly score after every fifth action, until the 23rd closes the hour."""
     policy = FiringPolicy(early=AfterCount(5), on_time=False, until=AfterCount(23))
-    panes = hourly_panes(actions, run, "user_name", {"every_fifth": policy})
+    panes = hourly_panes(actions, "user_name", {"every_fifth": policy})
     return panes.select("user_name", "window_start", "pane_index", F.col("total_rows").alias("actions"), "total_score")
 
 
-def full_or_old_panes(actions: DataFrame, run: StreamRun) -> DataFrame:
+def full_or_old_panes(actions: DataFrame) -> DataFrame:
     """Each team's hourly score in panes that wait for five actions or two minutes, and for both."""
     full = AfterCount(5)
     old = AfterDelay(2 * MINUTE)
@@ -54,22 +65,39 @@ def full_or_old_panes(actions: DataFrame, run: StreamRun) -> DataFrame:
         "any": FiringPolicy(early=AnyOf(full, old), on_time=False),
         "all": FiringPolicy(early=AllOf(full, old), on_time=False),
     }
-    panes = hourly_panes(actions, run, "team", policies).withColumnRenamed("pane_rows", "actions")
+    panes = hourly_panes(actions, "team", policies).withColumnRenamed("pane_rows", "actions")
     return panes.select("policy", "team", "window_start", "pane_index", "actions", "pane_score")
 
 
-def slowing_panes(actions: DataFrame, run: StreamRun) -> DataFrame:
+def slowing_panes(actions: DataFrame) -> DataFrame:
     """Each team's hourly score a minute after it starts, then after five, then on the quarter hours."""
     slowing = InOrder(AfterDelay(MINUTE), AfterDelay(5 * MINUTE), AfterDelay(5 * MINUTE, aligned_to=15 * MINUTE))
-    panes = hourly_panes(actions, run, "team", {"slowing": FiringPolicy(early=slowing)})
+    panes = hourly_panes(actions, "team", {"slowing": FiringPolicy(early=slowing)})
     return panes.select("team", "window_start", "pane_index", "fired_at", "total_score")
 
 
-def session_history(actions: DataFrame, run: StreamRun) -> DataFrame:
+def team_highlights(actions: DataFrame) -> DataFrame:
+    """Each team's ten best deliveries, commonest score and number of players per hour: early, on time and late."""
+    combiners = {
+        "top_deliveries": top_values(["score", "delivery_id"], 10),
+        "commonest_score": _COMMONEST_SCORE,
+        "players": distinct_hashes("player", 1_600),
+    }
+    policies = {"highlights": FiringPolicy(early=AfterDelay(5 * MINUTE), late=EACH_ARRIVAL, lateness=2 * HOUR)}
+    scored = having(actions, "team", "score", "event_time", also=["user_name"])
+    hashed = scored.withColumn("player", F.when(F.isnotnull("user_name"), F.xxhash64("user_name")))
+    panes = aggregate_panes(hashed, ["team"], combiners, policies, time="event_time", windows=fixed_windows(HOUR))
+    # A late pane waits out the instant of its arrivals, and is shown at that instant.
+    fired_at = F.when(F.col("timing") == LATE, shifted("fired_at", -MICROSECOND)).otherwise(F.col("fired_at"))
+    totals = (F.col(f"total_{name}").alias(name) for name in combiners)
+    return panes.select("team", "window_start", "pane_index", "timing", fired_at.alias("fired_at"), *totals)
+
+
+def session_history(actions: DataFrame) -> DataFrame:
     """Early, on-time, late and final results of each user's sessions, while late actions merge them."""
     policy = SessionPolicy(SESSION_GAP, HOUR, early=AfterDelay(5 * MINUTE), late=AfterDelay(10 * MINUTE), tick=MINUTE)
     named = having(actions, "user_name", "event_time", also=["score"])
-    panes = aggregate_session_panes(named, ["user_name"], "event_time", _SCORE, policy, run.shards)
+    panes = aggregate_session_panes(named, ["user_name"], "event_time", _SCORE, policy)
     return panes.withColumnsRenamed(SESSION_BOUNDS)
 
 
@@ -93,6 +121,11 @@ def stream_sequenced_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed(spark, data_dir, slowing_panes)
 
 
+def stream_top_ten_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history of every team's hourly highlights in the archive."""
+    return replayed(spark, data_dir, team_highlights)
+
+
 def stream_session_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of every session of play in the archive."""
     return replayed(spark, data_dir, session_history)

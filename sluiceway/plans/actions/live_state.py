@@ -19,18 +19,17 @@ from sluiceway.streaming.triggers import AfterDelay
 from sluiceway.streaming.wall_clock import flush_by_wall_clock
 
 POINTS_PER_LEVEL = 500
-_BUFFERED_BYTES_PER_SHARD = 2 << 20
 
 
-def team_changes(actions: DataFrame, run: StreamRun) -> Staged:
+def team_changes(actions: DataFrame) -> Staged:
     """The actions with which a user shows up in another team than before."""
     members = having(actions, "user_name", "team")
     shown = ["delivery_id", "user_name", "previous_team", "team"]
-    linked = previous_values(members, ["user_name"], "delivery_id", {"previous_team": "team"}, run.shards)
+    linked = previous_values(members, ["user_name"], "delivery_id", {"previous_team": "team"})
     return linked.then(lambda batch: batch.where(F.col("team") != F.col("previous_team")).select(*shown))
 
 
-def score_milestones(actions: DataFrame, _: StreamRun) -> Staged:
+def score_milestones(actions: DataFrame) -> Staged:
     """The actions that lift a team's all-time score to a higher level."""
     level = floor_div(F.col("total_score"), POINTS_PER_LEVEL)
     rises = level > floor_div(F.col("total_score") - F.col("score"), POINTS_PER_LEVEL)
@@ -39,7 +38,7 @@ def score_milestones(actions: DataFrame, _: StreamRun) -> Staged:
     return summed.then(lambda batch: batch.where(rises).select(*shown))
 
 
-def team_rosters(actions: DataFrame, _: StreamRun) -> Staged:
+def team_rosters(actions: DataFrame) -> Staged:
     """After every action, how many players its team has had that hour, and its player's total there."""
     hourly = open_hours(having(actions, "team", "user_name", "score", "event_time")).drop("event_time")
     shown = ["delivery_id", "team", "window_start", "user_name", "is_new", "members", "user_total"]
@@ -47,12 +46,12 @@ def team_rosters(actions: DataFrame, _: StreamRun) -> Staged:
     return rosters.then(lambda batch: batch.select(*shown))
 
 
-def delivery_batches(actions: DataFrame, run: StreamRun) -> Staged:
+def delivery_batches(actions: DataFrame) -> Staged:
     """Each team's deliveries of an hour in batches of ten, with the rest when the hour expires."""
     hourly = open_hours(having(actions, "team", "event_time")).drop("event_time")
     index = F.col("batch_index").cast("int")
     members = F.col("members").alias("delivery_ids")
-    in_tens = batches(hourly, ["team"], "delivery_id", "delivery_id", 10, run.shards)
+    in_tens = batches(hourly, ["team"], "delivery_id", "delivery_id", 10)
     return in_tens.then(lambda batch: batch.select("team", "window_start", index, "batch_size", members))
 
 
@@ -91,10 +90,9 @@ def run_wall_clock_timers(
     drained = (lambda report: report.get("state_rows") == 0) if stop_when_drained else None
     run = StreamRun(spark, checkpoint, align_seconds * SECOND, drained)
     schema = "team string, delivery_id bigint, score int"
-    batch_bytes = _BUFFERED_BYTES_PER_SHARD * run.shards
-    actions = read_topic(spark, source, schema, clock=None, batch_bytes=batch_bytes)
+    actions = read_topic(spark, source, schema, clock=None)
     wait = AfterDelay(delay_seconds * SECOND, align_seconds * SECOND)
-    return run.to_table(flush_by_wall_clock(actions, ["team"], wait, run.shards, lanes), output)
+    return run.to_table(flush_by_wall_clock(actions, ["team"], wait, lanes), output)
 
 
 def wall_clock_timers(spark: SparkSession, data_dir: str) -> DataFrame:

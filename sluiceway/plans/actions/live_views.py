@@ -21,6 +21,7 @@ VIEWS: dict[str, LiveView] = {
     "every-fifth-action": live_panes.every_fifth_action,
     "full-or-old-panes": live_panes.full_or_old_panes,
     "slowing-panes": live_panes.slowing_panes,
+    "team-highlights": live_panes.team_highlights,
     "session-history": live_panes.session_history,
     "team-changes": live_state.team_changes,
     "score-milestones": live_state.score_milestones,

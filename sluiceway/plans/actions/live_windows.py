@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import zip_longest
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import present
 from sluiceway.functions.numbers import floor_div
-from sluiceway.functions.times import DAY, HOUR, MICROSECOND, MINUTE, micros, seconds
+from sluiceway.functions.times import DAY, HOUR, MICROSECOND, MINUTE, micros, seconds, shifted
 from sluiceway.operators.aggregates import answers, greatest, row_count
 from sluiceway.operators.metrics import Report
 from sluiceway.operators.sketches import distinct_estimate
@@ -21,8 +19,10 @@ from sluiceway.plans.game.scores import GAME_ZONE
 from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import load, read_table
 from sluiceway.streaming.clock import ARRIVAL, open_windows
-from sluiceway.streaming.replay import backfill, replay
+from sluiceway.streaming.folds import sum_of
+from sluiceway.streaming.replay import backfill, replay_together
 from sluiceway.streaming.runs import Staged, StreamRun
+from sluiceway.streaming.side_inputs import with_side_aggregates
 from sluiceway.streaming.topics import read_topic
 from sluiceway.streaming.windows import (
     final_merged_windows,
@@ -34,6 +34,9 @@ from sluiceway.streaming.windows import (
 )
 
 LATENESS = 120 * MINUTE
+# Event times move ahead by whole cycles of the calendar, so that none lies before Spark's first watermark of 1970.
+_SHIFT_YEARS = 2_000
+_DAYS_PER_400_YEARS = 146_097
 
 
 def open_hours(actions: DataFrame) -> DataFrame:
@@ -41,38 +44,38 @@ def open_hours(actions: DataFrame) -> DataFrame:
     return open_windows(actions, "event_time", fixed_windows(HOUR), LATENESS)
 
 
-def first_deliveries(actions: DataFrame, _: StreamRun) -> Staged:
+def first_deliveries(actions: DataFrame) -> Staged:
     """The first delivery of each action within its hour; resent ones are dropped."""
     shown = ["delivery_id", "user_name", "team", "score"]
     return first_per_key(open_hours(actions), ["window_start", "action_id"], [ARRIVAL, "delivery_id"], shown)
 
 
-def hourly_users(actions: DataFrame, _: StreamRun) -> DataFrame:
+def hourly_users(actions: DataFrame) -> DataFrame:
     """The number of actions and an estimate, within about 5%, of the active users per hour."""
     measures = {"actions": row_count(), "distinct_users": distinct_estimate("user_name", error=0.05)}
     return final_windows(open_hours(having(actions, "user_name", "event_time")), [], measures).drop("window_end")
 
 
-def daily_team_scores(actions: DataFrame, _: StreamRun) -> DataFrame:
+def daily_team_scores(actions: DataFrame) -> DataFrame:
     """Each team's activity per calendar day of the game's time zone, final two hours after midnight."""
     days = open_windows(actions.where(present("team")), "event_time", calendar_days(zone=GAME_ZONE), LATENESS)
     return final_windows(days, ["team"], activity())
 
 
-def play_sessions(actions: DataFrame, _: StreamRun) -> DataFrame:
+def play_sessions(actions: DataFrame) -> DataFrame:
     """Each user's sessions of play, held open for an hour so that late actions can extend and bridge them."""
     named = actions.where(present("user_name"))
     sessions = final_sessions(named, ["user_name"], "event_time", SESSION_GAP, SESSION_GAP + HOUR, activity())
     return sessions.withColumnsRenamed(SESSION_BOUNDS)
 
 
-def boosted_spans(actions: DataFrame, _: StreamRun) -> DataFrame:
+def boosted_spans(actions: DataFrame) -> DataFrame:
     """The unbroken spans in which each team is boosted, counting actions that are under an hour late."""
     boosts = assign_windows(actions.where(present("team", "score")), "event_time", CustomWindows(boost_period))
     return final_merged_windows(boosts, ["team"], HOUR, activity())
 
 
-def idle_alerts(actions: DataFrame, _: StreamRun) -> DataFrame:
+def idle_alerts(actions: DataFrame) -> DataFrame:
     """An alert whenever a user stays silent for 30 minutes, allowing actions to be up to ten minutes late.
 
     Such a silence is exactly what ends a session with that gap.
@@ -83,7 +86,7 @@ def idle_alerts(actions: DataFrame, _: StreamRun) -> DataFrame:
     return silences.select("user_name", "last_seen", F.col("window_end").alias("alert_time"))
 
 
-def reordered_actions(actions: DataFrame, _: StreamRun) -> Staged:
+def reordered_actions(actions: DataFrame) -> Staged:
     """Each user's actions of an hour, released in event-time order with a running score once it expires."""
     held = open_hours(having(actions, "user_name", "event_time", also=["score"])).drop(ARRIVAL)
     sums = {"release_position": F.lit(1), "running_score": "score"}
@@ -137,10 +140,13 @@ def run_stream_watermark_windows(
 ) -> Report:
     """Append team totals in sliding hours that close by the event times seen, for sources without arrival times."""
     complete = present("team", "score", "event_time")
-    actions = read_topic(spark, source, ACTION_SCHEMA, "event_time", disorder_minutes * MINUTE, complete)
+    disorder, shift = disorder_minutes * MINUTE, _SHIFT_YEARS // 400 * _DAYS_PER_400_YEARS * DAY
+    actions = read_topic(spark, source, ACTION_SCHEMA, "event_time", disorder, complete, clock_shift=shift)
     totals = actions.groupBy("team", F.window("event_time", "60 minutes", "15 minutes")).agg(*answers(activity()))
-    flat = totals.select("team", F.col("window.start").alias("window_start"), *activity())
-    return StreamRun(spark, checkpoint, seconds(interval_seconds)).to_table(flat, output)
+    flat = totals.select("team", shifted("window.start", -shift).alias("window_start"), *activity())
+    report = StreamRun(spark, checkpoint, seconds(interval_seconds)).to_table(flat, output)
+    year, _, rest = (report.get("watermark") or "0").partition("-")
+    return {**report, "watermark": f"{int(year) - _SHIFT_YEARS:04d}-{rest}" if int(year) >= _SHIFT_YEARS else None}
 
 
 def stream_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +188,37 @@ def stream_windowed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     places = {name: f"{folder}/{name}" for name in ("actions", "posts", "output", "checkpoint")}
     actions = load(spark, data_dir, "game_actions")
     posts = load(spark, data_dir, "chat_posts").drop("body")
-    for _ in zip_longest(replay(actions, places["actions"]), replay(posts, places["posts"])):
+    for _ in replay_together({places["actions"]: actions, places["posts"]: posts}):
         run_stream_windowed_join(spark, **places)
     return read_table(spark, places["output"])
+
+
+def run_stream_side_input(
+    spark: SparkSession,
+    *,
+    posts: str,
+    actions: str,
+    output: str,
+    checkpoint: str,
+    window_minutes: int = 5,
+    lateness_minutes: int = 60,
+    lanes: int = 4,
+    interval_seconds: float | None = None,
+) -> Report:
+    """Append every post to a table with the points that all players scored in its window of event time."""
+    main = read_topic(spark, posts, POST_SCHEMA).drop("body")
+    side = having(read_topic(spark, actions, ACTION_SCHEMA), "score", "event_time")
+    windows, points = fixed_windows(window_minutes * MINUTE), {"window_score": sum_of("score")}
+    enriched = with_side_aggregates(main, side, "event_time", windows, points, 0, lateness_minutes * MINUTE, lanes)
+    shown = enriched.select("post_id", "author", "window_start", "window_score")
+    return StreamRun(spark, checkpoint, seconds(interval_seconds)).to_table(shown, output)
+
+
+def stream_side_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived post with the points that were scored in its five minutes."""
+    folder = scratch_folder(spark, "side")
+    places = {name: f"{folder}/{name}" for name in ("posts", "actions", "output", "checkpoint")}
+    posts = load(spark, data_dir, "chat_posts").drop("body")
+    for _ in replay_together({places["posts"]: posts, places["actions"]: load(spark, data_dir, "game_actions")}):
+        run_stream_side_input(spark, **places)
+    return read_table(spark, places["output"])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import ascii_words, letter_words
-from sluiceway.functions.times import HOUR, SECOND, format_time, seconds
+from sluiceway.functions.times import HOUR, SECOND, format_time, seconds, shifted
 from sluiceway.operators.aggregates import row_count
 from sluiceway.operators.metrics import Report
 from sluiceway.operators.rows import flatten
@@ -29,9 +29,9 @@ TABLE_WINDOW_SECONDS = 120
 ARCHIVE_SCHEMA = "post_id bigint, window_start timestamp, timing string, body string"
 
 
-def read_posts(spark: SparkSession, topic: str) -> DataFrame:
-    """The stream of a topic's posts, without redeliveries."""
-    return each_message_once(read_topic(spark, topic, POST_SCHEMA), "post_id")
+def read_posts(spark: SparkSession, topic: str, forget_at: Column | None = None) -> DataFrame:
+    """The stream of a topic's posts, without redeliveries, as from ``each_message_once``."""
+    return each_message_once(read_topic(spark, topic, POST_SCHEMA), "post_id", forget_at)
 
 
 def upper_case_words(rows: DataFrame, text: str) -> DataFrame:
@@ -98,7 +98,8 @@ def run_stream_word_count(
     def for_table(counts: DataFrame) -> DataFrame:
         return counts.where(F.col("window_seconds") == TABLE_WINDOW_SECONDS)
 
-    counts = count_words_in_windows(read_posts(spark, source), [MESSAGE_WINDOW_SECONDS, TABLE_WINDOW_SECONDS])
+    posts = read_posts(spark, source, shifted(ARRIVAL, TABLE_WINDOW_SECONDS * SECOND))
+    counts = count_words_in_windows(posts, [MESSAGE_WINDOW_SECONDS, TABLE_WINDOW_SECONDS])
     run = StreamRun(spark, checkpoint, seconds(interval_seconds))
     return run.to_tables(counts, {output_topic: for_topic, output: for_table})
 
@@ -127,7 +128,8 @@ def run_stream_window_archive(
     interval_seconds: float | None = None,
 ) -> Report:
     """Archive a topic of posts in a folder per hour of event time, with late posts in files of their own."""
-    posts = open_windows(read_posts(spark, source), "event_time", fixed_windows(HOUR), lateness_hours * HOUR)
+    firsts = read_posts(spark, source, shifted(F.coalesce("event_time", ARRIVAL), (1 + lateness_hours) * HOUR))
+    posts = open_windows(firsts, "event_time", fixed_windows(HOUR), lateness_hours * HOUR)
     timing = F.when(F.col(ARRIVAL) < F.col("window_end"), "ON_TIME").otherwise("LATE")
     folders = {"hour": format_time("window_start", "yyyyMMdd'T'HH"), "pane": F.col("timing")}
     archived = posts.select("post_id", "window_start", timing.alias("timing"), "body").withColumns(folders)

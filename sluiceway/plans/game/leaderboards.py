@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.times import MINUTE, SECOND, seconds
+from sluiceway.functions.times import MINUTE, seconds
 from sluiceway.operators.metrics import Report
 from sluiceway.operators.windows import fixed_windows
 from sluiceway.plans.game.events import read_events
@@ -33,11 +33,9 @@ def run_leaderboard_teams(
     run = StreamRun(spark, checkpoint, seconds(interval_seconds))
     lateness = lateness_minutes * MINUTE
     policies = {"teams": FiringPolicy(early=AfterDelay(5 * MINUTE), late=AfterDelay(10 * MINUTE), lateness=lateness)}
-    events = read_events(spark, source)
+    events = read_events(spark, source, window_minutes * MINUTE + lateness)
     windows = fixed_windows(window_minutes * MINUTE)
-    panes = aggregate_panes(
-        events, ["team"], _SCORE, policies, run.shards, time="event_time", windows=windows, tick=SECOND
-    )
+    panes = aggregate_panes(events, ["team"], _SCORE, policies, time="event_time", windows=windows)
     return run.to_table(_entries(panes, "team", "window_start", "timing"), output)
 
 
@@ -52,17 +50,12 @@ def run_leaderboard_users(
     source: str,
     output: str,
     checkpoint: str,
-    tick_seconds: float = 10,
     interval_seconds: float | None = None,
 ) -> Report:
-    """Append each user's all-time total to a table, ten minutes after the first new score.
-
-    Scores are timed to the tick in which they arrive, so even a robot brings only a few rows per minute.
-    """
+    """Append each user's all-time total to a table, ten minutes after the first new score."""
     run = StreamRun(spark, checkpoint, seconds(interval_seconds))
     policies = {"users": FiringPolicy(early=AfterDelay(10 * MINUTE))}
-    tick = tick_seconds * SECOND
-    panes = aggregate_panes(read_events(spark, source), ["user_name"], _SCORE, policies, run.shards, tick=tick)
+    panes = aggregate_panes(read_events(spark, source), ["user_name"], _SCORE, policies)
     return run.to_table(_entries(panes, "user_name"), output)
 
 

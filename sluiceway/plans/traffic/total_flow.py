@@ -53,7 +53,7 @@ def run_total_flow(
     run = StreamRun(spark, checkpoint, seconds(interval_seconds))
     windows = fixed_windows(window_minutes * MINUTE)
     folds = {"flow": sum_of("flow")}
-    panes = aggregate_panes(flows, ["freeway"], folds, chosen, run.shards, time="time", windows=windows)
+    panes = aggregate_panes(flows, ["freeway"], folds, chosen, time="time", windows=windows)
 
     def reported(amount: str) -> Column:
         delta = F.col(f"pane_{amount}")

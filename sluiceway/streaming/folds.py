@@ -1,19 +1,23 @@
-"""The aggregates that a pane can report: sums, minima and maxima, besides its row count."""
+"""The aggregates that a pane can report besides its row count: sums, minima and maxima, or the caller's own."""
 
 from __future__ import annotations
 
+import copy
 import math
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from sluiceway.functions.columns import ColumnOrName, as_column
+from sluiceway.functions.columns import ColumnOrName, as_column, present
+from sluiceway.operators.user_code import Combiner
 
 _OF_MANY = {"sum": sum, "min": min, "max": max}
 _OF_TWO = {"sum": operator.add, "min": min, "max": max}
@@ -90,8 +94,68 @@ class Amounts:
         """Combine two lists of aggregates."""
         return [_OF_TWO[kind](left, right) for kind, left, right in zip(self.kinds, one, other)]
 
-    def with_nulls(self, panes: DataFrame) -> DataFrame:
+    def results(self, aggregates: Sequence) -> Sequence:
+        """What a pane shows of a list of aggregates."""
+        return aggregates
+
+    def with_nulls(self, panes: DataFrame, scopes: Sequence[str] = ("pane", "total")) -> DataFrame:
         """Turn the minima and maxima of no values into nulls."""
         extremes = {name: zero for name, kind, zero in zip(self.names, self.kinds, self.nothing) if kind != "sum"}
-        columns = {f"{scope}_{name}": zero for scope in ("pane", "total") for name, zero in extremes.items()}
+        columns = {f"{scope}_{name}": zero for scope in scopes for name, zero in extremes.items()}
         return panes.withColumns({name: F.nullif(name, F.lit(zero)) for name, zero in columns.items()})
+
+
+@dataclass(frozen=True)
+class Accumulators:
+    """Like :class:`Amounts`, for the row count and the accumulators of the caller's combiners."""
+
+    combiners: Mapping[str, Combiner]
+
+    @classmethod
+    def of(cls, rows: DataFrame, combiners: Mapping[str, Combiner]) -> tuple[Accumulators, list[Column]]:
+        """The layout, and for each combiner whether a row counts and then its inputs, with zeros for nulls."""
+        inputs = []
+        for combiner in combiners.values():
+            filled = (F.coalesce(name, F.lit(0).cast(rows.schema[name].dataType)) for name in combiner.inputs)
+            inputs += [present(*combiner.inputs), *filled]
+        layout = cls(dict(combiners))
+        return layout, [value.alias(name) for value, name in zip(inputs, layout.columns)]
+
+    @cached_property
+    def columns(self) -> list[str]:
+        """The names of the input columns."""
+        return [f"_input_{name}_{n}" for name, own in self.combiners.items() for n in range(len(own.inputs) + 1)]
+
+    @cached_property
+    def nothing(self) -> list:
+        """The accumulators of no rows."""
+        return [0, *(combiner.create() for combiner in self.combiners.values())]
+
+    @property
+    def fields(self) -> str:
+        """The DDL of every ``pane_<name>``, and then of every ``total_<name>``."""
+        typed = ["rows long", *(f"{name} {combiner.result_type}" for name, combiner in self.combiners.items())]
+        return ", ".join(f"{scope}_{field}" for scope in ("pane", "total") for field in typed)
+
+    def fold(self, values: Sequence[Sequence]) -> list:
+        """Accumulate some rows, given as one sequence per input column."""
+        arrays, folded = map(np.asarray, values), [len(values[0])]
+        for combiner in self.combiners.values():
+            counts, *inputs = islice(arrays, len(combiner.inputs) + 1)
+            empty = combiner.create()
+            folded.append(combiner.add(empty, *(column[counts] for column in inputs)) if counts.any() else empty)
+        return folded
+
+    def merge(self, one: Sequence, other: Sequence) -> list:
+        """Combine two lists of accumulators. A combiner may change its first argument, which is a copy."""
+        pairs = zip(self.combiners.values(), copy.deepcopy(one[1:]), other[1:])
+        return [one[0] + other[0], *(combiner.merge(left, right) for combiner, left, right in pairs)]
+
+    def results(self, accumulators: Sequence) -> list:
+        """What a pane shows of a list of accumulators."""
+        rows, *own = accumulators
+        return [rows, *(combiner.extract(value) for combiner, value in zip(self.combiners.values(), own))]
+
+    def with_nulls(self, panes: DataFrame) -> DataFrame:
+        """The panes as they are, since combiners give their own results for no rows."""
+        return panes

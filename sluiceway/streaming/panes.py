@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from sluiceway.functions.columns import ColumnOrName
 from sluiceway.functions.numbers import floor_to
 from sluiceway.functions.times import MICROSECOND, micros
+from sluiceway.operators.user_code import Combiner
 from sluiceway.operators.windows import WINDOW, Windows
 from sluiceway.streaming.clock import ARRIVAL, DEADLINE, open_windows
-from sluiceway.streaming.folds import Amounts, Fold
+from sluiceway.streaming.folds import Accumulators, Amounts, Fold
 from sluiceway.streaming.state import Reduce, Rows, Turn, aggregate_batch, process_keyed, rank_within_keys
 from sluiceway.streaming.triggers import NEVER, AfterCount, Condition, FiringPolicy, Moment, Pending
 
@@ -29,9 +30,8 @@ _PANE = "policy string, pane_index int, non_speculative_index int, timing string
 def aggregate_panes(
     stream: DataFrame,
     keys: Sequence[str],
-    folds: Mapping[str, Fold],
+    folds: Mapping[str, Fold] | Mapping[str, Combiner],
     policies: Mapping[str, FiringPolicy],
-    shards: int,
     *,
     time: ColumnOrName | None = None,
     windows: Windows | None = None,
@@ -50,15 +50,19 @@ def aggregate_panes(
 
     Policies that count rows take simultaneous arrivals in the order of the integer ``tie_breaker``.
     For the others, every task first merges a key's arrivals of the same ``tick`` of the clock, so a
-    hot key brings a row per tick, not per event, to the task that holds its state.
+    hot key brings a row per tick, not per event, to the task that holds its state. Arrivals count as at
+    the start of their tick, so only the default gives exact firing times.
+
+    ``folds`` are either sums, minima and maxima, or any of the caller's mergeable combiners.
     """
-    amounts, inputs = Amounts.of(stream, folds)
+    are_plain = all(isinstance(fold, Fold) for fold in folds.values())
+    amounts, inputs = (Amounts if are_plain else Accumulators).of(stream, folds)
     end = F.lit(NEVER)
     if windows is not None:
         stream = open_windows(stream, time, windows, max(policy.lateness for policy in policies.values()))
         keys = [*keys, *WINDOW]
         end = F.unix_micros("window_end")
-        if not any(policy.conditions or policy.lateness for policy in policies.values()):
+        if are_plain and not any(policy.conditions or policy.lateness for policy in policies.values()):
             return _only_panes(stream.select(*keys, DEADLINE, *inputs), keys, amounts, list(policies))
     arrivals = stream.select(
         *keys,
@@ -69,8 +73,8 @@ def aggregate_panes(
     )
     advance = partial(advance_window, dict(policies), amounts)
     schema = f"{_PANE}, {amounts.fields}"
-    reduce = _reduction(list(policies.values()), amounts)
-    panes = process_keyed(arrivals, keys, ["_at", "_tie"], advance, schema, shards, reduce=reduce, tick=tick)
+    reduce = _reduction(list(policies.values()), amounts) if are_plain else None
+    panes = process_keyed(arrivals, keys, ["_at", "_tie"], advance, schema, reduce=reduce, tick=tick)
     details = {"fired_at": F.timestamp_micros("fired_at"), "is_first": F.col("pane_index") == 0}
     return amounts.with_nulls(panes).withColumns(details)
 
@@ -151,7 +155,7 @@ class _Panes:
     """Cuts a window's new arrivals into panes. It steps from firing to firing, not from row to row."""
 
     policy: FiringPolicy
-    amounts: Amounts
+    amounts: Amounts | Accumulators
     end: int
     history: _History
     times: list[int]
@@ -231,7 +235,8 @@ class _Panes:
         else:
             timing = LATE
             history.late_panes += 1
-        pane = index, settled, timing, time, is_last, *history.pending, *history.totals
+        amounts = *self.amounts.results(history.pending), *self.amounts.results(history.totals)
+        pane = index, settled, timing, time, is_last, *amounts
         history.pending = self.amounts.nothing
         history.pending_since = None
         history.closed = is_last

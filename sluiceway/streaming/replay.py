@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,18 @@ def replay(rows: DataFrame, topic: str, step: Column | None = None) -> Iterator[
             yield _CLOSING_STEP in delivery
 
 
+def replay_together(tables: Mapping[str, DataFrame]) -> Iterator[None]:
+    """:func:`replay` each table to its topic, in lock-step.
+
+    A topic that has ended says so again at every step, since a restarted query forgets the clocks of its inputs.
+    """
+    for number, deliveries in enumerate(zip_longest(*(replay(rows, topic) for topic, rows in tables.items()))):
+        for (topic, rows), delivery in zip(tables.items(), deliveries):
+            if delivery is None:
+                heartbeat(rows.sparkSession, END_OF_STREAM).write.parquet(f"{topic}/ended-{number}")
+        yield
+
+
 def backfill(
     rows: DataFrame,
     job: Callable[..., object],

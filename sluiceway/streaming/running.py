@@ -78,7 +78,7 @@ def running_rosters(
 
 
 def previous_values(
-    stream: DataFrame, keys: Sequence[str], tie_breaker: str, values: Mapping[str, str], shards: int
+    stream: DataFrame, keys: Sequence[str], tie_breaker: str, values: Mapping[str, str]
 ) -> Staged:
     """Every row, with ``values`` of its key's previous row; they are null on the first."""
     groups = [name for name in _groups(stream, keys) if name != DEADLINE]
@@ -87,10 +87,10 @@ def previous_values(
         linked = with_previous(batch, groups, [ARRIVAL, tie_breaker], values)
         return linked.where(F.col(_ROLE) == _ROW).drop(_ROLE, "_weight")
 
-    return Staged(_with_last_rows(stream, groups, tie_breaker, 1, shards)).then(finish)
+    return Staged(_with_last_rows(stream, groups, tie_breaker, 1)).then(finish)
 
 
-def batches(stream: DataFrame, keys: Sequence[str], tie_breaker: str, value: str, size: int, shards: int) -> Staged:
+def batches(stream: DataFrame, keys: Sequence[str], tie_breaker: str, value: str, size: int) -> Staged:
     """Each ``size`` consecutive values of a key as soon as they are there, and the rest at expiry.
 
     Returns the keys, any window, ``batch_index`` from 0, ``batch_size`` and ``members``.
@@ -110,7 +110,7 @@ def batches(stream: DataFrame, keys: Sequence[str], tie_breaker: str, value: str
         )
         return cut.where("_ready").drop("_ready")
 
-    return Staged(_with_last_rows(stream, groups, tie_breaker, max(size - 1, 1), shards)).then(finish)
+    return Staged(_with_last_rows(stream, groups, tie_breaker, max(size - 1, 1))).then(finish)
 
 
 def _groups(stream: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -152,7 +152,7 @@ def _counted_rows(batch: DataFrame) -> DataFrame:
     return batch.where((F.col(_ROLE) == _ROW) & (F.col("_counted") > 0)).drop(_ROLE, "_counted", DEADLINE)
 
 
-def _with_last_rows(stream: DataFrame, keys: Sequence[str], tie_breaker: str, count: int, shards: int) -> DataFrame:
+def _with_last_rows(stream: DataFrame, keys: Sequence[str], tie_breaker: str, count: int) -> DataFrame:
     """The stream's rows, plus a key's last ``count`` earlier rows whenever it has new ones or expires.
 
     ``_weight`` is the number of rows that a row stands for: itself and any forgotten just before it.
@@ -175,7 +175,7 @@ def _with_last_rows(stream: DataFrame, keys: Sequence[str], tie_breaker: str, co
 
     schema = f"{_ROLE} int, _weight long, _row string"
     remembered = process_keyed(
-        summaries, keys, ["_at", "_tie"], partial(_advance_last_rows, count), schema, shards, reduce=keep_last
+        summaries, keys, ["_at", "_tie"], partial(_advance_last_rows, count), schema, reduce=keep_last
     )
     unpacked = remembered.withColumn("_row", unpack("_row", stream.select(row).schema[0].dataType))
     weighted = stream.drop(DEADLINE).withColumn("_weight", F.lit(1).cast("long"))

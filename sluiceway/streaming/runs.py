@@ -23,7 +23,6 @@ from sluiceway.streaming.clock import without_clock
 
 Step = Callable[[DataFrame], DataFrame]
 
-_SHARDS_PER_CORE = 12
 _POLL_SECONDS = 1
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,11 +71,6 @@ class StreamRun:
     until: Callable[[Report], bool] | None = None
     max_time: timedelta | None = None
 
-    @property
-    def shards(self) -> int:
-        """Into how many groups keyed Python state is divided; sized by the cluster at the first run."""
-        return int(self._pinned("shards", str(_SHARDS_PER_CORE * core_count(self.spark))))
-
     def to_table(self, stream: DataFrame | Staged, table: str) -> Report:
         """Append the stream to a table, creating it if needed. Several queries may share a folder table."""
         staged = stream if isinstance(stream, Staged) else Staged(stream)

@@ -48,7 +48,6 @@ def aggregate_session_panes(
     time: ColumnOrName,
     folds: Mapping[str, Fold],
     policy: SessionPolicy,
-    shards: int,
 ) -> DataFrame:
     """One row per firing of a session, with its bounds at that time and the amounts of ``aggregate_panes``.
 
@@ -70,7 +69,7 @@ def aggregate_session_panes(
     schema = f"{_PANE}, {amounts.fields}"
     per_tile = {"_first": "min", "_last": "max", **dict(zip(amounts.columns, amounts.kinds))}
     merge_tiles = partial(aggregate_batch, aggregates=per_tile)
-    panes = process_keyed(arrivals, keys, ["_at"], advance, schema, shards, reduce=merge_tiles, tick=policy.tick)
+    panes = process_keyed(arrivals, keys, ["_at"], advance, schema, reduce=merge_tiles, tick=policy.tick)
     times = {name: F.timestamp_micros(name) for name in ("window_start", "window_end", "fired_at")}
     return amounts.with_nulls(panes).withColumns(times)
 

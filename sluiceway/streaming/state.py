@@ -1,8 +1,7 @@
 """Keyed state and timers for the caller's own Python logic.
 
-``applyInPandasWithState`` costs milliseconds per group, far more than most logic does. So keys are
-hashed into shards, a few per core, and a shard is Spark's group: its state holds those of its
-keys, and its timeout is the earliest of their timers.
+Every key is a group of ``applyInPandasWithState``, with one entry in Spark's state store and one timeout.
+A micro-batch therefore writes only the keys that have input or a due timer.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from sluiceway.streaming.clock import DEADLINE, with_deadline
 KEY = "_key"
 _BATCHES_PER_REDUCE = 32
 _ROWS_PER_BUNDLE = 256
+_ROWS_PER_FRAME = 10_000
 
 Rows = Mapping[str, np.ndarray]
 Reduce = Callable[[pa.RecordBatch], pa.Table]
@@ -56,7 +56,6 @@ def process_keyed(
     order: Sequence[str],
     advance: Callable[[Any, Rows | None, int], Turn],
     schema: Schema,
-    shards: int,
     clock: Clock = Clock.WATERMARK,
     reduce: Reduce | None = None,
     tick: timedelta = MICROSECOND,
@@ -75,29 +74,19 @@ def process_keyed(
     values = [name for name in stream.columns if name not in keys and name != DEADLINE]
     output = StructType([StructField(KEY, StringType()), *as_schema(schema)])
 
-    def on_shard(_: tuple, frames: Iterator[pd.DataFrame], shard: GroupState) -> Iterator[pd.DataFrame]:
-        millis = shard.getCurrentWatermarkMs() if clock is Clock.WATERMARK else shard.getCurrentProcessingTimeMs()
-        now = millis * 1000 // micros(tick) * micros(tick)
-        states, timers = pickle.loads(shard.get[0]) if shard.exists else ({}, {})
-        turns: dict[str, Rows | None] = {key: None for key, due in timers.items() if due <= now}
-        if not shard.hasTimedOut:
-            turns.update(_rows_by_key(pd.concat(frames), values, order))
-        emitted = []
-        for key, rows in turns.items():
-            timers.pop(key, None)
-            turn = advance(states.pop(key, None), rows, now)
-            emitted.extend((key, *row) for row in turn.output)
-            if turn.state is not None:
-                states[key] = turn.state
-                if turn.wake_at is not None:
-                    timers[key] = turn.wake_at
-        if states:
-            shard.update((pickle.dumps((states, timers)),))
+    def on_key(key: tuple[str], frames: Iterator[pd.DataFrame], entry: GroupState) -> Iterator[pd.DataFrame]:
+        millis = entry.getCurrentWatermarkMs() if clock is Clock.WATERMARK else entry.getCurrentProcessingTimeMs()
+        state = pickle.loads(entry.get[0]) if entry.exists else None
+        rows = None if entry.hasTimedOut else _sorted_rows(frames, values, order)
+        turn = advance(state, rows, millis * 1000 // micros(tick) * micros(tick))
+        if turn.state is None:
+            entry.remove()
         else:
-            shard.remove()
-        if timers:
-            _set_timeout(shard, clock, min(timers.values()), millis)
-        yield pd.DataFrame(emitted, columns=output.names, dtype=object)
+            entry.update((pickle.dumps(turn.state),))
+            if turn.wake_at is not None:
+                _set_timeout(entry, clock, turn.wake_at + -turn.wake_at % micros(tick), millis)
+        for emitted in batched(turn.output, _ROWS_PER_FRAME):
+            yield pd.DataFrame([(*key, *row) for row in emitted], columns=output.names, dtype=object)
 
     # Instants are packed as numbers, which is several times cheaper than printing and parsing them.
     instants = [name for name, kind in stream.select(*keys).dtypes if kind == "timestamp"]
@@ -106,10 +95,8 @@ def process_keyed(
     bundle_schema = packed.select(KEY, *(F.array(name).alias(name) for name in values)).schema.toNullable()
     bundles = packed.mapInArrow(lambda batches: _bundled(batches, reduce), bundle_schema)
     # With a null deadline Spark drops no row as late; what is late is for ``advance`` to decide.
-    sharded = with_deadline(bundles, F.lit(None).cast("timestamp")).withColumn(
-        "_shard", F.pmod(F.xxhash64(KEY), F.lit(shards))
-    )
-    results = sharded.groupBy("_shard").applyInPandasWithState(on_shard, output, "keys binary", "append", clock.value)
+    groups = with_deadline(bundles, F.lit(None).cast("timestamp")).groupBy(KEY)
+    results = groups.applyInPandasWithState(on_key, output, "state binary", "append", clock.value)
     unpacked = results.withColumn(KEY, unpack(KEY, plain.select(*keys).schema)).select(f"{KEY}.*", *output.names[1:])
     return unpacked.withColumns({name: F.timestamp_micros(name) for name in instants})
 
@@ -142,21 +129,18 @@ def _bundled(batches: Iterator[pa.RecordBatch], reduce: Reduce | None) -> Iterat
         yield pa.record_batch([keys.take(starts), *lists], batch.schema.names)
 
 
-def _rows_by_key(bundles: pd.DataFrame, values: Sequence[str], order: Sequence[str]) -> Iterator[tuple[str, Rows]]:
-    bundle_codes, keys = pd.factorize(bundles[KEY])
-    codes = np.repeat(bundle_codes, bundles[values[0]].map(len))
-    unsorted = {name: np.concatenate(bundles[name].to_numpy()) for name in values}
-    arrangement = np.lexsort([*(unsorted[name] for name in reversed(order)), codes])
-    columns = {name: column[arrangement] for name, column in unsorted.items()}
-    ends = np.cumsum(np.bincount(codes)).tolist()
-    for key, start, end in zip(keys, [0, *ends], ends):
-        yield key, {name: column[start:end] for name, column in columns.items()}
+def _sorted_rows(frames: Iterator[pd.DataFrame], values: Sequence[str], order: Sequence[str]) -> Rows:
+    """One key's bundles as one array per column. The frames begin with the key."""
+    bundles = np.concatenate([frame.to_numpy()[:, 1:] for frame in frames])
+    columns = {name: np.concatenate(arrays) for name, arrays in zip(values, bundles.T)}
+    arrangement = np.lexsort([columns[name] for name in reversed(order)]) if order else slice(None)
+    return {name: column[arrangement] for name, column in columns.items()}
 
 
-def _set_timeout(shard: GroupState, clock: Clock, due: int, now_millis: int) -> None:
+def _set_timeout(entry: GroupState, clock: Clock, due: int, now_millis: int) -> None:
     """A group times out once the clock is past its timestamp, so aim at the millisecond before."""
     due_millis = (due - 1) // 1000
     if clock is Clock.WALL:
-        shard.setTimeoutDuration(max(due_millis - now_millis, 1))
+        entry.setTimeoutDuration(max(due_millis - now_millis, 1))
     else:
-        shard.setTimeoutTimestamp(max(due_millis, now_millis, 1))
+        entry.setTimeoutTimestamp(max(due_millis, now_millis, 1))

@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from sluiceway.functions.columns import ColumnOrName, as_column
-from sluiceway.functions.times import MILLISECOND, parse_message_time
+from sluiceway.functions.times import MILLISECOND, NO_TIME, parse_message_time, shifted
 from sluiceway.operators.rows import with_computed
 from sluiceway.operators.user_code import Schema, as_schema
 from sluiceway.sources.paths import SharedPath
 from sluiceway.sources.tables import FolderTable
-from sluiceway.streaming.clock import ARRIVAL, with_clock
+from sluiceway.streaming.clock import ARRIVAL, DEADLINE, with_clock, with_deadline
 
 DISORDER_SETTING = "spark.sluiceway.topic.disorderMillis"
-BATCH_BYTES_SETTING = "spark.sluiceway.topic.bytesPerBatch"
+DEFAULT_DISORDER_MILLIS = 10_000
 END_OF_STREAM = datetime(9999, 12, 31, tzinfo=UTC)
 _HEARTBEAT = "_heartbeat"
 
@@ -35,7 +35,7 @@ def publish(rows: DataFrame, topic: str) -> None:
     FolderTable(rows.sparkSession, topic).append_once(rows, uuid.uuid4().hex)
 
 
-def heartbeat(spark: SparkSession, time: datetime) -> DataFrame:
+def heartbeat(spark: SparkSession, time: datetime | Column) -> DataFrame:
     """A row to publish that moves the clock to ``time``. ``END_OF_STREAM`` closes every window."""
     return spark.range(0, 1, numPartitions=1).select(F.lit(time).alias(_HEARTBEAT))
 
@@ -48,16 +48,21 @@ def read_topic(
     disorder: timedelta | None = None,
     where: Column | None = None,
     batch_bytes: int | None = None,
+    clock_shift: timedelta = NO_TIME,
 ) -> DataFrame:
     """Stream the declared columns of a topic, or of any Parquet file or folder.
 
     The column ``clock`` of the rows that pass ``where`` drives the watermark, as in ``with_clock``.
-    ``batch_bytes`` caps a micro-batch; it may cut a publication, so ``disorder`` must then cover one.
-    Both default to session settings, so a deployment can set them for any job.
+    ``disorder`` defaults to a session setting, so a deployment can set it for any job. ``clock_shift`` is
+    added to that column, for times before 1970, where Spark's watermark begins.
+
+    ``batch_bytes`` caps a micro-batch. It is only for streams without a clock, since it may cut a
+    publication, whose first part would then close windows on the rest.
     """
+    if batch_bytes and clock:
+        raise ValueError("a stream with a clock must read whole publications")
     if disorder is None:
-        disorder = int(spark.conf.get(DISORDER_SETTING, "1")) * MILLISECOND
-    batch_bytes = batch_bytes or int(spark.conf.get(BATCH_BYTES_SETTING, "0"))
+        disorder = int(spark.conf.get(DISORDER_SETTING, str(DEFAULT_DISORDER_MILLIS))) * MILLISECOND
     path = SharedPath(spark, topic)
     reader = spark.readStream.schema(StructType(list(as_schema(schema))).add(_HEARTBEAT, TimestampType()))
     if batch_bytes:
@@ -69,7 +74,7 @@ def read_topic(
     if where is not None:
         stream = stream.where(where | is_heartbeat)
     if clock:
-        stream = with_clock(stream.withColumn(clock, F.coalesce(_HEARTBEAT, clock)), clock, disorder)
+        stream = with_clock(stream.withColumn(clock, shifted(F.coalesce(_HEARTBEAT, clock), clock_shift)), clock, disorder)
     return stream.where(~is_heartbeat).drop(_HEARTBEAT)
 
 
@@ -78,6 +83,11 @@ def drop_copies(stream: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     On a stream Spark doesn't do that itself, and would send all copies of a row to one task.
     """
+    return thin_copies(stream, keys).dropDuplicates(list(keys or stream.columns))
+
+
+def thin_copies(stream: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Drop the copies that a task sees side by side, without a shuffle or any state."""
     keys = list(keys or stream.columns)
 
     def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,16 +96,18 @@ def drop_copies(stream: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_place", "min")])
             yield batch.take(firsts["_place_min"].combine_chunks())
 
-    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(first_copies, stream.schema)
 
 
-def each_message_once(messages: DataFrame, message_id: str) -> DataFrame:
-    """Drop redelivered messages, however late they come.
+def each_message_once(messages: DataFrame, message_id: str, forget_at: Column | None = None) -> DataFrame:
+    """Keep the first delivery of every message and drop all others, however late either comes.
 
-    A redelivery keeps its message's arrival time. So either its id is still in the state, or it is
-    behind the watermark and dropped for that, and the state only spans the stream's disorder.
+    Ids are remembered for all time, or until the clock reaches ``forget_at``. That must be the same for all
+    deliveries of a message, and a time from which the job has no use for it, such as its window's expiry.
     """
-    return drop_copies(messages, [message_id, ARRIVAL])
+    deadline = F.lit(None).cast("timestamp") if forget_at is None else forget_at
+    firsts = drop_copies(with_deadline(messages, deadline), [message_id, DEADLINE])
+    return firsts.select(*(firsts[place].alias(f.name, metadata=f.metadata) for place, f in enumerate(messages.schema)))
 
 
 def with_event_time(messages: DataFrame, attribute: ColumnOrName | None) -> DataFrame:

@@ -10,23 +10,25 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import pack, unpack
 from sluiceway.streaming.state import Clock, Rows, Turn, process_keyed
+from sluiceway.streaming.topics import thin_copies
 from sluiceway.streaming.triggers import AfterDelay
 
 _TIMES = ("buffered_at", "due_at", "flushed_at")
 
 
-def flush_by_wall_clock(
-    stream: DataFrame, keys: Sequence[str], wait: AfterDelay, shards: int, lanes: int = 1
-) -> DataFrame:
+def flush_by_wall_clock(stream: DataFrame, keys: Sequence[str], wait: AfterDelay, lanes: int = 1) -> DataFrame:
     """Buffer each key's rows and emit them when ``wait`` is over for the first, with or without new input.
 
     Adds ``buffered_at``, the timer's ``due_at`` and ``flushed_at``, the start of the first
-    micro-batch at or after it. ``lanes`` divides every key's buffer, each part with its own timer.
+    micro-batch at or after it. ``lanes`` spreads every key's buffer over that many state entries.
+    All lanes hear of a key's input in the same micro-batch, so they share one due time.
     """
     row = F.struct(*(name for name in stream.columns if name not in keys))
     packed = stream.select(*keys, pack(row).alias("_row")).withColumn("_lane", F.pmod(F.hash("_row"), F.lit(lanes)))
     schema = ", ".join(["_row string", *(f"{name} long" for name in _TIMES)])
-    flushed = process_keyed(packed, [*keys, "_lane"], [], partial(_advance, wait), schema, shards, Clock.WALL)
+    notices = thin_copies(stream.select(*keys)).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    inputs = packed.unionByName(notices.withColumn("_row", F.lit("")))
+    flushed = process_keyed(inputs, [*keys, "_lane"], [], partial(_advance, wait), schema, Clock.WALL)
     return flushed.withColumn("_row", unpack("_row", stream.select(row).schema[0].dataType)).select(
         *keys, "_row.*", *(F.timestamp_micros(name).alias(name) for name in _TIMES)
     )
@@ -40,5 +42,5 @@ def _advance(wait: AfterDelay, state: tuple | None, rows: Rows | None, now: int)
         due = wait.due(now)
         buffer = []
     if rows:
-        buffer.extend((row, now) for row in rows["_row"])
+        buffer.extend((row, now) for row in rows["_row"] if row)
     return Turn((due, buffer) if buffer else None, flushed, due)

@@ -64,6 +64,7 @@ BATCH_REPORTS = {
     players.posts_and_profiles: actions_sql.POSTS_AND_PROFILES,
     players.children_of_active_players: actions_sql.CHILDREN_OF_ACTIVE_PLAYERS,
     players.union_activity: actions_sql.ALL_ACTIVITY,
+    players.totals_with_only_profile: actions_sql.TOTALS_WITH_ONLY_PROFILE,
     players.players_without_profile: actions_sql.PLAYERS_WITHOUT_PROFILE,
     players.name_quartiles_per_team: actions_sql.NAME_QUARTILES,
     windows.offset_windows: actions_sql.TOTALS_IN_OFFSET_WINDOWS,
@@ -134,6 +135,8 @@ STREAM_REPORTS = {
     live_state.stream_team_changes: actions_sql.TEAM_CHANGES,
     live_state.stream_score_milestones: actions_sql.SCORE_MILESTONES,
     live_state.stream_team_rosters: actions_sql.TEAM_ROSTERS,
+    live_panes.stream_top_ten_panes: actions_sql.TEAM_HIGHLIGHTS,
+    live_windows.stream_side_input: actions_sql.POSTS_WITH_WINDOW_SCORES,
     live_state.stream_batches: actions_sql.HOURLY_DELIVERY_BATCHES,
     total_flow.total_flow_on_time: traffic_sql.ON_TIME_FLOWS,
     total_flow.total_flow_late_panes: traffic_sql.FLOW_DELTAS,

@@ -37,7 +37,7 @@ class Script:
 
     def resume(self):
         run, output = StreamRun(self.spark, f"{self.folder}/checkpoint"), f"{self.folder}/output"
-        self.report = run.to_table(self.operator(read_topic(self.spark, f"{self.folder}/topic", SCHEMA), run), output)
+        self.report = run.to_table(self.operator(read_topic(self.spark, f"{self.folder}/topic", SCHEMA)), output)
         rows = rows_of(read_table(self.spark, output).selectExpr(*self.columns))
         earlier, self.seen = self.seen, Counter(rows)
         return sorted((self.seen - earlier).elements())

@@ -38,7 +38,7 @@ def test_a_batch_that_fails_between_two_tables_is_not_written_twice(spark, tmp_p
 
 
 def test_a_batch_that_was_written_but_not_committed_still_updates_the_state(script):
-    stream = script(lambda rows, _: rows.select("id").dropDuplicates(), "id")
+    stream = script(lambda rows: rows.select("id").dropDuplicates(), "id")
     assert stream.send((1, "a", 0, 0, 0)) == [(1,)]
     for commit in (stream.folder / "checkpoint/commits").iterdir():
         commit.unlink()

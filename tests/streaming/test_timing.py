@@ -2,7 +2,7 @@
 
 import pytest
 
-from sluiceway.functions.times import HOUR, MINUTE
+from sluiceway.functions.times import HOUR, MINUTE, shifted
 from sluiceway.operators.aggregates import total
 from sluiceway.operators.windows import fixed_windows
 from sluiceway.session import default_settings
@@ -24,7 +24,7 @@ def hours(stream):
 
 
 def test_a_window_closes_by_arrival_and_not_by_event_times(script):
-    stream = script(lambda rows, _: final_windows(hours(rows), [], {"score": total("score")}), "score")
+    stream = script(lambda rows: final_windows(hours(rows), [], {"score": total("score")}), "score")
     assert stream.send((1, "a", 1, 5, 5), (2, "a", 100, 600, 6)) == []
     assert stream.send((3, "a", 2, 6, 69)) == []
     assert stream.send((4, "a", 4, 7, 70), (5, "a", 8, 7, 71)) == [(3,)]
@@ -32,7 +32,7 @@ def test_a_window_closes_by_arrival_and_not_by_event_times(script):
 
 
 def test_a_late_row_bridges_sessions_and_silence_ends_them(script):
-    def sessions(rows, _):
+    def sessions(rows):
         return final_sessions(rows, ["key"], "event_time", 5 * MINUTE, 20 * MINUTE, {"score": total("score")})
 
     stream = script(sessions, "score")
@@ -43,21 +43,28 @@ def test_a_late_row_bridges_sessions_and_silence_ends_them(script):
 
 
 def test_the_first_row_of_a_key_passes_at_once(script):
-    stream = script(lambda rows, _: first_per_key(hours(rows), ["key"], ["arrival_time", "id"], ["id"]), "id")
+    stream = script(lambda rows: first_per_key(hours(rows), ["key"], ["arrival_time", "id"], ["id"]), "id")
     assert stream.send((1, "a", 0, 1, 3), (3, "a", 0, 1, 2), (2, "a", 0, 1, 2)) == [(2,)]
     assert stream.send((4, "a", 0, 1, 4), (5, "a", 0, 61, 71)) == [(5,)]
     assert stream.report["state_rows"] == 1
 
 
-def test_a_redelivery_is_dropped_also_after_its_id_is_forgotten(script):
-    stream = script(lambda rows, _: each_message_once(rows, "id"), "id")
+def test_behind_the_watermark_a_first_delivery_is_kept_and_a_redelivery_dropped(script):
+    stream = script(lambda rows: each_message_once(rows, "id"), "id")
     assert stream.send((1, "a", 0, 0, 1), (1, "a", 0, 0, 1), (2, "a", 0, 0, 500)) == [(1,), (2,)]
-    assert stream.send((1, "a", 0, 0, 1), (2, "a", 0, 0, 500), (3, "a", 0, 0, 500)) == [(3,)]
-    assert (stream.report["late_rows_dropped"], stream.report["watermark"]) == (1, "2024-03-09T08:19:59.999Z")
+    assert stream.send((1, "a", 0, 0, 1), (2, "a", 0, 0, 500), (3, "a", 0, 0, 500), (4, "a", 0, 0, 2)) == [(3,), (4,)]
+    assert (stream.report["late_rows_dropped"], stream.report["watermark"]) == (0, "2024-03-09T08:19:50.000Z")
+
+
+def test_a_redelivery_is_dropped_also_after_its_id_is_forgotten(script):
+    stream = script(lambda rows: each_message_once(rows, "id", shifted("event_time", HOUR)), "id")
+    assert stream.send((1, "a", 0, 0, 1), (2, "a", 0, 500, 500)) == [(1,), (2,)]
+    assert stream.send((1, "a", 0, 0, 1), (3, "a", 0, 450, 450)) == [(3,)]
+    assert stream.report["state_rows"] == 2
 
 
 def test_a_lagging_source_is_waited_for_within_its_disorder(spark, script):
-    def totals(rows, _):
+    def totals(rows):
         return final_windows(hours(each_message_once(rows, "id")), [], {"score": total("score")})
 
     stream = script(totals, "score")
@@ -67,14 +74,14 @@ def test_a_lagging_source_is_waited_for_within_its_disorder(spark, script):
 
 
 def test_buffered_rows_are_held_until_expiry(script):
-    stream = script(lambda rows, _: release_in_order(hours(rows), [], ["event_time"], {"sum": "score"}), "id", "sum")
+    stream = script(lambda rows: release_in_order(hours(rows), [], ["event_time"], {"sum": "score"}), "id", "sum")
     assert stream.send((1, "a", 1, 9, 9), (2, "a", 2, 3, 65)) == []
     assert stream.wait_until(71) == [(1, 3), (2, 2)]
     assert stream.report["state_rows"] == 0
 
 
 def test_a_pair_comes_out_when_its_second_row_arrives(script):
-    def pairs(rows, _):
+    def pairs(rows):
         def side(key):
             own = hours(rows.where(rows.key == key))
             return own.withColumnRenamed("id", key).drop("key", "event_time", "arrival_time")
@@ -88,7 +95,7 @@ def test_a_pair_comes_out_when_its_second_row_arrives(script):
 
 
 def test_full_batches_do_not_wait_for_the_window(script):
-    stream = script(lambda rows, run: batches(hours(rows), ["key"], "id", "id", 2, run.shards), "string(members)")
+    stream = script(lambda rows: batches(hours(rows), ["key"], "id", "id", 2), "string(members)")
     assert stream.send((1, "a", 0, 1, 1), (2, "a", 0, 1, 1), (3, "a", 0, 1, 2)) == [("[1, 2]",)]
     assert stream.send((4, "a", 0, 1, 3), (5, "b", 0, 1, 3)) == [("[3, 4]",)]
     assert stream.wait_until(71) == [("[5]",)]
@@ -96,7 +103,7 @@ def test_full_batches_do_not_wait_for_the_window(script):
 
 
 def test_rosters_continue_and_are_forgotten(script):
-    stream = script(lambda rows, _: running_rosters(hours(rows), [], "key", "id", {"own": "score"}), "members", "own")
+    stream = script(lambda rows: running_rosters(hours(rows), [], "key", "id", {"own": "score"}), "members", "own")
     assert stream.send((1, "a", 1, 1, 1), (2, "b", 2, 1, 1)) == [(1, 1), (2, 2)]
     assert stream.send((3, "a", 4, 1, 2), (4, "c", 8, 1, 71)) == [(2, 5)]
     assert stream.report["state_rows"] == 0
@@ -105,9 +112,9 @@ def test_rosters_continue_and_are_forgotten(script):
 def test_panes_fire_as_the_clock_passes_them(script):
     policies = {"live": FiringPolicy(AfterDelay(5 * MINUTE), AfterDelay(10 * MINUTE), lateness=HOUR)}
 
-    def panes(rows, run):
+    def panes(rows):
         windows = fixed_windows(20 * MINUTE)
-        return aggregate_panes(rows, ["key"], SCORE, policies, run.shards, time="event_time", windows=windows)
+        return aggregate_panes(rows, ["key"], SCORE, policies, time="event_time", windows=windows)
 
     stream = script(panes, "key", "timing", "pane_score", "total_score")
     assert stream.send((1, "blue", 3, 0, 0), (2, "blue", 2, 1, 4), (3, "red", 5, 1, 6)) == [("blue", "EARLY", 5, 5)]
@@ -126,9 +133,9 @@ def test_panes_fire_as_the_clock_passes_them(script):
     ids=["once", "early"],
 )
 def test_panes_report_extremes_without_nulls(script, policy, expected):
-    def panes(rows, run):
+    def panes(rows):
         windows = fixed_windows(HOUR)
-        return aggregate_panes(rows, ["key"], SCORE, {"only": policy}, run.shards, time="event_time", windows=windows)
+        return aggregate_panes(rows, ["key"], SCORE, {"only": policy}, time="event_time", windows=windows)
 
     scores = [(1, "a", 9, 0, 0), (2, "a", None, 0, 0), (3, "a", -2, 0, 1), (4, "a", 3, 0, 30), (5, "a", 99, 0, 61)]
     assert script(panes, "timing", "pane_rows", "pane_best", "total_worst").send(*scores) == expected
@@ -137,8 +144,8 @@ def test_panes_report_extremes_without_nulls(script, policy, expected):
 def test_a_late_row_merges_sessions_that_have_fired(script):
     policy = SessionPolicy(5 * MINUTE, HOUR, late=AfterDelay(MINUTE))
 
-    def panes(rows, run):
-        return aggregate_session_panes(rows, ["key"], "event_time", SCORE, policy, run.shards)
+    def panes(rows):
+        return aggregate_session_panes(rows, ["key"], "event_time", SCORE, policy)
 
     stream = script(panes, "timing", "pane_score", "total_score", "supersedes", "is_last")
     assert stream.send((1, "a", 1, 0, 0), (2, "a", 2, 8, 8)) == [("ON_TIME", 1, 1, 0, False)]
@@ -153,9 +160,9 @@ def test_the_callers_own_state_and_timer(script):
             return Turn(None, [(len(seen), 2**62 + 1)])
         return Turn((seen or set()) | set(rows["score"].tolist()), wake_at=int(rows["at"][-1]) + 60_000_000)
 
-    def summaries(rows, run):
+    def summaries(rows):
         scores = rows.selectExpr("key", "score", "unix_micros(arrival_time) AS at")
-        return process_keyed(scores, ["key"], ["at"], distinct_scores, "scores int, exact long", run.shards)
+        return process_keyed(scores, ["key"], ["at"], distinct_scores, "scores int, exact long")
 
     stream = script(summaries, "key", "scores", "exact")
     assert stream.send((1, None, 7, 0, 0), (2, None, 8, 0, 0.5)) == []
