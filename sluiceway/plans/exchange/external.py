@@ -23,8 +23,8 @@ from sluiceway.sources.connectors import Connector, files
 from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import dataset_table, load, quarantine, read_table, write_table
 from sluiceway.sources.text import read_text
+from sluiceway.streaming.replay import replay
 from sluiceway.streaming.runs import StreamRun
-from sluiceway.streaming.topics import read_topic
 
 QUEUE_SCHEMA = "message_id bigint, line string, arrival_time timestamp"
 DEVICE_MESSAGE_SCHEMA = "topic string, payload binary, retained boolean, message_id bigint, arrival_time timestamp"
@@ -88,10 +88,11 @@ def run_message_queue_io(
 def message_queue_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's retained message after all queued scores have been announced."""
     folder = scratch_folder(spark, "devices")
-    queue = read_topic(spark, dataset_table(data_dir, "game_messages"), QUEUE_SCHEMA, clock=None)
-    devices = files(f"{folder}/topics")
-    StreamRun(spark, f"{folder}/checkpoint").to_writer(devices.stream_writer(score_announcements(queue)))
-    return retained_messages(devices.read(spark, DEVICE_MESSAGE_SCHEMA))
+    queue = {"format": "parquet", "path": f"{folder}/queue", "recursiveFileLookup": "true"}
+    devices = {"format": "parquet", "path": f"{folder}/topics"}
+    for _ in replay(load(spark, data_dir, "game_messages"), queue["path"]):
+        run_message_queue_io(spark, source=queue, target=devices, checkpoint=f"{folder}/checkpoint")
+    return retained_messages(Connector.of(devices).read(spark, DEVICE_MESSAGE_SCHEMA))
 
 
 def run_wide_column_export(spark: SparkSession, *, source: str, target: dict, columns: dict) -> None:
@@ -130,6 +131,7 @@ def run_connector_import(spark: SparkSession, *, source: dict, schema: str, outp
 
 def document_store_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers on a paid tier, queried back from the store that the profile lines were written to."""
-    store = files(scratch_folder(spark, "documents"), "json")
-    write_documents(load(spark, data_dir, "profile_lines"), CUSTOMER_SCHEMA, store)
+    folder = scratch_folder(spark, "documents")
+    store = files(f"{folder}/store", "json")
+    quarantine(write_documents(load(spark, data_dir, "profile_lines"), CUSTOMER_SCHEMA, store), f"{folder}/rejects")
     return store.read(spark, CUSTOMER_SCHEMA).where(F.col("tier") != "free")

@@ -1,16 +1,13 @@
 """External systems, reached through the Spark connectors that a deployment puts on the classpath.
 
 A job takes a :class:`Connector` and so runs unchanged against any system, or against plain files.
-The functions here only spell out the options of the well-known open-source connectors.
+A system's format name and options are those that its own Spark connector documents.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -64,41 +61,6 @@ def kafka(servers: str) -> Connector:
     return Connector("kafka", {"kafka.bootstrap.servers": servers})
 
 
-def kinesis(stream: str, region: str, endpoint: str, since: datetime | None = None) -> Connector:
-    """A sharded Kinesis stream, from its oldest record or from a time."""
-    position = "TRIM_HORIZON" if since is None else f"AT_TIMESTAMP {since.isoformat()}"
-    options = {"streamName": stream, "region": region, "endpointUrl": endpoint, "startingPosition": position}
-    return Connector("aws-kinesis", {f"kinesis.{key}": value for key, value in options.items()})
-
-
 def socket(host: str, port: int) -> Connector:
     """Lines of text from a socket. It cannot replay, so it is for trials only."""
     return Connector("socket", {"host": host, "port": str(port)})
-
-
-def cassandra(hosts: str, keyspace: str, table: str) -> Connector:
-    """A Cassandra table, scanned in parallel by token range."""
-    options = {"spark.cassandra.connection.host": hosts, "keyspace": keyspace, "table": table}
-    return Connector("org.apache.spark.sql.cassandra", options)
-
-
-def hbase(table: str, columns: Mapping[str, tuple[str, str]]) -> Connector:
-    """An HBase table as ``row_key`` and binary columns, each mapped to a (family, qualifier)."""
-    cells = (f"{name} BINARY {family}:{qualifier}" for name, (family, qualifier) in columns.items())
-    mapping = ", ".join(["row_key STRING :key", *cells])
-    options = {"hbase.table": table, "hbase.columns.mapping": mapping, "hbase.spark.use.hbasecontext": "false"}
-    return Connector("org.apache.hadoop.hbase.spark", options)
-
-
-def mongodb(
-    uri: str, database: str, collection: str, match: Mapping[str, Any] | None = None, batch_size: int = 1_024
-) -> Connector:
-    """A MongoDB collection. Reads return the documents that pass the server-side ``match``."""
-    options = {"connection.uri": uri, "database": database, "collection": collection, "maxBatchSize": str(batch_size)}
-    return Connector("mongodb", options | ({"aggregation.pipeline": json.dumps([{"$match": match}])} if match else {}))
-
-
-def elasticsearch(nodes: str, index: str, query: Mapping[str, Any] | None = None, batch_size: int = 1_000) -> Connector:
-    """An Elasticsearch index. Reads return the hits of ``query``."""
-    options = {"es.nodes": nodes, "es.resource": index, "es.batch.size.entries": str(batch_size)}
-    return Connector("es", options | ({"es.query": json.dumps({"query": query})} if query else {}))

@@ -20,7 +20,7 @@ def test_options_reach_the_named_source(spark):
     class Echo(DataSource, DataSourceReader):
         @classmethod
         def name(cls):
-            return "mongodb"
+            return "echo"
 
         def schema(self):
             return "option string, value string"
@@ -32,22 +32,11 @@ def test_options_reach_the_named_source(spark):
             return iter(self.options.items())
 
     spark.dataSource.register(Echo)
-    orders = connectors.mongodb("mongodb://db.test", "shop", "orders", {"paid": True})
-    options = dict(orders.read(spark, "unused int").collect())
-    assert (options["collection"], options["aggregation.pipeline"]) == ("orders", '[{"$match": {"paid": true}}]')
+    orders = connectors.Connector.of({"format": "echo", "collection": "orders"}).with_options({"paid": "true"})
+    assert dict(orders.read(spark, "unused int").collect()) == {"collection": "orders", "paid": "true"}
 
 
-def test_option_spellings():
-    assert connectors.kafka("broker.test:9092").options == {"kafka.bootstrap.servers": "broker.test:9092"}
-    assert connectors.socket("host.test", 9).options == {"host": "host.test", "port": "9"}
-    assert connectors.cassandra("db.test", "game", "players").options["keyspace"] == "game"
-    mapping = connectors.hbase("players", {"wins": ("stats", "w")}).options["hbase.columns.mapping"]
-    assert mapping == "row_key STRING :key, wins BINARY stats:w"
-    stream = connectors.kinesis("scores", "region", "https://stream.test", second(0))
-    position = stream.options["kinesis.startingPosition"]
-    assert position == "AT_TIMESTAMP 1970-01-01T00:00:00+00:00"
-    index = connectors.elasticsearch("es.test", "posts", {"match_all": {}})
-    assert index.options["es.query"] == '{"query": {"match_all": {}}}'
+def test_positions_become_seek_options():
     assert seek_options("t", second(2))["startingTimestamp"] == "2000"
     assert seek_options("t", {1: 5}) == {"assign": '{"t": [1]}', "startingOffsets": '{"t": {"1": 5}}'}
 
