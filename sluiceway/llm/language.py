@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.columns import ColumnOrName, as_column, let
 from sluiceway.llm.frames import attach, free_name, limit_arrow_batches, with_results, working_tables
 from sluiceway.llm.texts import list_array, slices, sums_between, text_bytes, text_udf
+from sluiceway.operators.joins import join_by_key
 from sluiceway.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -154,8 +155,8 @@ def _context_evidence(votes: DataFrame, languages: Sequence[str]) -> DataFrame:
             return F.zip_with(overall, names, lambda share, name: (1 - trust) * share + F.when(name == code, trust).otherwise(0))
 
         for level in ("declared", "suffix", "domain", "host"):
-            sums = cells.groupBy(level).agg(total).withColumnRenamed("votes", f"{level}_votes")
-            joined = joined.join(store(sums), level, "left")
+            sums = cells.dropna(subset=level).groupBy(level).agg(total).withColumnRenamed("votes", f"{level}_votes")
+            joined = join_by_key(joined, sums, [level], "left")
         prior = hinted(F.try_element_at(country, "suffix"))
         for level in ("suffix", "domain", "host"):
             prior = _smoothed(F.col(f"{level}_votes"), prior)
