@@ -83,7 +83,8 @@ def jaccard_components(
         bridges = _verified(_pairs_across_roots(_postings(grouped, index.boundary, ratio), ratio, store), index.sets, ratio)
         merged = with_roots(grouped, component_roots(bridges.select("low_root", "high_root"), store), "root")
         linked = with_smallest_id(merged.select(*_SET_NAME, "first_id", "root"), "first_id").drop("first_id")
-        classes = join_by_key(index.classes, linked, _SET_NAME, "left")
+        # Stored, so that the next join has a shuffle of its own, in which a large class of copies can be split.
+        classes = store(join_by_key(index.classes, linked, _SET_NAME, "left"))
         rows = join_by_key(index.documents, classes.drop("size"), _SET_NAME, "left")
         result = rows.select("id", "size", F.coalesce("component_id", "first_id", "id"), "text_hash")
         return materialize(result.toDF(id_column, "n_shingles", "component_id", "text_hash"))
