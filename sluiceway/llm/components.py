@@ -17,7 +17,9 @@ from sluiceway.operators.joins import join_by_key
 def component_roots(links: DataFrame, store: Store) -> DataFrame:
     """For links in two columns: each ``node`` that can reach a smaller one, and the smallest as its ``root``."""
     one, other = map(F.col, links.columns)
-    edges = store(links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("to")))
+    edges = store(
+        links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("to"))
+    )
     while not _are_stars(edges):
         edges = store(_small_star(store(_large_star(edges))))
     return edges.withColumnRenamed("to", "root")

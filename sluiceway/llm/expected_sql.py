@@ -1,4 +1,4 @@
-"""DuckDB SQL for those corpus reports, or parts of them, that it can state. It compares all pairs: small tables only."""
+"""DuckDB SQL for the corpus reports that it can state. It compares all pairs: small tables only."""
 
 JACCARD_COMPONENTS = r"""
 WITH RECURSIVE split AS (
@@ -6,12 +6,13 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 common AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * common.n >= 85 * (a.n + b.n - common.n)),

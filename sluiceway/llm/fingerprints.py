@@ -137,14 +137,18 @@ def _bloom_chains(features: np.ndarray, bounds: np.ndarray) -> pa.Array:
     for part in range(BITS_PER_FEATURE):
         bits[filters, features // _FILTER_BITS**part % _FILTER_BITS] = True
     offsets = (chain_bounds * FILTER_BYTES).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(np.packbits(bits))])
+    return pa.Array.from_buffers(
+        pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(np.packbits(bits))]
+    )
 
 
 def _chain_likeness(one: bytes, other: bytes) -> float:
     """Each filter is sought in two neighbouring filters of the other chain, as an insertion shifts features along."""
     if one == other or not one or not other:
         return float(one == other)
-    shorter, longer = (np.frombuffer(chain, np.uint64).reshape(-1, FILTER_BYTES // 8) for chain in sorted((one, other), key=len))
+    shorter, longer = (
+        np.frombuffer(chain, np.uint64).reshape(-1, FILTER_BYTES // 8) for chain in sorted((one, other), key=len)
+    )
     short_bits, long_bits = (np.bitwise_count(chain).sum(axis=1, dtype=float) for chain in (shorter, longer))
     found_in_longer, found_in_shorter, previous = 0.0, 0.0, 0.0
     for bloom, bits in zip(shorter, short_bits):

@@ -74,7 +74,9 @@ def uniform(seed: int, *keys: ColumnOrName) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 
 
-def bounded_sample(rows: DataFrame, size: int, keys: Sequence[str], seed: int = 0, total: int | None = None) -> DataFrame:
+def bounded_sample(
+    rows: DataFrame, size: int, keys: Sequence[str], seed: int = 0, total: int | None = None
+) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of their ``keys``. ``total`` is the number of rows, if it is known.
 
     The hash first thins the rows to little more than that number, so hardly more ever meet in one place.

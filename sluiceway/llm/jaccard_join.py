@@ -80,7 +80,9 @@ def jaccard_components(
         index = _build_index(documents.select(id_column, text_column), width, ratio, boundary, store)
         stars = _verified(_pivot_pairs(_postings(index.prefixes, index.boundary, ratio)), index.sets, ratio)
         grouped = store(with_roots(index.prefixes, component_roots(stars.select("one", "other"), store), "set_id"))
-        bridges = _verified(_pairs_across_roots(_postings(grouped, index.boundary, ratio), ratio, store), index.sets, ratio)
+        bridges = _verified(
+            _pairs_across_roots(_postings(grouped, index.boundary, ratio), ratio, store), index.sets, ratio
+        )
         merged = with_roots(grouped, component_roots(bridges.select("low_root", "high_root"), store), "root")
         linked = with_smallest_id(merged.select(*_SET_NAME, "first_id", "root"), "first_id").drop("first_id")
         # Stored, so that the next join has a shuffle of its own, in which a large class of copies can be split.
@@ -250,7 +252,9 @@ def _pairs_across_roots(postings: DataFrame, ratio: Fraction, store: Store) -> D
         (F.min("root") != F.max("root")).alias("is_mixed"),
     )
     fits_any = (F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach"))
-    entry = F.struct("set_id", "root", "size", "reach", "bitmap", (F.col("root") != F.col("central_root")).alias("scans"))
+    entry = F.struct(
+        "set_id", "root", "size", "reach", "bitmap", (F.col("root") != F.col("central_root")).alias("scans")
+    )
     entries = join_by_key(postings, lists.where("is_mixed"), ["key"]).where(fits_any)
     entries = store(entries.select("key", "lanes", entry.alias("entry")))
 

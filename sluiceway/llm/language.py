@@ -53,6 +53,7 @@ _FOREIGN_SHARE = 0.05
 _PRIOR_PAGES = 20.0
 _TRUST_IN_HINTS = 0.8
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
+_SUFFIX = r"(?<=\.)[a-z]+$"
 _DOMAIN = r"[^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)$"
 
 
@@ -114,7 +115,9 @@ def identify_languages(
     """
     limit_arrow_batches(rows.sparkSession)
     known = model.languages[1:]
-    evidence, site, context, posterior = (free_name(rows, name) for name in ("evidence", "site", "context", "posterior"))
+    evidence, site, context, posterior = (
+        free_name(rows, name) for name in ("evidence", "site", "context", "posterior")
+    )
     host, declared = (F.lit(None) if value is None else as_column(value) for value in (host, declared))
     declared = let(declared.cast("string"), lambda code: F.when(code.isin(*known), code))
     origin = F.struct(host.cast("string").alias("host"), declared.alias("declared"))
@@ -138,10 +141,11 @@ def identify_languages(
 
 
 def _context_evidence(votes: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """For each ``host`` and ``declared`` language, the logarithm of the host's prior times the declaration's likelihood."""
+    """Per ``host`` and ``declared`` language, the log of the host's prior times the declaration's likelihood."""
     total = F.array(*(F.zeroifnull(F.sum(F.col("votes")[place])) for place in range(len(languages)))).alias("votes")
-    country = F.create_map(*(F.lit(x) for code, suffixes in COUNTRY_SUFFIXES.items() for s in suffixes for x in (s, code)))
-    address = {"domain": F.regexp_substr("host", F.lit(_DOMAIN)), "suffix": F.regexp_substr("host", F.lit(r"(?<=\.)[a-z]+$"))}
+    spoken = {suffix: code for code, suffixes in COUNTRY_SUFFIXES.items() for suffix in suffixes}
+    country = F.map_from_arrays(F.lit(list(spoken)), F.lit(list(spoken.values())))
+    address = {"domain": F.regexp_substr("host", F.lit(_DOMAIN)), "suffix": F.regexp_substr("host", F.lit(_SUFFIX))}
 
     with working_tables(votes.sparkSession) as store:
         cells = joined = store(votes.groupBy("host", "declared").agg(total).withColumns(address))
@@ -152,7 +156,9 @@ def _context_evidence(votes: DataFrame, languages: Sequence[str]) -> DataFrame:
             """The corpus's shares, moved towards a language if the model knows it."""
             trust = F.when(code.isin(*languages), _TRUST_IN_HINTS).otherwise(0.0)
             names = F.lit(list(languages))
-            return F.zip_with(overall, names, lambda share, name: (1 - trust) * share + F.when(name == code, trust).otherwise(0))
+            return F.zip_with(
+                overall, names, lambda share, name: (1 - trust) * share + F.when(name == code, trust).otherwise(0)
+            )
 
         for level in ("declared", "suffix", "domain", "host"):
             sums = cells.dropna(subset=level).groupBy(level).agg(total).withColumnRenamed("votes", f"{level}_votes")
@@ -169,7 +175,11 @@ def _context_evidence(votes: DataFrame, languages: Sequence[str]) -> DataFrame:
 def _smoothed(votes: Column, parent: Column) -> Column:
     """A group's shares of the languages, as if it had some more pages with the shares of its parent."""
     pages = F.aggregate(votes, F.lit(_PRIOR_PAGES), lambda total, vote: total + vote)
-    return let(parent, lambda shares: F.coalesce(F.zip_with(votes, shares, lambda v, s: (v + _PRIOR_PAGES * s) / pages), shares))
+
+    def blended(shares: Column) -> Column:
+        return F.coalesce(F.zip_with(votes, shares, lambda vote, share: (vote + _PRIOR_PAGES * share) / pages), shares)
+
+    return let(parent, blended)
 
 
 def _normalised(logarithms: Column) -> Column:

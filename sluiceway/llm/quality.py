@@ -52,7 +52,7 @@ class Logistic(NamedTuple):
 
 
 class QualityModel(NamedTuple):
-    """A calibrated model for each view, the model that combines their log-odds, and how many examples each was given."""
+    """A calibrated model per view, the model that combines them, and how many pseudo-labels each was given."""
 
     views: dict[str, Logistic]
     combination: Logistic
@@ -81,9 +81,12 @@ def score_quality(
     model = co_train(examples, training)
     logits = examples.select("id", _logits(model.views).alias("logits"))
     own = [F.col("logits")[view] for view in VIEWS]
-    combined = sum(logit * float(weight) for logit, weight in zip(own, model.combination.weights)) + model.combination.bias
+    weights, bias = model.combination
+    combined = sum(logit * float(weight) for logit, weight in zip(own, weights)) + bias
     scores = ((1 + F.tanh(logit / 2)) / 2 for logit in (*own, combined))
-    return logits.select("id", *scores, combined >= 0).toDF(id_column, "content_score", "metadata_score", "quality_score", "keep")
+    return logits.select("id", *scores, combined >= 0).toDF(
+        id_column, "content_score", "metadata_score", "quality_score", "keep"
+    )
 
 
 def labelled_views(
@@ -117,8 +120,10 @@ def co_train(examples: DataFrame, training: CoTraining = CoTraining()) -> Qualit
         is_sure = {view: F.abs(F.col("logits")[view]) >= margin for view in VIEWS}
         totals = scored.agg(*(F.count_if(is_sure[view]).alias(view) for view in VIEWS)).first()
         for teacher, pupil in (VIEWS, VIEWS[::-1]):
-            chosen = bounded_sample(scored.where(is_sure[teacher]), training.pseudo_labels, row_key, exchange, totals[teacher])
-            lessons[pupil].append(chosen.select(pupil, (F.col("logits")[teacher] > 0).cast("double").alias("label")).toArrow())
+            confident = scored.where(is_sure[teacher])
+            chosen = bounded_sample(confident, training.pseudo_labels, row_key, exchange, totals[teacher])
+            pseudo_label = (F.col("logits")[teacher] > 0).cast("double").alias("label")
+            lessons[pupil].append(chosen.select(pupil, pseudo_label).toArrow())
         models = {view: _fit_view(view, lessons[view], models[view]) for view in VIEWS}
 
     pseudo_labelled = {view: sum(map(len, lessons[view][1:])) for view in VIEWS}
@@ -152,7 +157,9 @@ def fit_logistic(
 def _fit_view(view: str, lessons: Sequence[pa.Table], start: Logistic | None = None) -> Logistic:
     rows = pa.concat_tables(lessons, promote_options="default").sort_by([(view, "ascending"), ("label", "ascending")])
     features = unpacked(rows[view], view)
-    return fit_logistic(features, rows["label"].to_numpy(), Logistic(np.zeros(features.shape[1])), _WEIGHT_PENALTY, start)
+    return fit_logistic(
+        features, rows["label"].to_numpy(), Logistic(np.zeros(features.shape[1])), _WEIGHT_PENALTY, start
+    )
 
 
 def _calibrate(models: dict[str, Logistic], held_out: pa.Table) -> tuple[dict[str, Logistic], Logistic]:
@@ -160,7 +167,9 @@ def _calibrate(models: dict[str, Logistic], held_out: pa.Table) -> tuple[dict[st
     labels, calibrated = held_out["label"].to_numpy(), {}
     features = {view: unpacked(held_out[view], view) for view in VIEWS}
     for view, model in models.items():
-        (slope,), shift = fit_logistic(model.logits(features[view])[:, None], labels, Logistic(np.ones(1)), _CALIBRATION_PENALTY)
+        (slope,), shift = fit_logistic(
+            model.logits(features[view])[:, None], labels, Logistic(np.ones(1)), _CALIBRATION_PENALTY
+        )
         calibrated[view] = Logistic(slope * model.weights, slope * model.bias + shift)
     logits = np.column_stack([calibrated[view].logits(features[view]) for view in VIEWS])
     return calibrated, fit_logistic(logits, labels, Logistic(np.full(2, 0.5)), _CALIBRATION_PENALTY)

@@ -76,10 +76,14 @@ def _metadata(data: bytes, bounds: np.ndarray, attribute_hashes: pa.Array) -> np
     bins = pc.list_flatten(attribute_hashes).to_numpy() % _ATTRIBUTE_BINS
     attributes = _histograms(pc.list_parent_indices(attribute_hashes).to_numpy(), bins, len(sizes), _ATTRIBUTE_BINS)
     scale = np.log1p(np.column_stack([sizes, counts[:, -1]]))
-    return np.column_stack([attributes / 10, np.sqrt(counts / sizes[:, None]), scale / 10, np.minimum(compressed / sizes, 1)])
+    return np.column_stack(
+        [attributes / 10, np.sqrt(counts / sizes[:, None]), scale / 10, np.minimum(compressed / sizes, 1)]
+    )
 
 
-def _histograms(rows: np.ndarray, bins: np.ndarray, height: int, width: int, weights: np.ndarray | None = None) -> np.ndarray:
+def _histograms(
+    rows: np.ndarray, bins: np.ndarray, height: int, width: int, weights: np.ndarray | None = None
+) -> np.ndarray:
     return np.bincount(rows * width + bins, weights, height * width).reshape(height, width)
 
 

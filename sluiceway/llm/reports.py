@@ -45,7 +45,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document, with sources weighing 1, 2 and 3 in turn."""
+    """The words that a mix as large as the corpus takes from each document; sources weigh 1, 2 and 3 in turn."""
     documents = load_spread(spark, data_dir, "documents", "doc_id", "text", "source")
     copies = mix_sources(documents, cyclic_weights(SOURCE_WEIGHTS), keep_unused=True)
     per_document = copies.groupBy("doc_id", "size", "source_size", "target")
@@ -71,7 +71,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's number of SentencePiece ids, and SHA-256 digests of the ids and of the text that they decode to."""
+    """Every document's number of SentencePiece ids, and SHA-256 digests of the ids and of their decoded text."""
     pieces = SentencePieces(spark)
     documents = load_spread(spark, data_dir, "documents", "doc_id", "text")
     return documents.withColumn("coded", pieces.round_trip("text")).select(

@@ -137,7 +137,9 @@ class Vocabulary:
         try:
             return joined.cast(pa.string())
         except pa.ArrowInvalid:
-            return pa.array(text.decode(errors="surrogateescape").translate(_ESCAPED_BYTES) for text in joined.to_pylist())
+            return pa.array(
+                text.decode(errors="surrogateescape").translate(_ESCAPED_BYTES) for text in joined.to_pylist()
+            )
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -149,7 +151,7 @@ class Vocabulary:
         return automaton
 
     def _encode_word(self, word: str) -> bytes:
-        """``last[i]`` is the last piece of the prefix that ends at i: its last character, unless a longer piece fits."""
+        """``last[i]`` is the last piece of the prefix up to i: its last character, unless a longer piece fits."""
         last, compatible, settled = [*word, ""], self._compatible, -1
         for end, (piece, length) in self._automaton.iter(word):
             if end != settled and compatible[last[end - length], piece]:
@@ -183,7 +185,7 @@ class Vocabulary:
                 right_step += 1
 
     def _merge_history(self, piece: str) -> list[tuple[float, str, str]]:
-        """Each stage of building a piece: the next merge's rank, the first and the last part. None if it is never built."""
+        """The next merge's rank and the two outer parts at each stage of a piece; empty if it is never built."""
         parts, history = list(piece) or [""], []
         while len(parts) > 1:
             rank, place = min((self._ranks.get(a + b, math.inf), place) for place, (a, b) in enumerate(pairwise(parts)))

@@ -63,7 +63,9 @@ def assign_shards(
     offsets = counts.select("shard", "lane", F.zeroifnull(F.sum("count").over(earlier_lanes)).alias("offset"))
     joined = attach(placed, offsets, {"shard": F.col(shard), "lane": F.col(lane)}, before)
     in_lane = F.row_number().over(Window.partitionBy(shard, lane).orderBy(draw, key, *order))
-    return with_results(joined, {"shard": F.col(shard), "slot": F.col(before)["offset"] + in_lane - 1}, shard, lane, before)
+    return with_results(
+        joined, {"shard": F.col(shard), "slot": F.col(before)["offset"] + in_lane - 1}, shard, lane, before
+    )
 
 
 def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
@@ -73,5 +75,5 @@ def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` to a new folder: ``shard=<n>/``, each file in the order of its slots."""
+    """Write the result of :func:`assign_shards` to a new folder, as ``shard=<n>/`` with each file in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

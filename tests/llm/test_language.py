@@ -18,7 +18,9 @@ PAGES = "name string, text string, host string, declared string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(table(spark, [(f"{t} {AMBIGUOUS}", code) for code, t in SPEECH.items()], "text string, lang string"))
+    return train_language_model(
+        table(spark, [(f"{t} {AMBIGUOUS}", code) for code, t in SPEECH.items()], "text string, lang string")
+    )
 
 
 def verdicts(spark, model, rows):
@@ -35,7 +37,8 @@ def test_held_out_documents_are_identified(spark, sample_dir):
 
 def test_page_texts_agree_with_their_declarations(spark, sample_dir):
     pages = reports.page_languages(spark, sample_dir).toPandas()
-    assert 0.95 <= (pages.text_language == pages.declared_language).mean() <= (pages.language == pages.declared_language).mean()
+    alone, fused = ((pages[name] == pages.declared_language).mean() for name in ("text_language", "language"))
+    assert 0.95 <= alone <= fused
 
 
 def test_each_kind_of_evidence_settles_an_ambiguous_text_but_not_a_clear_one(spark, model):
@@ -68,8 +71,13 @@ def test_odd_texts_unwanted_languages_and_clashing_columns(spark, model):
 
 
 def test_what_pages_and_addresses_say(spark):
-    page = "<HTML dir=ltr xml:LANG = 'De-AT'><script>a='</p>'</script><nav>menu</nav><!-- <b>ad --><p>1 < 2&nbsp;wahr<style>"
-    rows = [(page, "HTTPS://user@Www.Made-Up.example.:8080/a?b=//c"), ("<html><p lang=fr>x", "no address"), (None, None)]
+    page = "<HTML dir=ltr xml:LANG = 'De-AT'><script>a='</p>'</script><nav>menu</nav>"
+    page += "<!-- <b>ad --><p>1 < 2&nbsp;wahr<style>"
+    rows = [
+        (page, "HTTPS://user@Www.Made-Up.example.:8080/a?b=//c"), ("<html><p lang=fr>x", "no address"), (None, None)
+    ]
     pages = table(spark, rows, "html string, url string")
     found = pages.select(F.split(F.trim(visible_text("html")), " +"), declared_language("html"), host_of("url"))
-    assert_rows(found, [(["1", "<", "2", "wahr"], "de", "www.made-up.example"), (["x"], None, None), (None, None, None)])
+    assert_rows(
+        found, [(["1", "<", "2", "wahr"], "de", "www.made-up.example"), (["x"], None, None), (None, None, None)]
+    )

@@ -5,7 +5,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluiceway.llm import reports
 from sluiceway.llm.mixing import cyclic_weights, fixed_weights, mix_sources, source_targets
@@ -40,7 +39,9 @@ def test_weighted_sources_give_all_they_may_when_the_budget_is_out_of_reach(spar
 
 def test_sources_come_near_their_targets_in_any_partitioning(spark):
     rng = random.Random(7)
-    rows = [(n, rng.choices(["hot", "warm", "rare", None], [60, 20, 2, 18])[0], rng.randint(1, 99)) for n in range(30_000)]
+    rows = [
+        (n, rng.choices(["hot", "warm", "rare", None], [60, 20, 2, 18])[0], rng.randint(1, 99)) for n in range(30_000)
+    ]
     documents = table(spark, rows, "doc_id long, source string, tokens long")
     mixed = mix_sources(documents, cyclic_weights([1, 2, 3]), "tokens")
     copies = mixed.toPandas()

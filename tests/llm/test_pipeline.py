@@ -41,11 +41,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     rng = random.Random(20)
     clean = dict(enumerate(prose(12, rng) for _ in range(60)))
     own, long_text = prose(8, rng), prose(3000, rng)
-    planted = {60: clean[0], 61: f"{clean[1]} more", 62: f"{own}\n{clean[2]}", 63: f"{clean[3]} {clean[4]}", 64: long_text}
+    planted = {
+        60: clean[0], 61: f"{clean[1]} more", 62: f"{own}\n{clean[2]}", 63: f"{clean[3]} {clean[4]}", 64: long_text
+    }
     rows = [(number, text, "xx", ["a", "b", None][number % 3], None) for number, text in (clean | planted).items()]
     rows += [rows[5], (None, prose(3, rng), None, None, None)]
     rows += [(number, text, None, "a", 0) for number, text in enumerate([None, "", "1234", "漢字だけの文章"], 70)]
-    docs = table(spark, rows, DOCUMENTS).withColumns({name: F.lit("own") for name in ("language", "size", "removed", "a.b")})
+    docs = table(spark, rows, DOCUMENTS).withColumns(
+        {name: F.lit("own") for name in ("language", "size", "removed", "a.b")}
+    )
 
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:

@@ -39,7 +39,9 @@ def test_the_fit_recovers_known_weights():
     rng = np.random.default_rng(19)
     features = rng.standard_normal((20_000, 2))
     labels = rng.logistic(size=20_000) < features @ [2, -1] + 0.5
-    assert np.append(*fit_logistic(features, labels, Logistic(np.zeros(2)), 1.0)) == pytest.approx([2, -1, 0.5], abs=0.1)
+    assert np.append(
+        *fit_logistic(features, labels, Logistic(np.zeros(2)), 1.0)
+    ) == pytest.approx([2, -1, 0.5], abs=0.1)
 
 
 def test_without_usable_labels_every_odd_row_scores_one_half(spark):

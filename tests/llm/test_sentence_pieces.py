@@ -37,13 +37,19 @@ def test_every_piece_and_runs_of_pieces_encode_alike():
 
 
 def test_runs_of_equal_rank_merge_from_the_left():
-    assert_encodes_alike([f"{edge}{unit * n}{edge}" for unit in " =-a.\r" for n in range(80) for edge in ("", "the", "é")])
+    assert_encodes_alike(
+        [f"{edge}{unit * n}{edge}" for unit in " =-a.\r" for n in range(80) for edge in ("", "the", "é")]
+    )
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.integers(0, 275) | st.sampled_from([0, 1, 2, 35, 28705]) | st.integers(0, 31_999)), max_size=4))
+@given(
+    st.lists(st.lists(st.integers(0, 275) | st.sampled_from([0, 1, 2, 35, 28705]) | st.integers(0, 31_999)), max_size=4)
+)
 def test_any_ids_decode_alike(lists):
-    assert VOCABULARY.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [LIBRARY.decode(ids) or "" for ids in lists]
+    assert VOCABULARY.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [
+        LIBRARY.decode(ids) or "" for ids in lists
+    ]
 
 
 def test_odd_texts_and_lists_in_spark(spark):

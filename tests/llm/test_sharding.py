@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sluiceway.llm.sharding import assign_shards, jump_hash, moved_rows, write_shards
 from tests.comparison import assert_rows, rows_of

@@ -46,7 +46,9 @@ def test_long_passages_go_and_short_boilerplate_stays(spark):
     passage, one_sentence, boilerplate = prose(6, rng), prose(1, rng, 55), prose(3, rng, 4)
     a, b, c, d, e, f = (prose(2, rng) for _ in range(6))
     first = f"{boilerplate}\n{passage}\n{a}\n{one_sentence}\n"
-    texts = [first, f"{b}\n{passage.replace(' ', '  ')}\n{c}", f'{d}" {one_sentence}\r\n{e}', f" {boilerplate}\n{f} ", first]
+    texts = [
+        first, f"{b}\n{passage.replace(' ', '  ')}\n{c}", f'{d}" {one_sentence}\r\n{e}', f" {boilerplate}\n{f} ", first
+    ]
     assert [row.text for row in cleaned(spark, texts)] == [first, f"{b}\n{c}", f'{d}"\r\n{e}', texts[3], ""]
 
 
@@ -62,5 +64,7 @@ def test_odd_texts_ids_and_columns(spark):
     kept = [*enumerate(ODD_TEXTS), (20, passage), (20, passage), (21, "other")]
     documents = table(spark, [*kept, (21, passage), (None, f"{passage} {passage}")])
     found = remove_repeated_spans(documents.withColumns({"removed": F.lit("old"), "_seen": F.lit("own")}))
-    assert found.columns == ["doc_id", "text", "_seen", "n_sentences", "n_removed_sentences", "n_removed_chars", "removed"]
+    assert found.columns == [
+        "doc_id", "text", "_seen", "n_sentences", "n_removed_sentences", "n_removed_chars", "removed"
+    ]
     assert_rows(found.select("doc_id", "text"), [*kept, (21, ""), (None, passage)])
