@@ -35,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 0.8 of their five-word shingles, and one of repeated rows."""
+    """Keep the first of each group linked at 0.8 on five-word shingles, and one of repeated rows."""
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -47,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources, null among them, weigh 1, 2 and 3 in turn. Copies keep their id."""
+    """Repeat and leave out documents until the sources, null too, weigh 1, 2 and 3 in turn. Ids stay as they are."""
     return _like(docs, mix_sources(_shielded(docs), cyclic_weights(SOURCE_WEIGHTS)))
 
 
