@@ -378,7 +378,8 @@ WITH counted AS (SELECT *, team AS k, window_start + INTERVAL 1 HOUR AS ends FRO
 firings AS (
     SELECT k, window_start, 'EARLY' AS timing, due AS fired_at FROM {delayed_firings("counted", 5)}
     WHERE due < window_start + INTERVAL 1 HOUR
-    UNION SELECT k, window_start, if(arrival_time < ends, 'ON_TIME', 'LATE'), greatest(arrival_time, ends) FROM counted),
+    UNION SELECT k, window_start, if(arrival_time < ends, 'ON_TIME', 'LATE'), greatest(arrival_time, ends)
+    FROM counted),
 covered AS (
     SELECT *, count(*) OVER (PARTITION BY k, window_start, timing, fired_at, score) AS uses
     FROM firings JOIN counted USING (k, window_start)

@@ -85,7 +85,9 @@ class CellTable:
         """Apply the valid groups, unless ``load`` was applied already, and return the rejected ones."""
         accepted, rejected = screen_groups(mutations)
         changes = accepted.select("mutation_id", "mutation", *CELL, "cell_value")
-        self._table.append_once(changes.sortWithinPartitions("row_key") if self._table.exists() else _folded(changes), load)
+        self._table.append_once(
+            changes.sortWithinPartitions("row_key") if self._table.exists() else _folded(changes), load
+        )
         return rejected
 
     def compact(self) -> None:

@@ -49,9 +49,11 @@ def store_files(
 def read_stored_files(spark: SparkSession, table: str, parser: Parser) -> DataFrame:
     """Read each file's last version through a parser: :func:`parse_lines`, or one from :func:`stream_parser`."""
     chunks = read_table(spark, table)
-    versions = chunks.where(F.zeroifnull("chunk_index") == 0).groupBy("file_id")
-    replaced = materialize(versions.agg(F.max("version").alias("last"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    current = join_by_key(chunks, replaced, ["file_id"], "left").where(F.col("version") == F.coalesce("last", "version"))
+    versions = chunks.where(F.zeroifnull("chunk_index") == 0)
+    per_file = versions.groupBy("file_id").agg(F.max("version").alias("last"), F.count("*").alias("versions"))
+    replaced = materialize(per_file.where("versions > 1").drop("versions"))
+    is_current = F.col("version") == F.coalesce("last", "version")
+    current = join_by_key(chunks, replaced, ["file_id"], "left").where(is_current)
     return parser(current.dropna(subset="chunk_index").drop("version", "last"))
 
 

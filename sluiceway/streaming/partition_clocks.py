@@ -65,9 +65,13 @@ def aggregate_log(
         lowest = F.when(F.count("_mark") >= clock.partitions, F.min("_mark"))
         beat = heartbeat(spark, F.coalesce(marks.read([load]).agg(lowest).scalar(), F.timestamp_millis(F.lit(0))))
 
-        windowed = assign_windows(with_previous(known, ["partition"], ["offset"], {"_before": "_mark"}), "_time", windows)
+        windowed = assign_windows(
+            with_previous(known, ["partition"], ["offset"], {"_before": "_mark"}), "_time", windows
+        )
         is_late = (F.col("_before") >= F.col("window_end")).eqNullSafe(True).alias("_late")
-        with cached(windowed.groupBy(*keys, *WINDOW, is_late).agg(F.count("*").alias("_n"), *partials(measures))) as parts:
+        with cached(
+            windowed.groupBy(*keys, *WINDOW, is_late).agg(F.count("*").alias("_n"), *partials(measures))
+        ) as parts:
             timely = parts.where("NOT _late").drop("_late", "_n").withColumn(ARRIVAL, F.timestamp_millis(F.lit(0)))
             if FolderTable(spark, topic).append_once(timely.unionByName(beat, allowMissingColumns=True), load):
                 counts["late_records"] += parts.where("_late").agg(F.sum("_n")).first()[0] or 0

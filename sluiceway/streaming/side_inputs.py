@@ -38,7 +38,9 @@ def with_side_aggregates(
     amounts, inputs = Amounts.of(side, folds)
     readers = open_windows(main, time, windows, lateness).select(*WINDOW, pack(F.struct(*main.columns)).alias("_row"))
     readers, values = in_lanes(readers, open_windows(side, time, windows).select(*WINDOW, *inputs), lanes)
-    readers = readers.withColumns({"_copies": F.lit(1).cast("long")} | dict(zip(amounts.columns, map(F.lit, amounts.nothing))))
+    readers = readers.withColumns(
+        {"_copies": F.lit(1).cast("long")} | dict(zip(amounts.columns, map(F.lit, amounts.nothing)))
+    )
     both = readers.unionByName(values.withColumns({"_row": F.lit(""), "_copies": F.lit(0)}))
 
     schema = ", ".join(["_row string", *(f"total_{name} {kind}" for name, kind in zip(amounts.names, amounts.types))])

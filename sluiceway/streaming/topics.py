@@ -74,7 +74,9 @@ def read_topic(
     if where is not None:
         stream = stream.where(where | is_heartbeat)
     if clock:
-        stream = with_clock(stream.withColumn(clock, shifted(F.coalesce(_HEARTBEAT, clock), clock_shift)), clock, disorder)
+        stream = with_clock(
+            stream.withColumn(clock, shifted(F.coalesce(_HEARTBEAT, clock), clock_shift)), clock, disorder
+        )
     return stream.where(~is_heartbeat).drop(_HEARTBEAT)
 
 

@@ -10,7 +10,9 @@ from tests.streaming.conftest import minute
 
 def deliver(spark, folder, job, *scores):
     """Publish scores of (id, user, points, arrival), all played at minute 0, and let the job catch up."""
-    rows = [(number, f"{user},red,{points},0", arrival, minute(0).isoformat()) for number, user, points, arrival in scores]
+    rows = [
+        (number, f"{user},red,{points},0", arrival, minute(0).isoformat()) for number, user, points, arrival in scores
+    ]
     schema = "message_id long, line string, arrival_time timestamp, timestamp_ms string"
     publish(spark.createDataFrame(rows, schema).coalesce(2), f"{folder}/topic")
     job(spark, source=f"{folder}/topic", output=f"{folder}/output", checkpoint=f"{folder}/checkpoint")
@@ -28,7 +30,9 @@ def test_team_totals_fire_exactly_early_on_time_and_late(spark, tmp_path):
 def test_no_user_is_late_and_totals_fire_ten_minutes_after_the_true_arrival(spark, tmp_path):
     arrival = minute(600) + 9 * SECOND
     deliver(spark, tmp_path, run_leaderboard_users, (1, "a", 1, arrival))
-    behind = (1, "a", 1, arrival), (2, "b", 2, arrival - 5 * MILLISECOND), (3, "c", 4, minute(1)), (4, "d", 8, minute(611))
+    behind = (1, "a", 1, arrival), (
+        2, "b", 2, arrival - 5 * MILLISECOND
+    ), (3, "c", 4, minute(1)), (4, "d", 8, minute(611))
     entries = deliver(spark, tmp_path, run_leaderboard_users, *behind)
     assert_rows(entries.select("user_name", "total_score"), [("a", 1), ("b", 2), ("c", 4)])
     assert_rows(entries.where("user_name = 'a'").select("fired_at"), [(arrival + 10 * MINUTE,)])

@@ -19,14 +19,18 @@ from tests.streaming.conftest import minute
 def append_records(spark, folder, records):
     rows = [(b"red", value.encode(), "scores", part, offset, minute(time)) for part, offset, value, time in records]
     spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/log")
-    return {"source": {"format": "parquet", "path": f"{folder}/log"}, "topic": "scores", "checkpoint": f"{folder}/state"}
+    return {
+        "source": {"format": "parquet", "path": f"{folder}/log"}, "topic": "scores", "checkpoint": f"{folder}/state"
+    }
 
 
 def test_an_hour_closes_only_when_the_lagging_partition_has_passed_it(spark, tmp_path):
     def totals(*scores):
         played = int(minute(5).timestamp()) * 10**6
         records = [(part, at, f'{{"score":{score},"event_micros":{played}}}', time) for part, at, score, time in scores]
-        report = run_hourly_log_totals(spark, **append_records(spark, tmp_path, records), partitions=2, output=f"{tmp_path}/out")
+        report = run_hourly_log_totals(
+            spark, **append_records(spark, tmp_path, records), partitions=2, output=f"{tmp_path}/out"
+        )
         return report["late_records"], rows_of(read_table(spark, f"{tmp_path}/out").select("total_score"))
 
     assert totals((0, 0, 1, 6), (0, 1, 2, 300), (0, 2, 100, 301), (1, 0, 4, 7)) == (1, [])
@@ -46,7 +50,9 @@ def test_a_plugged_in_source_resumes_and_hears_only_of_committed_positions(spark
         for name, ids in segments.items():
             rows = spark.createDataFrame([(number, "", minute(-number)) for number in ids], QUEUE_SCHEMA)
             rows.coalesce(1).write.parquet(f"{tmp_path}/source/{name}")
-        report = run_segment_import(spark, source=f"{tmp_path}/source", output=f"{tmp_path}/out", checkpoint=f"{tmp_path}/state")
+        report = run_segment_import(
+            spark, source=f"{tmp_path}/source", output=f"{tmp_path}/out", checkpoint=f"{tmp_path}/state"
+        )
     assert_rows(read_table(spark, f"{tmp_path}/out"), [(number, "", minute(-number)) for number in (1, 2, 3, 4)])
     assert (report["input_rows"], (tmp_path / "source/a/_committed").read_text()) == (3, "1")
 
@@ -54,7 +60,9 @@ def test_a_plugged_in_source_resumes_and_hears_only_of_committed_positions(spark
 def test_rows_wait_for_their_side_window_which_is_forgotten_after_the_lateness(script):
     def enriched(rows):
         main, side = rows.where("key = 'main'"), rows.where("key = 'side'")
-        return with_side_aggregates(main, side, "event_time", fixed_windows(5 * MINUTE), {"sum": sum_of("score")}, -1, HOUR)
+        return with_side_aggregates(
+            main, side, "event_time", fixed_windows(5 * MINUTE), {"sum": sum_of("score")}, -1, HOUR
+        )
 
     stream = script(enriched, "id", "sum")
     assert stream.send((1, "main", 0, 1, 1), (2, "side", 3, 2, 2)) == []
@@ -78,10 +86,13 @@ def test_refused_rows_are_retried_or_handed_back_once(spark, tmp_path, policy, i
     insert = RetryingInsert(f"{tmp_path}/table", f"{tmp_path}/failed", answer, policy, first_pause=MILLISECOND)
     for _ in range(2):
         insert(spark.range(0, 3, numPartitions=1), "load")
-    assert [rows_of(read_table(spark, t).select("id", "attempts")) for t in (insert.table, insert.failed)] == [inserted, failed]
+    assert_rows(read_table(spark, insert.table).select("id", "attempts"), inserted)
+    assert_rows(read_table(spark, insert.failed).select("id", "attempts"), failed)
 
 
 def test_a_sixth_retry_fails_the_load(spark, tmp_path):
-    insert = RetryingInsert(f"{tmp_path}/table", f"{tmp_path}/failed", lambda _: F.lit("invalid"), "always", 5, MILLISECOND)
+    insert = RetryingInsert(
+        f"{tmp_path}/table", f"{tmp_path}/failed", lambda _: F.lit("invalid"), "always", 5, MILLISECOND
+    )
     with pytest.raises(RuntimeError, match="after 5 retries"):
         insert(spark.range(0, 1, numPartitions=1), "load")
