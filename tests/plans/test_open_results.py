@@ -220,3 +220,24 @@ def test_payloads_match_the_wire_formats(spark, data_dir):
     actions = select(data_dir, "SELECT delivery_id, action_id, user_name, score FROM game_actions")
     expected = [(delivery, *payloads(*values), *values) for delivery, *values in actions]
     assert_rows(services.typed_payloads(spark, data_dir), expected)
+
+
+def test_the_first_step_keeps_windows_from_before_1970(spark, tmp_path):
+    times = "timestamp_seconds(-86400) AS event_time", "timestamp_seconds(0) AS arrival_time"
+    action = spark.range(1).selectExpr("id AS delivery_id", "'red' AS team", "3 AS score", *times)
+    action.write.parquet(f"{tmp_path}/game_actions.parquet")
+    windows = live_windows.stream_watermark_windows(spark, str(tmp_path))
+    assert_rows(windows.selectExpr("unix_seconds(window_start)"), [(-86400 - 900 * back,) for back in range(4)])
+
+
+def test_tf_idf_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    documents = spark.createDataFrame([(1, "a b"), (2, "a"), (3, "!")], "id long, text string")
+    assert index.score_terms(documents.mapInArrow(counted, documents.schema), "id", "text").count() == 3
+    assert reads.value == 3
