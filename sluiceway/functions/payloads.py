@@ -1,48 +1,29 @@
 """Typed records as Protocol Buffers and Avro message payloads.
 
-Spark's own ``to_avro`` and ``to_protobuf`` live in optional packages. These work without them, a
-batch of payloads at a time.
+Spark's own ``to_avro`` and ``to_protobuf`` live in optional packages; these work without them. Encoding is a
+column expression built from the schema. Decoding reads one field of all payloads in an Arrow batch at a time.
 """
 
 from __future__ import annotations
 
-import io
-import struct
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple, Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from sluiceway.functions.arrow_rows import values_of
-from sluiceway.functions.columns import ColumnOrName
-
-# The Spark type of each scalar type, by its name in either format.
-_SCALARS = {
-    "boolean": T.BooleanType(),
-    "bool": T.BooleanType(),
-    "int": T.IntegerType(),
-    "int32": T.IntegerType(),
-    "sint32": T.IntegerType(),
-    "long": T.LongType(),
-    "int64": T.LongType(),
-    "sint64": T.LongType(),
-    "float": T.FloatType(),
-    "double": T.DoubleType(),
-    "string": T.StringType(),
-    "bytes": T.BinaryType(),
-}
-
+from sluiceway.functions.columns import ColumnOrName, let
+from sluiceway.functions.wire import Cursors, floating_point, joined, signed_varint, varint
 
-class Codec(NamedTuple):
-    """A pair of functions between Python values and bytes."""
-
-    encode: Callable[[Any], bytes]
-    decode: Callable[[Any], Any]
+# The wire types of Protocol Buffers, and the bytes of a value of each: 0 if that varies, -1 if the type is not in use.
+_VARINT, _EIGHT_BYTES, _SIZED, _FOUR_BYTES = 0, 1, 2, 5
+_WIRE_SIZES = np.array([0, 8, 0, -1, -1, 4, -1, -1])
 
 
 class RecordType(Protocol):
@@ -51,31 +32,84 @@ class RecordType(Protocol):
     def spark_type(self) -> T.StructType:
         """The struct that a payload decodes to."""
 
-    def codec(self) -> Codec:
-        """Functions between one record, as a dict, and its payload."""
+    def write(self, record: Column) -> Column:
+        """The payload of a struct; null if it lacks a required value."""
 
+    def read(self, payloads: pa.Array) -> pa.StructArray:
+        """The records in payloads that are not null."""
 
-def encode_payload(record: Column, record_type: RecordType) -> Column:
-    """A struct column as payloads. Its fields are matched by name."""
 
-    def encode(records: pa.Array) -> pa.Array:
-        return _map_values(records, record_type.codec().encode, pa.binary())
-
-    return F.arrow_udf(encode, T.BinaryType())(record)
+def encode_payload(record: Column, record_type: RecordType) -> Column:
+    """A struct column as payloads. Its fields are matched by name, and a null in a required one fails the job."""
+    refusal = F.raise_error("a record lacks a value that its schema requires")
+    return let(record, lambda value: F.when(value.isNotNull(), F.coalesce(record_type.write(value), refusal)))
 
 
 def decode_payload(payload: ColumnOrName, record_type: RecordType) -> Column:
-    """A column of payloads as structs. A payload that doesn't fit the schema fails the job."""
+    """A column of payloads as structs. Null stays null, and a payload that doesn't fit the schema fails the job."""
     arrow_type = to_arrow_type(record_type.spark_type())
 
     def decode(payloads: pa.Array) -> pa.Array:
-        return _map_values(payloads, record_type.codec().decode, arrow_type)
+        records = record_type.read(payloads.drop_null()).cast(arrow_type)
+        return _with_nulls(records, payloads.is_valid().to_numpy(zero_copy_only=False))
 
     return F.arrow_udf(decode, record_type.spark_type())(payload)
 
 
-def _map_values(values: pa.Array, function: Callable[[Any], Any], result: pa.DataType) -> pa.Array:
-    return pa.array([None if value is None else function(value) for value in values_of(values)], result)
+class _Layout(NamedTuple):
+    """How the values of a Spark type are written, and read from some rows of :class:`Cursors`."""
+
+    data_type: T.DataType
+    write: Callable[[Column], Column]
+    read: Callable[[Cursors, np.ndarray], pa.Array]
+
+
+def _scalar(data_type: T.DataType, write: Callable, read: Callable) -> _Layout:
+    arrow_type = to_arrow_type(data_type)
+    return _Layout(
+        data_type,
+        lambda value: write(value.cast(data_type)),
+        lambda cursors, rows: pa.array(read(cursors, rows)).cast(arrow_type),
+    )
+
+
+def _sized(data_type: T.DataType, write_size: Callable, read_sizes: Callable) -> _Layout:
+    def write(value: Column) -> Column:
+        return F.concat(write_size(F.octet_length(value)), value.cast("binary"))
+
+    def read(cursors: Cursors, rows: np.ndarray) -> pa.Array:
+        return cursors.byte_strings(rows, read_sizes(cursors, rows)).cast(to_arrow_type(data_type))
+
+    return _Layout(data_type, write, read)
+
+
+_BOOLEAN = _scalar(T.BooleanType(), varint, Cursors.varints)
+_SIGNED_INT = _scalar(T.IntegerType(), signed_varint, Cursors.signed_varints)
+_SIGNED_LONG = _scalar(T.LongType(), signed_varint, Cursors.signed_varints)
+_FLOAT = _scalar(T.FloatType(), partial(floating_point, width=4), partial(Cursors.floating_points, width=4))
+_DOUBLE = _scalar(T.DoubleType(), partial(floating_point, width=8), partial(Cursors.floating_points, width=8))
+
+# The scalar types of both formats by name; those of Protocol Buffers with their wire type.
+_PROTO_SCALARS = {
+    "bool": (_VARINT, _BOOLEAN),
+    "int32": (_VARINT, _scalar(T.IntegerType(), varint, Cursors.varints)),
+    "int64": (_VARINT, _scalar(T.LongType(), varint, Cursors.varints)),
+    "sint32": (_VARINT, _SIGNED_INT),
+    "sint64": (_VARINT, _SIGNED_LONG),
+    "float": (_FOUR_BYTES, _FLOAT),
+    "double": (_EIGHT_BYTES, _DOUBLE),
+    "string": (_SIZED, _sized(T.StringType(), varint, Cursors.varints)),
+    "bytes": (_SIZED, _sized(T.BinaryType(), varint, Cursors.varints)),
+}
+_AVRO_SCALARS = {
+    "boolean": _BOOLEAN,
+    "int": _SIGNED_INT,
+    "long": _SIGNED_LONG,
+    "float": _FLOAT,
+    "double": _DOUBLE,
+    "string": _sized(T.StringType(), signed_varint, Cursors.signed_varints),
+    "bytes": _sized(T.BinaryType(), signed_varint, Cursors.signed_varints),
+}
 
 
 class ProtoField(NamedTuple):
@@ -86,54 +120,89 @@ class ProtoField(NamedTuple):
     kind: str | ProtoMessage
     repeated: bool = False
 
+    @property
+    def tag(self) -> int:
+        """The number that stands before each of the field's values."""
+        return self.number << 3 | (_PROTO_SCALARS[self.kind][0] if isinstance(self.kind, str) else _SIZED)
+
 
 @dataclass(frozen=True)
 class ProtoMessage:
-    """A Protocol Buffers message. Nulls are left out; zero and empty text are written."""
+    """A Protocol Buffers message. Nulls are left out; zero and empty text are written.
+
+    Reading takes fields in any order, skips unknown ones and accepts packed lists. Where a single field
+    comes again, the last scalar counts and messages are merged.
+    """
 
     fields: Sequence[ProtoField]
 
     def spark_type(self) -> T.StructType:
         """The struct that a payload decodes to."""
         result = T.StructType()
-        for field in self.fields:
-            one = _SCALARS[field.kind] if isinstance(field.kind, str) else field.kind.spark_type()
-            result.add(field.name, T.ArrayType(one) if field.repeated else one)
+        for _, name, kind, repeated in self.fields:
+            one = _PROTO_SCALARS[kind][1].data_type if isinstance(kind, str) else kind.spark_type()
+            result.add(name, T.ArrayType(one) if repeated else one)
         return result
 
-    def codec(self) -> Codec:
-        """Needs the optional ``protobuf`` package on the executors."""
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-
-        file = descriptor_pb2.FileDescriptorProto(name="payload.proto", syntax="proto2")
-        self._describe(file.message_type.add(name="Payload"))
-        pool = descriptor_pool.DescriptorPool()
-        pool.Add(file)
-        message = message_factory.GetMessageClass(pool.FindMessageTypeByName("Payload"))
-        return Codec(
-            lambda record: message(**record).SerializeToString(),
-            lambda payload: self._as_record(message.FromString(payload)),
-        )
-
-    def _describe(self, message: Any) -> None:
-        for field in self.fields:
-            label = "LABEL_REPEATED" if field.repeated else "LABEL_OPTIONAL"
-            if isinstance(field.kind, str):
-                kind = {"type": f"TYPE_{field.kind.upper()}"}
-            else:
-                kind = {"type": "TYPE_MESSAGE", "type_name": f"Field{field.number}"}
-                field.kind._describe(message.nested_type.add(name=kind["type_name"]))
-            message.field.add(name=field.name, number=field.number, label=label, **kind)
-
-    def _as_record(self, message: Any) -> dict[str, Any]:
-        record = {}
-        for _, name, kind, repeated in self.fields:
-            value = getattr(message, name)
-            if repeated:
-                record[name] = list(value if isinstance(kind, str) else map(kind._as_record, value))
-            elif message.HasField(name):
-                record[name] = value if isinstance(kind, str) else kind._as_record(value)
-        return record
+    def write(self, record: Column) -> Column:
+        """The payload of a struct, with the fields in the order of their numbers."""
+        return F.concat(*(_write_field(field, record[field.name]) for field in sorted(self.fields)))
+
+    def read(self, payloads: pa.Array) -> pa.StructArray:
+        """The records in payloads that are not null."""
+        return _read_messages(self, Cursors.over(payloads), np.arange(len(payloads)), len(payloads))
+
+
+def _write_field(field: ProtoField, value: Column) -> Column:
+    def tagged(item: Column) -> Column:
+        if isinstance(field.kind, str):
+            content = _PROTO_SCALARS[field.kind][1].write(item)
+        else:
+            content = let(field.kind.write(item), _PROTO_SCALARS["bytes"][1].write)
+        tag = F.lit(bytes([field.tag])) if field.tag < 128 else varint(F.lit(field.tag))
+        return F.when(item.isNull(), F.lit(b"")).otherwise(F.concat(tag, content))
+
+    return F.coalesce(joined(F.transform(value, tagged)), F.lit(b"")) if field.repeated else tagged(value)
+
+
+def _read_messages(message: ProtoMessage, parts: Cursors, owners: np.ndarray, count: int) -> pa.StructArray:
+    """So many records, each from the ``parts`` that have its number in ``owners``."""
+    found = [np.empty((4, 0), np.int64)]
+    for rows in parts.unfinished():
+        tags = parts.varints(rows)
+        starts, wires = parts.places[rows], tags & 7
+        sizes = _WIRE_SIZES[wires]
+        sizes[wires == _SIZED] = parts.varints(rows[wires == _SIZED])
+        parts.varints(rows[wires == _VARINT])
+        found.append(np.stack([starts, parts.skip(rows, sizes) + sizes, tags, owners[rows]]))
+    table = np.hstack(found)
+    starts, ends, tags, holders = table[:, np.argsort(table[0], kind="stable")]
+
+    columns = []
+    for field in message.fields:
+        is_packed = (tags == field.number << 3 | _SIZED) & (tags != field.tag) & field.repeated
+        chosen = (tags == field.tag) | is_packed
+        values = Cursors(parts.data, starts[chosen], ends[chosen])
+        # Packed lists and messages begin with their size, which the ends of the cursors already tell.
+        values.varints(np.flatnonzero(is_packed[chosen] | isinstance(field.kind, ProtoMessage)))
+        columns.append(_read_field(field, values, holders[chosen], count))
+    return pa.StructArray.from_arrays(columns, [field.name for field in message.fields])
+
+
+def _read_field(field: ProtoField, values: Cursors, holders: np.ndarray, count: int) -> pa.Array:
+    if isinstance(field.kind, str):
+        layout = _PROTO_SCALARS[field.kind][1]
+        rows, items = _in_row_order([(rows, layout.read(values, rows)) for rows in values.unfinished()], layout)
+        holders = holders[rows]
+    elif field.repeated:
+        items = _read_messages(field.kind, values, np.arange(len(holders)), len(holders))
+    else:
+        holders, merged = np.unique(holders, return_inverse=True)
+        items = _read_messages(field.kind, values, merged, len(holders))
+    bounds = np.searchsorted(holders, np.arange(count + 1))
+    if field.repeated:
+        return pa.ListArray.from_arrays(bounds, items)
+    return items.take(pa.array(bounds[1:] - 1, mask=np.diff(bounds) == 0))
 
 
 @dataclass(frozen=True)
@@ -144,98 +213,83 @@ class AvroRecord:
 
     def spark_type(self) -> T.StructType:
         """The struct that a payload decodes to."""
-        return _avro_type(self.schema)[0]
+        return _avro_layout(self.schema).data_type
+
+    def write(self, record: Column) -> Column:
+        """The payload of a struct; null if it lacks a required value."""
+        return _avro_layout(self.schema).write(record)
 
-    def codec(self) -> Codec:
-        """Functions between one record, as a dict, and its payload."""
-        encode, decode = _avro_type(self.schema)[1]
-        return Codec(encode, lambda payload: decode(io.BytesIO(payload)))
+    def read(self, payloads: pa.Array) -> pa.StructArray:
+        """The records in payloads that are not null."""
+        return _avro_layout(self.schema).read(Cursors.over(payloads), np.arange(len(payloads)))
 
 
-def _avro_type(schema: Any) -> tuple[T.DataType, Codec]:
-    """The Spark type of an Avro schema, and a codec that decodes from a stream."""
+def _avro_layout(schema: Any) -> _Layout:
     match schema:
-        case "int" | "long":
-            return _SCALARS[schema], Codec(_write_long, _read_long)
-        case "bytes":
-            return _SCALARS[schema], Codec(_write_bytes, _read_bytes)
-        case "string":
-            codec = Codec(lambda text: _write_bytes(text.encode()), lambda data: _read_bytes(data).decode())
-            return _SCALARS[schema], codec
-        case "boolean" | "float" | "double":
-            layout = struct.Struct({"boolean": "?", "float": "<f", "double": "<d"}[schema])
-            return _SCALARS[schema], Codec(layout.pack, lambda data: layout.unpack(data.read(layout.size))[0])
+        case str(scalar) | {"type": str(scalar)} if scalar in _AVRO_SCALARS:
+            return _AVRO_SCALARS[scalar]
         case ["null", other] | [other, "null"]:
-            data_type, codec = _avro_type(other)
-            return data_type, _nullable(codec, schema.index("null"))
+            return _nullable(_avro_layout(other), schema.index("null"))
         case {"type": "array", "items": items}:
-            data_type, codec = _avro_type(items)
-            return T.ArrayType(data_type), _array(codec)
+            return _array(_avro_layout(items))
         case {"type": "record", "fields": fields}:
-            members = {field["name"]: _avro_type(field["type"]) for field in fields}
-            struct_type = T.StructType([T.StructField(name, member[0]) for name, member in members.items()])
-            return struct_type, _record([(name, *member[1]) for name, member in members.items()])
-        case {"type": str(scalar)} if scalar in _SCALARS:
-            return _avro_type(scalar)
+            return _record({field["name"]: _avro_layout(field["type"]) for field in fields})
     raise TypeError(f"unsupported Avro schema: {schema!r}")
 
 
-def _write_long(number: int) -> bytes:
-    rest = (number << 1) ^ (number >> 63)
-    encoded = bytearray()
-    while rest > 0x7F:
-        encoded.append(rest & 0x7F | 0x80)
-        rest >>= 7
-    encoded.append(rest)
-    return bytes(encoded)
+def _nullable(inner: _Layout, null_branch: int) -> _Layout:
+    def write(value: Column) -> Column:
+        absent, there = (F.lit(bytes([2 * branch])) for branch in (null_branch, 1 - null_branch))
+        return F.when(value.isNull(), absent).otherwise(F.concat(there, inner.write(value)))
 
+    def read(cursors: Cursors, rows: np.ndarray) -> pa.Array:
+        is_there = cursors.signed_varints(rows) != null_branch
+        return _with_nulls(inner.read(cursors, rows[is_there]), is_there)
 
-def _read_long(data: io.BytesIO) -> int:
-    zigzag = shift = 0
-    while (byte := data.read(1)[0]) > 0x7F:
-        zigzag |= (byte & 0x7F) << shift
-        shift += 7
-    zigzag |= byte << shift
-    return (zigzag >> 1) ^ -(zigzag & 1)
+    return _Layout(inner.data_type, write, read)
 
 
-def _write_bytes(value: bytes) -> bytes:
-    return _write_long(len(value)) + value
+def _array(item: _Layout) -> _Layout:
+    """Items come in counted blocks until a count of 0. A negative count is followed by the block's size."""
 
+    def write(values: Column) -> Column:
+        block = F.concat(signed_varint(F.size(values)), joined(F.transform(values, item.write)))
+        return F.concat(F.when(F.size(values) == 0, F.lit(b"")).otherwise(block), F.lit(b"\0"))
 
-def _read_bytes(data: io.BytesIO) -> bytes:
-    size = _read_long(data)
-    if len(value := data.read(size)) != size:
-        raise EOFError("the Avro payload is cut short")
-    return value
+    def read(cursors: Cursors, rows: np.ndarray) -> pa.Array:
+        going, left, steps = np.arange(len(rows)), np.zeros(len(rows), np.int64), []
+        while len(going):
+            opening = going[left[going] == 0]
+            counts = cursors.signed_varints(rows[opening])
+            cursors.varints(rows[opening[counts < 0]])
+            left[opening] = np.abs(counts)
+            going = going[left[going] > 0]
+            steps.append((going, item.read(cursors, rows[going])))
+            left[going] -= 1
+        holders, items = _in_row_order(steps, item)
+        return pa.ListArray.from_arrays(np.searchsorted(holders, np.arange(len(rows) + 1)), items)
 
+    return _Layout(T.ArrayType(item.data_type), write, read)
 
-def _nullable(inner: Codec, null_branch: int) -> Codec:
-    absent = _write_long(null_branch)
-    there = _write_long(1 - null_branch)
-    return Codec(
-        lambda value: absent if value is None else there + inner.encode(value),
-        lambda data: None if data.read(1) == absent else inner.decode(data),
-    )
 
+def _record(members: Mapping[str, _Layout]) -> _Layout:
+    def write(record: Column) -> Column:
+        return F.when(record.isNotNull(), F.concat(*(member.write(record[name]) for name, member in members.items())))
 
-def _array(item: Codec) -> Codec:
-    def encode(values: Sequence) -> bytes:
-        return (_write_long(len(values)) + b"".join(map(item.encode, values)) if values else b"") + b"\0"
+    def read(cursors: Cursors, rows: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([member.read(cursors, rows) for member in members.values()], list(members))
 
-    def decode(data: io.BytesIO) -> list:
-        values = []
-        while count := _read_long(data):
-            if count < 0:
-                _read_long(data)
-            values.extend(item.decode(data) for _ in range(abs(count)))
-        return values
+    fields = [T.StructField(name, member.data_type) for name, member in members.items()]
+    return _Layout(T.StructType(fields), write, read)
 
-    return Codec(encode, decode)
 
+def _in_row_order(steps: Sequence[tuple[np.ndarray, pa.Array]], item: _Layout) -> tuple[np.ndarray, pa.Array]:
+    """Merge the rows and values of successive reads, so that each row's values follow one another."""
+    rows = np.concatenate([np.empty(0, np.int64), *(rows for rows, _ in steps)])
+    values = pa.chunked_array([values for _, values in steps], to_arrow_type(item.data_type)).combine_chunks()
+    order = np.argsort(rows, kind="stable")
+    return rows[order], values.take(order)
 
-def _record(fields: Sequence[tuple[str, Callable, Callable]]) -> Codec:
-    return Codec(
-        lambda record: b"".join([encode(record[name]) for name, encode, _ in fields]),
-        lambda data: {name: decode(data) for name, _, decode in fields},
-    )
+
+def _with_nulls(values: pa.Array, is_there: np.ndarray) -> pa.Array:
+    return values.take(pa.array(np.cumsum(is_there) - 1, mask=~is_there))

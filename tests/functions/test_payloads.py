@@ -1,11 +1,12 @@
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sluiceway.functions.payloads import AvroRecord, ProtoField, ProtoMessage, decode_payload, encode_payload
 from sluiceway.sources.avro import write_avro
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 
 PROTO = ProtoMessage(
     [
@@ -46,6 +47,64 @@ def test_avro_payloads_are_what_sparks_own_writer_puts_in_a_file(spark, tmp_path
 
 def test_unsupported_and_cut_avro_is_refused():
     with pytest.raises(TypeError):
-        AvroRecord({"type": "record", "fields": [{"name": "either", "type": ["int", "string"]}]}).codec()
-    with pytest.raises(EOFError):
-        AvroRecord({"type": "record", "fields": [{"name": "text", "type": "string"}]}).codec().decode(b"\x08ab")
+        AvroRecord({"type": "record", "fields": [{"name": "either", "type": ["int", "string"]}]}).spark_type()
+    # Made up for the test: a text that announces four bytes and has two, before a payload that is whole.
+    with pytest.raises(ValueError, match="cut short"):
+        AvroRecord({"type": "record", "fields": [{"name": "text", "type": "string"}]}).read(
+            pa.array([b"\x08ab", b"\x02c"])
+        )
+
+
+def test_protobuf_payloads_equal_those_of_the_protobuf_package_and_need_no_python(spark):
+    descriptors = pytest.importorskip("google.protobuf.descriptor_pb2")
+    part = ProtoMessage([ProtoField(1, "name_part", "string"), ProtoField(2, "is_extension", "bool")])
+    option = ProtoMessage(
+        [
+            ProtoField(5, "negative_int_value", "int64"),
+            ProtoField(2, "name", part, repeated=True),
+            ProtoField(6, "double_value", "double"),
+            ProtoField(7, "string_value", "bytes"),
+        ]
+    )
+    records = [
+        {
+            "negative_int_value": number,
+            "name": [{"name_part": "é" * bits * 2, "is_extension": bits % 2 == 0}] * (bits % 3),
+            "double_value": number / 7 if bits % 5 else None,
+            "string_value": bytes(bits) if bits % 7 else None,
+        }
+        for bits in range(64)
+        for number in (2**bits - 1, -(2**bits))
+    ]
+    expected = [descriptors.UninterpretedOption(**record).SerializeToString() for record in records]
+    payloads = spark.createDataFrame(records, option.spark_type()).select(encode_payload(F.struct("*"), option))
+    assert [payload for (payload,) in payloads.collect()] == expected
+    assert "EvalPython" not in plan_of(payloads)
+    assert option.read(pa.array(expected)).to_pylist() == records
+
+
+def test_protobuf_reading_takes_packed_unknown_and_repeated_fields():
+    pair = ProtoMessage([ProtoField(1, "left", "int32"), ProtoField(2, "right", "float")])
+    message = ProtoMessage(
+        [ProtoField(1, "last", "int32"), ProtoField(2, "many", "sint32", repeated=True), ProtoField(3, "pair", pair)]
+    )
+    payload = bytes.fromhex("0801 1203010203 4a02ffff 1004 1a020807 1200 0802 1a05150000c03f")
+    assert message.read(pa.array([b"", payload])).to_pylist() == [
+        {"last": None, "many": [], "pair": None},
+        {"last": 2, "many": [-1, 1, -2, 2], "pair": {"left": 7, "right": 1.5}},
+    ]
+
+
+def test_avro_arrays_may_come_in_several_blocks():
+    record = AvroRecord({"type": "record", "fields": [{"name": "many", "type": {"type": "array", "items": "int"}}]})
+    payloads = pa.array([bytes.fromhex("03040204 0206 00"), b"\0"])
+    assert record.read(payloads).to_pylist() == [{"many": [1, 2, 3]}, {"many": []}]
+
+
+def test_a_null_record_stays_null_and_a_missing_required_value_fails(spark):
+    record = AvroRecord({"type": "record", "fields": [{"name": "share", "type": "float"}]})
+    back = decode_payload(encode_payload(F.col("record"), record), record)["share"]
+    schema = "record struct<share: float>"
+    assert_rows(spark.createDataFrame([(None,), ((0.25,),)], schema).select(back), [(None,), (0.25,)])
+    with pytest.raises(Exception, match="lacks a value"):
+        spark.createDataFrame([((None,),)], schema).select(encode_payload(F.col("record"), record)).collect()
