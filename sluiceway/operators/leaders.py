@@ -2,62 +2,50 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.operators.joins import join_by_key
-from sluiceway.operators.user_code import scan_groups
-
-LANE_ROWS = 200_000
-
 
-def leader_changes(
-    counts: DataFrame, group: str, time: str, item: str, count: str, size: int, lane_rows: int = LANE_ROWS
-) -> DataFrame:
+def leader_changes(counts: DataFrame, group: str, time: str, item: str, count: str, size: int) -> DataFrame:
     """One row per group and time at which its ``size`` highest counts change.
 
-    An input row says that from an integer ``time`` on, an item has this count; 0 removes it. The
-    result has ``leaders``, a list of (count, item), highest first, with ties to the greater item.
+    An input row says that from ``time`` on, an item has this count; 0 removes it. The result has
+    ``leaders``, a list of (count, item), highest first, with ties to the greater item.
 
-    A group with more than ``lane_rows`` changes is divided into lanes by item. An overall leader
-    also leads its lane, so the task that ranks the group only sees changes among lane leaders.
+    The times at which a group changes are its steps. A count holds for a run of steps, which is cut into
+    aligned blocks of 1, 2, 4 and more steps. A leader of a step also leads its block, so the other items are
+    dropped, mostly before the shuffle. A step then merges one short list per block length. However many
+    items a group has, no task sees more of it than one item's changes or one row per step.
     """
-    changes = counts.select(group, time, item, count)
-    item_type = dict(changes.dtypes)[item]
-
-    def lane_changes(rows: Iterator[tuple]) -> Iterator[tuple]:
-        before: dict = {}
-        for moment, leaders in _sweep(rows, size):
-            after = {leader: amount for amount, leader in leaders}
-            for leader in before | after:
-                if before.get(leader) != after.get(leader):
-                    yield moment, leader, after.get(leader, 0)
-            before = after
-
-    if changes.count() > lane_rows:
-        lanes = changes.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / lane_rows).alias("_lanes"))
-        sized = join_by_key(changes, lanes.where(F.col("_lanes") > 1), [group], "left")
-        hot = sized.where(F.col("_lanes").isNotNull()).withColumn("_lanes", F.pmod(F.xxhash64(item), "_lanes"))
-        reduced = scan_groups(hot, [group, "_lanes"], [time], lane_changes, changes.drop(group).schema)
-        changes = sized.where(F.col("_lanes").isNull()).unionByName(reduced).drop("_lanes")
-    schema = f"{time} long, leaders array<struct<{count}: long, {item}: {item_type}>>"
-    return scan_groups(changes, [group], [time], lambda rows: _sweep(rows, size), schema)
-
-
-def _sweep(changes: Iterator[tuple], size: int) -> Iterator[tuple[int, list[tuple]]]:
-    current, ranking, shown = {}, [], []
-    for moment, simultaneous in groupby(changes, itemgetter(0)):
-        for _, item, count in simultaneous:
-            if item in current:
-                del ranking[bisect_left(ranking, (current.pop(item), item))]
-            if count:
-                current[item] = count
-                insort(ranking, (count, item))
-        if (leaders := ranking[: -size - 1 : -1]) != shown:
-            shown = leaders
-            yield moment, leaders
+    in_time = Window.partitionBy(group).orderBy(time)
+    moment = F.struct(group, time).alias("_moment")
+    numbering = {"_step": F.row_number().over(in_time) - 1, "_steps": F.count("*").over(Window.partitionBy(group))}
+    steps = counts.select(group, time).distinct().withColumns(numbering)
+
+    changes = counts.select(moment, group, item, count).join(steps.select(moment, *numbering), "_moment")
+    replaced_at = F.lead("_step").over(Window.partitionBy(group, item).orderBy("_step", count))
+    runs = changes.withColumn("_until", F.coalesce(replaced_at, "_steps"))
+    blocks = _aligned_blocks(runs.where((F.col(count) != 0) & (F.col("_until") > F.col("_step"))))
+
+    block = [group, "_first", "_length"]
+    rank = F.row_number().over(Window.partitionBy(*block).orderBy(F.desc(count), F.desc(item)))
+    best = blocks.withColumn("_rank", rank).where(F.col("_rank") <= size)
+    lists = best.groupBy(*block).agg(F.collect_list(F.struct(count, item)).alias("leaders"))
+    covered = F.explode(F.sequence("_first", F.col("_first") + F.col("_length") - 1)).alias("_step")
+    offers = lists.select(group, covered, "leaders").unionByName(steps.drop("_steps"), allowMissingColumns=True)
+
+    leaders = F.slice(F.sort_array(F.flatten(F.collect_list("leaders")), asc=False), 1, size)
+    ranked = offers.groupBy(group, "_step").agg(F.max(time).alias(time), leaders.alias("leaders"))
+    is_new = F.coalesce(F.col("leaders") != F.lag("leaders").over(in_time), F.size("leaders") > 0)
+    return ranked.withColumn("_is_new", is_new).where("_is_new").select(group, time, "leaders")
+
+
+def _aligned_blocks(runs: DataFrame) -> DataFrame:
+    """Cut ``[_step, _until)`` into the fewest blocks whose ``_length`` is a power of two and divides ``_first``."""
+    level = F.explode(F.sequence(F.lit(0), F.length(F.bin(F.col("_until") - F.col("_step"))) - 1))
+    length = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_level"))
+    low, high = F.ceil(F.col("_step") / length), F.floor(F.col("_until") / length)
+    # At each length, only the outermost blocks can lack a neighbour with which they make a longer block.
+    unpaired = F.array(F.when(low % 2 == 1, low * length), F.when(high % 2 == 1, (high - 1) * length))
+    fitting = runs.withColumn("_level", level).where(low < high).withColumn("_length", length)
+    return fitting.withColumn("_first", F.explode(unpaired)).where(F.col("_first").isNotNull())

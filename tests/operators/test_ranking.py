@@ -34,8 +34,8 @@ def test_the_share_of_sampled_keys(spark):
     assert sampled.count() == pytest.approx(2_000, rel=0.1)
 
 
-@pytest.mark.parametrize("lane_rows", [25, 10_000])
-def test_leader_changes_match_ranking_anew_at_every_time(spark, lane_rows):
+@pytest.mark.parametrize("size", [1, 3])
+def test_leader_changes_match_ranking_anew_at_every_time(spark, size):
     random, rows, expected = Random(5), [], []
     for group, busy in [("hot", 6), ("cold", 1)]:
         counts, shown = {}, []
@@ -43,8 +43,17 @@ def test_leader_changes_match_ranking_anew_at_every_time(spark, lane_rows):
             changes = {item: random.randrange(4) for item in random.sample("abcdefghijkl", busy)}
             rows += [(group, time, *change) for change in changes.items()]
             counts |= changes
-            leaders = sorted(((count, item) for item, count in counts.items() if count), reverse=True)[:3]
+            leaders = sorted(((count, item) for item, count in counts.items() if count), reverse=True)[:size]
             expected += [(group, time, leaders)] * (leaders != shown)
             shown = leaders
     counts = spark.createDataFrame(rows, "name string, time long, item string, uses long")
-    assert_rows(leader_changes(counts, "name", "time", "item", "uses", 3, lane_rows), expected)
+    found = leader_changes(counts, "name", "time", "item", "uses", size)
+    assert_rows(found, expected)
+    assert "WindowGroupLimit" in plan_of(found) and "Arrow" not in plan_of(found)
+
+
+def test_leaders_of_a_null_group_begin_with_the_first_count_and_end_empty(spark):
+    rows = [(None, -5, "a", 0), (None, 1, "a", 2), (None, 2, "b", 1), (None, 3, "a", 0), (None, 9, "b", 0)]
+    counts = spark.createDataFrame(rows, "name string, time long, item string, uses long")
+    expected = [(None, 1, [(2, "a")]), (None, 3, [(1, "b")]), (None, 9, [])]
+    assert_rows(leader_changes(counts, "name", "time", "item", "uses", 1), expected)
