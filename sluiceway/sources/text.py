@@ -7,7 +7,6 @@ import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +16,15 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.times import format_time
 from sluiceway.operators.rows import one_task_per_row
-from sluiceway.operators.user_code import flat_map_rows
 from sluiceway.operators.windows import WINDOW
 from sluiceway.session import shuffle_width
 from sluiceway.sources.compression import Compression, compressed, decompressed
 from sluiceway.sources.paths import SharedPath, list_files, task_file_system
 
 _LINES = "path string, split long, place long, line string"
+_BLOCK_CHARACTERS = 1 << 20
+# The endings of file names from which Spark's reader infers a compression.
+_INFERRED_ENDINGS = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 _HEADER, _DATA, _FOOTER = range(3)
 _CONCURRENT_RENAMES = 16
 _WINDOW_MARK = "w"
@@ -42,11 +43,11 @@ def read_text(
     Lines end at LF, CR or CRLF. ``line_id`` sorts them by path and then as they stand in the file; its
     values may differ from one reading to the next.
 
-    Spark's own reader does the work, splitting large files, except for zip archives, a named
-    compression and kept endings; those files are streamed by one task each.
+    Spark's own reader does the work, splitting large files, except for zip archives, kept endings and
+    a compression that it would not infer from the names. Those files are streamed in blocks by one task each.
     """
     files = list_files(spark, pattern)
-    if compression != Compression.AUTO or keep_endings:
+    if keep_endings or not _spark_infers(compression, files):
         lines = _read_in_tasks(files, compression, header_lines, keep_endings)
     else:
         lines = _read_natively(spark, pattern, header_lines)
@@ -58,6 +59,17 @@ def read_text(
     return lines.select("path", file_name.alias("file_name"), line_id.alias("line_id"), "line")
 
 
+def _spark_infers(compression: Compression, files: DataFrame) -> bool:
+    """Whether Spark reads all files in this way by itself. It cannot read deflate streams that lack a header."""
+    match compression:
+        case Compression.NONE:
+            packed = (*_INFERRED_ENDINGS, Compression.ZIP.ending)
+            return not any(file.lower().endswith(packed) for file in files.inputFiles())
+        case Compression.GZIP | Compression.BZIP2:
+            return all(file.endswith(compression.ending) for file in files.inputFiles())
+    return compression == Compression.AUTO
+
+
 def _read_natively(spark: SparkSession, pattern: str, header_lines: int) -> DataFrame:
     text = spark.read.text(pattern).where(~F.col("_metadata.file_name").endswith(Compression.ZIP.ending))
     lines = text.select(
@@ -85,14 +97,28 @@ def _read_natively(spark: SparkSession, pattern: str, header_lines: int) -> Data
 
 
 def _read_in_tasks(files: DataFrame, compression: Compression, skip: int, keep_endings: bool) -> DataFrame:
-    def read_file(row: dict, _: None) -> Iterator[tuple]:
-        file_system, path = task_file_system(row["path"])
+    def read_file(address: str) -> Iterator[pa.RecordBatch]:
+        file_system, path = task_file_system(address)
         with file_system.open_input_file(path) as file:
             text = io.TextIOWrapper(decompressed(file, compression.of_file(path)), "utf-8-sig", "replace", "")
-            for place, line in islice(enumerate(text), skip, None):
-                yield row["path"], 0, place, line if keep_endings else line.rstrip("\r\n")
+            first = 0
+            while count := len(lines := pa.array(text.readlines(_BLOCK_CHARACTERS), pa.string())):
+                block = {
+                    "path": pa.repeat(address, count),
+                    "split": pa.repeat(0, count),
+                    "place": np.arange(first, first + count),
+                    "line": lines if keep_endings else pc.ascii_rtrim(lines, "\r\n"),
+                }
+                if first + count > skip:
+                    yield pa.record_batch(block).slice(max(skip - first, 0))
+                first += count
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for address in batch["path"].to_pylist():
+                yield from read_file(address)
 
-    return flat_map_rows(one_task_per_row(files.select("path")), read_file, _LINES)
+    return one_task_per_row(files.select("path")).mapInArrow(read_files, _LINES)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from sluiceway.session import default_settings
 from sluiceway.sources.compression import Compression
 from sluiceway.sources.paths import list_files
 from sluiceway.sources.text import ONE_FILE, Sharding, read_text, write_text
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 
 CONTENT = "header\r\none\n\ré two".encode()
 LINES = ["one", "", "é two"]
@@ -56,6 +56,21 @@ def test_a_named_compression_overrides_the_ending(spark, tmp_path, compression,
     assert_rows(read_text(spark, str(tmp_path), compression, 1).select("line"), [(line,) for line in LINES])
 
 
+@pytest.mark.parametrize("compression", [Compression.NONE, Compression.GZIP, Compression.BZIP2])
+def test_a_named_compression_that_fits_the_ending_is_read_by_spark(spark, tmp_path, compression):
+    (tmp_path / f"file{compression.ending}").write_bytes(PACKERS[compression](CONTENT))
+    lines = read_text(spark, str(tmp_path), compression).select("line")
+    assert_rows(lines, [(line,) for line in ["header", *LINES]])
+    assert "Arrow" not in plan_of(lines)
+
+
+def test_headers_and_order_hold_across_the_blocks_of_a_long_file(spark, tmp_path):
+    lines = [f"{number:01000}" for number in range(3000)]
+    (tmp_path / "long.zip").write_bytes(zipped("\r\n".join(lines).encode()))
+    found = read_text(spark, str(tmp_path), Compression.ZIP, header_lines=1500).orderBy("line_id")
+    assert found.toArrow()["line"].to_pylist() == lines[1500:]
+
+
 def test_endings_can_be_kept(spark, tmp_path):
     (tmp_path / "file").write_bytes(CONTENT)
     lines = read_text(spark, str(tmp_path), keep_endings=True).orderBy("line_id").collect()
