@@ -3,6 +3,9 @@
 Every run of a few consecutive sentences is hashed. The hashes are grouped over the whole corpus to find the
 first document with each, and the sentences of every later occurrence are cut out. Only hashes and ids are
 grouped, and the first id of a span is reduced before the shuffle, so a passage may be in any number of documents.
+
+A passage that was pasted into the middle of a sentence may hold too few whole sentences for a span. For those,
+some spans begin and end within sentences. They are chosen by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,7 @@ from sluiceway.llm.texts import (
     hash_runs,
     list_array,
     owners,
+    places_within,
     split_words,
     struct_array,
     sums_between,
@@ -45,21 +50,25 @@ class SpanRule(NamedTuple):
     """A span is a shortest run of ``sentences`` sentences and ``min_words`` words, or else of ``ample_words`` words.
 
     The least number of words spares short phrases, which recur by chance or as harmless boilerplate. The ample
-    number catches passages of one or two long sentences.
+    number catches passages of one or two long sentences. Any ``passage_words`` consecutive words also hold a span
+    of ``loose_words`` words that ignores the sentences; None leaves those out, so that only whole sentences go.
     """
 
     sentences: int = 3
     min_words: int = 40
     ample_words: int = 50
+    passage_words: int | None = 51
+    loose_words: int = 40
 
 
 class _Spans(NamedTuple):
-    """The spans of some texts in the order of their places. ``starts`` and ``ends`` count sentences."""
+    """The spans of some texts in the order of their places. ``starts`` and ``ends`` count words."""
 
     hashes: np.ndarray
     texts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    is_loose: np.ndarray
     is_first_in_text: np.ndarray
 
 
@@ -70,15 +79,18 @@ def remove_repeated_spans(
 
     A sentence ends at a line's end or with a word that ends in ``.``, ``!`` or ``?``, also before a closing
     quote or bracket. Spans are equal if their words are, by a 64-bit hash; white space doesn't matter.
-    Any repeated run of whole sentences that is as long as a span goes in full.
+    Any repeated run of whole sentences that is as long as a span goes in full. More than 50 words of an
+    earlier document that hold no such run go but for at most 11 at either end; the words around them stay.
 
-    Every row is returned, with its text cleaned and with ``n_sentences``, ``n_removed_sentences``,
+    Every row is returned, with its text cleaned and with ``n_sentences``, ``n_removed_sentences`` (whole ones),
     ``n_removed_chars`` and ``removed``, the half-open ranges of code points cut from the original. Other
     text is not touched, a null text stays null and a text of nothing but repeats becomes empty. Rows that
     share an id take nothing from each other, and a row without an id is compared only with itself.
     """
     if min(rule.sentences, rule.ample_words) < 1:
         raise ValueError(f"a span needs at least one sentence and one word, got {rule}")
+    if rule.passage_words is not None and not 1 <= rule.loose_words <= rule.passage_words:
+        raise ValueError(f"a loose span needs at least one word and must fit into a passage, got {rule}")
     limit_arrow_batches(documents.sparkSession)
     hashes = text_udf(lambda texts: _distinct_hashes(texts, rule), "array<long>")(text_column)
     with working_tables(documents.sparkSession) as store:
@@ -107,24 +119,48 @@ def _sentence_bounds(data: bytes, words: Words) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def _spans(words: Words, sentences: np.ndarray, rule: SpanRule) -> _Spans:
-    """The shortest run that begins with each sentence, and the shortest that ends with it."""
+def _sentence_runs(words: Words, sentences: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The starts and ends, in words, of the shortest runs that begin and that end with each sentence."""
+    lengths = rule.min_words, rule.ample_words
     text_bounds = np.searchsorted(sentences, words.bounds)
     texts = owners(text_bounds)
     own = np.arange(len(texts))
-    enough, ample = (np.searchsorted(sentences, sentences[:-1] + count) for count in rule[1:])
+    enough, ample = (np.searchsorted(sentences, sentences[:-1] + count) for count in lengths)
     ends = np.minimum(np.maximum(own + rule.sentences, enough), ample)
-    enough, ample = (np.searchsorted(sentences, sentences[1:] - count, "right") - 1 for count in rule[1:])
+    enough, ample = (np.searchsorted(sentences, sentences[1:] - count, "right") - 1 for count in lengths)
     starts = np.maximum(np.minimum(own + 1 - rule.sentences, enough), ample)
-    forward = (own * len(sentences) + ends)[ends <= text_bounds[texts + 1]]
-    backward = (starts * len(sentences) + own + 1)[starts >= text_bounds[texts]]
-    runs = np.sort(np.concatenate([forward, backward]))
-    starts, ends = np.divmod(runs[np.diff(runs, prepend=-1) > 0], len(sentences))
+    forward = np.stack([own, ends])[:, ends <= text_bounds[texts + 1]]
+    backward = np.stack([starts, own + 1])[:, starts >= text_bounds[texts]]
+    return sentences[np.hstack([forward, backward])]
+
+
+def _loose_runs(words: Words, rule: SpanRule) -> np.ndarray:
+    """The start and end of the run with the least hash in every passage, which equal passages agree on."""
+    lengths = np.diff(words.bounds)
+    if rule.passage_words is None or not (lengths >= rule.passage_words).any():
+        return np.empty((2, 0), np.int64)
+    everywhere = np.arange(len(words.hashes) - rule.loose_words + 1)
+    hashes = hash_runs(words.hashes, everywhere, everywhere + rule.loose_words)
+    offsets = sliding_window_view(hashes, rule.passage_words - rule.loose_words + 1).argmin(axis=1)
+    counts = np.maximum(lengths - rule.passage_words + 1, 0)
+    passages = np.repeat(words.bounds[:-1], counts) + places_within(counts)
+    chosen = passages + offsets[passages]
+    starts = chosen[np.diff(chosen, prepend=-1) != 0]
+    return np.stack([starts, starts + rule.loose_words])
+
 
-    hashes = hash_runs(words.hashes, sentences[starts], sentences[ends]).view(np.int64)
+def _spans(words: Words, sentences: np.ndarray, rule: SpanRule) -> _Spans:
+    """The runs of both kinds, each once. One that is of both counts as a run of sentences."""
+    whole = _sentence_runs(words, sentences, rule)
+    runs = np.hstack([whole, _loose_runs(words, rule)])
+    _, distinct = np.unique(runs[0] * (len(words.hashes) + 1) + runs[1], return_index=True)
+    starts, ends = runs[:, distinct]
+    texts = np.searchsorted(words.bounds, starts, "right") - 1
+
+    hashes = hash_runs(words.hashes, starts, ends).view(np.int64)
     is_first = np.zeros(len(hashes), bool)
-    is_first[np.unique(hashes + texts[starts], return_index=True)[1]] = True
-    return _Spans(hashes, texts[starts], starts, ends, is_first)
+    is_first[np.unique(hashes + texts, return_index=True)[1]] = True
+    return _Spans(hashes, texts, starts, ends, distinct >= whole.shape[1], is_first)
 
 
 def _distinct_hashes(texts: pa.Array, rule: SpanRule) -> pa.Array:
@@ -142,12 +178,10 @@ def _cut(texts: pa.Array, seen_before: pa.Array, rule: SpanRule) -> pa.Array:
     sentences = _sentence_bounds(data, words)
     spans = _spans(words, sentences, rule)
     listed = pc.list_flatten(seen_before).to_numpy() + pc.list_parent_indices(seen_before).to_numpy()
-    is_repeat = ~spans.is_first_in_text | np.isin(spans.hashes + spans.texts, listed)
-    opened, closed = (np.bincount(edge[is_repeat], minlength=len(sentences)) for edge in (spans.starts, spans.ends))
-    goes = np.cumsum(opened - closed)[:-1] > 0
+    goes = _words_to_cut(spans, np.isin(spans.hashes + spans.texts, listed), len(words.hashes))
 
     text_bounds = np.searchsorted(sentences, words.bounds)
-    ranges = _byte_ranges(goes, text_bounds, words.starts[sentences[:-1]], words.ends[sentences[1:] - 1], data, bounds)
+    ranges = _byte_ranges(goes, words, data, bounds)
     range_bounds = np.searchsorted(ranges[:, 0], bounds)
     kept = np.concatenate([[0], ranges.ravel(), [len(data)]]).reshape(-1, 2)
     offsets = bounds - bounds_of(ranges[:, 1] - ranges[:, 0])[range_bounds]
@@ -159,20 +193,30 @@ def _cut(texts: pa.Array, seen_before: pa.Array, rule: SpanRule) -> pa.Array:
     return struct_array(
         text=pc.if_else(texts.is_valid(), pa.Array.from_buffers(pa.string(), len(texts), buffers), None),
         n_sentences=np.diff(text_bounds),
-        n_removed_sentences=sums_between(goes, text_bounds),
+        n_removed_sentences=sums_between(sums_between(goes, sentences) == np.diff(sentences), text_bounds),
         n_removed_chars=sums_between(ends - starts, range_bounds),
         removed=list_array(struct_array(start=starts - origins, end=ends - origins), range_bounds),
     )
 
 
-def _byte_ranges(
-    goes: np.ndarray, text_bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: bytes, bounds: np.ndarray
-) -> np.ndarray:
-    """The bytes to cut for each run of sentences that go, as rows of start and end.
+def _words_to_cut(spans: _Spans, is_listed: np.ndarray, words: int) -> np.ndarray:
+    """For each word, whether it goes. Loose spans count only where no sentences go, so clean cuts stay clean."""
+
+    def covered(chosen: np.ndarray) -> np.ndarray:
+        opened, closed = (np.bincount(edge[chosen], minlength=words + 1) for edge in (spans.starts, spans.ends))
+        return np.cumsum(opened - closed)[:-1] > 0
 
-    Between two sentences that stay, the white space on one side stays: that before the run if it breaks the line.
+    in_sentences = covered(~spans.is_loose & (is_listed | ~spans.is_first_in_text))
+    gone_before = bounds_of(in_sentences)
+    return in_sentences | covered(is_listed & (gone_before[spans.starts] == gone_before[spans.ends]))
+
+
+def _byte_ranges(goes: np.ndarray, words: Words, data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """The bytes to cut for each run of words that go, as rows of start and end.
+
+    Between two words that stay, the white space on one side stays: that before the run if it breaks the line.
     """
-    texts = owners(text_bounds)
+    texts, starts, ends = owners(words.bounds), words.starts, words.ends
     opens_text, closes_text = np.diff(texts, prepend=-1) != 0, np.diff(texts, append=-1) != 0
     firsts = np.flatnonzero(goes & (opens_text | ~np.roll(goes, 1)))
     lasts = np.flatnonzero(goes & (closes_text | ~np.roll(goes, -1)))

@@ -52,6 +52,23 @@ def test_long_passages_go_and_short_boilerplate_stays(spark):
     assert [row.text for row in cleaned(spark, texts)] == [first, f"{b}\n{c}", f'{d}"\r\n{e}', texts[3], ""]
 
 
+def test_a_passage_of_51_words_is_cut_out_of_the_middle_of_a_sentence(spark):
+    rng = random.Random(18)
+    passages = [prose(5, rng, length).split()[3:54] for length in (12, 20, 30, 60) for _ in range(10)]
+
+    def host(number, words):
+        return " ".join([*(f"before{number}x{n}" for n in range(7)), *words, *(f"after{number}x{n}" for n in range(7))])
+
+    pasted = [*passages, *(passage[:39] for passage in passages), *passages]
+    texts = [host(number, words) for number, words in enumerate(pasted)]
+    found = cleaned(spark, texts)
+    assert [row.text for row in found[:80]] == texts[:80]
+    for passage, row in zip(passages, found[80:], strict=True):
+        remains = (passage[:head] + passage[51 - tail :] for head in range(12) for tail in range(12 - head))
+        assert row.text in {host(row.doc_id, words) for words in remains}
+    assert cleaned(spark, texts, SpanRule(passage_words=None))[-1].text == texts[-1]
+
+
 def test_a_passage_in_most_documents_stays_once(spark):
     rng = random.Random(16)
     passage, own = prose(5, rng), [prose(1, rng) for _ in range(3000)]
