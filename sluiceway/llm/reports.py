@@ -45,11 +45,15 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes from each document; sources weigh 1, 2 and 3 in turn."""
+    """The words that a mix as large as the corpus takes from each document; sources weigh 1, 2 and 3 in turn.
+
+    Rows that share an id, or have none, are reported one by one, so none is taken more than three times.
+    """
     documents = load_spread(spark, data_dir, "documents", "doc_id", "text", "source")
-    copies = mix_sources(documents, cyclic_weights(SOURCE_WEIGHTS), keep_unused=True)
-    per_document = copies.groupBy("doc_id", "size", "source_size", "target")
-    return per_document.agg((F.count("copy") * F.col("size")).alias("taken"))
+    numbered = documents.withColumn("row", F.monotonically_increasing_id())
+    copies = mix_sources(numbered, cyclic_weights(SOURCE_WEIGHTS), keep_unused=True)
+    per_document = copies.groupBy("row", "doc_id", "size", "source_size", "target")
+    return per_document.agg((F.count("copy") * F.col("size")).alias("taken")).drop("row")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,13 @@ def test_the_shard_manifest_measures_odd_texts(spark, tmp_path):
     assert_rows(manifest.selectExpr("doc_id", "size", "text_crc32", "grown_shard IN (shard, 16)"), expected)
 
 
+def test_the_mix_report_does_not_add_up_rows_that_share_an_id(spark, tmp_path):
+    rows = [(1, "word " * 92, "a"), *[(2, "two words", "b"), (None, "two more", "b")] * 2]
+    table(spark, rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    report = reports.source_mix(spark, str(tmp_path))
+    assert_rows(report.where("source_size = 8"), [(2, 2, 8, 24.0, 6), (None, 2, 8, 24.0, 6)] * 2)
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_empty_tables_give_an_empty_result(spark, empty_dir, report):
     assert report(spark, empty_dir).collect() == []
