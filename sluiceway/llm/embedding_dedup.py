@@ -3,12 +3,14 @@
 Between unit vectors a cosine threshold is a Euclidean radius. Each of several tables buckets the vectors by
 a few Gaussian projections, shifted and cut into steps, so that close vectors share a bucket in some table.
 Buckets are then checked exactly. A crowded bucket is cut into blocks, and a task compares two blocks at a
-time and reports only counts and a spanning forest, never its pairs.
+time and reports only counts and a spanning forest, never its pairs. The tables are worked through in passes,
+so the shuffle holds a fixed number of copies of the vectors however many tables their number calls for.
 """
 
 from __future__ import annotations
 
 import math
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,7 @@ from sluiceway.session import shuffle_width
 from sluiceway.sources.scratch import materialize
 
 BLOCK_VECTORS = 512
+TABLES_PER_PASS = 8
 
 _STEP_IN_RADII = 4
 _CHANCE_BUCKET_VECTORS = 200
@@ -35,8 +38,9 @@ _FOUND_TYPE = "node long, links long, to long"
 
 
 class HashTables(NamedTuple):
-    """So many tables of so many projections, each cut into steps of one length."""
+    """For a cosine threshold, so many tables of so many projections, each cut into steps of one length."""
 
+    threshold: float
     tables: int
     projections: int
     step: float
@@ -50,22 +54,23 @@ class HashTables(NamedTuple):
         needed = math.log(_CHANCE_BUCKET_VECTORS / max(vectors, 1), _collision_rate(step / math.sqrt(2)))
         projections = max(math.ceil(needed), _MIN_PROJECTIONS)
         tables = math.ceil(math.log(miss_rate, 1 - _collision_rate(_STEP_IN_RADII) ** projections))
-        return cls(tables, projections, step, seed)
+        return cls(threshold, tables, projections, step, seed)
 
-    def buckets(self, vectors: pa.Array) -> pa.Array:
-        """For each vector, its bucket in every table."""
-        buckets = np.empty((len(vectors), self.tables), np.uint64)
+    def buckets(self, vectors: pa.Array, tables: slice = slice(None)) -> pa.Array:
+        """For each vector, its bucket in each of some tables, by default all."""
+        count = len(range(self.tables)[tables])
+        buckets = np.empty((len(vectors), count), np.int64)
         lengths = pc.list_value_length(vectors).to_numpy()
         for dimensions in np.unique(lengths):
             chosen = lengths == dimensions
-            units = _unit_rows(vectors.filter(chosen))
-            random = np.random.default_rng([self.seed, dimensions])
-            for table in range(self.tables):
-                directions = random.standard_normal((dimensions, self.projections))
-                cells = np.floor(units @ directions / self.step + random.random(self.projections)).astype(np.int64)
-                salts = random.integers(2**63, size=self.projections)
-                buckets[chosen, table] = scramble((cells + salts).view(np.uint64)).sum(axis=1)
-        return list_array(buckets.view(np.int64).ravel(), np.arange(len(vectors) + 1) * self.tables)
+            buckets[chosen] = self.unit_buckets(_unit_rows(vectors.filter(chosen)), tables)
+        return list_array(buckets.ravel(), np.arange(len(vectors) + 1) * count)
+
+    def unit_buckets(self, units: np.ndarray, tables: slice) -> np.ndarray:
+        """The same for the rows of a matrix, which have length 1, with a column per table."""
+        directions, shifts, salts = (drawn[tables] for drawn in _hash_functions(self, units.shape[1]))
+        cells = np.floor(np.tensordot(units, directions, (1, 1)) / self.step + shifts).astype(np.int64)
+        return scramble((cells + salts).view(np.uint64)).sum(axis=2).view(np.int64)
 
 
 def near_duplicate_vectors(
@@ -77,6 +82,7 @@ def near_duplicate_vectors(
     miss_rate: float = 1e-4,
     seed: int = 0,
     block_vectors: int = BLOCK_VECTORS,
+    tables_per_pass: int = TABLES_PER_PASS,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is ``threshold`` or more, and keep one of each group.
 
@@ -88,9 +94,13 @@ def near_duplicate_vectors(
     Returns a row for each row: its id, ``n_links`` to other rows, ``component_id``, the smallest id that
     it can reach, and ``kept``, whether that is its own. Repeated rows link with each other. A null id is
     passed over when the smallest is taken, and rows that tie for the smallest are all kept.
+
+    ``block_vectors`` bounds a task's memory and ``tables_per_pass`` the shuffle's disk; neither changes the result.
     """
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError(f"need a threshold in (0, 1] and a miss rate in (0, 1), got {threshold} and {miss_rate}")
+    if min(block_vectors, tables_per_pass) < 1:
+        raise ValueError(f"blocks and passes must not be empty, got {block_vectors} and {tables_per_pass}")
     limit_arrow_batches(rows.sparkSession)
     group = F.col(within) if within else F.lit(0)
     vector = F.when(group.isNotNull() & _has_direction(F.col(vector_column)), F.col(vector_column))
@@ -101,8 +111,8 @@ def near_duplicate_vectors(
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
         largest_group = nodes.groupBy("group").count().agg(F.max("count")).first()[0] or 0
         hashing = HashTables.for_threshold(threshold, largest_group, miss_rate, seed)
-        tiles = _tiles(nodes, hashing, block_vectors, store).repartition(shuffle_width(rows.sparkSession), *_TILE)
-        found = store(tiles.groupBy(*_TILE).applyInArrow(lambda tile: _check_tile(tile, threshold), _FOUND_TYPE))
+        passes = [slice(first, first + tables_per_pass) for first in range(0, hashing.tables, tables_per_pass)]
+        found = reduce(DataFrame.union, (_links(nodes, hashing, tables, block_vectors, store) for tables in passes))
 
         roots = component_roots(found.select("node", "to").distinct(), store)
         labelled = with_smallest_id(with_roots(nodes.select("node", "first_id"), roots, "node"), "first_id")
@@ -121,15 +131,32 @@ def _collision_rate(steps_per_distance: float) -> float:
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
 
 
+@lru_cache(maxsize=4)
+def _hash_functions(hashing: HashTables, dimensions: int) -> tuple[np.ndarray, ...]:
+    """The directions, shifts and salts of the projections, by table. Every task draws the same ones."""
+    random, count = np.random.default_rng([hashing.seed, dimensions]), hashing.projections
+    drawn = [
+        (random.standard_normal((dimensions, count)), random.random(count), random.integers(2**63, size=count))
+        for _ in range(hashing.tables)
+    ]
+    return tuple(map(np.stack, zip(*drawn)))
+
+
 def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
 
 
-def _tiles(nodes: DataFrame, hashing: HashTables, block_vectors: int, store: Store) -> DataFrame:
-    """Each vector once per table and per block of its bucket there, with its buckets in the ``earlier`` tables."""
-    buckets = F.arrow_udf(lambda vectors: hashing.buckets(vectors), "array<long>")("vector")
-    hashed = store(nodes.withColumns({"buckets": buckets, "dimensions": F.size("vector")}))
-    placed = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
+def _links(nodes: DataFrame, hashing: HashTables, tables: slice, block_vectors: int, store: Store) -> DataFrame:
+    """One pass: what :func:`_check_tile` finds in the buckets of some tables."""
+    tiles = _tiles(nodes, hashing, tables, block_vectors, store).repartition(shuffle_width(nodes.sparkSession), *_TILE)
+    return store(tiles.groupBy(*_TILE).applyInArrow(lambda tile: _check_tile(tile, hashing), _FOUND_TYPE))
+
+
+def _tiles(nodes: DataFrame, hashing: HashTables, tables: slice, block_vectors: int, store: Store) -> DataFrame:
+    """Each vector once for each of some tables and each block of its bucket there."""
+    buckets = F.arrow_udf(lambda vectors: hashing.buckets(vectors, tables), "array<long>")("vector")
+    placed = nodes.select("*", F.size("vector").alias("dimensions"), F.posexplode(buckets).alias("table", "bucket"))
+    placed = placed.withColumn("table", F.col("table") + tables.start)
     crowded = placed.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_vectors).alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     dealt = placed.join(store(crowded), _BUCKET, "left").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
@@ -137,25 +164,34 @@ def _tiles(nodes: DataFrame, hashing: HashTables, block_vectors: int, store: Sto
         *_BUCKET,
         F.least("block", "partner").alias("low_block"),
         F.greatest("block", "partner").alias("high_block"),
-        F.slice("buckets", 1, "table").alias("earlier"),
         *("block", "node", "copies", "vector"),
     )
 
 
-def _check_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _check_tile(tile: pa.Table, hashing: HashTables) -> pa.Table:
     """Each linked node's number of linked rows, and the smallest node that it reaches, within two blocks.
 
-    A pair that shares several buckets counts only in the first table in which it does.
+    A pair that shares several buckets counts only in the first table in which it does. To tell, the few vectors
+    that have a close partner are hashed again for the earlier tables.
     """
     nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     low, high = (np.flatnonzero(block == tile[name][0].as_py()) for name in ("low_block", "high_block"))
     units = _unit_rows(tile["vector"])
-    close = units[low] @ units[high].T >= threshold
+    close = units[low] @ units[high].T >= hashing.threshold
     rows, columns = np.nonzero(np.triu(close, 1) if np.array_equal(low, high) else close)
     one, other = low[rows], high[columns]
-    for buckets in _matrix(tile["earlier"]).T:
+    if not len(one):
+        return pa.table(dict.fromkeys(("node", "links", "to"), nodes[:0]))
+
+    is_linked = np.zeros(len(nodes), bool)
+    is_linked[one] = is_linked[other] = True
+    buckets = np.zeros(len(nodes), np.int64)
+    for earlier in hashing.unit_buckets(units[is_linked], slice(tile["table"][0].as_py())).T:
+        buckets[is_linked] = earlier
         is_new = buckets[one] != buckets[other]
         one, other = one[is_new], other[is_new]
+        if not len(one):
+            break
 
     ends, partners = np.concatenate([one, other]), np.concatenate([other, one])
     links, smallest = np.zeros_like(copies), nodes.copy()
@@ -165,12 +201,8 @@ def _check_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "links": links, "to": smallest}).filter(links > 0)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors at length 1. They are first scaled by a power of two, so that no square overflows."""
-    rows = _matrix(vectors).astype(np.float64)
+    rows = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)

@@ -37,6 +37,19 @@ def test_cutting_buckets_into_blocks_changes_nothing(spark, clustered_dir):
     assert_matches_sql(found, clustered_dir, expected_sql.COSINE_COMPONENTS)
 
 
+def test_the_buckets_of_a_pass_are_those_of_its_tables():
+    vectors = pa.array([*np.random.default_rng(7).standard_normal((50, 8)), np.ones(3)])
+    hashing = HashTables.for_threshold(0.93, 10_000, miss_rate=1e-4)
+    passes = [hashing.buckets(vectors, slice(first, first + 7)).to_pylist() for first in range(0, hashing.tables, 7)]
+    assert len(passes) > 1 and np.hstack(passes).tolist() == hashing.buckets(vectors).to_pylist()
+
+
+@pytest.mark.parametrize("setting", ["threshold", "miss_rate", "block_vectors", "tables_per_pass"])
+def test_settings_of_zero_are_refused(spark, setting):
+    with pytest.raises(ValueError):
+        near_duplicate_vectors(table(spark, [], "vec_id long, embedding array<float>"), **{setting: 0})
+
+
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows = [(number, vector, 0) for number, vector in enumerate(unusable)]
