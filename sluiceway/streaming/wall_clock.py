@@ -35,12 +35,14 @@ def flush_by_wall_clock(stream: DataFrame, keys: Sequence[str], wait: AfterDelay
 
 
 def _advance(wait: AfterDelay, state: tuple | None, rows: Rows | None, now: int) -> Turn:
+    """A lane keeps its key's due time also while it holds no rows, for those that it may still get."""
     due, buffer = state or (wait.due(now), [])
     flushed = []
     if due <= now:
         flushed = [(row, since, due, now) for row, since in buffer]
-        due = wait.due(now)
-        buffer = []
+        if not rows:
+            return Turn(None, flushed)
+        due, buffer = wait.due(now), []
     if rows:
         buffer.extend((row, now) for row in rows["_row"] if row)
-    return Turn((due, buffer) if buffer else None, flushed, due)
+    return Turn((due, buffer), flushed, due)
