@@ -2,6 +2,7 @@
 
 from sluiceway.functions.times import MILLISECOND, MINUTE, SECOND
 from sluiceway.plans.game.leaderboards import run_leaderboard_teams, run_leaderboard_users
+from sluiceway.plans.game.statistics import run_spam_filtered_team_scores
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.topics import publish
 from tests.comparison import assert_rows
@@ -30,14 +31,26 @@ def test_team_totals_fire_exactly_early_on_time_and_late(spark, tmp_path):
 def test_no_user_is_late_and_totals_fire_ten_minutes_after_the_true_arrival(spark, tmp_path):
     arrival = minute(600) + 9 * SECOND
     deliver(spark, tmp_path, run_leaderboard_users, (1, "a", 1, arrival))
-    behind = (1, "a", 1, arrival), (
-        2, "b", 2, arrival - 5 * MILLISECOND
-    ), (3, "c", 4, minute(1)), (4, "d", 8, minute(611))
-    entries = deliver(spark, tmp_path, run_leaderboard_users, *behind)
+    behind = (1, "a", 1, arrival), (2, "b", 2, arrival - 5 * MILLISECOND), (3, "c", 4, minute(1))
+    entries = deliver(spark, tmp_path, run_leaderboard_users, *behind, (4, "d", 8, minute(611)))
     assert_rows(entries.select("user_name", "total_score"), [("a", 1), ("b", 2), ("c", 4)])
     assert_rows(entries.where("user_name = 'a'").select("fired_at"), [(arrival + 10 * MINUTE,)])
 
 
+def test_a_replayed_batch_does_not_count_its_spammers_again(spark, tmp_path):
+    counts = []
+
+    def job(session, **places):
+        counts.append(run_spam_filtered_team_scores(session, **places)["spammers"])
+
+    honest, closing = [(user, user, 1, minute(1)) for user in range(4)], (5, "late", 1, minute(200))
+    deliver(spark, tmp_path, job, *honest, (4, "spammer", 100, minute(1)), closing)
+    for last_commit in (tmp_path / "checkpoint/commits").glob("*1*"):
+        last_commit.unlink()
+    assert_rows(deliver(spark, tmp_path, job, closing).select("total_score"), [(4,)])
+    assert counts == [1, 0]
+
+
 def test_a_small_batch_after_a_large_one_writes_only_its_own_keys(spark, tmp_path):
     def logged_bytes(users):
         deliver(spark, tmp_path, run_leaderboard_users, *((user, user, 1, minute(1)) for user in users))
