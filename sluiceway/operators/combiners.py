@@ -16,7 +16,8 @@ def top_values(order: Sequence[str], size: int, value_type: str = "bigint") -> C
         return sorted([*one, *other], reverse=True)[:size]
 
     def add(best: list, *columns: np.ndarray) -> list:
-        return merge(best, list(zip(*(column.tolist() for column in columns))))
+        greatest = np.lexsort(columns[::-1])[::-1][:size]
+        return merge(best, list(zip(*(column[greatest].tolist() for column in columns))))
 
     return Combiner(order, f"array<{value_type}>", list, add, merge, lambda best: [row[-1] for row in best])
 

@@ -120,8 +120,8 @@ def advance_window(
     times = []
     values = []
     if rows:
-        times = np.maximum(rows["_at"], now).tolist()
-        values = [rows[name].tolist() for name in amounts.columns]
+        times = _plain_values(np.maximum(rows["_at"], now))
+        values = [_plain_values(rows[name]) for name in amounts.columns]
         now = times[-1]
     output, timers = [], []
     for name, policy in policies.items():
@@ -135,6 +135,11 @@ def advance_window(
     return Turn((end, now, saved), output, min(timers) if min(timers) < NEVER else None)
 
 
+def _plain_values(column: np.ndarray) -> Sequence:
+    """A column as Python values. Wide numbers stay in their array, so a hot key costs eight bytes a value."""
+    return memoryview(column) if column.dtype in (np.int64, np.float64) else column.tolist()
+
+
 @dataclass
 class _History:
     """What a window remembers under one policy."""
@@ -158,8 +163,8 @@ class _Panes:
     amounts: Amounts | Accumulators
     end: int
     history: _History
-    times: list[int]
-    values: list[list]
+    times: Sequence[int]
+    values: list[Sequence]
     taken: int = 0
 
     def __post_init__(self) -> None:
