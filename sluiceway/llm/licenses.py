@@ -105,9 +105,10 @@ def scan_licenses(
     phrase_labels = F.lit(list(phrases.values())).cast("array<string>")
     places = F.transform("places", lambda at: F.struct(at.word.alias("word"), phrase_labels[at.phrase].alias("label")))
     joined = scanned.join(per_row, "row", "left").select(
-        F.col("id").alias(id_column), "n_words", places.alias("places"), F.coalesce(
-            "matches", F.array()
-        ).alias("matches")
+        F.col("id").alias(id_column),
+        "n_words",
+        places.alias("places"),
+        F.coalesce("matches", F.array()).alias("matches"),
     )
     labels = F.sort_array(F.array_union("places.label", "matches.label"))
     score = F.greatest(F.array_max("matches.containment"), (F.size("places") > 0).cast("double"))
