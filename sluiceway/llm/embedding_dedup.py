@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from functools import lru_cache, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +33,9 @@ TABLES_PER_PASS = 8
 _STEP_IN_RADII = 4
 _CHANCE_BUCKET_VECTORS = 200
 _MIN_PROJECTIONS = 3
+_BUNDLE_VECTORS = 4096
 _BUCKET = ["group", "dimensions", "table", "bucket"]
-_TILE = [*_BUCKET, "low_block", "high_block"]
+_BUNDLE = ["dimensions", "bundle"]
 _FOUND_TYPE = "node long, links long, to long"
 
 
@@ -109,10 +111,7 @@ def near_duplicate_vectors(
         equal = given.dropna(subset="vector").groupBy("group", "vector")
         distinct = equal.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-        largest_group = nodes.groupBy("group").count().agg(F.max("count")).first()[0] or 0
-        hashing = HashTables.for_threshold(threshold, largest_group, miss_rate, seed)
-        passes = [slice(first, first + tables_per_pass) for first in range(0, hashing.tables, tables_per_pass)]
-        found = reduce(DataFrame.union, (_links(nodes, hashing, tables, block_vectors, store) for tables in passes))
+        found = _links(nodes, threshold, miss_rate, seed, block_vectors, tables_per_pass, store)
 
         roots = component_roots(found.select("node", "to").distinct(), store)
         labelled = with_smallest_id(with_roots(nodes.select("node", "first_id"), roots, "node"), "first_id")
@@ -146,59 +145,97 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
 
 
-def _links(nodes: DataFrame, hashing: HashTables, tables: slice, block_vectors: int, store: Store) -> DataFrame:
-    """One pass: what :func:`_check_tile` finds in the buckets of some tables."""
-    tiles = _tiles(nodes, hashing, tables, block_vectors, store).repartition(shuffle_width(nodes.sparkSession), *_TILE)
-    return store(tiles.groupBy(*_TILE).applyInArrow(lambda tile: _check_tile(tile, hashing), _FOUND_TYPE))
-
-
-def _tiles(nodes: DataFrame, hashing: HashTables, tables: slice, block_vectors: int, store: Store) -> DataFrame:
-    """Each vector once for each of some tables and each block of its bucket there."""
+def _links(
+    nodes: DataFrame,
+    threshold: float,
+    miss_rate: float,
+    seed: int,
+    block_vectors: int,
+    tables_per_pass: int,
+    store: Store,
+) -> DataFrame:
+    """What :func:`_check_tiles` finds in all tables. A pass is stored, and its shuffle freed, before the next."""
+    sizes = nodes.groupBy("group").count()
+    largest_group, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    hashing = HashTables.for_threshold(threshold, largest_group, miss_rate, seed)
+    tasks = shuffle_width(nodes.sparkSession)
+    bundles = max(total * tables_per_pass // _BUNDLE_VECTORS, tasks)
+    passes = []
+    for first in range(0, hashing.tables, tables_per_pass):
+        placed = _placed(nodes, hashing, slice(first, first + tables_per_pass))
+        bundled = _tiles(placed, block_vectors, bundles, store).repartition(tasks, *_BUNDLE).groupBy(*_BUNDLE)
+        passes.append(store(bundled.applyInArrow(lambda bundle: _check_tiles(bundle, hashing), _FOUND_TYPE)))
+    return reduce(DataFrame.union, passes)
+
+
+def _placed(nodes: DataFrame, hashing: HashTables, tables: slice) -> DataFrame:
+    """Each vector with its bucket, once for each of some tables."""
     buckets = F.arrow_udf(lambda vectors: hashing.buckets(vectors, tables), "array<long>")("vector")
     placed = nodes.select("*", F.size("vector").alias("dimensions"), F.posexplode(buckets).alias("table", "bucket"))
-    placed = placed.withColumn("table", F.col("table") + tables.start)
+    return placed.withColumn("table", F.col("table") + tables.start)
+
+
+def _tiles(placed: DataFrame, block_vectors: int, bundles: int, store: Store) -> DataFrame:
+    """Each placed vector once for every ``tile`` that it is in: a whole bucket, or two blocks of a crowded one.
+
+    Its ``side`` is -1 in the first block, 1 in the second and 0 if they are the same. Whole buckets are mostly
+    tiny, so they are dealt into ``bundles``; a tile of a crowded bucket is a bundle of its own.
+    """
     crowded = placed.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_vectors).alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     dealt = placed.join(store(crowded), _BUCKET, "left").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    tile = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner"), *_BUCKET)
     return dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        *_BUCKET,
-        F.least("block", "partner").alias("low_block"),
-        F.greatest("block", "partner").alias("high_block"),
-        *("block", "node", "copies", "vector"),
+        F.when(blocks > 1, tile).otherwise(F.pmod(F.xxhash64(*_BUCKET), F.lit(bundles))).alias("bundle"),
+        tile.alias("tile"),
+        F.sign(F.col("block") - F.col("partner")).cast("byte").alias("side"),
+        *("dimensions", "table", "node", "copies", "vector"),
     )
 
 
-def _check_tile(tile: pa.Table, hashing: HashTables) -> pa.Table:
-    """Each linked node's number of linked rows, and the smallest node that it reaches, within two blocks.
+def _check_tiles(bundle: pa.Table, hashing: HashTables) -> pa.Table:
+    """Each linked node's number of linked rows, and the smallest node that it reaches, within each tile."""
+    bundle = bundle.sort_by([("tile", "ascending"), ("side", "ascending")])
+    tiles, sides, tables = (bundle[name].to_numpy() for name in ("tile", "side", "table"))
+    nodes, copies, units = bundle["node"].to_numpy(), bundle["copies"].to_numpy(), _unit_rows(bundle["vector"])
+    links, smallest = np.zeros_like(copies), nodes.copy()
+    for start, end in pairwise([0, *(np.flatnonzero(tiles[1:] != tiles[:-1]) + 1).tolist(), len(tiles)]):
+        if end - start == 1:
+            continue
+        one, other = _close_pairs(units[start:end], sides[start:end], hashing.threshold)
+        if len(one):
+            one, other = (start + rows for rows in _first_met(one, other, units[start:end], hashing, tables[start]))
+            ends, partners = np.concatenate([one, other]), np.concatenate([other, one])
+            np.add.at(links, ends, copies[partners])
+            while (smallest[one] != smallest[other]).any():
+                np.minimum.at(smallest, ends, smallest[partners])
+    return pa.table({"node": nodes, "links": links, "to": smallest}).filter(links > 0)
 
-    A pair that shares several buckets counts only in the first table in which it does. To tell, the few vectors
-    that have a close partner are hashed again for the earlier tables.
-    """
-    nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    low, high = (np.flatnonzero(block == tile[name][0].as_py()) for name in ("low_block", "high_block"))
-    units = _unit_rows(tile["vector"])
-    close = units[low] @ units[high].T >= hashing.threshold
-    rows, columns = np.nonzero(np.triu(close, 1) if np.array_equal(low, high) else close)
-    one, other = low[rows], high[columns]
-    if not len(one):
-        return pa.table(dict.fromkeys(("node", "links", "to"), nodes[:0]))
-
-    is_linked = np.zeros(len(nodes), bool)
-    is_linked[one] = is_linked[other] = True
-    buckets = np.zeros(len(nodes), np.int64)
-    for earlier in hashing.unit_buckets(units[is_linked], slice(tile["table"][0].as_py())).T:
-        buckets[is_linked] = earlier
+
+def _close_pairs(units: np.ndarray, sides: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows, one from each block of a tile that is sorted by side, whose cosine reaches the threshold."""
+    second_start, first_end = sides.searchsorted((0, 1))
+    close = units[:first_end] @ units[second_start:].T >= threshold
+    one, other = np.divmod(np.flatnonzero(close), max(close.shape[1], 1))
+    other += second_start
+    is_pair = one < other
+    return one[is_pair], other[is_pair]
+
+
+def _first_met(
+    one: np.ndarray, other: np.ndarray, units: np.ndarray, hashing: HashTables, table: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that share no bucket before this ``table``, so that each counts once. Their rows are hashed again."""
+    is_paired = np.zeros(len(units), bool)
+    is_paired[one] = is_paired[other] = True
+    buckets = np.zeros(len(units), np.int64)
+    for earlier in hashing.unit_buckets(units[is_paired], slice(table)).T:
+        buckets[is_paired] = earlier
         is_new = buckets[one] != buckets[other]
         one, other = one[is_new], other[is_new]
         if not len(one):
             break
-
-    ends, partners = np.concatenate([one, other]), np.concatenate([other, one])
-    links, smallest = np.zeros_like(copies), nodes.copy()
-    np.add.at(links, ends, copies[partners])
-    while (smallest[one] != smallest[other]).any():
-        np.minimum.at(smallest, ends, smallest[partners])
-    return pa.table({"node": nodes, "links": links, "to": smallest}).filter(links > 0)
+    return one, other
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
