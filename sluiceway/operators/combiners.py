@@ -16,8 +16,10 @@ def top_values(order: Sequence[str], size: int, value_type: str = "bigint") -> C
         return sorted([*one, *other], reverse=True)[:size]
 
     def add(best: list, *columns: np.ndarray) -> list:
-        greatest = np.lexsort(columns[::-1])[::-1][:size]
-        return merge(best, list(zip(*(column[greatest].tolist() for column in columns))))
+        if len(columns[0]) > size:
+            greatest = np.lexsort(columns[::-1])[::-1][:size]
+            columns = [column[greatest] for column in columns]
+        return merge(best, list(zip(*[column.tolist() for column in columns])))
 
     return Combiner(order, f"array<{value_type}>", list, add, merge, lambda best: [row[-1] for row in best])
 
@@ -26,7 +28,11 @@ def distinct_hashes(hashes: str, sample_size: int) -> Combiner:
     """The number of distinct 64-bit hashes, estimated from the ``sample_size`` smallest and exact below that."""
 
     def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return np.union1d(one, other)[:sample_size]
+        both = np.concatenate((one, other))
+        # A stable sort only has to merge runs that are sorted already.
+        both.sort(kind="stable")
+        later = both[1:]
+        return np.concatenate((both[:1], later[later != both[:-1]]))[:sample_size]
 
     def estimate(smallest: np.ndarray) -> int:
         if len(smallest) < sample_size:

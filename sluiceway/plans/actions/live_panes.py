@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import operator
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +20,25 @@ from sluiceway.streaming.session_panes import SessionPolicy, aggregate_session_p
 from sluiceway.streaming.triggers import EACH_ARRIVAL, AfterCount, AfterDelay, AllOf, AnyOf, FiringPolicy, InOrder
 
 _SCORE = {"score": sum_of("score")}
+
+
+def _counted(counts: Counter, more: Iterable[int]) -> Counter:
+    counts.update(more)
+    return counts
+
+
+def _commonest(counts: Counter) -> int | None:
+    most = max(counts.values(), default=0)
+    return min([score for score, count in counts.items() if count == most], default=None)
+
+
 _COMMONEST_SCORE = Combiner(
     inputs=["score"],
     result_type="int",
     create=Counter,
-    add=lambda counts, scores: counts + Counter(scores.tolist()),
-    merge=operator.iadd,
-    extract=lambda counts: min(counts, key=lambda score: (-counts[score], score), default=None),
+    add=lambda counts, scores: _counted(counts, scores.tolist()),
+    merge=_counted,
+    extract=_commonest,
 )
 
 

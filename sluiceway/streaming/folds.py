@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import copy
 import math
 import operator
+import pickle
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -90,6 +90,10 @@ class Amounts:
         """Aggregate one non-empty sequence of values per amount."""
         return [_OF_MANY[kind](part) for kind, part in zip(self.kinds, values)]
 
+    def add(self, aggregates: Sequence, values: Sequence[Sequence]) -> list:
+        """The aggregates after one more non-empty sequence of values per amount."""
+        return [_OF_TWO[kind](held, _OF_MANY[kind](part)) for kind, held, part in zip(self.kinds, aggregates, values)]
+
     def merge(self, one: Sequence, other: Sequence) -> list:
         """Combine two lists of aggregates."""
         return [_OF_TWO[kind](left, right) for kind, left, right in zip(self.kinds, one, other)]
@@ -126,9 +130,9 @@ class Accumulators:
         """The names of the input columns."""
         return [f"_input_{name}_{n}" for name, own in self.combiners.items() for n in range(len(own.inputs) + 1)]
 
-    @cached_property
+    @property
     def nothing(self) -> list:
-        """The accumulators of no rows."""
+        """New accumulators of no rows."""
         return [0, *(combiner.create() for combiner in self.combiners.values())]
 
     @property
@@ -137,24 +141,24 @@ class Accumulators:
         typed = ["rows long", *(f"{name} {combiner.result_type}" for name, combiner in self.combiners.items())]
         return ", ".join(f"{scope}_{field}" for scope in ("pane", "total") for field in typed)
 
-    def fold(self, values: Sequence[Sequence]) -> list:
-        """Accumulate some rows, given as one sequence per input column."""
-        arrays, folded = map(np.asarray, values), [len(values[0])]
-        for combiner in self.combiners.values():
-            counts, *inputs = islice(arrays, len(combiner.inputs) + 1)
-            empty = combiner.create()
-            folded.append(combiner.add(empty, *(column[counts] for column in inputs)) if counts.any() else empty)
-        return folded
+    def add(self, accumulators: Sequence, values: Sequence[Sequence]) -> list:
+        """Take in some rows, given as one sequence per input column. This may change the accumulators."""
+        columns, added = iter(values), [accumulators[0] + len(values[0])]
+        for combiner, held in zip(self.combiners.values(), accumulators[1:]):
+            counts, *inputs = islice(columns, len(combiner.inputs) + 1)
+            arrays = map(np.array, inputs) if all(counts) else (np.asarray(column)[counts] for column in inputs)
+            added.append(combiner.add(held, *arrays) if any(counts) else held)
+        return added
 
     def merge(self, one: Sequence, other: Sequence) -> list:
-        """Combine two lists of accumulators. A combiner may change its first argument, which is a copy."""
-        pairs = zip(self.combiners.values(), copy.deepcopy(one[1:]), other[1:])
-        return [one[0] + other[0], *(combiner.merge(left, right) for combiner, left, right in pairs)]
+        """Combine two lists of accumulators, neither of which may be used again."""
+        pairs = zip(self.combiners.values(), one[1:], other[1:])
+        return [one[0] + other[0], *[combiner.merge(left, right) for combiner, left, right in pairs]]
 
     def results(self, accumulators: Sequence) -> list:
-        """What a pane shows of a list of accumulators."""
-        rows, *own = accumulators
-        return [rows, *(combiner.extract(value) for combiner, value in zip(self.combiners.values(), own))]
+        """What a pane shows of a list of accumulators. It is a copy, since a result may be its accumulator."""
+        shown = [combiner.extract(value) for combiner, value in zip(self.combiners.values(), accumulators[1:])]
+        return [accumulators[0], *pickle.loads(pickle.dumps(shown))]
 
     def with_nulls(self, panes: DataFrame) -> DataFrame:
         """The panes as they are, since combiners give their own results for no rows."""

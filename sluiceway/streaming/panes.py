@@ -115,7 +115,7 @@ def advance_window(
     policies: Mapping[str, FiringPolicy], amounts: Amounts, state: tuple | None, rows: Rows | None, now: int
 ) -> Turn:
     """One turn of one key and window, for ``process_keyed``. Rows behind the clock count as arriving now."""
-    end, clock, saved = state or (int(rows["_end"][0]), now, dict.fromkeys(policies, (amounts.nothing,) * 2))
+    end, clock, saved = state or (int(rows["_end"][0]), now, {})
     now = max(now, clock)
     times = []
     values = []
@@ -125,7 +125,8 @@ def advance_window(
         now = times[-1]
     output, timers = [], []
     for name, policy in policies.items():
-        panes = _Panes(policy, amounts, end, _History(*saved[name]), times, values)
+        history = _History(*saved[name]) if name in saved else _History(amounts.nothing, amounts.nothing)
+        panes = _Panes(policy, amounts, end, history, times, values)
         output.extend((name, *pane) for pane in panes.up_to(now))
         saved[name] = tuple(vars(panes.history).values())
         if panes.wake_at > now:
@@ -142,9 +143,9 @@ def _plain_values(column: np.ndarray) -> Sequence:
 
 @dataclass
 class _History:
-    """What a window remembers under one policy."""
+    """What a window remembers under one policy. A firing merges the ``pending`` amounts into the ``reported``."""
 
-    totals: list
+    reported: list
     pending: list
     first_arrival: int | None = None
     pending_since: int | None = None
@@ -154,6 +155,11 @@ class _History:
     ended: bool = False
     closed: bool = False
 
+    @property
+    def rows(self) -> int:
+        """How many rows the window has taken."""
+        return self.reported[0] + self.pending[0]
+
 
 @dataclass
 class _Panes:
@@ -201,16 +207,14 @@ class _Panes:
             regular = max(met_at(policy.late, *pending, history.late_panes), Moment(self.end, self.taken))
         else:
             regular = met_at(policy.early, *pending, history.early_panes)
-        final = met_at(policy.until, history.first_arrival, history.totals[0], 0)
+        final = met_at(policy.until, history.first_arrival, history.rows, 0)
         return min(regular, final), final <= regular
 
     def _take(self, cut: int) -> None:
         history = self.history
         start = self.taken
         if cut > start:
-            added = self.amounts.fold([column[start:cut] for column in self.values])
-            history.totals = self.amounts.merge(history.totals, added)
-            history.pending = self.amounts.merge(history.pending, added)
+            history.pending = self.amounts.add(history.pending, [column[start:cut] for column in self.values])
             if history.pending_since is None:
                 history.pending_since = self.times[start]
             if history.first_arrival is None:
@@ -224,7 +228,7 @@ class _Panes:
         expires = bound == self.expiry
         on_time = policy.on_time and not history.ended
         closing = expires and (policy.always_close or history.pending_since is not None)
-        if history.totals[0] and (on_time or closing):
+        if history.rows and (on_time or closing):
             yield self._fire(bound, expires)
         history.ended, history.closed = True, expires
 
@@ -240,8 +244,9 @@ class _Panes:
         else:
             timing = LATE
             history.late_panes += 1
-        amounts = *self.amounts.results(history.pending), *self.amounts.results(history.totals)
-        pane = index, settled, timing, time, is_last, *amounts
+        added = self.amounts.results(history.pending)
+        history.reported = self.amounts.merge(history.reported, history.pending)
+        pane = index, settled, timing, time, is_last, *added, *self.amounts.results(history.reported)
         history.pending = self.amounts.nothing
         history.pending_since = None
         history.closed = is_last
