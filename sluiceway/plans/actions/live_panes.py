@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Mapping
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,24 +21,26 @@ from sluiceway.streaming.triggers import EACH_ARRIVAL, AfterCount, AfterDelay, A
 
 _SCORE = {"score": sum_of("score")}
 
+_Tally = tuple[dict[int, int], int | None]
 
-def _counted(counts: Counter, more: Iterable[int]) -> Counter:
-    counts.update(more)
-    return counts
 
-
-def _commonest(counts: Counter) -> int | None:
-    most = max(counts.values(), default=0)
-    return min([score for score, count in counts.items() if count == most], default=None)
+def _counted(tally: _Tally, more: Iterable[tuple[int, int]]) -> _Tally:
+    """Add (score, count) pairs. Only a score that grows can take the lead, so the others are never looked at."""
+    counts, commonest = tally
+    for score, count in more:
+        counts[score] = counts.get(score, 0) + count
+        if commonest is None or (counts[score], commonest) > (counts[commonest], score):
+            commonest = score
+    return counts, commonest
 
 
 _COMMONEST_SCORE = Combiner(
     inputs=["score"],
     result_type="int",
-    create=Counter,
-    add=lambda counts, scores: _counted(counts, scores.tolist()),
-    merge=_counted,
-    extract=_commonest,
+    create=lambda: ({}, None),
+    add=lambda tally, scores: _counted(tally, zip(scores.tolist(), repeat(1))),
+    merge=lambda tally, other: _counted(tally, other[0].items()),
+    extract=lambda tally: tally[1],
 )
 
 
