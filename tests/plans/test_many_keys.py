@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from sluiceway.plans.actions import live_panes
+from sluiceway.plans.actions import live_panes, live_state
 from sluiceway.plans.actions.feed import ACTION_SCHEMA, keep_view
 from sluiceway.session import default_settings
 from sluiceway.sources.tables import read_table
@@ -86,3 +86,8 @@ def test_highlights_of_many_teams(played):
     shown = panes.selectExpr("team", "timing", "fired_at", "size(top_deliveries)", "commonest_score", "players")
     expected = ("EARLY", minute(6), 2, 1, 1), ("ON_TIME", minute(60), 2, 1, 1), ("LATE", minute(70), 3, 1, 1)
     assert_rows(shown, for_every_name(*expected))
+
+
+def test_team_changes_of_many_users(played):
+    changes = played(live_state.team_changes, [1], [2, 3], team="{at}")
+    assert_rows(changes.select("user_name", "previous_team", "team"), for_every_name(("1", "2"), ("2", "3")))
