@@ -91,3 +91,9 @@ def test_highlights_of_many_teams(played):
 def test_team_changes_of_many_users(played):
     changes = played(live_state.team_changes, [1], [2, 3], team="{at}")
     assert_rows(changes.select("user_name", "previous_team", "team"), for_every_name(("1", "2"), ("2", "3")))
+
+
+def test_counted_panes_of_many_users(played):
+    panes = played(live_panes.every_fifth_action, range(1, 8), range(8, 30))
+    expected = for_every_name(*enumerate([5, 10, 15, 20, 23]))
+    assert_rows(panes.select("user_name", "pane_index", "actions"), expected)
