@@ -97,3 +97,9 @@ def test_counted_panes_of_many_users(played):
     panes = played(live_panes.every_fifth_action, range(1, 8), range(8, 30))
     expected = for_every_name(*enumerate([5, 10, 15, 20, 23]))
     assert_rows(panes.select("user_name", "pane_index", "actions"), expected)
+
+
+def test_full_or_old_panes_of_many_teams(played):
+    panes = played(live_panes.full_or_old_panes, [1, 2, 3], [4, 5, 6, 61])
+    expected = for_every_name(("any", 0, 2), ("any", 1, 2), ("any", 2, 2), ("all", 0, 5), ("all", 1, 1))
+    assert_rows(panes.select("team", "policy", "pane_index", "actions"), expected)
