@@ -103,3 +103,10 @@ def test_full_or_old_panes_of_many_teams(played):
     panes = played(live_panes.full_or_old_panes, [1, 2, 3], [4, 5, 6, 61])
     expected = for_every_name(("any", 0, 2), ("any", 1, 2), ("any", 2, 2), ("all", 0, 5), ("all", 1, 1))
     assert_rows(panes.select("team", "policy", "pane_index", "actions"), expected)
+
+
+def test_score_history_of_many_teams(played):
+    panes = played(live_panes.score_history, [1, 2], [70, 200])
+    in_time = ("EARLY", minute(6), 2), ("ON_TIME", minute(60), 2)
+    late = ("LATE", minute(80), 3), ("LATE", minute(180), 3)
+    assert_rows(panes.select("team", "timing", "fired_at", "total_score"), for_every_name(*in_time, *late))
