@@ -110,3 +110,13 @@ def test_score_history_of_many_teams(played):
     in_time = ("EARLY", minute(6), 2), ("ON_TIME", minute(60), 2)
     late = ("LATE", minute(80), 3), ("LATE", minute(180), 3)
     assert_rows(panes.select("team", "timing", "fired_at", "total_score"), for_every_name(*in_time, *late))
+
+
+def test_delivery_batches_of_many_teams(played):
+    batches = played(live_state.delivery_batches, range(1, 8), [*range(8, 13), 200])
+    expected = [
+        (name, index, [100 * at + number for at in minutes])
+        for number, name in enumerate(NAMES)
+        for index, minutes in enumerate([range(1, 11), range(11, 13)])
+    ]
+    assert_rows(batches.select("team", "batch_index", "delivery_ids"), expected)
