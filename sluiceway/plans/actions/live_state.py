@@ -10,6 +10,7 @@ from sluiceway.functions.times import SECOND
 from sluiceway.operators.metrics import Report
 from sluiceway.plans.actions.feed import having, replayed
 from sluiceway.plans.actions.live_windows import open_hours
+from sluiceway.session import core_count
 from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import dataset_table, read_table
 from sluiceway.streaming.running import batches, previous_values, running_rosters, running_sums
@@ -19,6 +20,7 @@ from sluiceway.streaming.triggers import AfterDelay
 from sluiceway.streaming.wall_clock import flush_by_wall_clock
 
 POINTS_PER_LEVEL = 500
+_BATCH_BYTES_PER_CORE = 32 << 20
 
 
 def team_changes(actions: DataFrame) -> Staged:
@@ -84,13 +86,19 @@ def run_wall_clock_timers(
     delay_seconds: float = 1.0,
     align_seconds: float = 0.5,
     lanes: int = 8,
+    batch_bytes: int | None = None,
     stop_when_drained: bool = False,
 ) -> Report:
-    """Buffer each team's actions and append them to a table when a real-time timer fires."""
-    drained = (lambda report: report.get("state_rows") == 0) if stop_when_drained else None
+    """Buffer each team's actions and append them to a table when a real-time timer fires.
+
+    Timers only fire between micro-batches, so a backlog is taken in about ``batch_bytes`` of whole files at a
+    time. Otherwise all of it would be buffered before the first flush.
+    """
+    drained = (lambda report: report.get("state_rows") == 0 and report["caught_up"]) if stop_when_drained else None
     run = StreamRun(spark, checkpoint, align_seconds * SECOND, drained)
     schema = "team string, delivery_id bigint, score int"
-    actions = read_topic(spark, source, schema, clock=None)
+    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * core_count(spark)
+    actions = read_topic(spark, source, schema, clock=None, batch_bytes=batch_bytes)
     wait = AfterDelay(delay_seconds * SECOND, align_seconds * SECOND)
     return run.to_table(flush_by_wall_clock(actions, ["team"], wait, lanes), output)
 

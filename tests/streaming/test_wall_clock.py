@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from sluiceway.functions.times import MINUTE, SECOND
+from sluiceway.plans.actions.live_state import run_wall_clock_timers
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.runs import StreamRun
 from sluiceway.streaming.topics import publish, read_topic
@@ -22,3 +23,14 @@ def test_later_rows_in_other_lanes_share_the_due_time_of_the_first(spark, tmp_pa
     first, *later = read_table(spark, f"{tmp_path}/output").orderBy("id").collect()
     assert [row.id for row in later] == list(range(1, 20))
     assert all((row.due_at == first.due_at) == (row.buffered_at < first.due_at) for row in later)
+
+
+def test_a_backlog_is_buffered_in_parts_and_an_empty_file_does_not_end_it(spark, tmp_path):
+    places = {place: f"{tmp_path}/{place}" for place in ("source", "output", "checkpoint")}
+    for start, stop in [(0, 0), (0, 10), (10, 20)]:
+        actions = spark.range(start, stop).selectExpr("'red' AS team", "id AS delivery_id", "1 AS score")
+        actions.coalesce(1).write.mode("append").parquet(places["source"])
+    run_wall_clock_timers(spark, **places, align_seconds=2, batch_bytes=1, stop_when_drained=True)
+    flushed = read_table(spark, places["output"]).orderBy("delivery_id").collect()
+    assert [row.delivery_id for row in flushed] == list(range(20))
+    assert len({row.buffered_at for row in flushed}) == 2
