@@ -120,3 +120,9 @@ def test_delivery_batches_of_many_teams(played):
         for index, minutes in enumerate([range(1, 11), range(11, 13)])
     ]
     assert_rows(batches.select("team", "batch_index", "delivery_ids"), expected)
+
+
+def test_session_history_of_many_users(played):
+    panes = played(live_panes.session_history, [1, 2], [20, 200])
+    expected = for_every_name(("ON_TIME", False, 2), ("LATE", False, 3), ("LATE", True, 3))
+    assert_rows(panes.select("user_name", "timing", "is_last", "total_score"), expected)
