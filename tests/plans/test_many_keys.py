@@ -10,6 +10,7 @@ import pytest
 
 from sluiceway.plans.actions import live_panes, live_state
 from sluiceway.plans.actions.feed import ACTION_SCHEMA, keep_view
+from sluiceway.plans.game.leaderboards import run_leaderboard_users
 from sluiceway.session import default_settings
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.state import BUCKETS_SETTING
@@ -126,3 +127,15 @@ def test_session_history_of_many_users(played):
     panes = played(live_panes.session_history, [1, 2], [20, 200])
     expected = for_every_name(("ON_TIME", False, 2), ("LATE", False, 3), ("LATE", True, 3))
     assert_rows(panes.select("user_name", "timing", "is_last", "total_score"), expected)
+
+
+def test_leaderboard_of_many_users(in_few_entries):
+    schema = "message_id long, line string, arrival_time timestamp, timestamp_ms string"
+    deliveries = [
+        [(100 * at + number, f"{name},red,1,0", minute(at), "0") for at in step for number, name in enumerate(NAMES)]
+        for step in ([1, 2], [20, 40])
+    ]
+    # Each message's id has a state entry of its own, which never passes through Python.
+    entries = in_few_entries(run_leaderboard_users, schema, deliveries, entries_per_row=1)
+    expected = for_every_name((minute(11), 2), (minute(30), 3))
+    assert_rows(entries.select("user_name", "fired_at", "total_score"), expected)
