@@ -139,3 +139,9 @@ def test_leaderboard_of_many_users(in_few_entries):
     entries = in_few_entries(run_leaderboard_users, schema, deliveries, entries_per_row=1)
     expected = for_every_name((minute(11), 2), (minute(30), 3))
     assert_rows(entries.select("user_name", "fired_at", "total_score"), expected)
+
+
+def test_slowing_panes_of_many_teams(played):
+    panes = played(live_panes.slowing_panes, [1, 3], [9, 61])
+    expected = for_every_name((minute(2), 1), (minute(8), 2), (minute(15), 3), (minute(60), 3))
+    assert_rows(panes.select("team", "fired_at", "total_score"), expected)
