@@ -22,7 +22,9 @@ def leader_changes(counts: DataFrame, group: str, time: str, item: str, count: s
     numbering = {"_step": F.row_number().over(in_time) - 1, "_steps": F.count("*").over(Window.partitionBy(group))}
     steps = counts.select(group, time).distinct().withColumns(numbering)
 
-    changes = counts.select(moment, group, item, count).join(steps.select(moment, *numbering), "_moment")
+    # Both sides grow with the input. The planner doesn't count exploded rows, and would broadcast one of them.
+    numbered = steps.select(moment, *numbering).hint("merge")
+    changes = counts.select(moment, group, item, count).join(numbered, "_moment")
     replaced_at = F.lead("_step").over(Window.partitionBy(group, item).orderBy("_step", count))
     runs = changes.withColumn("_until", F.coalesce(replaced_at, "_steps"))
     blocks = _aligned_blocks(runs.where((F.col(count) != 0) & (F.col("_until") > F.col("_step"))))

@@ -15,6 +15,7 @@ from sluiceway.operators.metrics import Report
 from sluiceway.operators.rows import flatten
 from sluiceway.plans.chat.posts import POST_SCHEMA
 from sluiceway.plans.words.autocomplete import candidate_lists, printed_candidates, suggest, under_prefixes
+from sluiceway.session import small_tasks
 from sluiceway.sources.entities import EntityStore
 from sluiceway.sources.tables import FolderTable, Write, load, read_table, write_table
 from sluiceway.sources.text import read_text
@@ -24,6 +25,7 @@ from sluiceway.streaming.runs import StreamRun
 from sluiceway.streaming.topics import read_topic
 
 CANDIDATES = 10
+CHANGES_PER_TASK = 200_000
 
 
 def autocomplete_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,16 +105,23 @@ def run_stream_autocomplete(
     window_minutes: int = 30,
     slide_seconds: int = 5,
     candidates: int = CANDIDATES,
+    changes_per_task: int = CHANGES_PER_TASK,
     interval_seconds: float | None = None,
 ) -> Report:
-    """Append to a table every change in the trending hashtags per prefix of a topic of posts."""
+    """Append to a table every change in the trending hashtags per prefix of a topic of posts.
+
+    A tag's movement is a change under each of its prefixes. A micro-batch is ranked in one task per
+    ``changes_per_task`` of those, so a larger one takes more tasks and not more memory in each.
+    """
     size = window_minutes * MINUTE
     lists = FolderTable(spark, output)
 
     def append_changes(movements: DataFrame, load_name: str) -> None:
-        first, last = movements.agg(F.zeroifnull(F.min("tick")), F.zeroifnull(F.max("tick"))).first()
+        extent = F.min("tick"), F.max("tick"), F.sum(F.length("word"))
+        first, last, changes = movements.agg(*map(F.zeroifnull, extent)).first()
         earlier = _remember(movements, f"{checkpoint}/movements", first, last, micros(size))
-        lists.append_once(trending_changes(movements, earlier, first, candidates), load_name)
+        with small_tasks(spark, changes // changes_per_task):
+            lists.append_once(trending_changes(movements, earlier, first, candidates), load_name)
 
     movements = tag_movements(read_topic(spark, source, POST_SCHEMA), size, slide_seconds * SECOND)
     return StreamRun(spark, checkpoint, seconds(interval_seconds)).for_each_batch(movements, append_changes)

@@ -57,3 +57,8 @@ def test_leaders_of_a_null_group_begin_with_the_first_count_and_end_empty(spark)
     counts = spark.createDataFrame(rows, "name string, time long, item string, uses long")
     expected = [(None, 1, [(2, "a")]), (None, 3, [(1, "b")]), (None, 9, [])]
     assert_rows(leader_changes(counts, "name", "time", "item", "uses", 1), expected)
+
+
+def test_leader_changes_broadcast_nothing_when_exploded_rows_look_few(spark):
+    counts = spark.range(10).selectExpr("explode(sequence(1, 1000000)) AS name", "id AS time", "id", "id AS uses")
+    assert "Broadcast" not in plan_of(leader_changes(counts, "name", "time", "id", "uses", 3))

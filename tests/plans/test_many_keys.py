@@ -1,5 +1,6 @@
 """What live views cost when there are many keys, or many values under one. All rows are made up."""
 
+import re
 import time
 from collections import Counter
 from functools import partial
@@ -10,12 +11,13 @@ import pytest
 
 from sluiceway.plans.actions import live_panes, live_state
 from sluiceway.plans.actions.feed import ACTION_SCHEMA, keep_view
+from sluiceway.plans.chat import hashtags
 from sluiceway.plans.game.leaderboards import run_leaderboard_users
 from sluiceway.session import default_settings
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.state import BUCKETS_SETTING
 from sluiceway.streaming.topics import publish
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.streaming.conftest import minute
 
 BUCKETS = 3
@@ -145,3 +147,21 @@ def test_slowing_panes_of_many_teams(played):
     panes = played(live_panes.slowing_panes, [1, 3], [9, 61])
     expected = for_every_name((minute(2), 1), (minute(8), 2), (minute(15), 3), (minute(60), 3))
     assert_rows(panes.select("team", "fired_at", "total_score"), expected)
+
+
+def test_more_hashtags_are_ranked_in_more_tasks(spark, tmp_path, monkeypatch):
+    rank, widths = hashtags.trending_changes, []
+
+    def watched(*arguments):
+        lists = rank(*arguments)
+        widths.extend(map(int, re.findall(r"hashpartitioning\(.*?, (\d+)\), ENSURE", plan_of(lists))))
+        return lists
+
+    monkeypatch.setattr(hashtags, "trending_changes", watched)
+    places = {place: f"{tmp_path}/{place}" for place in ("source", "output", "checkpoint")}
+    posts = [*((f"#{number}", minute(0)) for number in range(10, 100)), ("no tag", minute(60))]
+    publish(spark.createDataFrame(posts, "body string, arrival_time timestamp"), places["source"])
+    hashtags.run_stream_autocomplete(spark, **places, changes_per_task=18)
+    assert max(widths) == 20
+    assert read_table(spark, places["output"]).count() == 2 * (90 + 9)
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
