@@ -4,6 +4,8 @@ import mmap
 import os
 from pathlib import Path
 
+import pyarrow as pa
+
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.runs import StreamRun
 from sluiceway.streaming.state import Turn, process_keyed
@@ -27,3 +29,22 @@ def test_a_task_with_little_output_does_not_gather_the_state_of_all_its_keys(spa
     ids, resident = zip(*read_table(spark, f"{tmp_path}/output").collect())
     assert sorted(ids) == list(range(KEYS))
     assert max(resident) - min(resident) < KEYS * STATE_BYTES / 2
+
+
+def test_a_task_holds_only_a_few_megabytes_of_its_input_at_a_time(spark, tmp_path):
+    def note_size(batch):
+        return pa.table(batch).drop_columns("held").append_column("held", pa.repeat(batch.nbytes, len(batch)))
+
+    def report(state, rows, now):
+        return Turn(None, [(len(rows["held"]), int(rows["held"].max()))])
+
+    arrivals = spark.range(0, 150_000, numPartitions=1).selectExpr("id", "timestamp_seconds(1) AS arrival_time")
+    publish(arrivals, f"{tmp_path}/topic")
+    stream = read_topic(spark, f"{tmp_path}/topic", "id long, arrival_time timestamp")
+    wide = stream.selectExpr("id % 3 AS key", "repeat('x', 150) AS text", "0L AS held")
+    turns = process_keyed(wide, ["key"], [], report, "rows long, held long", reduce=note_size)
+    StreamRun(spark, f"{tmp_path}/checkpoint").to_table(turns, f"{tmp_path}/output")
+
+    _, rows, held = zip(*read_table(spark, f"{tmp_path}/output").collect())
+    assert rows == (50_000,) * 3
+    assert max(held) < 8 << 20
