@@ -21,7 +21,7 @@ from sluiceway.operators.windows import WINDOW, Windows
 from sluiceway.streaming.clock import ARRIVAL, DEADLINE, open_windows
 from sluiceway.streaming.folds import Accumulators, Amounts, Fold
 from sluiceway.streaming.state import Reduce, Rows, Turn, aggregate_batch, process_keyed, rank_within_keys
-from sluiceway.streaming.triggers import NEVER, AfterCount, Condition, FiringPolicy, Moment, Pending
+from sluiceway.streaming.triggers import NEVER, AfterCount, FiringPolicy, Moment, Pending
 
 EARLY, ON_TIME, LATE = "EARLY", "ON_TIME", "LATE"
 _PANE = "policy string, pane_index int, non_speculative_index int, timing string, fired_at long, is_last boolean"
@@ -178,37 +178,40 @@ class _Panes:
 
     def up_to(self, now: int) -> Iterator[tuple]:
         """The panes that fire until ``now``. Afterwards ``wake_at`` tells when the next one may."""
-        while not self.history.closed:
-            bound = self.expiry if self.history.ended else self.end
+        history = self.history
+        while not history.closed:
+            bound = self.expiry if history.ended else self.end
             stop = bisect_left(self.times, bound, self.taken)
-            due, is_last = self._next_firing(stop)
-            if due.time < bound and due.time <= now:
-                self._take(due.cut)
-                yield self._fire(due.time, is_last)
-                continue
+            (due, cut), is_last = self._next_firing(stop)
+            while due < bound and due <= now:
+                self._take(cut)
+                yield self._fire(due, is_last)
+                if is_last:
+                    return
+                (due, cut), is_last = self._next_firing(stop)
             self._take(stop)
             if bound > now:
-                self.wake_at = min(due.time, bound)
+                self.wake_at = min(due, bound)
                 return
             yield from self._cross(bound)
 
     def _next_firing(self, stop: int) -> tuple[Moment, bool]:
-        policy = self.policy
-        history = self.history
-
-        def met_at(condition: Condition | None, since: int | None, held_rows: int, panes: int) -> Moment:
-            if condition is None or (since is None and self.taken == stop):
-                return Moment(NEVER, stop)
-            since = self.times[self.taken] if since is None else since
-            return condition.met_at(Pending(since, held_rows, panes, self.times, self.taken, stop))
-
-        pending = history.pending_since, history.pending[0]
-        if history.ended:
-            regular = max(met_at(policy.late, *pending, history.late_panes), Moment(self.end, self.taken))
-        else:
-            regular = met_at(policy.early, *pending, history.early_panes)
-        final = met_at(policy.until, history.first_arrival, history.rows, 0)
-        return min(regular, final), final <= regular
+        policy, history, times, taken = self.policy, self.history, self.times, self.taken
+        next_arrival = times[taken] if taken < stop else None
+        regular = NEVER, stop
+        condition, panes = (policy.late, history.late_panes) if history.ended else (policy.early, history.early_panes)
+        since = next_arrival if history.pending_since is None else history.pending_since
+        if condition is not None and since is not None:
+            regular = condition.met_at(Pending(since, history.pending[0], panes, times, taken, stop))
+            if history.ended:
+                regular = max(regular, (self.end, taken))
+        if policy.until is not None:
+            since = next_arrival if history.first_arrival is None else history.first_arrival
+            if since is not None:
+                final = policy.until.met_at(Pending(since, history.rows, 0, times, taken, stop))
+                if final <= regular:
+                    return final, True
+        return regular, False
 
     def _take(self, cut: int) -> None:
         history = self.history

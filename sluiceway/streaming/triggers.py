@@ -6,14 +6,18 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 from sluiceway.functions.times import MICROSECOND, NO_TIME, micros
 
 NEVER = 2**62
 
+# A point in a window's history: a time, and the index of the first arrival that comes after it.
+Moment = tuple[int, int]
 
-class Pending(NamedTuple):
+
+@dataclass(slots=True)
+class Pending:
     """An unreported pane, and the arrivals ``times[start:stop]`` that are about to join it."""
 
     since: int
@@ -24,13 +28,6 @@ class Pending(NamedTuple):
     stop: int
 
 
-class Moment(NamedTuple):
-    """A point in a window's history: a time, and the index of the first arrival that comes after it."""
-
-    time: int
-    cut: int
-
-
 class Condition(Protocol):
     """Something that a growing pane comes to meet, and then keeps meeting."""
 
@@ -55,8 +52,8 @@ class AfterCount:
         """Right after the arrival that completes the count."""
         cut = pane.start + self.rows - pane.held_rows
         if cut <= pane.start:
-            return Moment(pane.since, pane.start)
-        return Moment(pane.times[cut - 1], cut) if cut <= pane.stop else Moment(NEVER, pane.stop)
+            return pane.since, pane.start
+        return (pane.times[cut - 1], cut) if cut <= pane.stop else (NEVER, pane.stop)
 
 
 @dataclass(frozen=True)
@@ -79,7 +76,7 @@ class AfterDelay:
     def met_at(self, pane: Pending) -> Moment:
         """When the wait is over, before any arrival of that same instant."""
         time = self.due(pane.since)
-        return Moment(time, bisect_left(pane.times, time, pane.start, pane.stop))
+        return time, bisect_left(pane.times, time, pane.start, pane.stop)
 
 
 EACH_ARRIVAL = AfterDelay(MICROSECOND)
@@ -98,7 +95,7 @@ class AnyOf(_Composite):
 
     def met_at(self, pane: Pending) -> Moment:
         """The earliest of their moments."""
-        return min(condition.met_at(pane) for condition in self.conditions)
+        return min([condition.met_at(pane) for condition in self.conditions])
 
 
 class AllOf(_Composite):
@@ -106,7 +103,7 @@ class AllOf(_Composite):
 
     def met_at(self, pane: Pending) -> Moment:
         """The latest of their moments."""
-        return max(condition.met_at(pane) for condition in self.conditions)
+        return max([condition.met_at(pane) for condition in self.conditions])
 
 
 class InOrder(_Composite):
