@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import operator
 import pickle
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import islice
@@ -80,6 +80,14 @@ class Amounts:
         """The aggregates of no rows."""
         return [_IDENTITIES[data_type][kind] for kind, data_type in zip(self.kinds, self.types)]
 
+    @cached_property
+    def _of_many(self) -> list[Callable]:
+        return [_OF_MANY[kind] for kind in self.kinds]
+
+    @cached_property
+    def _of_two(self) -> list[Callable]:
+        return [_OF_TWO[kind] for kind in self.kinds]
+
     @property
     def fields(self) -> str:
         """The DDL of every ``pane_<name>``, and then of every ``total_<name>``."""
@@ -88,15 +96,15 @@ class Amounts:
 
     def fold(self, values: Sequence[Sequence]) -> list:
         """Aggregate one non-empty sequence of values per amount."""
-        return [_OF_MANY[kind](part) for kind, part in zip(self.kinds, values)]
+        return [*map(operator.call, self._of_many, values)]
 
     def add(self, aggregates: Sequence, values: Sequence[Sequence]) -> list:
         """The aggregates after one more non-empty sequence of values per amount."""
-        return [_OF_TWO[kind](held, _OF_MANY[kind](part)) for kind, held, part in zip(self.kinds, aggregates, values)]
+        return [*map(operator.call, self._of_two, aggregates, map(operator.call, self._of_many, values))]
 
     def merge(self, one: Sequence, other: Sequence) -> list:
         """Combine two lists of aggregates."""
-        return [_OF_TWO[kind](left, right) for kind, left, right in zip(self.kinds, one, other)]
+        return [*map(operator.call, self._of_two, one, other)]
 
     def results(self, aggregates: Sequence) -> Sequence:
         """What a pane shows of a list of aggregates."""

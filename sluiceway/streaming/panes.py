@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from sluiceway.streaming.triggers import NEVER, AfterCount, FiringPolicy, Moment
 
 EARLY, ON_TIME, LATE = "EARLY", "ON_TIME", "LATE"
 _PANE = "policy string, pane_index int, non_speculative_index int, timing string, fired_at long, is_last boolean"
+_WIDE_NUMBERS = np.dtype(np.int64), np.dtype(np.float64)
 
 
 def aggregate_panes(
@@ -127,8 +129,8 @@ def advance_window(
     for name, policy in policies.items():
         history = _History(*saved[name]) if name in saved else _History(amounts.nothing, amounts.nothing)
         panes = _Panes(policy, amounts, end, history, times, values)
-        output.extend((name, *pane) for pane in panes.up_to(now))
-        saved[name] = tuple(vars(panes.history).values())
+        output += [(name, *pane) for pane in panes.up_to(now)]
+        saved[name] = _history_fields(history)
         if panes.wake_at > now:
             timers.append(panes.wake_at)
     if not timers:
@@ -138,10 +140,10 @@ def advance_window(
 
 def _plain_values(column: np.ndarray) -> Sequence:
     """A column as Python values. Wide numbers stay in their array, so a hot key costs eight bytes a value."""
-    return memoryview(column) if column.dtype in (np.int64, np.float64) else column.tolist()
+    return memoryview(column) if column.dtype in _WIDE_NUMBERS else column.tolist()
 
 
-@dataclass
+@dataclass(slots=True)
 class _History:
     """What a window remembers under one policy. A firing merges the ``pending`` amounts into the ``reported``."""
 
@@ -161,6 +163,9 @@ class _History:
         return self.reported[0] + self.pending[0]
 
 
+_history_fields = attrgetter(*_History.__slots__)
+
+
 @dataclass
 class _Panes:
     """Cuts a window's new arrivals into panes. It steps from firing to firing, not from row to row."""

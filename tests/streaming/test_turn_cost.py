@@ -33,3 +33,21 @@ def test_a_pane_of_a_composite_condition_takes_few_calls():
     turn, calls = with_calls(advance_window, policies, ROW_COUNT, None, evenly_over_an_hour(5_000), 0)
     assert [pane[-2:] for pane in turn.output] == [(5, total) for total in range(5, 5_001, 5)]
     assert calls < 18 * len(turn.output)
+
+
+def test_the_kinds_of_aggregates_are_not_looked_up_for_every_pane():
+    lookups = []
+
+    class Kind(str):
+        def __hash__(self):
+            lookups.append(self)
+            return super().__hash__()
+
+    amounts = Amounts(["rows", "low", "high"], [Kind("sum"), Kind("min"), Kind("max")], ["long"] * 3)
+    rows = evenly_over_an_hour(60) | {"_amount_low": np.arange(60), "_amount_high": np.arange(60)}
+    policies = {"history": FiringPolicy(early=AfterDelay(5 * MINUTE), lateness=2 * HOUR, always_close=True)}
+    early = advance_window(policies, amounts, None, rows, 0)
+    closing = advance_window(policies, amounts, early.state, None, micros(3 * HOUR))
+    assert [pane[-6:] for pane in early.output] == [(5, n - 5, n - 1, n, 0, n - 1) for n in range(5, 60, 5)]
+    assert [(pane[3], *pane[-3:]) for pane in closing.output] == [("ON_TIME", 60, 0, 59), ("LATE", 60, 0, 59)]
+    assert len(lookups) <= 3 * len(amounts.kinds)
