@@ -157,14 +157,16 @@ def _with_last_rows(stream: DataFrame, keys: Sequence[str], tie_breaker: str, co
 
     ``_weight`` is the number of rows that a row stands for: itself and any forgotten just before it.
     """
-    row = F.struct(*(name for name in stream.columns if name not in keys and name != DEADLINE))
+    # The arrival and the tie breaker are kept as numbers, so only further columns have to be printed and parsed.
+    others = [name for name in stream.columns if name not in (*keys, DEADLINE, ARRIVAL, tie_breaker)]
+    kept = {"_at": F.unix_micros(ARRIVAL), "_tie": F.col(tie_breaker)}
+    if others:
+        kept["_row"] = pack(F.struct(*others))
     summaries = stream.select(
         *keys,
         (F.unix_micros(DEADLINE) if deadline_keys(stream) else F.lit(NEVER)).alias("_expiry"),
-        F.unix_micros(ARRIVAL).alias("_at"),
-        F.col(tie_breaker).alias("_tie"),
         F.lit(1).cast("long").alias("_weight"),
-        pack(row).alias("_row"),
+        *(value.alias(name) for name, value in kept.items()),
     )
 
     def keep_last(batch: pa.RecordBatch) -> pa.Table:
@@ -173,20 +175,21 @@ def _with_last_rows(stream: DataFrame, keys: Sequence[str], tie_breaker: str, co
         weights = pa.array(np.where(ranks == first_kept, ranks + 1, 1))
         return ordered.drop_columns("_weight").append_column("_weight", weights).filter(ranks >= first_kept)
 
-    schema = f"{_ROLE} int, _weight long, _row string"
-    remembered = process_keyed(
-        summaries, keys, ["_at", "_tie"], partial(_advance_last_rows, count), schema, reduce=keep_last
-    )
-    unpacked = remembered.withColumn("_row", unpack("_row", stream.select(row).schema[0].dataType))
-    weighted = stream.drop(DEADLINE).withColumn("_weight", F.lit(1).cast("long"))
-    return _alongside(weighted, unpacked.select(*keys, _ROLE, "_weight", "_row.*"))
+    schema = summaries.select(F.lit(_CARRIED).alias(_ROLE), "_weight", *kept).schema
+    advance = partial(_advance_last_rows, count, list(kept))
+    remembered = process_keyed(summaries, keys, ["_at", "_tie"], advance, schema, reduce=keep_last)
+    if others:
+        remembered = remembered.withColumn("_row", unpack("_row", stream.select(*others).schema)).select("*", "_row.*")
+    restored = remembered.withColumns({ARRIVAL: F.timestamp_micros("_at"), tie_breaker: F.col("_tie")}).drop(*kept)
+    return _alongside(stream.drop(DEADLINE).withColumn("_weight", F.lit(1).cast("long")), restored)
 
 
-def _advance_last_rows(count: int, state: tuple | None, rows: Rows | None, now: int) -> Turn:
+def _advance_last_rows(count: int, kept: Sequence[str], state: tuple | None, rows: Rows | None, now: int) -> Turn:
     expiry, seen, last = state or (int(rows["_expiry"][0]), 0, [])
     weights = [seen - len(last) + 1, *[1] * (len(last) - 1)]
-    remembered = [(_CARRIED if rows else _EXPIRED, weight, row) for weight, row in zip(weights, last)]
+    remembered = [(_CARRIED if rows else _EXPIRED, weight) + row for weight, row in zip(weights, last)]
     if not rows:
         return Turn(None, remembered)
-    state = expiry, seen + int(rows["_weight"].sum()), [*last, *rows["_row"][-count:]][-count:]
+    newest = zip(*[rows[name][-count:].tolist() for name in kept])
+    state = expiry, seen + int(rows["_weight"].sum()), [*last, *newest][-count:]
     return Turn(state, remembered, expiry if expiry < NEVER else None)

@@ -5,6 +5,7 @@ import sys
 import numpy as np
 
 from sluiceway.functions.times import HOUR, MINUTE, micros
+from sluiceway.streaming import running
 from sluiceway.streaming.folds import Amounts
 from sluiceway.streaming.panes import advance_window
 from sluiceway.streaming.triggers import AfterCount, AfterDelay, AnyOf, FiringPolicy
@@ -51,3 +52,16 @@ def test_the_kinds_of_aggregates_are_not_looked_up_for_every_pane():
     assert [pane[-6:] for pane in early.output] == [(5, n - 5, n - 1, n, 0, n - 1) for n in range(5, 60, 5)]
     assert [(pane[3], *pane[-3:]) for pane in closing.output] == [("ON_TIME", 60, 0, 59), ("LATE", 60, 0, 59)]
     assert len(lookups) <= 3 * len(amounts.kinds)
+
+
+def test_batches_of_ids_are_buffered_without_printing_their_rows(script, monkeypatch):
+    pack, printed = running.pack, []
+    monkeypatch.setattr(running, "pack", lambda row: printed.append(row) or pack(row))
+
+    def in_threes(rows):
+        return running.batches(rows.select("key", "id", "arrival_time"), ["key"], "id", "id", 3)
+
+    run, large = script(in_threes, "batch_index", "members[0]", "members[1]", "members[2]"), 2**62 + 1
+    assert run.send((large + 2, "a", 0, 0, 1), (large, "a", 0, 0, 2)) == []
+    assert run.send((-1, "a", 0, 0, 3), (7, "a", 0, 0, 3)) == [(0, large + 2, large, -1)]
+    assert not printed
