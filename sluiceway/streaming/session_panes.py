@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import cached_property, partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,11 @@ class SessionPolicy:
     late: AfterDelay | None = None
     tick: timedelta = SECOND
 
+    @cached_property
+    def horizon(self) -> int:
+        """For how many microseconds after its time a row is accepted."""
+        return micros(self.gap + self.lateness)
+
 
 def aggregate_session_panes(
     stream: DataFrame,
@@ -74,7 +79,8 @@ def aggregate_session_panes(
     return amounts.with_nulls(panes).withColumns(times)
 
 
-class _Session(NamedTuple):
+@dataclass(slots=True)
+class _Session:
     start: int
     end: int
     totals: list
@@ -85,68 +91,76 @@ class _Session(NamedTuple):
     supersedes: int = 0
     due: int = NEVER
 
+    def absorb(self, amounts: Amounts, other: _Session) -> None:
+        """Take over the span, the rows and the panes of a session that overlaps this one."""
+        if other.start < self.start:
+            self.start = other.start
+        if other.end > self.end:
+            self.end = other.end
+        if other.pending_since < self.pending_since:
+            self.pending_since = other.pending_since
+        if other.panes > self.panes:
+            self.panes = other.panes
+        self.totals = amounts.merge(self.totals, other.totals)
+        self.unreported = amounts.merge(self.unreported, other.unreported)
+        self.ended = self.ended and other.ended
+        self.supersedes += other.supersedes
+
+    def schedule(self, policy: SessionPolicy, earliest: int) -> None:
+        """Set when the session fires next: after its delay, or at its end or expiry if that comes first."""
+        self.due, wait = (self.end + policy.horizon, policy.late) if self.ended else (self.end, policy.early)
+        if wait and self.pending_since < NEVER:
+            self.due = min(self.due, max(wait.due(self.pending_since), earliest))
+
+
+_session_fields = attrgetter(*_Session.__slots__)
+
 
 def advance_sessions(policy: SessionPolicy, amounts: Amounts, state: tuple | None, rows: Rows | None, now: int) -> Turn:
     """One turn of one key, for ``process_keyed``. Rows behind the clock count as arriving now."""
     clock, saved = state or (now, [])
+    clock = max(clock, now)
     sessions = [_Session(*fields) for fields in saved]
     output = []
     gap = micros(policy.gap)
-    horizon = micros(policy.gap + policy.lateness)
-    arrivals = zip(*(rows[name].tolist() for name in ["_at", "_first", "_last", *amounts.columns])) if rows else ()
+    arrivals = zip(*[rows[name].tolist() for name in ["_at", "_first", "_last", *amounts.columns]]) if rows else ()
     for arrival, first, last, *values in arrivals:
-        if clock < max(arrival, now):
-            clock = max(arrival, now)
-            output.extend(_fire_due(policy, amounts, sessions, clock))
-        if clock < first + horizon:
-            row = _Session(first, last + gap, values, values, clock, last + gap <= clock)
-            touched = [other for other in sessions if other.start < row.end and row.start < other.end]
-            sessions = [other for other in sessions if other.start >= row.end or row.start >= other.end]
-            sessions.append(_scheduled(policy, reduce(partial(_merged, amounts), touched, row), clock + 1))
-    clock = max(clock, now)
-    output.extend(_fire_due(policy, amounts, sessions, clock))
+        if clock < arrival:
+            clock = arrival
+        if clock < first + policy.horizon:
+            end = last + gap
+            joined = _Session(first, end, values, values, clock, end <= clock)
+            still_open, sessions = _fire_due(policy, amounts, sessions, clock, output), []
+            for other in still_open:
+                if other.start < end and first < other.end:
+                    joined.absorb(amounts, other)
+                else:
+                    sessions.append(other)
+            joined.schedule(policy, clock + 1)
+            sessions.append(joined)
+    sessions = _fire_due(policy, amounts, sessions, clock, output)
     if not sessions:
         return Turn(None, output)
-    return Turn((clock, [tuple(session) for session in sessions]), output, min(s.due for s in sessions))
-
-
-def _merged(amounts: Amounts, one: _Session, other: _Session) -> _Session:
-    return _Session(
-        start=min(one.start, other.start),
-        end=max(one.end, other.end),
-        totals=amounts.merge(one.totals, other.totals),
-        unreported=amounts.merge(one.unreported, other.unreported),
-        pending_since=min(one.pending_since, other.pending_since),
-        ended=one.ended and other.ended,
-        panes=max(one.panes, other.panes),
-        supersedes=one.supersedes + other.supersedes,
-    )
-
-
-def _scheduled(policy: SessionPolicy, session: _Session, earliest: int) -> _Session:
-    """Set when the session fires next: after its delay, or at its end or expiry if that comes first."""
-    bound = session.end + (micros(policy.gap + policy.lateness) if session.ended else 0)
-    wait = policy.late if session.ended else policy.early
-    return session._replace(due=min(bound, max(wait.due(session.pending_since), earliest) if wait else NEVER))
+    return Turn((clock, list(map(_session_fields, sessions))), output, min([session.due for session in sessions]))
 
 
-def _fire_due(policy: SessionPolicy, amounts: Amounts, sessions: list[_Session], clock: int) -> Iterator[tuple]:
-    """Fire, and update in place, the sessions that are due; final ones are removed."""
-    for session in [session for session in sessions if session.due <= clock]:
-        sessions.remove(session)
+def _fire_due(
+    policy: SessionPolicy, amounts: Amounts, sessions: list[_Session], clock: int, output: list[tuple]
+) -> list[_Session]:
+    """Fire the sessions that are due into ``output``, and return those that are not final."""
+    still_open = []
+    for session in sessions:
         is_last = False
         while session.due <= clock and not is_last:
-            is_last = session.due == session.end + micros(policy.gap + policy.lateness)
+            is_last = session.due == session.end + policy.horizon
             timing = LATE if session.ended else EARLY if session.due < session.end else ON_TIME
             pane = session.start, session.end, session.panes, timing, session.due, is_last, session.supersedes
-            yield *pane, *session.unreported, *session.totals
-            fired = session._replace(
-                unreported=amounts.nothing,
-                pending_since=NEVER,
-                ended=timing != EARLY,
-                panes=session.panes + 1,
-                supersedes=1,
-            )
-            session = _scheduled(policy, fired, session.due)
+            output.append((*pane, *session.unreported, *session.totals))
+            session.unreported, session.pending_since = amounts.nothing, NEVER
+            session.ended = timing != EARLY
+            session.panes += 1
+            session.supersedes = 1
+            session.schedule(policy, session.due)
         if not is_last:
-            sessions.append(session)
+            still_open.append(session)
+    return still_open

@@ -8,6 +8,7 @@ from sluiceway.functions.times import HOUR, MINUTE, micros
 from sluiceway.streaming import running
 from sluiceway.streaming.folds import Amounts
 from sluiceway.streaming.panes import advance_window
+from sluiceway.streaming.session_panes import SessionPolicy, advance_sessions
 from sluiceway.streaming.triggers import AfterCount, AfterDelay, AnyOf, FiringPolicy
 
 ROW_COUNT = Amounts(["rows"], ["sum"], ["long"])
@@ -65,3 +66,12 @@ def test_batches_of_ids_are_buffered_without_printing_their_rows(script, monkeyp
     assert run.send((large + 2, "a", 0, 0, 1), (large, "a", 0, 0, 2)) == []
     assert run.send((-1, "a", 0, 0, 3), (7, "a", 0, 0, 3)) == [(0, large + 2, large, -1)]
     assert not printed
+
+
+def test_a_row_joins_its_session_in_few_calls():
+    policy = SessionPolicy(10 * MINUTE, HOUR, early=AfterDelay(5 * MINUTE))
+    rows = evenly_over_an_hour(600)
+    rows |= {"_first": rows["_at"], "_last": rows["_at"]}
+    turn, calls = with_calls(advance_sessions, policy, ROW_COUNT, None, rows, 0)
+    assert [pane[-2:] for pane in turn.output] == [(50, total) for total in range(50, 600, 50)]
+    assert calls < 10 * 600
