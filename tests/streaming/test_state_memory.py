@@ -4,11 +4,13 @@ import mmap
 import os
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.runs import StreamRun
-from sluiceway.streaming.state import Turn, process_keyed
+from sluiceway.streaming.state import KEY, Turn, _bundled, process_keyed
 from sluiceway.streaming.topics import publish, read_topic
 
 KEYS, STATE_BYTES = 400, 1 << 20
@@ -48,3 +50,13 @@ def test_a_task_holds_only_a_few_megabytes_of_its_input_at_a_time(spark, tmp_pat
     _, rows, held = zip(*read_table(spark, f"{tmp_path}/output").collect())
     assert rows == (50_000,) * 3
     assert max(held) < 8 << 20
+
+
+@pytest.mark.parametrize("keys", [4, 4_096])
+def test_bundles_are_small_and_full_however_many_rows_a_key_has(keys):
+    ids = np.arange(4_096)
+    batch = pa.record_batch({KEY: (ids % keys).astype(str), "id": ids, "_bucket": ids % 4})
+    bundles = pa.Table.from_batches(_bundled(iter([batch]), None)).to_pylist()
+    assert {len(bundle["id"]) for bundle in bundles} == {16}
+    rows = [(number, key, bundle["_bucket"]) for bundle in bundles for number, key in zip(bundle["id"], bundle[KEY])]
+    assert sorted(rows) == [(number, str(number % keys), number % 4) for number in range(4_096)]
