@@ -179,7 +179,7 @@ class _Panes:
     taken: int = 0
 
     def __post_init__(self) -> None:
-        self.expiry = self.wake_at = self.end + micros(self.policy.lateness)
+        self.expiry = self.wake_at = self.end + self.policy.lateness_micros
 
     def up_to(self, now: int) -> Iterator[tuple]:
         """The panes that fire until ``now``. Afterwards ``wake_at`` tells when the next one may."""

@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 from typing import Protocol
 
 from sluiceway.functions.times import MICROSECOND, NO_TIME, micros
@@ -68,10 +69,15 @@ class AfterDelay:
         if self.delay <= NO_TIME or self.aligned_to <= NO_TIME:
             raise ValueError("delay and alignment must be positive")
 
+    @cached_property
+    def _micros(self) -> tuple[int, int]:
+        return micros(self.delay), micros(self.aligned_to)
+
     def due(self, since: int) -> int:
         """When a wait that began at ``since`` is over."""
-        time = since + micros(self.delay)
-        return time + -time % micros(self.aligned_to)
+        delay, alignment = self._micros
+        time = since + delay
+        return time + -time % alignment
 
     def met_at(self, pane: Pending) -> Moment:
         """When the wait is over, before any arrival of that same instant."""
@@ -134,6 +140,11 @@ class FiringPolicy:
     until: Condition | None = None
     always_close: bool = False
 
+    @cached_property
+    def lateness_micros(self) -> int:
+        """How many microseconds after its end a window expires."""
+        return micros(self.lateness)
+
     @property
     def conditions(self) -> list[Condition]:
         """The conditions in use."""

@@ -5,11 +5,11 @@ import sys
 import numpy as np
 
 from sluiceway.functions.times import HOUR, MINUTE, micros
-from sluiceway.streaming import running
+from sluiceway.streaming import running, triggers
 from sluiceway.streaming.folds import Amounts
 from sluiceway.streaming.panes import advance_window
 from sluiceway.streaming.session_panes import SessionPolicy, advance_sessions
-from sluiceway.streaming.triggers import AfterCount, AfterDelay, AnyOf, FiringPolicy
+from sluiceway.streaming.triggers import AfterCount, AfterDelay, AnyOf, FiringPolicy, InOrder
 
 ROW_COUNT = Amounts(["rows"], ["sum"], ["long"])
 
@@ -75,3 +75,14 @@ def test_a_row_joins_its_session_in_few_calls():
     turn, calls = with_calls(advance_sessions, policy, ROW_COUNT, None, rows, 0)
     assert [pane[-2:] for pane in turn.output] == [(50, total) for total in range(50, 600, 50)]
     assert calls < 10 * 600
+
+
+def test_delays_are_converted_once_for_all_keys(monkeypatch):
+    converted = []
+    monkeypatch.setattr(triggers, "micros", lambda span: converted.append(span) or micros(span))
+    slowing = InOrder(AfterDelay(MINUTE), AfterDelay(5 * MINUTE, aligned_to=15 * MINUTE))
+    policies = {"slowing": FiringPolicy(early=slowing)}
+    for _ in range(20):
+        turn = advance_window(policies, ROW_COUNT, None, evenly_over_an_hour(60), 0)
+        assert [pane[4] for pane in turn.output] == [micros(at * MINUTE) for at in (1, 15, 30, 45)]
+    assert len(converted) <= 5
