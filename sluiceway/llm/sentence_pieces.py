@@ -133,6 +133,14 @@ class Vocabulary:
         ids = given.fill_null(0).to_numpy()[visible]
         bounds = bounds_of(visible)[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
         ids[bounds[:-1][np.diff(bounds) > 0]] += size
+        is_control = ~visible & np.asarray(given.is_valid())
+        if not is_control.any():
+            return self._texts(ids, bounds)
+        # A control id ends a run of bytes, so no character reaches across it.
+        runs = np.union1d(bounds, bounds_of(visible)[:-1][is_control])
+        return pc.binary_join(list_array(self._texts(ids, runs), np.searchsorted(runs, bounds)), "")
+
+    def _texts(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         joined = pc.binary_join(list_array(self._surfaces.take(ids), bounds), b"")
         try:
             return joined.cast(pa.string())

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -46,6 +46,7 @@ def test_runs_of_equal_rank_merge_from_the_left():
 @given(
     st.lists(st.lists(st.integers(0, 275) | st.sampled_from([0, 1, 2, 35, 28705]) | st.integers(0, 31_999)), max_size=4)
 )
+@example([[197, 1, 131], [], [1], [1, 197, 131, 2]])
 def test_any_ids_decode_alike(lists):
     assert VOCABULARY.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [
         LIBRARY.decode(ids) or "" for ids in lists
