Rank prefixes after one shuffle in stream_autocomplete

Symptom: stream_autocomplete wrote 436 MB and read 460 MB of shuffle for 10 MB of posts (181,800 rows).
Evidence: Each micro-batch went through eight shuffles of per-prefix rows; the two that carry whole top-ten lists wrote 239 MB.
Fix: Find when a count ends before copying it to its prefixes, then shuffle once by prefix and window-long span of time and rank there. Crowded prefixes are first thinned in small lanes, tasks grow with the micro-batch, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1262 -> 812 s, shuffle 6.94 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.44 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 134 -> 106 MB; at 6 GB of input CPU 3987 -> 2516 s, shuffle 31.84 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 2.22 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 268 -> 386 MB; with hot keys, at 1 GB of input CPU 1128 -> 843 s, shuffle 6.94 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.44 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 134 -> 106 MB.

@@ -2,11 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluiceway.functions.numbers import floor_div
+
+MAX_CROWDED_GROUPS = 2**12
+_SAMPLES_PER_LANE = 50
+_LANES_PER_MERGE = 4
+
+
+class Slicing(NamedTuple):
+    """How to spread large groups over ``tasks``, given integer times of which none is null or after ``last``.
+
+    Each ``span`` of time is ranked on its own. A count is copied to every span that it reaches, so a span should
+    be about as long as a count holds. A group with more than ``lane_rows`` rows in a span has its items dealt over
+    lanes of that size, and only the leaders of a few lanes ever meet. None of this affects the result.
+    """
+
+    span: int
+    last: int
+    tasks: int
+    lane_rows: int
 
-def leader_changes(counts: DataFrame, group: str, time: str, item: str, count: str, size: int) -> DataFrame:
+
+def leader_changes(
+    counts: DataFrame, group: str, time: str, item: str, count: str, size: int, slicing: Slicing | None = None
+) -> DataFrame:
     """One row per group and time at which its ``size`` highest counts change.
 
     An input row says that from ``time`` on, an item has this count; 0 removes it. The result has
@@ -16,7 +41,14 @@ def leader_changes(counts: DataFrame, group: str, time: str, item: str, count: s
     aligned blocks of 1, 2, 4 and more steps. A leader of a step also leads its block, so the other items are
     dropped, mostly before the shuffle. A step then merges one short list per block length. However many
     items a group has, no task sees more of it than one item's changes or one row per step.
+
+    That takes several shuffles. Counts that hold only for a while, as in a sliding window, need just one if there
+    is a ``slicing`` and a column ``until`` with the later time of the item's next row, or null on its last. Steps,
+    blocks and lists then stay in the task that has one span of the group.
     """
+    if slicing:
+        return _changes_by_span(counts, group, time, item, count, size, slicing)
+
     in_time = Window.partitionBy(group).orderBy(time)
     moment = F.struct(group, time).alias("_moment")
     numbering = {"_step": F.row_number().over(in_time) - 1, "_steps": F.count("*").over(Window.partitionBy(group))}
@@ -30,8 +62,7 @@ def leader_changes(counts: DataFrame, group: str, time: str, item: str, count: s
     blocks = _aligned_blocks(runs.where((F.col(count) != 0) & (F.col("_until") > F.col("_step"))))
 
     block = [group, "_first", "_length"]
-    rank = F.row_number().over(Window.partitionBy(*block).orderBy(F.desc(count), F.desc(item)))
-    best = blocks.withColumn("_rank", rank).where(F.col("_rank") <= size)
+    best = _block_leaders(blocks, [group], item, count, size)
     lists = best.groupBy(*block).agg(F.collect_list(F.struct(count, item)).alias("leaders"))
     covered = F.explode(F.sequence("_first", F.col("_first") + F.col("_length") - 1)).alias("_step")
     offers = lists.select(group, covered, "leaders").unionByName(steps.drop("_steps"), allowMissingColumns=True)
@@ -51,3 +82,100 @@ def _aligned_blocks(runs: DataFrame) -> DataFrame:
     unpaired = F.array(F.when(low % 2 == 1, low * length), F.when(high % 2 == 1, (high - 1) * length))
     fitting = runs.withColumn("_level", level).where(low < high).withColumn("_length", length)
     return fitting.withColumn("_first", F.explode(unpaired)).where(F.col("_first").isNotNull())
+
+
+def _block_leaders(blocks: DataFrame, keys: Sequence[str], item: str, count: str, size: int) -> DataFrame:
+    """The ``size`` best rows of each block of a key, with their ``_rank``."""
+    rank = F.row_number().over(Window.partitionBy(*keys, "_first", "_length").orderBy(F.desc(count), F.desc(item)))
+    return blocks.withColumn("_rank", rank).where(F.col("_rank") <= size)
+
+
+def _changes_by_span(
+    counts: DataFrame, group: str, time: str, item: str, count: str, size: int, slicing: Slicing
+) -> DataFrame:
+    held = counts.where(F.col(count) != 0)
+    runs = _in_spans(held.select(group, item, count, F.col(time).alias("_from"), F.col("until").alias("_to")), slicing)
+    if lanes := _sample_lanes(counts, group, time, slicing):
+        runs = _thin_in_lanes(runs, group, item, count, size, lanes, slicing.tasks)
+    keys = [group, "_span"]
+    best = _block_leaders(_timed_blocks(runs, keys, slicing.tasks), keys, item, count, size)
+    # The rows are already sorted by block, which a window makes use of and an aggregate doesn't.
+    leaders = F.collect_list(F.struct(count, item)).over(Window.partitionBy(*keys, "_first", "_length"))
+    changes = _changed_steps(best.withColumn("leaders", leaders).where(F.col("_rank") == 1), keys, size)
+    return changes.select(group, F.col("_time").alias(time), "leaders")
+
+
+def _in_spans(runs: DataFrame, slicing: Slicing) -> DataFrame:
+    """Copy each run to every ``_span`` from its start to its end. A bound that lies outside the span becomes null."""
+    first = floor_div(F.col("_from"), slicing.span)
+    last = floor_div(F.coalesce("_to", F.lit(slicing.last)), slicing.span)
+    bounds = {
+        "_from": F.when(F.col("_span") == first, F.col("_from")),
+        "_to": F.when(F.col("_span") == last, F.col("_to")),
+    }
+    return runs.withColumn("_span", F.explode(F.sequence(first, last))).withColumns(bounds)
+
+
+def _sample_lanes(counts: DataFrame, group: str, time: str, slicing: Slicing) -> dict[int, int]:
+    """The number of lanes by the group's hash, for at most ``MAX_CROWDED_GROUPS`` that need several."""
+    per_lane = min(_SAMPLES_PER_LANE, slicing.lane_rows)
+    sample = counts.select(group, time).sample(per_lane / slicing.lane_rows, seed=0)
+    spans = sample.groupBy(F.xxhash64(group).alias("key"), floor_div(F.col(time), slicing.span)).count()
+    needs = spans.where(F.col("count") > per_lane).groupBy("key").agg(F.ceil(F.max("count") / per_lane).alias("lanes"))
+    return dict(needs.orderBy(F.desc("lanes")).take(MAX_CROWDED_GROUPS))
+
+
+def _thin_in_lanes(
+    runs: DataFrame, group: str, item: str, count: str, size: int, lanes: Mapping[int, int], tasks: int
+) -> DataFrame:
+    """Of the groups that have ``lanes``, keep what leads its lane, merging lanes until only a few are left."""
+    is_crowded = F.xxhash64(group).isin(list(lanes))
+    lane_counts = F.map_from_arrays(F.lit(list(lanes)), F.lit(list(lanes.values())))
+    lane, keys = F.pmod(F.xxhash64(item), lane_counts[F.xxhash64(group)]), [group, "_span", "_lane"]
+    crowded, merged = runs.where(is_crowded), 1
+    while merged < max(lanes.values()):
+        blocks = _timed_blocks(crowded.withColumn("_lane", floor_div(lane, merged)), keys, tasks)
+        crowded = _block_leaders(blocks, keys, item, count, size).select(runs.columns)
+        merged *= _LANES_PER_MERGE
+    return runs.where(~is_crowded).unionByName(crowded)
+
+
+def _timed_blocks(runs: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Bring a key's runs together and cut them into aligned blocks, each with its own ``_from`` and ``_to``.
+
+    The key's distinct times are its steps from 1. A null bound is the step before or after all of them.
+    """
+    in_time = Window.partitionBy(*keys).orderBy("_time")
+    whole_key = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Runs multiply after the shuffle, so its partitions must not be merged for looking small.
+    together = runs.repartition(tasks, *keys)
+    bounds = together.withColumn("_time", F.explode(F.nvl2("_to", F.array("_from", "_to"), F.array("_from"))))
+    marked = bounds.withColumn("_new_time", F.nullif("_time", F.lag("_time").over(in_time)))
+    timed = marked.withColumn("_times", F.collect_list("_new_time").over(whole_key))
+    steps = {
+        "_step": F.zeroifnull(F.array_position("_times", F.col("_from"))),
+        "_until": F.coalesce(F.array_position("_times", F.col("_to")), F.size("_times") + 1),
+    }
+    blocks = _aligned_blocks(timed.where(F.col("_time").eqNullSafe(F.col("_from"))).withColumns(steps))
+    times = {
+        "_from": F.get("_times", F.col("_first") - 1),
+        "_to": F.get("_times", F.col("_first") + F.col("_length") - 1),
+    }
+    return blocks.withColumns(times).select(*runs.columns, "_first", "_length")
+
+
+def _changed_steps(lists: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The ``_time`` and ``leaders`` of each step whose blocks give another list than those of the step before."""
+    step, first, end = F.col("_step"), F.col("_first"), F.col("_first") + F.col("_length")
+
+    def merged(covers: Column) -> Column:
+        return F.slice(F.sort_array(F.flatten(F.collect_list(F.when(covers, F.col("leaders")))), asc=False), 1, size)
+
+    offers = lists.withColumn("_step", F.explode(F.sequence(first, F.nvl2("_to", end, end - 1))))
+    # A list can only change where a block starts or ends, and that block knows the time.
+    time = F.max(F.when(step == first, F.col("_from")).when(step == end, F.col("_to")))
+    ranked = offers.groupBy(*keys, "_step").agg(
+        time.alias("_time"), merged(step < end).alias("leaders"), merged(step > first).alias("_before")
+    )
+    # The list with which a span begins has no time, and is not a change.
+    return ranked.where(F.col("_time").isNotNull() & (F.col("leaders") != F.col("_before")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from sluiceway.functions.numbers import floor_to
 from sluiceway.functions.text import hashtags
 from sluiceway.functions.times import MINUTE, SECOND, micros, seconds
-from sluiceway.operators.leaders import leader_changes
+from sluiceway.operators.leaders import Slicing, leader_changes
 from sluiceway.operators.metrics import Report
 from sluiceway.operators.rows import flatten
 from sluiceway.plans.chat.posts import POST_SCHEMA
 from sluiceway.plans.words.autocomplete import candidate_lists, printed_candidates, suggest, under_prefixes
-from sluiceway.session import small_tasks
+from sluiceway.session import core_count, small_tasks
 from sluiceway.sources.entities import EntityStore
 from sluiceway.sources.tables import FolderTable, Write, load, read_table, write_table
 from sluiceway.sources.text import read_text
@@ -26,6 +27,7 @@ from sluiceway.streaming.topics import read_topic
 
 CANDIDATES = 10
 CHANGES_PER_TASK = 200_000
+_LANE_SHARE = 1 / 8
 
 
 def autocomplete_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +68,16 @@ def tag_movements(posts: DataFrame, size: timedelta, period: timedelta) -> DataF
     return per_tick.agg(F.count_if(F.col("leaves") == 0).alias("entered"), F.sum("leaves").alias("left")).drop(DEADLINE)
 
 
-def trending_changes(movements: DataFrame, earlier: DataFrame, first_tick: int, candidates: int) -> DataFrame:
+def trending_changes(
+    movements: DataFrame, earlier: DataFrame, first_tick: int, candidates: int, slicing: Slicing | None = None
+) -> DataFrame:
     """The lists that change from ``first_tick`` on, given the movements that ``earlier`` filled the window."""
     opening = earlier.groupBy("word").agg(F.lit(first_tick - 1).alias("tick"), F.sum("entered").alias("change"))
     changes = movements.select("word", "tick", (F.col("entered") - F.col("left")).alias("change"))
-    so_far = F.sum("change").over(Window.partitionBy("word").orderBy("tick"))
-    counts = opening.unionByName(changes).where(F.col("change") != 0).withColumn("occurrences", so_far)
-    lists = leader_changes(under_prefixes(counts), "prefix", "tick", "word", "occurrences", candidates)
+    in_time = Window.partitionBy("word").orderBy("tick")
+    held = {"occurrences": F.sum("change").over(in_time), "until": F.lead("tick").over(in_time)}
+    counts = under_prefixes(opening.unionByName(changes).where(F.col("change") != 0).withColumns(held))
+    lists = leader_changes(counts, "prefix", "tick", "word", "occurrences", candidates, slicing)
     return lists.where(F.col("tick") >= first_tick).select(
         "prefix", F.timestamp_micros("tick").alias("window_end"), printed_candidates("leaders").alias("tags")
     )
@@ -110,8 +115,9 @@ def run_stream_autocomplete(
 ) -> Report:
     """Append to a table every change in the trending hashtags per prefix of a topic of posts.
 
-    A tag's movement is a change under each of its prefixes. A micro-batch is ranked in one task per
-    ``changes_per_task`` of those, so a larger one takes more tasks and not more memory in each.
+    A tag's movement is a change under each of its prefixes. A micro-batch is ranked in three tasks per
+    ``changes_per_task`` of those, so a larger one takes more tasks and not more memory in each. A prefix is
+    ranked one window's length at a time, and a crowded one in lanes that are each only part of a task.
     """
     size = window_minutes * MINUTE
     lists = FolderTable(spark, output)
@@ -120,8 +126,12 @@ def run_stream_autocomplete(
         extent = F.min("tick"), F.max("tick"), F.sum(F.length("word"))
         first, last, changes = movements.agg(*map(F.zeroifnull, extent)).first()
         earlier = _remember(movements, f"{checkpoint}/movements", first, last, micros(size))
+        carried = earlier.agg(F.zeroifnull(F.sum(F.length("word")))).first()[0]
+        # A task holds each change in three forms at once: as a run, in blocks and in lists.
+        tasks = max(core_count(spark), 1 + 3 * (changes + carried) // changes_per_task)
+        slicing = Slicing(micros(size), last, tasks, lane_rows=math.ceil(changes_per_task * _LANE_SHARE))
         with small_tasks(spark, changes // changes_per_task):
-            lists.append_once(trending_changes(movements, earlier, first, candidates), load_name)
+            lists.append_once(trending_changes(movements, earlier, first, candidates, slicing), load_name)
 
     movements = tag_movements(read_topic(spark, source, POST_SCHEMA), size, slide_seconds * SECOND)
     return StreamRun(spark, checkpoint, seconds(interval_seconds)).for_each_batch(movements, append_changes)

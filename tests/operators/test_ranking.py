@@ -1,9 +1,11 @@
+import re
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sluiceway.operators.leaders import leader_changes
+from sluiceway.operators.leaders import Slicing, leader_changes
 from sluiceway.operators.ranking import key_in_sample, sample_fixed_size, top
 from tests.comparison import assert_rows, plan_of, rows_of
 
@@ -59,6 +61,29 @@ def test_leaders_of_a_null_group_begin_with_the_first_count_and_end_empty(spark)
     assert_rows(leader_changes(counts, "name", "time", "item", "uses", 1), expected)
 
 
+@pytest.mark.parametrize(("span", "lane_rows"), [(1, 1_000), (7, 1_000), (100, 1_000), (7, 5)])
+def test_slicing_does_not_change_the_leaders(spark, span, lane_rows):
+    random = Random(8)
+    rows = [
+        (group, time, item, random.choice([None, -1, 0, 0, 1, 2, 3]))
+        for group, busy in [("hot", 6), (None, 3), ("", 1)]
+        for time in random.sample(range(-20, 20), 25)
+        for item in random.sample([None, "", *"abcdefghij"], busy)
+    ]
+    counts = spark.createDataFrame(rows, "name string, time long, item string, uses long")
+    held = counts.withColumn("until", F.lead("time").over(Window.partitionBy("name", "item").orderBy("time")))
+    sliced = leader_changes(held, "name", "time", "item", "uses", 3, Slicing(span, 19, 2, lane_rows))
+    assert_rows(sliced, leader_changes(counts, "name", "time", "item", "uses", 3).collect())
+
+
+@pytest.mark.parametrize(("items", "merges"), [(10, 0), (40, 1), (160, 2)])
+def test_a_crowded_group_meets_only_a_few_lanes_at_a_time(spark, items, merges):
+    counts = spark.range(items).selectExpr("string(id < 0) AS name", "0L AS time", "id", "1 AS uses", "5L AS until")
+    found = leader_changes(counts, "name", "time", "id", "uses", 1, Slicing(10, 5, 2, lane_rows=10))
+    assert len(re.findall(r"Exchange hashpartitioning.*_lane", plan_of(found))) == merges
+    assert_rows(found, [("false", 0, [(1, items - 1)]), ("false", 5, [])])
+
+
 def test_leader_changes_broadcast_nothing_when_exploded_rows_look_few(spark):
     counts = spark.range(10).selectExpr("explode(sequence(1, 1000000)) AS name", "id AS time", "id", "id AS uses")
     assert "Broadcast" not in plan_of(leader_changes(counts, "name", "time", "id", "uses", 3))
