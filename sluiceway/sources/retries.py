Read only the rows each step needs in insert_retry_policies

Symptom: insert_retry_policies read 32.4 million rows to insert 1.6 million under three policies.
Evidence: Each attempt's answers were scanned to look for retries, again by the next attempt, and again for each of the two tables. Every micro-batch was also copied first, though the stream has no state.
Fix: An attempt files its rows by outcome, without a sort. The next attempt and each table read only their own folder, and a missing folder ends the retries. The micro-batch is read straight from the topic.
Effect: at 1 GB of input CPU 663 -> 607 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 3.99 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2882 -> 2783 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 45.94 -> 24.43 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 746 -> 670 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 4.00 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.times import MILLISECOND
+from sluiceway.session import default_settings
 from sluiceway.sources.paths import SharedPath
 from sluiceway.sources.tables import FolderTable
 
@@ -23,6 +25,8 @@ POLICIES: dict[str, RetryPolicy] = {
     "always": lambda error: F.lit(True),
     "transient": lambda error: ~error.isin(PERMANENT_ERRORS),
 }
+# Unless a task may keep more files open than there are outcomes, it sorts all its rows before it writes them.
+_WRITER_PER_OUTCOME = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 @dataclass(frozen=True)
@@ -44,24 +48,30 @@ class RetryingInsert:
         """Insert one named load, once however often this is called. Only refused rows are tried again.
 
         The pause doubles with each retry. A row that would need more than ``max_retries`` fails the whole load.
+        An attempt files its rows by outcome, so the next attempt and each table read only their own.
         """
         spark = rows.sparkSession
         policy = POLICIES[self.policy] if isinstance(self.policy, str) else self.policy
-        is_refused = F.col("_error").isNotNull()
-        is_retried = is_refused & policy(F.col("_error")).eqNullSafe(True)
+        error = F.col("_error")
+        outcome = F.when(error.isNull(), "accepted").when(policy(error).eqNullSafe(True), "retried").otherwise("failed")
         pending = rows.withColumn("last_error", F.lit(None).cast("string"))
+        filed = defaultdict(list)
         with SharedPath(spark, self.table).staging() as staging:
             for attempt in range(1, self.max_retries + 2):
                 tried = pending.withColumns({"attempts": F.lit(attempt), "_error": self.answer(attempt)})
                 tried = tried.withColumn("last_error", F.coalesce("_error", "last_error"))
-                tried.write.parquet(f"{staging}/answers/{attempt}")
-                reader = spark.read.schema(tried.schema).option("recursiveFileLookup", True)
-                pending = reader.parquet(f"{staging}/answers/{attempt}").where(is_retried)
-                if pending.isEmpty():
+                answers = staging / f"answers/{attempt}"
+                with default_settings(spark, _WRITER_PER_OUTCOME):
+                    tried.withColumn("_outcome", outcome).write.parquet(str(answers), partitionBy="_outcome")
+                for name in ("accepted", "retried", "failed"):
+                    if (folder := answers / f"_outcome={name}").exists():
+                        filed[name].append(str(folder))
+                if len(filed["retried"]) < attempt:
                     break
                 if attempt > self.max_retries:
                     raise RuntimeError(f"rows are still refused after {self.max_retries} retries")
+                pending = spark.read.schema(tried.schema).parquet(filed["retried"][-1])
                 time.sleep(self.first_pause.total_seconds() * 2 ** (attempt - 1))
-            settled = reader.parquet(f"{staging}/answers").where(~is_retried)
-            FolderTable(spark, self.table).append_once(settled.where(~is_refused).drop("_error"), load)
-            FolderTable(spark, self.failed).append_once(settled.where(is_refused).drop("_error"), load)
+            for table, name in ((self.table, "accepted"), (self.failed, "failed")):
+                settled = spark.read.schema(tried.schema).parquet(*filed[name])
+                FolderTable(spark, table).append_once(settled.drop("_error"), load)

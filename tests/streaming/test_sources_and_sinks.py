@@ -1,6 +1,8 @@
 """Lagging partitions, plugged-in sources, side inputs and refused inserts. The records are made up."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sluiceway.functions.times import HOUR, MILLISECOND, MINUTE
@@ -90,6 +92,37 @@ def test_refused_rows_are_retried_or_handed_back_once(spark, tmp_path, policy, i
     assert_rows(read_table(spark, insert.failed).select("id", "attempts"), failed)
 
 
+def test_a_row_is_read_once_per_attempt_and_once_for_its_table(spark, tmp_path, monkeypatch):
+    write, scanned = DataFrameWriter.parquet, []
+
+    def watched(writer, *arguments, **options):
+        scanned.append(sum(pq.read_metadata(file).num_rows for file in writer._df.inputFiles()))
+        write(writer, *arguments, **options)
+
+    def answer(attempt):
+        return F.when(F.col("id") < 10, "invalid").when((F.col("id") < 110) & F.lit(attempt < 3), "timeout")
+
+    spark.range(1_000, numPartitions=1).write.parquet(f"{tmp_path}/rows")
+    insert = RetryingInsert(f"{tmp_path}/table", f"{tmp_path}/failed", answer, first_pause=MILLISECOND)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    insert(spark.read.parquet(f"{tmp_path}/rows"), "load")
+    assert scanned == [1_000, 100, 100, 990, 10]
+
+
+def test_empty_loads_and_null_or_repeated_rows_are_inserted_like_any_other(spark, tmp_path):
+    def answer(attempt):
+        return F.when(F.lit(attempt == 1), F.col("error"))
+
+    insert = RetryingInsert(f"{tmp_path}/table", f"{tmp_path}/failed", answer, lambda _: F.col("id") > 0)
+    insert(spark.createDataFrame([], "id long, error string"), "empty")
+    for table in (insert.table, insert.failed):
+        assert read_table(spark, table).columns == ["id", "error", "last_error", "attempts"]
+    rows = [(None, None), (None, "timeout"), (1, ""), (1, ""), (0, "timeout")]
+    insert(spark.createDataFrame(rows, "id long, error string"), "odd")
+    assert_rows(read_table(spark, insert.table), [(None, None, None, 1), (1, "", "", 2), (1, "", "", 2)])
+    assert_rows(read_table(spark, insert.failed), [(None, "timeout", "timeout", 1), (0, "timeout", "timeout", 1)])
+
+
 def test_a_sixth_retry_fails_the_load(spark, tmp_path):
     insert = RetryingInsert(
         f"{tmp_path}/table", f"{tmp_path}/failed", lambda _: F.lit("invalid"), "always", 5, MILLISECOND
