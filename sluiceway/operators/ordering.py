@@ -54,8 +54,12 @@ def with_running_sums(
     order: Sequence[ColumnOrName],
     sums: Mapping[str, ColumnOrName],
     slice_rows: int = SLICE_ROWS,
+    max_key_rows: int | None = None,
 ) -> DataFrame:
-    """Add sums over a key's rows up to and including each one. Null counts as 0."""
+    """Add sums over a key's rows up to and including each one. Null counts as 0.
+
+    If the caller knows that no key has more than ``max_key_rows``, and those fit a slice, the input is read only once.
+    """
 
     def scan(value: ColumnOrName) -> _Scan:
         return _Scan(
@@ -64,7 +68,8 @@ def with_running_sums(
             resume=lambda before, own: F.zeroifnull(before) + F.zeroifnull(F.sum(value).over(_up_to(own, 0))),
         )
 
-    return _scan_in_slices(rows, keys, order, {name: scan(value) for name, value in sums.items()}, slice_rows)
+    scans = {name: scan(value) for name, value in sums.items()}
+    return _scan_in_slices(rows, keys, order, scans, slice_rows, max_key_rows)
 
 
 def with_previous(
@@ -111,11 +116,16 @@ def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
 
 
 def _scan_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], scans: Mapping[str, _Scan], slice_rows: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    scans: Mapping[str, _Scan],
+    slice_rows: int,
+    max_key_rows: int | None = None,
 ) -> DataFrame:
     key_hash = F.xxhash64(F.lit(0), *keys)
     points = rows.withColumn("_point", sort_key([key_hash, *order]))
-    hot_keys, cuts = _sample_cuts(points, slice_rows)
+    hot_keys, cuts = _sample_cuts(points, slice_rows, max_key_rows)
     if not hot_keys:
         whole_key = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.resume(F.lit(None), whole_key) for name, scan in scans.items()})
@@ -130,8 +140,10 @@ def _scan_in_slices(
     return joined.withColumns(results).drop("_slice", *(f"_before_{name}" for name in scans))
 
 
-def _sample_cuts(points: DataFrame, slice_rows: int) -> tuple[list[int], list[str]]:
+def _sample_cuts(points: DataFrame, slice_rows: int, max_key_rows: int | None) -> tuple[list[int], list[str]]:
     """The hashes of the hot keys, and at most ``MAX_CUTS`` sorted, packed points that cut them up."""
+    if max_key_rows is not None and max_key_rows <= slice_rows:
+        return [], []
     size = points.count()
     if size <= slice_rows:
         return [], []

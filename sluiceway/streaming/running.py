@@ -60,18 +60,23 @@ def running_rosters(
     groups = _groups(stream, keys)
     names = ["_visits", *sums]
     rows = stream.withColumns({"_visits": F.lit(1).cast("long"), **_summands(stream, sums)})
-    visits = rows.select(*groups, member, *names, F.lit(_TOTAL).alias(_ROLE))
-    newcomers = drop_copies(rows.select(*groups, member)).select(*groups, F.lit(1).alias("_members"))
+    # Every branch of a stream reads the source anew, so one branch counts a row for both its member and its set.
     # The state only reports the sets that it gets input for, so every row adds 0 to the size of its own.
-    sizes = newcomers.unionByName(rows.select(*groups, F.lit(0).alias("_members"))).withColumn(_ROLE, F.lit(_MEMBERS))
-    changes = visits.unionByName(sizes, allowMissingColumns=True)
+    is_total = F.col(_ROLE) == _TOTAL
+    visits = rows.select(*groups, member, *names, F.explode(F.lit([_TOTAL, _MEMBERS])).alias(_ROLE)).withColumns(
+        {**{name: F.when(is_total, F.col(name)) for name in [member, *sums]}, "_members": F.when(~is_total, 0)}
+    )
+    newcomers = drop_copies(rows.select(*groups, member)).select(*groups, F.lit(1).alias("_members"))
+    changes = visits.unionByName(newcomers.withColumn(_ROLE, F.lit(_MEMBERS)), allowMissingColumns=True)
     totals = changes.groupBy(*groups, member, _ROLE).agg(*(F.sum(name).alias(name) for name in [*names, "_members"]))
 
     def finish(batch: DataFrame) -> DataFrame:
-        summed = _sums_back_from(_TOTAL, batch, [*groups, member], tie_breaker, {name: name for name in names})
+        batch, member_rows, set_rows = _bounded_by_state(batch)
+        own_sums = {name: name for name in names}
+        summed = _sums_back_from(_TOTAL, batch, [*groups, member], tie_breaker, own_sums, member_rows)
         flagged = summed.where(F.col(_ROLE) != _TOTAL).withColumn("is_new", F.col("_visits") == 1)
         growth = F.when(F.col(_ROLE) == _ROW, F.col("is_new").cast("long")).otherwise(F.col("_members"))
-        sized = _sums_back_from(_MEMBERS, flagged, groups, tie_breaker, {"members": growth})
+        sized = _sums_back_from(_MEMBERS, flagged, groups, tie_breaker, {"members": growth}, set_rows)
         return _counted_rows(sized).drop("_visits", "_members")
 
     return Staged(_alongside(rows, totals), "update").then(finish)
@@ -127,8 +132,25 @@ def _alongside(rows: DataFrame, from_state: DataFrame) -> DataFrame:
     return tagged.unionByName(without_clock(from_state), allowMissingColumns=True)
 
 
+def _bounded_by_state(batch: DataFrame) -> tuple[DataFrame, int, int]:
+    """A micro-batch of rosters, and the most rows that one member and one set can have in it, totals included.
+
+    Only the state's rows are read for this. They say nothing of windows that had already expired, so the rows of
+    those, which would be dropped in the end, are dropped now.
+    """
+    most = [F.zeroifnull(F.max(F.when(F.col(_ROLE) == role, F.col("_visits")))) + 1 for role in (_TOTAL, _MEMBERS)]
+    expiry = F.coalesce(*map(F.unix_micros, deadline_keys(batch)), F.lit(NEVER))
+    member_rows, set_rows, first_expiry = batch.where(F.col(_ROLE) != _ROW).agg(*most, F.min(expiry)).first()
+    return batch.where(expiry >= first_expiry), member_rows, set_rows
+
+
 def _sums_back_from(
-    total_role: int, batch: DataFrame, keys: Sequence[str], tie_breaker: str, sums: Mapping[str, ColumnOrName]
+    total_role: int,
+    batch: DataFrame,
+    keys: Sequence[str],
+    tie_breaker: str,
+    sums: Mapping[str, ColumnOrName],
+    max_key_rows: int | None = None,
 ) -> DataFrame:
     """Running sums of the rows, given one row of ``total_role`` per key with its sums after all of them.
 
@@ -142,7 +164,8 @@ def _sums_back_from(
         f"_until_{name}": F.when(is_total, as_column(value)).when(is_row, -as_column(value))
         for name, value in sums.items()
     }
-    summed = with_running_sums(batch, keys, backwards, {**steps, "_counted": is_total.cast("long")})
+    summands = {**steps, "_counted": is_total.cast("long")}
+    summed = with_running_sums(batch, keys, backwards, summands, max_key_rows=max_key_rows)
     after = {name: F.col(f"_until_{name}") + as_column(value) for name, value in sums.items()}
     return summed.withColumns(after).drop(*steps)
 

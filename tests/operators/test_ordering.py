@@ -44,6 +44,12 @@ def test_slices_do_not_change_the_result(spark, slice_rows):
     assert ("_slice" in plan_of(summed)) == (slice_rows < 10_000)
 
 
+def test_keys_known_to_fit_a_slice_are_not_sampled(spark):
+    unreadable = spark.range(100).where(F.assert_true(F.col("id") < 0).isNull())
+    assert "_slice" not in plan_of(with_running_sums(unreadable, [], ["id"], {"total": "id"}, 100, max_key_rows=100))
+    assert "_slice" in plan_of(with_running_sums(spark.range(100), [], ["id"], {"total": "id"}, 10, max_key_rows=100))
+
+
 def test_one_key_is_spread_over_tasks(spark):
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = with_position(spark.range(40_000), [], [-F.col("id")], slice_rows=500)

@@ -6,6 +6,7 @@ from sluiceway.functions.times import HOUR, MINUTE, shifted
 from sluiceway.operators.aggregates import total
 from sluiceway.operators.windows import fixed_windows
 from sluiceway.session import default_settings
+from sluiceway.streaming import running
 from sluiceway.streaming.clock import open_windows
 from sluiceway.streaming.folds import max_of, min_of, sum_of
 from sluiceway.streaming.panes import aggregate_panes
@@ -109,6 +110,32 @@ def test_rosters_continue_and_are_forgotten(script):
     assert stream.report["state_rows"] == 0
 
 
+def test_rosters_take_the_sizes_of_their_keys_from_the_state(script, monkeypatch):
+    add_sums, sizes = running.with_running_sums, []
+
+    def watched(rows, keys, *arguments, **options):
+        if counts := [key["count"] for key in rows.groupBy(*keys).count().collect()]:
+            sizes.append((max(counts), options.get("max_key_rows")))
+        return add_sums(rows, keys, *arguments, **options)
+
+    monkeypatch.setattr(running, "with_running_sums", watched)
+    stream = script(lambda rows: running_rosters(hours(rows), [], "key", "id", {"own": "score"}), "id")
+    stream.send((1, "a", 1, 200, 200), (2, "a", 1, 200, 200), (3, "b", 1, 200, 200))
+    assert stream.report["input_rows"] <= 3 * 3
+    behind_the_watermark = [(number, "a", 1, 1, 1) for number in range(10, 20)]
+    assert stream.send((4, "c", 1, 201, 201), *behind_the_watermark) == [(4,)]
+    assert sizes == [(3, 3), (4, 4), (2, 2), (2, 5)]
+
+
+@pytest.mark.parametrize("scope", [hours, lambda rows: rows], ids=["hourly", "all-time"])
+def test_rosters_keep_null_members_null_scores_and_repeated_rows(script, scope):
+    shown = "id", "is_new", "members", "own"
+    stream = script(lambda rows: running_rosters(scope(rows), [], "key", "id", {"own": "score"}), *shown)
+    first = stream.send((1, None, 3, 1, 1), (2, "", None, 1, 2), (3, "a", 2, 1, 3), (3, "a", 2, 1, 3))
+    assert first == [(1, True, 1, 3), (2, True, 2, 0), (3, False, 3, 4), (3, True, 3, 2)]
+    assert stream.send((4, None, 4, 1, 4)) == [(4, False, 3, 7)]
+
+
 def test_panes_fire_as_the_clock_passes_them(script):
     policies = {"live": FiringPolicy(AfterDelay(5 * MINUTE), AfterDelay(10 * MINUTE), lateness=HOUR)}
 
